@@ -1,0 +1,32 @@
+"""A high-water mark that survives restarts."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from faultwatch import schemas
+from faultwatch.storage.parts import PartTable
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+class StoredClock:
+    """The latest instant seen so far, as it stood after each numbered step."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = PartTable(spark, path, schemas.struct(instant=schemas.TIMESTAMP), "step")
+
+    def advance(self, rows: DataFrame, column: str, step: int) -> None:
+        """Move the clock up to the greatest value of a column; it never goes back."""
+        so_far = self._table.read([self._table.latest(before=step)])
+        both = so_far.union(rows.select(column))
+        self._table.write(both.agg(F.max("instant").alias("instant")), step)
+
+    def read(self, before: int | None = None) -> datetime | None:
+        """The clock now, or before a step; None until it has seen an instant."""
+        part = self._table.latest(before)
+        micros = part and self._table.read([part]).select(F.unix_micros("instant")).first()[0]
+        return None if micros is None else _EPOCH + timedelta(microseconds=micros)
