@@ -11,7 +11,11 @@ CRITICAL_FLAGS = ("SIM", "S", "YES", "TRUE", "1")
 
 def clean_text(text: Column | str) -> Column:
     """Collapse Unicode white space, trim and upper-case. Accents stay; blank becomes null."""
-    spaced = F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")
+    text = F.col(text) if isinstance(text, str) else text
+    # Nearly all keys are printable Latin-1 with single spaces. Checking for that takes a third of
+    # the time of the replacement, which is the costliest step of most scans.
+    is_plain = text.rlike(r"\A[ -~¡-ÿ]*\z") & ~text.contains("  ")
+    spaced = F.when(is_plain, text).otherwise(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
     return F.nullif(F.upper(F.trim(spaced)), F.lit(""))
 
 

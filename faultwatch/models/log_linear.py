@@ -7,10 +7,10 @@ for one coefficient vector, so their effects are a table of shrunken mean residu
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +37,12 @@ def opening_terms(use_impact: bool) -> Column:
     }
     if use_impact:
         facts["impact"] = F.floor(F.log2("impact"))
-    labelled = (F.concat_ws("=", F.lit(name), F.coalesce(value.cast("string"), F.lit(""))) for name, value in facts.items())
-    words = F.regexp_extract_all(F.lower(F.coalesce("note", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    # With no scope on record the note has to stand in for it, so its words get separate weights.
-    unscoped = F.when(F.col("scope").isNull(), F.transform(words, lambda w: F.concat(w, F.lit("?"))))
-    return F.array_distinct(F.concat(F.array(*labelled), words, F.coalesce(unscoped, F.array())))
+    labelled = (F.concat_ws("", F.lit(f"{name}="), value) for name, value in facts.items())
+    # With no scope on record the note has to stand in for it, so its words then come a second
+    # time, in capitals, and get separate weights.
+    text = F.concat_ws(" ", F.lower("note"), F.when(F.col("scope").isNull(), F.upper("note")))
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+    return F.concat(F.array(*labelled), words)
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class LogLinearModel:
     """Predicts ``ln(1 + target)``; made by `fit`."""
 
     terms: Column
-    score_terms: Callable[[DataFrame], DataFrame]
+    term_effects: PipelineModel
     group_effects: DataFrame
     error_spread: float
     """The standard deviation of the errors, on the logarithmic scale."""
@@ -60,12 +61,20 @@ class LogLinearModel:
     def fit(cls, occurrences: DataFrame, target: Column, terms: Column) -> LogLinearModel:
         """Learn from the clean occurrences whose ``target`` is not null."""
         label = F.log1p(target).alias("label")
-        examples = materialize(
+        examples = checkpoint(
             occurrences.where(target.isNotNull()).select("asset_group", terms.alias("terms"), label)
         )
-        score_terms = _fit_terms(examples)
+        vocabulary = CountVectorizer(
+            inputCol="terms",
+            outputCol="features",
+            vocabSize=MAX_TERMS,
+            minDF=MIN_TERM_ROWS,
+            binary=True,
+        ).fit(examples)
+        vectors = checkpoint(vocabulary.transform(examples).drop("terms"))
+        regression = _fit_regression(vectors, has_terms=bool(vocabulary.vocabulary))
         residual = (F.col("label") - F.col("term_score")).alias("residual")
-        residuals = checkpoint(score_terms(examples).select("asset_group", residual))
+        residuals = checkpoint(regression.transform(vectors).select("asset_group", residual))
         groups = materialize(
             residuals.groupBy("asset_group").agg(
                 F.sum("residual").alias("total"), F.count("*").alias("rows")
@@ -80,11 +89,12 @@ class LogLinearModel:
             .first()
         )
         effects = groups.select("asset_group", (total / weight).alias("group_effect"))
-        return cls(terms, score_terms, effects, spread or 0.0, *(quantiles or (0.0, 0.0)))
+        term_effects = PipelineModel([vocabulary, regression])
+        return cls(terms, term_effects, effects, spread or 0.0, *(quantiles or (0.0, 0.0)))
 
     def score(self, occurrences: DataFrame) -> DataFrame:
         """Add ``log_estimate``, the predicted median. Unknown terms and groups add nothing to it."""
-        scored = self.score_terms(occurrences.withColumn("terms", self.terms))
+        scored = self.term_effects.transform(occurrences.withColumn("terms", self.terms))
         estimate = F.col("term_score") + F.zeroifnull("group_effect") + self.error_median
         matched = lookup(scored, self.group_effects, ["asset_group"], "left")
         return matched.select(*occurrences.columns, estimate.alias("log_estimate"))
@@ -95,16 +105,11 @@ def from_log(value: Column) -> Column:
     return F.greatest(F.expm1(value), F.lit(0.0))
 
 
-def _fit_terms(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``term_score``: the mean label if there is too little to learn from."""
-    count, mean = examples.agg(F.count("*"), F.avg("label")).first()
-    if count >= MIN_TERM_ROWS:
-        vocabulary = CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=MIN_TERM_ROWS
-        ).fit(examples)
-        if vocabulary.vocabulary:
-            regression = LinearRegression(
-                predictionCol="term_score", regParam=TERM_PRIOR_ROWS / count, standardization=False
-            ).fit(vocabulary.transform(examples))
-            return lambda rows: regression.transform(vocabulary.transform(rows))
-    return lambda rows: rows.withColumn("term_score", F.lit(mean or 0.0))
+def _fit_regression(vectors: DataFrame, has_terms: bool) -> Transformer:
+    """A stage that adds ``term_score``: just the mean label if no term was frequent enough."""
+    count, mean = vectors.agg(F.count("*"), F.avg("label")).first()
+    if not has_terms:
+        return SQLTransformer(statement=f"SELECT *, {mean or 0.0}D AS term_score FROM __THIS__")
+    return LinearRegression(
+        predictionCol="term_score", regParam=TERM_PRIOR_ROWS / count, standardization=False
+    ).fit(vectors)

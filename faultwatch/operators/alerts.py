@@ -32,10 +32,8 @@ def format_alerts(
         ⚡ LOCAL: 2 open, impact unknown
     """
     changed = delta.where(F.col("delta") != 0) if only_changes else delta
-    scope = F.struct("scope", "open_count", "impact")
-    scopes = breakdown.groupBy(F.struct(*keys).alias("_key")).agg(
-        F.sort_array(F.collect_list(scope)).alias("_scopes")
-    )
+    key = F.struct(*keys).alias("_key")
+    scopes = breakdown.select(key, F.struct("scope", "open_count", "impact").alias("_scope"))
     headline = F.concat(
         F.when(F.col("delta") > 0, "🔺").when(F.col("delta") < 0, "🔻").otherwise("➖"),
         *_parts(" *", F.col("signed_delta"), "* ", F.coalesce("group_markdown", F.lit("no group"))),
@@ -49,7 +47,10 @@ def format_alerts(
         "scope_lines": F.zeroifnull(F.array_size("_scopes")).cast("long"),
     }
     return (
-        changed.join(scopes, F.struct(*keys) == F.col("_key"), "left")
+        changed.select("*", key)
+        .join(scopes, "_key", "left")
+        .groupBy("_key", *changed.columns)
+        .agg(F.sort_array(F.collect_list("_scope")).alias("_scopes"))
         .withColumns(parts)
         .withColumn("text", text)
         .drop("_key", "_scopes")

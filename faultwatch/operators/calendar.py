@@ -29,29 +29,26 @@ class RunCalendar:
     """
 
     def __init__(self, runs: DataFrame):
-        reachable = runs.where("reachable")
+        reachable = runs.where("reachable").select("run_id", "as_of", "reachable")
+        instant = F.unix_micros("as_of")
+        count, self.first_run_id, self.last_run_id, earliest, latest = reachable.agg(
+            F.count("*"), F.min("run_id"), F.max("run_id"), F.min(instant), F.max(instant)
+        ).first()
+        self._grid = Grid(earliest or 0, latest or 0, count)
         self.runs = (
-            in_order(reachable, ["reachable"], ["run_id"])
+            in_order(reachable, ["reachable"], ["run_id"], count)
             .scan(next_run_id=next_value("run_id"), next_as_of=next_value("as_of"))
             .rows()
         )
         self._by_instant = (
-            in_order(reachable, ["reachable"], ["as_of", "run_id"])
+            in_order(reachable, ["reachable"], ["as_of", "run_id"], count)
             .scan(_after=previous_value("as_of"))
             .rows()
         )
-        extent = self.runs.agg(
-            F.count("*").alias("runs"),
-            F.min("run_id").alias("first_run_id"),
-            F.max("run_id").alias("last_run_id"),
-            F.zeroifnull(F.min(F.unix_micros("as_of"))).alias("earliest"),
-            F.zeroifnull(F.max(F.unix_micros("as_of"))).alias("latest"),
-            F.count_if(F.col("next_as_of") < F.col("as_of")).alias("steps_back"),
-        ).first()
-        self.first_run_id: int | None = extent.first_run_id
-        self.last_run_id: int | None = extent.last_run_id
-        self.is_chronological: bool = extent.steps_back == 0
-        self._grid = Grid(extent.earliest, extent.latest, extent.runs)
+
+    def is_chronological(self) -> bool:
+        """Whether no run looks at an earlier instant than the run before it."""
+        return self.runs.where(F.col("next_as_of") < F.col("as_of")).isEmpty()
 
     def overlaps_occurrence(self) -> Column:
         """A filter, fit to be pushed to the source, for occurrences within the calendar's span."""

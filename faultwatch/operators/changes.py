@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
-from faultwatch.primitives.ordered import in_order, next_value, previous_value, running_sum
+from faultwatch.primitives.ordered import checkpoint_in_order, next_value, previous_value, running_sum
 
 
 def occurrence_versions(changes: DataFrame) -> DataFrame:
     """Each occurrence's numbered versions with their validity; a change of nothing starts none."""
     values = ["is_deleted", *schemas.OCCURRENCE_VALUES.names]
     versions = (
-        in_order(changes.distinct(), ["occurrence_id"], ["change_id"])
+        checkpoint_in_order(changes.distinct(), ["occurrence_id"], ["change_id"])
         .scan(before=previous_value(F.struct(*values)))
         .where(~F.struct(*values).eqNullSafe(F.col("before")))
         .scan(version_no=running_sum(F.lit(1)), valid_to=next_value("changed_at"))

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from faultwatch.functions.text import CRITICAL_FLAGS, clean_text, says_critical
 from faultwatch.primitives.joins import as_of_join, lookup
-from faultwatch.primitives.ordered import in_order, next_value, previous_value, running_sum
+from faultwatch.primitives.ordered import (
+    checkpoint_in_order,
+    in_order,
+    next_value,
+    previous_value,
+    running_sum,
+)
 
 
 def read_flags(sheet: DataFrame, critical_flags: tuple[str, ...] = CRITICAL_FLAGS) -> DataFrame:
@@ -98,7 +104,7 @@ def criticality_periods(edits: DataFrame) -> DataFrame:
         F.max_by("is_critical", "edit_id").alias("is_critical")
     )
     return (
-        in_order(decisions, ["asset_group"], ["edited_at"])
+        checkpoint_in_order(decisions, ["asset_group"], ["edited_at"])
         .scan(was_critical=previous_value("is_critical"))
         .where(~F.col("is_critical").eqNullSafe(F.col("was_critical")))
         .scan(valid_to=next_value("edited_at"))

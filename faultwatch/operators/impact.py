@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faultwatch.functions.instants import DAY, HOUR, period_number, utc_date
 from faultwatch.functions.lifecycle import is_ever_open
-from faultwatch.primitives.ordered import in_order, running_sum
+from faultwatch.primitives.ordered import checkpoint_in_order, running_sum
 
 
 def monthly_impact_rollup(occurrences: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def peak_open_occurrences(occurrences: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("impact").isNotNull(), sign)).alias("measured"),
         )
     )
-    levels = in_order(net_changes, ["regional"], ["instant"]).scan(
+    levels = checkpoint_in_order(net_changes, ["regional"], ["instant"]).scan(
         open_count=running_sum("opened"),
         impact=running_sum("interrupted"),
         known_impacts=running_sum("measured"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faultwatch.functions.instants import elapsed_micros, quotient, shifted
 from faultwatch.primitives.joins import lookup
-from faultwatch.primitives.ordered import in_order, latest_value
+from faultwatch.primitives.ordered import checkpoint_in_order, latest_value
 from faultwatch.session import checkpoint, materialize
 
 # The messages with which a monitor opens and closes an execution, and the levels that fail one.
@@ -29,11 +29,12 @@ def log_run_summary(heads: DataFrame) -> DataFrame:
         (message == RUN_FINISHED).alias("is_finish"),
         F.col("level").isin(*ERROR_LEVELS).alias("is_error"),
     )
-    assigned = in_order(marks, ["source"], ["line_id"]).scan(execution=latest_value("start_id"))
+    ordered = checkpoint_in_order(marks, ["source"], ["line_id"])
     started_at, ended_at = F.min_by("logged_at", "line_id"), F.max_by("logged_at", "line_id")
     outcome = F.when(F.bool_or("is_error"), "failed").when(F.bool_or("is_finish"), "ok")
     return (
-        assigned.rows()
+        ordered.scan(execution=latest_value("start_id"))
+        .rows()
         .dropna(subset="execution")
         .groupBy("source", "execution")
         .agg(

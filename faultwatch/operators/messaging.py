@@ -16,7 +16,12 @@ from faultwatch.functions.text import message_pieces
 from faultwatch.operators.alerts import CHANGE
 from faultwatch.operators.snapshots import SNAPSHOT_KEYS
 from faultwatch.primitives.joins import lookup
-from faultwatch.primitives.ordered import in_order, latest_value, previous_value, running_sum
+from faultwatch.primitives.ordered import (
+    checkpoint_in_order,
+    latest_value,
+    previous_value,
+    running_sum,
+)
 from faultwatch.primitives.spacing import spaced_instants
 from faultwatch.session import checkpoint
 
@@ -48,8 +53,8 @@ def alert_digests(outbox: DataFrame, page_size: int = 20) -> DataFrame:
     """
     changes = outbox.where(F.col("kind") == CHANGE)
     queue = changes.select("run_id", *SNAPSHOT_KEYS, "alert_id").distinct()
-    numbered = in_order(
-        queue.withColumn("unnamed", F.col("asset_group").isNull()),
+    numbered = checkpoint_in_order(
+        queue.withColumn("unnamed", F.col("asset_group").isNull()).fillna({"asset_group": ""}),
         ["run_id", "regional"],
         ["unnamed", "asset_group", "alert_id"],
     ).scan(position=running_sum(F.lit(1)))
@@ -68,17 +73,17 @@ def alert_cooldown(outbox: DataFrame, cooldown: timedelta = timedelta(hours=6))
 
     A held alert is ``covered_by`` the last released one, and does not extend the wait.
     """
-    alerts = (
+    alerts = checkpoint(
         outbox.where(F.col("kind") == CHANGE)
         .select(*SNAPSHOT_KEYS, F.col("created_at").alias("instant"), "alert_id")
         .distinct()
     )
     releases = spaced_instants(alerts, SNAPSHOT_KEYS, cooldown).withColumn("is_due", F.lit(True))
-    marked = checkpoint(lookup(alerts, releases, [*SNAPSHOT_KEYS, "instant"], "left"))
+    marked = lookup(alerts, releases, [*SNAPSHOT_KEYS, "instant"], "left")
     first_at_instant = ~F.col("instant").eqNullSafe(F.col("instant_before"))
     released = F.col("is_due").isNotNull() & first_at_instant
     return (
-        in_order(marked, SNAPSHOT_KEYS, ["instant", "alert_id"])
+        checkpoint_in_order(marked, SNAPSHOT_KEYS, ["instant", "alert_id"])
         .scan(instant_before=previous_value("instant"))
         .scan(last_released=latest_value(F.when(released, F.col("alert_id"))))
         .rows()

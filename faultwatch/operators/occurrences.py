@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from faultwatch.functions.lifecycle import is_open_at
 from faultwatch.functions.text import clean_text, is_blank
+from faultwatch.primitives.columns import computed_once
 from faultwatch.primitives.graph import follow_to_roots
 from faultwatch.primitives.joins import lookup
 
@@ -24,29 +25,28 @@ TEXT_KEYS = ("asset_group", "regional", "scope")
 
 def clean_keys(rows: DataFrame, columns: Sequence[str] = TEXT_KEYS) -> DataFrame:
     """Clean those of the text ``columns`` that the rows have."""
-    return rows.withColumns({name: clean_text(name) for name in columns if name in rows.columns})
+    present = [name for name in columns if name in rows.columns]
+    return computed_once(rows, **{name: clean_text(name) for name in present})
 
 
 def distinct_occurrences(occurrences: DataFrame) -> DataFrame:
     """Each occurrence once, with clean keys. Select only the needed columns beforehand."""
-    if "occurrence_id" not in occurrences.columns:
-        raise ValueError("occurrence_id is needed to tell copies from look-alike occurrences")
-    return clean_keys(occurrences).distinct()
+    return clean_keys(_without_copies(occurrences))
 
 
 def critical_occurrences(occurrences: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each occurrence of the given (clean) ``groups`` once, with clean keys.
+    """Each occurrence of the given ``groups`` once, with clean keys.
 
     The rows are filtered before they are deduplicated, so only critical ones are shuffled for it.
     """
-    return distinct_occurrences(in_groups(occurrences, groups))
+    return _without_copies(in_groups(occurrences, groups))
 
 
 def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The unchanged rows whose ``asset_group``, once cleaned, is among the ``groups``."""
-    wanted = groups.select(F.col("asset_group").alias("_group")).dropna()
-    keyed = rows.withColumn("_group", clean_text("asset_group"))
-    return lookup(keyed, wanted, ["_group"], "left_semi").drop("_group")
+    """The rows whose ``asset_group`` is among the (clean) ``groups``, with clean keys."""
+    named = clean_keys(rows, ["asset_group"])
+    kept = lookup(named, groups.dropna(subset="asset_group"), ["asset_group"], "left_semi")
+    return clean_keys(kept, ["regional", "scope"])
 
 
 def mark_critical(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -112,3 +112,9 @@ def incident_roots(occurrences: DataFrame) -> DataFrame:
             F.when(alone, 1).otherwise(F.col("size")).alias("incident_size"),
         )
     )
+
+
+def _without_copies(occurrences: DataFrame) -> DataFrame:
+    if "occurrence_id" not in occurrences.columns:
+        raise ValueError("occurrence_id is needed to tell copies from look-alike occurrences")
+    return occurrences.distinct()

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from faultwatch.functions.instants import whole_minutes
 from faultwatch.primitives.joins import Grid
-from faultwatch.primitives.ordered import in_order, previous_value, with_trailing_values
+from faultwatch.primitives.ordered import checkpoint_in_order, previous_value, with_trailing_values
 
 
 def with_last_good_run(runs: DataFrame) -> DataFrame:
     """Add the id and instant of the source's last ``reachable`` run before each run."""
     reachable = F.col("reachable")
-    scanned = in_order(runs, ["source"], ["run_id"]).scan(
+    scanned = checkpoint_in_order(runs, ["source"], ["run_id"]).scan(
         last_good_run_id=previous_value(F.when(reachable, F.col("run_id"))),
         last_good_at=previous_value(F.when(reachable, F.col("as_of"))),
     )
@@ -85,7 +85,7 @@ def extract_volume_drops(audit: DataFrame, history: int = 5) -> DataFrame:
         .groupBy("source", "run_id")
         .agg(F.max("row_count").alias("row_count"))
     )
-    ordered = in_order(volumes, ["source"], ["run_id"])
+    ordered = checkpoint_in_order(volumes, ["source"], ["run_id"])
     return (
         with_trailing_values(ordered, "row_count", history, "earlier")
         .where(F.size("earlier") == history)

@@ -15,7 +15,7 @@ from faultwatch.functions.lifecycle import (
     minutes_to_close,
     service_minutes_at,
 )
-from faultwatch.primitives.ordered import in_order, remaining_sum, running_sum
+from faultwatch.primitives.ordered import checkpoint_in_order, remaining_sum, running_sum
 
 
 def service_time(occurrences: DataFrame, as_of: datetime) -> DataFrame:
@@ -63,7 +63,7 @@ def service_time_percentiles(occurrences: DataFrame) -> DataFrame:
         .groupBy("asset_group", minutes_to_close().alias("minutes"))
         .count()
     )
-    cumulative = in_order(histogram, ["asset_group"], ["minutes"]).scan(
+    cumulative = checkpoint_in_order(histogram, ["asset_group"], ["minutes"]).scan(
         at_most=running_sum("count"), above=remaining_sum("count")
     )
     total = F.col("at_most") + F.zeroifnull("above")

@@ -23,7 +23,8 @@ def approx_service_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_affected_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many groups had occurrences in each regional, per day and trailing week."""
-    return sketches.approx_affected_groups(clean_keys(read_table(spark, data_dir, "occurrences")))
+    raw = read_table(spark, data_dir, "occurrences", "regional", "asset_group", "opened_at")
+    return sketches.approx_affected_groups(clean_keys(raw))
 
 
 def approx_frequent_groups(spark: SparkSession, data_dir: str) -> DataFrame:

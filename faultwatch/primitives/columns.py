@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns that later filters will read rather than recompute.
+    """Like ``withColumns``, but later filters will read the columns rather than recompute them.
 
     Spark pushes a filter below a projection by copying the column's whole expression into it,
     once per mention, which repeats a parse many times over. It cannot do that to a generator.
+    Filters on the other columns still pass through.
     """
+    if not columns:
+        return rows
+    kept = [name for name in rows.columns if name not in columns]
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    in_place = dict.fromkeys([*rows.columns, *columns])
+    return rows.select(*kept, F.inline(F.array(values))).select(*in_place)

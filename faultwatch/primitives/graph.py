@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from faultwatch.primitives.joins import lookup
 from faultwatch.session import materialize, materialize_counting
 
+# The jumps of one pass share a single shuffle of the link table, which is their main cost.
+_JUMPS_PER_PASS = 3
+
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node`` in a table that gives its one ``parent``.
 
     A parent that is not itself listed as a node is a root. Both columns are null for nodes that
-    never reach one. Each pass doubles the distance covered (pointer jumping), so after a pass in
-    which no node arrives, only loops are left.
+    never reach one. Each pass multiplies the distance covered (pointer jumping), so after a pass
+    in which no node arrives, only loops are left.
     """
     arrived = F.col("arrived")
     pending = materialize(
@@ -34,12 +37,14 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         onward = pending.unionByName(settled).select(
             F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("onward")
         )
-        jumped = lookup(pending, onward, ["root"], "left").select(
-            "node",
-            F.coalesce("onward.root", "root").alias("root"),
-            (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
-            F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
-        )
+        jumped = pending
+        for _ in range(_JUMPS_PER_PASS):
+            jumped = lookup(jumped, onward, ["root"], "left").select(
+                "node",
+                F.coalesce("onward.root", "root").alias("root"),
+                (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
+                F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
+            )
         jumped, counts = materialize_counting(jumped, arrived=arrived, pending=~arrived)
         settled, pending = settled.unionByName(jumped.where(arrived)), jumped.where(~arrived)
         if not counts["arrived"] or not counts["pending"]:

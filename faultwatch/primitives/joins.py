@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultwatch.functions.instants import quotient
-from faultwatch.primitives.ordered import in_order, latest_value
+from faultwatch.primitives.ordered import checkpoint_in_order, latest_value
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,7 +57,7 @@ def as_of_join(
     timeline = entries(rows, "_row", row_order).unionByName(
         entries(events, "_event", event_order), allowMissingColumns=True
     )
-    ordered = in_order(timeline, keys, ["_time", "_is_row", "_id"])
+    ordered = checkpoint_in_order(timeline, keys, ["_time", "_is_row", "_id"])
     matched = ordered.scan(_match=latest_value("_event")).rows()
     return matched.where("_is_row").select(*keys, "_row.*", "_match.*")
 

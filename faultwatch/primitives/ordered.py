@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from faultwatch.session import checkpoint, parallelism
@@ -25,6 +25,9 @@ from faultwatch.session import checkpoint, parallelism
 HEAVY_KEY_ROWS = "spark.faultwatch.heavyKeyRows"
 DEFAULT_HEAVY_KEY_ROWS = 100_000
 
+# Slices are hashed to tasks, and several small ones per task even out better than one large one.
+_SLICES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -115,7 +118,7 @@ class Ordered:
                 {name: scan.over(self.keys, self.order) for name, scan in scans.items()}
             )
         if sliced is not None:
-            sliced = _scan_slices(sliced, self.order, scans)
+            sliced = _scan_slices(sliced, self.keys, self.order, scans)
         return replace(self, light=light, sliced=sliced)
 
     def where(self, condition: Column) -> Ordered:
@@ -133,28 +136,40 @@ class Ordered:
         return heavy if self.light is None else self.light.unionByName(heavy)
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
-    """Prepare ``rows`` for scans in ascending ``order``, which must be unique within a key.
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> Ordered:
+    """Prepare ``rows`` for scans in ascending ``order``: non-null, and unique within a key.
 
-    Without keys, all rows form one sequence, which is always sliced.
+    The rows are read more than once, so see `checkpoint_in_order` if they are costly. A
+    known ``row_count`` that is too small for any key to be heavy saves counting them. Without
+    keys, all rows form one sequence, which is always sliced.
     """
     if not keys:
         return Ordered(keys, order, None, _slice(rows, keys, order))
+    if row_count is not None and row_count <= _heavy_key_rows(rows):
+        return Ordered(keys, order, rows, None)
     light, heavy = split_heavy_keys(rows, keys)
     return Ordered(keys, order, light, None if heavy is None else _slice(heavy, keys, order))
 
 
+def checkpoint_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
+    """`in_order` for rows that are costly to compute."""
+    counter = Observation()
+    stored = checkpoint(rows.observe(counter, F.count("*").alias("rows")))
+    return in_order(stored, keys, order, counter.get["rows"])
+
+
 def split_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of light keys from those of heavy keys (None if no key is heavy).
 
     At most one key per task is fetched. A key outside that many largest ones cannot hold more
     than an even share of the rows, so it needs no splitting.
     """
-    spark = rows.sparkSession
-    threshold = int(spark.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
+    threshold = _heavy_key_rows(rows)
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > threshold)
-    largest = sizes.orderBy(F.desc("count")).limit(parallelism(spark)).collect()
+    largest = sizes.orderBy(F.desc("count")).limit(parallelism(rows.sparkSession)).collect()
     if not largest:
         return rows, None
     is_heavy = key_hash.isin([row.key_hash for row in largest])
@@ -181,16 +196,23 @@ def with_trailing_values(
     )
 
 
+def _heavy_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
+    ranged = rows.repartitionByRange(slices, *keys, *order)
     # Range bounds come from a sample, so the checkpoint is what makes every reader, and every
     # retried task, see a row in the same slice.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    return checkpoint(ranged.withColumn("_key", F.struct(*keys) if keys else F.lit(0)))
+    return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
-def _scan_slices(sliced: DataFrame, order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
-    one_slice = ["_key", "_slice"]
-    position = F.struct(*order)
+def _scan_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
+) -> DataFrame:
+    one_slice = ["_slice", *keys]
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = sliced.groupBy(*one_slice).agg(
         *(scan.summarise(scan.value, position).alias(name) for name, scan in scans.items())
     )
@@ -199,13 +221,16 @@ def _scan_slices(sliced: DataFrame, order: Sequence[str], scans: dict[str, Scan]
         for name, scan in scans.items()
     }
     carries = summaries.select(
-        *one_slice, *(scan.over(["_key"], ["_slice"]).alias(name) for name, scan in carried.items())
+        F.struct(*one_slice).alias("_into"),
+        *(scan.over(keys, ["_slice"]).alias(name) for name, scan in carried.items()),
     )
     within = {name: scan.over(one_slice, order) for name, scan in scans.items()}
     combined = {
         name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()
     }
-    return sliced.withColumns(within).join(carries, one_slice).withColumns(combined).drop(*carried)
+    # There are fewer carries than slices plus heavy keys: a few per task, whatever the data's size.
+    joined = sliced.withColumns(within).join(F.broadcast(carries), F.struct(*one_slice) == F.col("_into"))
+    return joined.withColumns(combined).drop("_into", *carried)
 
 
 def _column(value: Column | str) -> Column:

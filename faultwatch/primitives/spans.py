@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultwatch.functions.instants import shifted
-from faultwatch.primitives.ordered import in_order, latest_value, previous_max
+from faultwatch.primitives.ordered import checkpoint_in_order, latest_value, previous_max
 
 _NEVER = 2**63 - 1
 
@@ -24,7 +24,7 @@ def chain_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta = timedelt
     reach = F.col("_reach")
     starts_chain = reach.isNull() | (F.unix_micros(shifted("started_at", -gap)) > reach)
     return (
-        in_order(spans, keys, ["started_at"])
+        checkpoint_in_order(spans, keys, ["started_at"])
         .scan(_reach=previous_max(end))
         .scan(chain_start=latest_value(F.when(starts_chain, F.col("started_at"))))
         .rows()

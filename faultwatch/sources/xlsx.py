@@ -8,7 +8,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 
 # The ways in which a cut, foreign or garbled file fails to open.
 DAMAGE = (
@@ -22,6 +22,9 @@ DAMAGE = (
     ValueError,
 )
 
+# Parts up to this size are parsed whole, which is faster; larger ones are streamed to spare memory.
+_SMALL_PART_BYTES = 1 << 20
+
 # How the format writes a control character, or an underscore that would look like such an escape.
 _ESCAPE = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
@@ -80,6 +83,9 @@ def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
+    if package.getinfo(part).file_size <= _SMALL_PART_BYTES:
+        yield from fromstring(package.read(part)).iterfind(f".//{{*}}{tag}")
+        return
     with package.open(part) as stream:
         for _, element in iterparse(stream):
             if element.tag.rpartition("}")[2] == tag:

@@ -47,8 +47,8 @@ class MergeTable:
         base, pending = self._layers()
         return max((part.number for part in (base, *pending) if part), default=-1) + 1
 
-    def merge(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> None:
-        """Upsert a batch of rows, and delete the keys of the ``removed`` rows.
+    def merge(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> DataFrame:
+        """Upsert a batch, delete the keys of the ``removed`` rows, and return the stored upserts.
 
         In a table without an ``order``, a batch must name each key at most once. A table with one
         cannot remove keys, since an older row could then come back.
@@ -64,7 +64,7 @@ class MergeTable:
         if removed is not None:
             tombstones = removed.select(*self._keys, F.lit(True).alias("is_removed"))
             winners = winners.unionByName(tombstones, allowMissingColumns=True)
-        self._batches.write(winners, batch)
+        return _live(self._batches.read([self._batches.write(winners, batch)]))
 
     def compact(self, before: int | None = None) -> None:
         """Fold the batches into a new base, so that reading the table is a plain scan again."""
@@ -75,13 +75,13 @@ class MergeTable:
     def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a batch.
 
-        ``only`` holds values of some key columns, and narrows the table before it is resolved.
+        ``only`` holds values of some key columns, each a few times at most, and narrows the table
+        before it is resolved.
         """
         base, pending = self._layers(before)
         settled = self._base.read([base], numbered=True)
         changed = self._batches.read(pending, numbered=True)
         if only is not None:
-            only = only.distinct()
             settled = lookup(settled, only, only.columns, "left_semi")
             changed = lookup(changed, only, only.columns, "left_semi")
         if sum(1 for part in (base, *pending) if part and part.row_count) > 1:
@@ -90,9 +90,12 @@ class MergeTable:
             rivals = changed.unionByName(lookup(settled, touched, self._keys, "left_semi"))
             settled = lookup(settled, touched, self._keys, "left_anti")
             changed = latest_per_key(rivals, self._keys, [*self._order, "batch"])
-        current = settled.unionByName(changed.where(F.col("is_removed").isNull()))
-        return current.drop("batch", "is_removed")
+        return _live(settled.unionByName(changed)).drop("batch")
 
     def _layers(self, before: int | None = None) -> tuple[Part | None, list[Part]]:
         base = self._base.latest(before)
         return base, self._batches.parts(after=base.number if base else None, before=before)
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("is_removed").isNull()).drop("is_removed")

@@ -49,8 +49,10 @@ class ChainTable:
             .groupBy(key, period.alias("period"))
             .agg(F.min("ended_at").alias("started_at"), *totals, F.lit(True).alias("is_new"))
         )
-        both = new.unionByName(self._within_reach(new, batch), allowMissingColumns=True)
-        spans = checkpoint(both.groupBy(key, "started_at").agg(*totals, *origins))
+        # The stored rows go first so that the job's own session plans the rest. A stateful
+        # stream's session has adaptive execution turned off.
+        both = self._within_reach(new, batch).unionByName(new, allowMissingColumns=True)
+        spans = both.groupBy(key, "started_at").agg(*totals, *origins)
         chained = chain_spans(spans, [key], self._gap)
         chains = chained.groupBy(key, F.col("chain_start").alias("started_at")).agg(*totals, *origins)
         absorbed = chained.where(F.col("is_stored") & (F.col("started_at") != F.col("chain_start")))
@@ -61,10 +63,7 @@ class ChainTable:
         return self._table.read()
 
     def _within_reach(self, new: DataFrame, batch: int) -> DataFrame:
-        earliest = new.groupBy(self._key).agg(F.min("started_at").alias("earliest"))
-        stored = self._table.read(only=earliest.select(self._key), before=batch)
-        return (
-            lookup(stored, earliest, [self._key])
-            .where(shifted("ended_at", self._gap) >= F.col("earliest"))
-            .withColumn("is_stored", F.lit(True))
-        )
+        stored = self._table.read(only=new.select(self._key), before=batch)
+        earliest = new.agg(F.min("started_at")).scalar()
+        reachable = stored.where(shifted("ended_at", self._gap) >= earliest)
+        return reachable.withColumn("is_stored", F.lit(True))

@@ -20,7 +20,7 @@ from faultwatch.functions.lifecycle import (
 from faultwatch.operators.occurrences import critical_occurrences, mark_critical
 from faultwatch.operators.snapshots import SNAPSHOT_KEYS
 from faultwatch.primitives.joins import latest_per_key, lookup
-from faultwatch.primitives.ordered import in_order, previous_value
+from faultwatch.primitives.ordered import checkpoint_in_order, previous_value
 from faultwatch.session import checkpoint
 from faultwatch.storage.clock import StoredClock
 from faultwatch.storage.merged import MergeTable
@@ -61,10 +61,9 @@ class OpenCounts(StreamJob):
         self._snapshots.write_once(lambda: _total(_counts(self._latest.read(before=0), 1)), -1)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        changes = _watched(batch, self._groups, only_open=True).select(*_COUNTED.names)
-        self._latest.merge(changes, number)
-        before = checkpoint(self._latest.read(only=batch.select("occurrence_id"), before=number))
-        after = latest_per_key(before.unionByName(changes), ["occurrence_id"], ["change_id"])
+        changes = self._latest.merge(_watched(batch, self._groups, only_open=True), number)
+        before = checkpoint(self._latest.read(only=changes.select(*_OCCURRENCE), before=number))
+        after = latest_per_key(before.unionByName(changes), _OCCURRENCE, ["change_id"])
         snapshot = self._snapshots.read([self._snapshots.latest(before=number)])
         corrected = snapshot.unionByName(_counts(before, -1)).unionByName(_counts(after, 1))
         self._snapshots.write(_total(corrected), number)
@@ -136,13 +135,13 @@ class ImpactEscalations(StreamJob):
         changes = _watched(batch, self._groups, only_open=True)
         self._seen.write(changes.withColumn("impact", F.when(~F.col("is_deleted"), impact)), number)
         seen = self._seen.read(numbered=True)
-        history = checkpoint(
+        history = (
             lookup(seen, batch.select(*_OCCURRENCE).distinct(), _OCCURRENCE, "left_semi")
             .groupBy(*_WEIGHED.names)
             .agg((F.min("batch") == number).alias("is_new"))
         )
         judged = (
-            in_order(history, ["occurrence_id"], ["change_id"])
+            checkpoint_in_order(history, _OCCURRENCE, ["change_id"])
             .scan(before=previous_value(F.struct("impact", "is_new")))
             .where(F.col("is_new") | F.col("before.is_new"))
             .rows()
@@ -165,7 +164,7 @@ def _watched(changes: DataFrame, groups: DataFrame, only_open: bool = False) ->
     is_watched = F.col("is_critical") & ~F.col("is_deleted")
     if only_open:
         is_watched &= F.col("closed_at").isNull()
-    marked = mark_critical(changes, groups)
+    marked = mark_critical(changes.drop("scope"), groups)
     return marked.withColumn("asset_group", F.when(is_watched, F.col("asset_group")))
 
 

@@ -15,7 +15,7 @@ from faultwatch.operators.run_health import with_last_good_run
 from faultwatch.operators.run_history import snapshots_per_run
 from faultwatch.operators.snapshots import SNAPSHOT_KEYS, delta_history, roll_up
 from faultwatch.primitives.joins import lookup
-from faultwatch.session import materialize
+from faultwatch.session import checkpoint
 from faultwatch.sources.tables import Source
 from faultwatch.storage.outbox import Outbox
 from faultwatch.storage.parts import PartTable
@@ -52,9 +52,9 @@ class MonitorStream(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         runs = self.audit.read([self.audit.write(as_audit_rows(batch, self._name), number)])
         alerts = self._contingencies(runs, number)
-        calendar = RunCalendar(runs.select(*schemas.MONITOR_RUNS.names))
+        calendar = RunCalendar(runs)
         if calendar.last_run_id is not None:
-            breakdowns = materialize(self._breakdowns(calendar))
+            breakdowns = checkpoint(self._breakdowns(calendar))
             last = breakdowns.where(F.col("run_id") == calendar.last_run_id)
             self._carried.write(roll_up(last), number)
             changes = self._changes(breakdowns, calendar, number)

@@ -11,7 +11,7 @@ from faultwatch import schemas
 from faultwatch.functions.instants import shifted, whole_minutes
 from faultwatch.operators.messaging import is_receipt
 from faultwatch.primitives.joins import lookup
-from faultwatch.primitives.ordered import in_order, next_value
+from faultwatch.primitives.ordered import checkpoint_in_order, next_value
 from faultwatch.session import checkpoint
 from faultwatch.storage.merged import MergeTable
 from faultwatch.storage.parts import PartTable
@@ -43,7 +43,7 @@ class DeliveryMatch(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         key = ["alert_id"]
-        known = self._matches.read(only=batch.select(*key), before=number)
+        known = self._matches.read(only=batch.select(*key).distinct(), before=number)
         queued = batch.select(*key, "created_at").dropna()
         alerts = checkpoint(_earliest_delivery(known.unionByName(queued, allowMissingColumns=True)))
         waiting = self._waiting.read([self._waiting.latest(before=number)])
@@ -78,11 +78,10 @@ class SourceSilence(StreamJob):
 
     def read(self) -> DataFrame:
         """The silences. One that has not ended is measured up to the last audit row of any source."""
-        spells = checkpoint(self._spells.read())
-        clock = spells.agg(F.max("ended_at")).scalar()
+        spells = checkpoint_in_order(self._spells.read(), ["source"], ["started_at"])
+        clock = spells.rows().agg(F.max("ended_at")).scalar()
         return (
-            in_order(spells, ["source"], ["started_at"])
-            .scan(resumed_at=next_value("started_at"))
+            spells.scan(resumed_at=next_value("started_at"))
             .rows()
             .withColumn("until", F.coalesce("resumed_at", clock))
             .where(F.col("until") > shifted("ended_at", self._patience))
