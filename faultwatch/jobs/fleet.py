@@ -33,7 +33,9 @@ class FleetMonitor:
         self.snapshots = FleetSnapshots(spark, f"{state_dir}/snapshots")
         self.outbox = Outbox(spark, f"{output_dir}/outbox")
         self.audit = AuditLog(spark, f"{output_dir}/audit")
-        self.quarantine = PartTable(spark, f"{output_dir}/quarantine", extracts.QUARANTINE, "run_id")
+        self.quarantine = PartTable(
+            spark, f"{output_dir}/quarantine", extracts.QUARANTINE, "run_id"
+        )
 
     def run(
         self, run_id: int, as_of: datetime, lines: DataFrame, saves: DataFrame, files: DataFrame
@@ -50,7 +52,9 @@ class FleetMonitor:
         parsed = extracts.parse_extract_lines(lines)
         sheets = materialize(_workbooks_in_force(saves, as_of))
         states = materialize(self._states_in_force(files, run_id, as_of))
-        verdicts = materialize(_judge(sources.distinct(), lines, sheets, states).withColumns(this_run))
+        verdicts = materialize(
+            _judge(sources.distinct(), lines, sheets, states).withColumns(this_run)
+        )
         healthy = verdicts.where(F.col("status") == OK).select("source", "as_of")
 
         def of_healthy(rows: DataFrame) -> DataFrame:
@@ -79,7 +83,9 @@ class FleetMonitor:
     def _baselines(self, states: DataFrame, run_id: int) -> DataFrame:
         from_files = clean_keys(states.select("source", F.inline("entries")))
         stored = self.snapshots.load(before=run_id).drop("run_id")
-        return from_files.unionByName(lookup(stored, states.where("is_own"), ["source"], "left_semi"))
+        return from_files.unionByName(
+            lookup(stored, states.where("is_own"), ["source"], "left_semi")
+        )
 
 
 def _workbooks_in_force(saves: DataFrame, as_of: datetime) -> DataFrame:
@@ -98,9 +104,13 @@ def _judge(sources: DataFrame, lines: DataFrame, sheets: DataFrame, states: Data
     extract, workbook = F.col("extract"), F.col("workbook_id")
     first_failure = (
         F.when(extract.isNull(), failure("extract", "extract is missing"))
-        .when(extract != extracts.COMPLETE, failure("extract", "extract is incomplete: %s", "extract"))
+        .when(
+            extract != extracts.COMPLETE, failure("extract", "extract is incomplete: %s", "extract")
+        )
         .when(workbook.isNull(), failure("matrix", "workbook is missing"))
-        .when(F.col("error").isNotNull(), failure("matrix", "workbook %d: %s", "workbook_id", "error"))
+        .when(
+            F.col("error").isNotNull(), failure("matrix", "workbook %d: %s", "workbook_id", "error")
+        )
         .when(F.col("is_corrupt"), failure("snapshot", "state file %d is corrupt", "file_id"))
     )
     is_corrupt = F.col("status").eqNullSafe(state_files.CORRUPT)

@@ -30,7 +30,9 @@ class OccurrenceLanding:
     def __init__(self, spark: SparkSession, path: str, overlap: timedelta = timedelta(0)):
         self._spark = spark
         self._overlap = overlap
-        self._loads = PartTable(spark, f"{path}/rows", _LANDED, "load", partition_by=["opened_date"])
+        self._loads = PartTable(
+            spark, f"{path}/rows", _LANDED, "load", partition_by=["opened_date"]
+        )
         self._progress = StoredClock(spark, f"{path}/progress")
         self.audit = AuditLog(spark, f"{path}/audit")
 
@@ -87,4 +89,6 @@ class OccurrenceMirror:
     def read(self) -> DataFrame:
         """The surviving occurrences, each with the ``last_change_id`` applied to it."""
         surviving = self._table.read().where(~F.col("is_deleted").eqNullSafe(True))
-        return surviving.select(*schemas.OCCURRENCE.names, F.col("change_id").alias("last_change_id"))
+        return surviving.select(
+            *schemas.OCCURRENCE.names, F.col("change_id").alias("last_change_id")
+        )

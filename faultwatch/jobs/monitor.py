@@ -72,7 +72,9 @@ class Monitor:
         self.audit = AuditLog(spark, f"{output_dir}/audit")
         self.delivery = None
         if send is not None:
-            self.delivery = Delivery(spark, f"{output_dir}/attempts", send, max_senders, MESSAGE_LIMIT)
+            self.delivery = Delivery(
+                spark, f"{output_dir}/attempts", send, max_senders, MESSAGE_LIMIT
+            )
 
     def run(self, run_id: int, as_of: datetime) -> RunResult:
         """Do one whole cycle for the instant ``as_of``.
@@ -114,7 +116,9 @@ class Monitor:
             stage.row_count = extract.row_count
         with run.stage("matrix") as stage:
             active = self._extracts.read([extract])
-            part = self._breakdowns.write_once(lambda: self._summarise(active, run.as_of), run.run_id)
+            part = self._breakdowns.write_once(
+                lambda: self._summarise(active, run.as_of), run.run_id
+            )
             stage.row_count = part.row_count
         with run.stage("alert") as stage:
             breakdown = self._breakdowns.read([part])

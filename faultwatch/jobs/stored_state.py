@@ -16,7 +16,7 @@ from faultwatch.storage.audit import AuditLog
 
 
 def load_states(files: DataFrame, before: datetime, audit: AuditLog) -> DataFrame:
-    """The entries of each source's last committed snapshot, or one row saying why there are none."""
+    """The entries of each source's last committed snapshot, or a row that says why not."""
     states = materialize(state_files.latest_state(files, before))
     audit.append(state_files.corruption_reports(states))
     return state_files.state_entries(states)

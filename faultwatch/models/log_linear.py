@@ -20,7 +20,7 @@ from faultwatch.primitives.joins import lookup
 from faultwatch.session import checkpoint, materialize
 
 # The regression is solved in one pass from a terms-by-terms matrix, which this keeps small.
-MAX_TERMS = 1000
+MAX_TERMS = 2000
 MIN_TERM_ROWS = 5
 # Every effect is pulled toward 0 as if this many rows without it had been seen.
 TERM_PRIOR_ROWS = 5.0
@@ -28,12 +28,14 @@ GROUP_PRIOR_ROWS = 8.0
 
 
 def opening_terms(use_impact: bool) -> Column:
-    """The distinct terms that describe a clean occurrence at the moment it opens."""
+    """The terms that describe a clean occurrence at the moment it opens."""
     facts = {
         "scope": F.col("scope"),
         "regional": F.col("regional"),
         "hour": F.pmod(period_number("opened_at", HOUR), F.lit(24)),
         "weekday": F.pmod(period_number("opened_at", DAY), F.lit(7)),
+        # A storm slows everything down. Its date takes the blame, rather than its weekday.
+        "date": period_number("opened_at", DAY),
     }
     if use_impact:
         facts["impact"] = F.floor(F.log2("impact"))
@@ -93,7 +95,7 @@ class LogLinearModel:
         return cls(terms, term_effects, effects, spread or 0.0, *(quantiles or (0.0, 0.0)))
 
     def score(self, occurrences: DataFrame) -> DataFrame:
-        """Add ``log_estimate``, the predicted median. Unknown terms and groups add nothing to it."""
+        """Add ``log_estimate``, the predicted median. Unknown terms and groups add nothing."""
         scored = self.term_effects.transform(occurrences.withColumn("terms", self.terms))
         estimate = F.col("term_score") + F.zeroifnull("group_effect") + self.error_median
         matched = lookup(scored, self.group_effects, ["asset_group"], "left")

@@ -16,7 +16,7 @@ MEASURES = ("occurrence_count", "mean_impact", "mean_minutes")
 _NO_SPREAD = 1e-9
 
 
-def group_risk_clusters(occurrences: DataFrame, clusters: int = 5, restarts: int = 3) -> DataFrame:
+def group_risk_clusters(occurrences: DataFrame, clusters: int = 5, restarts: int = 2) -> DataFrame:
     """Give each named group a ``cluster_id`` by k-means on its standardised, logarithmic measures.
 
     The tightest of several starts is kept. Clusters are numbered from the mildest profile to the
@@ -40,10 +40,15 @@ def group_risk_clusters(occurrences: DataFrame, clusters: int = 5, restarts: int
     ]
     if not coordinates:
         return groups.withColumn("cluster_id", F.lit(0))
-    points = groups.withColumn("features", array_to_vector(F.array(*coordinates)))
-    models = (KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02).fit(points) for seed in range(restarts))
+    point = F.array(*coordinates)
+    points = groups.withColumn("features", array_to_vector(point))
+    # K-means fails when it is asked for more clusters than there are distinct points.
+    k = groups.select(point).distinct().limit(clusters).count()
+    models = (KMeans(k=k, seed=seed, maxIter=30, tol=0.02).fit(points) for seed in range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     severities = [centre.sum() for centre in best.clusterCenters()]
     mildest_first = sorted(range(len(severities)), key=severities.__getitem__)
     cluster_id = F.array_position(F.lit(mildest_first), F.col("prediction")) - 1
-    return best.transform(points).select(*groups.columns, cluster_id.cast("int").alias("cluster_id"))
+    return best.transform(points).select(
+        *groups.columns, cluster_id.cast("int").alias("cluster_id")
+    )

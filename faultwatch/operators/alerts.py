@@ -89,7 +89,9 @@ def high_impact_alerts(occurrences: DataFrame) -> DataFrame:
         F.concat(*_parts("🚨 *High impact* ", escape_markdown("asset_group"))),
         _regional_line(),
         F.concat(*_parts("⚡ ", _scope_name(F.col("scope")), ": impact ", F.col("impact"))),
-        F.concat(*_parts("Occurrence ", F.col("occurrence_id"), " opened ", format_utc("opened_at"))),
+        F.concat(
+            *_parts("Occurrence ", F.col("occurrence_id"), " opened ", format_utc("opened_at"))
+        ),
     )
     dated = occurrences.withColumns({"text": text, "created_at": F.col("opened_at")})
     return _identified(dated, HIGH_IMPACT, ["occurrence_id"])

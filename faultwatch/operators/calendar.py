@@ -99,7 +99,9 @@ class RunCalendar:
     def at_every_run(self, levels: DataFrame) -> DataFrame:
         """Repeat each row of `levels` for every run at which it holds."""
         cells = self._grid.cells(F.unix_micros("_since"), F.unix_micros("until"))
-        spans = levels.drop("run_id").withColumnRenamed("as_of", "_since").withColumn("_cell", cells)
+        spans = levels.drop("run_id").withColumnRenamed(
+            "as_of", "_since"
+        ).withColumn("_cell", cells)
         holds = (
             (F.col("_cell") == self._grid.cell(F.unix_micros("as_of")))
             & (F.col("_since") <= F.col("as_of"))

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
-from faultwatch.primitives.ordered import checkpoint_in_order, next_value, previous_value, running_sum
+from faultwatch.primitives.ordered import (
+    checkpoint_in_order,
+    next_value,
+    previous_value,
+    running_sum,
+)
 
 
 def occurrence_versions(changes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The criticality sheet: which groups it marks, how that changed, and how well it fits the facts."""
+"""The criticality sheet: which groups it marks, how that changed, and how it fits the facts."""
 
 from __future__ import annotations
 
@@ -35,7 +35,9 @@ def critical_names(sheet: DataFrame, critical_flags: tuple[str, ...] = CRITICAL_
     return read_flags(sheet, critical_flags).where("is_critical").select("asset_group")
 
 
-def critical_groups(sheet: DataFrame, critical_flags: tuple[str, ...] = CRITICAL_FLAGS) -> DataFrame:
+def critical_groups(
+    sheet: DataFrame, critical_flags: tuple[str, ...] = CRITICAL_FLAGS
+) -> DataFrame:
     """Each group that any row marks critical, with its number of rows and whether they conflict."""
     return _listed_groups(sheet, critical_flags).where("is_critical").drop("is_critical")
 

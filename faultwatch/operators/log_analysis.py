@@ -11,10 +11,8 @@ from faultwatch.functions.instants import elapsed_micros, quotient, shifted
 from faultwatch.primitives.joins import lookup
 from faultwatch.primitives.ordered import checkpoint_in_order, latest_value
 from faultwatch.session import checkpoint, materialize
+from faultwatch.sources.logs import RUN_FINISHED, RUN_STARTED
 
-# The messages with which a monitor opens and closes an execution, and the levels that fail one.
-RUN_STARTED = "run started"
-RUN_FINISHED = "run finished"
 ERROR_LEVELS = ("ERROR", "CRITICAL")
 
 
@@ -132,7 +130,9 @@ def _generalise(shapes: DataFrame, min_variants: int) -> DataFrame:
         .agg(F.collect_list("position").alias("variable"))
     )
     template = F.transform(
-        words, lambda word, index: F.when(F.array_contains("variable", index), "<*>").otherwise(word)
+        words, lambda word, index: F.when(
+            F.array_contains("variable", index), "<*>"
+        ).otherwise(word)
     )
     return (
         shapes.join(positions, F.md5("shape") == F.col("digest"))

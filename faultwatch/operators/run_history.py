@@ -43,7 +43,9 @@ def count_changes(occurrences: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Each run and key whose ``current_count`` differs, by ``delta``, from the run before."""
     if calendar.is_chronological():
         # Runs in time order change exactly where the levels do, so no snapshot need be built.
-        while_open = Contribution(F.col("opened_at"), F.col("closed_at"), {"current_count": F.lit(1)})
+        while_open = Contribution(
+            F.col("opened_at"), F.col("closed_at"), {"current_count": F.lit(1)}
+        )
         levels = calendar.levels(
             occurrences.where(calendar.overlaps_occurrence()), SNAPSHOT_KEYS, [while_open]
         )

@@ -26,7 +26,10 @@ from faultwatch.storage.outbox import Outbox
 
 
 def format_alerts(
-    spark: SparkSession, data_dir: str, since: datetime = PREVIOUS_RUN, as_of: datetime = CURRENT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = PREVIOUS_RUN,
+    as_of: datetime = CURRENT_RUN,
 ) -> DataFrame:
     """Write a Markdown alert for each critical group whose count changed between two instants."""
     breakdown = impact_breakdown(spark, data_dir, as_of)
@@ -83,7 +86,7 @@ ASOF LEFT JOIN (SELECT * FROM labelled WHERE good) g ON f.source = g.source AND
 
 
 def deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse two deliveries of the outbox without sending, and tell what each does to an alert."""
+    """Rehearse two deliveries of the outbox without sending, and report each outcome."""
     outbox = read_table(spark, data_dir, "outbox")
     receipts = read_table(spark, data_dir, "send_attempts").where(messaging.is_receipt())
     sender = DryRunSender(messaging.MESSAGE_LIMIT)
@@ -100,7 +103,8 @@ DELIVER_ALERTS_SQL = """
 SELECT alert_id, run_id, first_pass, if(first_pass = 'failed', 'failed', 'skipped') AS second_pass
 FROM (SELECT DISTINCT alert_id, run_id,
              CASE WHEN alert_id IN (SELECT alert_id FROM send_attempts WHERE http_status = 200)
-                  THEN 'skipped' WHEN length(text) <= 4096 THEN 'sent' ELSE 'failed' END AS first_pass
+                  THEN 'skipped'
+                  WHEN length(text) <= 4096 THEN 'sent' ELSE 'failed' END AS first_pass
       FROM outbox)
 """
 

@@ -15,7 +15,13 @@ from faultwatch.jobs.senders import DryRunSender
 from faultwatch.operators.messaging import MESSAGE_LIMIT
 from faultwatch.plans import sql_parts as sql
 from faultwatch.plans.deltas import BUILD_SNAPSHOT_SQL, SNAPSHOT_DELTA_SQL, build_snapshot
-from faultwatch.plans.inputs import CURRENT_RUN, LIFETIME, PREVIOUS_RUN, read_calendar, read_critical
+from faultwatch.plans.inputs import (
+    CURRENT_RUN,
+    LIFETIME,
+    PREVIOUS_RUN,
+    read_calendar,
+    read_critical,
+)
 from faultwatch.session import scratch_folder
 from faultwatch.sources.tables import read_table, table_source
 from faultwatch.storage.audit import AuditLog
@@ -24,10 +30,15 @@ from faultwatch.storage.snapshots import SnapshotHistory, SnapshotStore
 
 
 def monitor_run(
-    spark: SparkSession, data_dir: str, since: datetime = PREVIOUS_RUN, as_of: datetime = CURRENT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = PREVIOUS_RUN,
+    as_of: datetime = CURRENT_RUN,
 ) -> DataFrame:
     """Do two whole cycles from empty state, sending nothing, and return the second comparison."""
-    monitor = _monitor(spark, data_dir, scratch_folder(spark, "monitor"), DryRunSender(MESSAGE_LIMIT))
+    monitor = _monitor(
+        spark, data_dir, scratch_folder(spark, "monitor"), DryRunSender(MESSAGE_LIMIT)
+    )
     monitor.run(1, since).require_comparison()
     return monitor.run(2, as_of).require_comparison()
 
@@ -36,7 +47,10 @@ MONITOR_RUN_SQL = SNAPSHOT_DELTA_SQL
 
 
 def monitor_restart(
-    spark: SparkSession, data_dir: str, since: datetime = PREVIOUS_RUN, as_of: datetime = CURRENT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = PREVIOUS_RUN,
+    as_of: datetime = CURRENT_RUN,
 ) -> DataFrame:
     """Drill recovery: of three runs, interrupt the second and repeat the third; return the outbox.
 
@@ -48,7 +62,9 @@ def monitor_restart(
     _monitor(spark, data_dir, folder).queue_alerts(2, midway)
     for run_id, instant in ((2, midway), (3, as_of), (3, as_of)):
         _monitor(spark, data_dir, folder).run(run_id, instant).require_comparison()
-    alerts = _monitor(spark, data_dir, folder).outbox.read().withColumnRenamed("created_at", "as_of")
+    alerts = _monitor(
+        spark, data_dir, folder
+    ).outbox.read().withColumnRenamed("created_at", "as_of")
     return alerts.select("alert_id", "as_of", "regional", "asset_group", "current_count", "delta")
 
 
@@ -148,6 +164,8 @@ FROM (SELECT 'extract' AS stage, count(*) AS row_count FROM occurrences
 """
 
 
-def _monitor(spark: SparkSession, data_dir: str, folder: str, send: Sender | None = None) -> Monitor:
+def _monitor(
+    spark: SparkSession, data_dir: str, folder: str, send: Sender | None = None
+) -> Monitor:
     inputs = table_source(data_dir, "occurrences"), table_source(data_dir, "criticality")
     return Monitor(spark, *inputs, f"{folder}/state", f"{folder}/output", send)

@@ -66,7 +66,9 @@ FROM active GROUP BY ALL
 """
 
 
-def impact_breakdown(spark: SparkSession, data_dir: str, as_of: datetime = CURRENT_RUN) -> DataFrame:
+def impact_breakdown(
+    spark: SparkSession, data_dir: str, as_of: datetime = CURRENT_RUN
+) -> DataFrame:
     """Total the open critical occurrences and their impact per regional, group and scope."""
     return snapshots.impact_breakdown(read_active(spark, data_dir, as_of, "scope", "impact"))
 
@@ -79,7 +81,10 @@ FROM active GROUP BY ALL
 
 
 def snapshot_delta(
-    spark: SparkSession, data_dir: str, since: datetime = PREVIOUS_RUN, as_of: datetime = CURRENT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = PREVIOUS_RUN,
+    as_of: datetime = CURRENT_RUN,
 ) -> DataFrame:
     """Show how each critical group's open occurrences changed between two instants."""
     return snapshots.snapshot_delta(
@@ -122,7 +127,10 @@ HAVING previous_count <> 0 OR current_count <> 0
 
 
 def occurrence_turnover(
-    spark: SparkSession, data_dir: str, since: datetime = PREVIOUS_RUN, as_of: datetime = CURRENT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = PREVIOUS_RUN,
+    as_of: datetime = CURRENT_RUN,
 ) -> DataFrame:
     """Count the occurrences that stayed, came, went, or came and went between two runs."""
     critical = read_critical(spark, data_dir, "regional", *LIFETIME)
@@ -142,7 +150,10 @@ FROM seen GROUP BY ALL HAVING carried + entered + exited + unseen > 0
 
 
 def delta_sheet_effect(
-    spark: SparkSession, data_dir: str, since: datetime = PREVIOUS_RUN, as_of: datetime = CURRENT_RUN
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = PREVIOUS_RUN,
+    as_of: datetime = CURRENT_RUN,
 ) -> DataFrame:
     """Split the change between two runs into what happened in the field and in the sheet."""
     clean = read_clean(spark, data_dir, "asset_group", "regional", *LIFETIME)

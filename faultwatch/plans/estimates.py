@@ -32,7 +32,9 @@ def approx_frequent_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_frequent_groups(read_clean(spark, data_dir, "asset_group"))
 
 
-def sla_breach_model(spark: SparkSession, data_dir: str, as_of: datetime = TRAINING_END) -> DataFrame:
+def sla_breach_model(
+    spark: SparkSession, data_dir: str, as_of: datetime = TRAINING_END
+) -> DataFrame:
     """Learn up to an instant, then score each later opening's risk of breaching the SLA."""
     return openings.breach_risks(read_clean(spark, data_dir, *_AT_OPENING, "closed_at"), as_of)
 

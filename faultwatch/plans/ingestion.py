@@ -22,7 +22,9 @@ from faultwatch.storage.parts import publish
 from faultwatch.streaming.replay import Feed
 
 
-def scan_occurrences(spark: SparkSession, data_dir: str, since: datetime = PREVIOUS_RUN) -> DataFrame:
+def scan_occurrences(
+    spark: SparkSession, data_dir: str, since: datetime = PREVIOUS_RUN
+) -> DataFrame:
     """Land the warehouse in two loads, split at an instant, then load again to no effect."""
     warehouse = table_source(data_dir, "occurrences")
     landing = OccurrenceLanding(spark, scratch_folder(spark, "landing"))
@@ -43,7 +45,9 @@ def occurrence_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the occurrence table, and merge the change feed into it batch by batch."""
     mirror = OccurrenceMirror(spark, scratch_folder(spark, "mirror"))
     mirror.seed(read_table(spark, data_dir, "occurrences"))
-    for batch in Feed(read_table(spark, data_dir, "occurrence_changes"), "changed_at").instalments():
+    for batch in Feed(
+        read_table(spark, data_dir, "occurrence_changes"), "changed_at"
+    ).instalments():
         mirror.merge(batch)
     return mirror.read()
 
@@ -104,7 +108,7 @@ SELECT * FROM checked WHERE problem IS NOT NULL
 
 
 def clean_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean each occurrence's text keys for the join with the sheet, and mark those that changed."""
+    """Clean each occurrence's text keys for the join with the sheet, marking those that change."""
     return cleaning_report(read_table(spark, data_dir, "occurrences"))
 
 
@@ -162,7 +166,8 @@ WITH {sql.STATES},
 chosen AS (
     SELECT * FROM states WHERE as_of < {sql.NOW}
     QUALIFY row_number() OVER (PARTITION BY source ORDER BY as_of DESC, file_id DESC) = 1),
-loaded AS (SELECT * FROM entries WHERE file_id IN (SELECT file_id FROM chosen WHERE status = 'loaded'))
+loaded AS (
+    SELECT * FROM entries WHERE file_id IN (SELECT file_id FROM chosen WHERE status = 'loaded'))
 SELECT source, run_id, coalesce(status, 'absent') AS status, coalesce(entry_no, 0) AS entry_no,
        regional, asset_group, open_count, impact, breached
 FROM (SELECT DISTINCT source FROM state_files)

@@ -96,7 +96,8 @@ WITH {sql.CRITICAL}
 SELECT o.occurrence_id, o.asset_group, o.scope, r.occurrence_id AS previous_id,
        {sql.minutes("r.closed_at", "o.opened_at")} AS gap_minutes
 FROM critical o JOIN critical r USING (asset_group, scope)
-WHERE r.closed_at > r.opened_at AND r.closed_at BETWEEN o.opened_at - INTERVAL 24 HOUR AND o.opened_at
+WHERE r.closed_at > r.opened_at
+  AND r.closed_at BETWEEN o.opened_at - INTERVAL 24 HOUR AND o.opened_at
 QUALIFY row_number() OVER (PARTITION BY o.occurrence_id
                            ORDER BY r.closed_at DESC, r.occurrence_id DESC) = 1
 """

@@ -58,8 +58,8 @@ def service_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 SERVICE_TIME_PERCENTILES_SQL = f"""
 WITH {sql.CRITICAL}
 SELECT asset_group, len(times) AS closed_count, list_avg(times) AS mean_minutes,
-       times[(len(times) + 1) // 2] AS p50_minutes, times[(9 * len(times) + 9) // 10] AS p90_minutes,
-       times[-1] AS max_minutes
+       times[(len(times) + 1) // 2] AS p50_minutes,
+       times[(9 * len(times) + 9) // 10] AS p90_minutes, times[-1] AS max_minutes
 FROM (SELECT asset_group, list_sort(list({sql.SERVICE})) AS times
       FROM critical WHERE closed_at >= opened_at GROUP BY ALL)
 """

@@ -13,6 +13,12 @@ from faultwatch.functions.instants import parse_utc
 from faultwatch.primitives.columns import computed_once
 from faultwatch.primitives.ordered import in_order, latest_value
 
+LOG_FORMAT = "%(asctime)s - %(levelname)s - %(message)s"
+
+# The messages with which a monitor opens and closes an execution.
+RUN_STARTED = "run started"
+RUN_FINISHED = "run finished"
+
 _STAMP_LENGTH = len("yyyy-mm-dd hh:mm:ss,mmm")
 _SEPARATOR = " - "
 _HEAD = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - (DEBUG|INFO|WARNING|ERROR|CRITICAL) - "

@@ -20,7 +20,9 @@ from faultwatch.primitives.columns import computed_once
 ABSENT, CORRUPT, EMPTY, LOADED = "absent", "corrupt", "empty", "loaded"
 
 # Fields are first read as variants, which keep the JSON type: a plain read would turn 7 into "7".
-_UNCHECKED = T.ArrayType(schemas.struct(**{name: T.VariantType() for name in schemas.SNAPSHOT.names}))
+_UNCHECKED = T.ArrayType(
+    schemas.struct(**{name: T.VariantType() for name in schemas.SNAPSHOT.names})
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -43,7 +45,7 @@ def state_per_run(files: DataFrame) -> DataFrame:
 
 
 def parse_state(files: DataFrame) -> DataFrame:
-    """Replace each ``body`` by a ``status`` and the typed ``entries``, which are null if corrupt."""
+    """Replace each ``body`` by a ``status`` and the typed ``entries``, null if corrupt."""
     body, unchecked = F.col("body"), F.col("_unchecked")
     is_sound = _is_one_array(body) & F.forall(unchecked, _is_sound_entry)
     entries = F.when(is_sound, unchecked.cast(T.ArrayType(schemas.SNAPSHOT)))

@@ -51,7 +51,13 @@ class TableSource:
 
     @classmethod
     def warehouse(
-        cls, url: str, query: str, split_by: str, bounds: tuple[int, int], tasks: int, **options: str
+        cls,
+        url: str,
+        query: str,
+        split_by: str,
+        bounds: tuple[int, int],
+        tasks: int,
+        **options: str,
     ) -> TableSource:
         """A JDBC query that ``tasks`` connections read side by side, in ranges of ``split_by``.
 

@@ -85,7 +85,9 @@ class SnapshotHistory:
             in_block = F.col("run_block") == _run_block(F.lit(run_id))
             rows = rows.where(in_block & (F.col("run_id") == run_id))
         if len(versions) > 1:
-            current = latest_per_key(self._runs.read(versions, numbered=True), ["run_id"], ["version"])
+            current = latest_per_key(
+                self._runs.read(versions, numbered=True), ["run_id"], ["version"]
+            )
             rows = lookup(rows, current, ["run_id", "version"], "left_semi")
         return rows.drop("version", "run_block")
 
@@ -106,7 +108,9 @@ class FleetSnapshots:
     def load(self, before: int | None = None) -> DataFrame:
         """The rows of the snapshots that `last_runs` lists."""
         last_runs = self.last_runs(before)
-        in_use = [self._rows.part(r.run_id) for r in last_runs.select("run_id").distinct().collect()]
+        in_use = [
+            self._rows.part(r.run_id) for r in last_runs.select("run_id").distinct().collect()
+        ]
         rows = self._rows.read(in_use, numbered=True)
         return lookup(rows, last_runs, ["source", "run_id"], "left_semi")
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from faultwatch import schemas
 from faultwatch.functions.instants import period_number, shifted
-from faultwatch.primitives.joins import lookup
 from faultwatch.primitives.spans import chain_spans
 from faultwatch.session import checkpoint
 from faultwatch.storage.merged import MergeTable
@@ -54,7 +53,9 @@ class ChainTable:
         both = self._within_reach(new, batch).unionByName(new, allowMissingColumns=True)
         spans = both.groupBy(key, "started_at").agg(*totals, *origins)
         chained = chain_spans(spans, [key], self._gap)
-        chains = chained.groupBy(key, F.col("chain_start").alias("started_at")).agg(*totals, *origins)
+        chains = chained.groupBy(
+            key, F.col("chain_start").alias("started_at")
+        ).agg(*totals, *origins)
         absorbed = chained.where(F.col("is_stored") & (F.col("started_at") != F.col("chain_start")))
         self._table.merge(chains.where("is_new"), batch, removed=absorbed)
 

@@ -49,7 +49,9 @@ class OpenCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, groups: DataFrame):
         super().__init__(spark, path)
         self._groups = groups
-        self._latest = MergeTable(spark, f"{path}/latest", _COUNTED, _OCCURRENCE, order=["change_id"])
+        self._latest = MergeTable(
+            spark, f"{path}/latest", _COUNTED, _OCCURRENCE, order=["change_id"]
+        )
         self._snapshots = PartTable(spark, f"{path}/snapshots", _COUNTS, "batch")
 
     def seed(self, occurrences: DataFrame) -> None:

@@ -39,7 +39,9 @@ class DeliveryMatch(StreamJob):
 
     def prepare(self, alerts: DataFrame, attempts: DataFrame) -> DataFrame:
         receipts = attempts.where(is_receipt()).select(*_RECEIPT.names)
-        return alerts.select("alert_id", "created_at").unionByName(receipts, allowMissingColumns=True)
+        return alerts.select("alert_id", "created_at").unionByName(
+            receipts, allowMissingColumns=True
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         key = ["alert_id"]
@@ -50,7 +52,9 @@ class DeliveryMatch(StreamJob):
         receipts = waiting.unionByName(batch.select(*_RECEIPT.names).dropna())
         attempted_at = F.col("attempted_at")
         is_timely = attempted_at.between(F.col("created_at"), shifted("created_at", self._within))
-        timely = lookup(receipts, alerts, key).where(is_timely).select(*key, "created_at", attempted_at)
+        timely = lookup(receipts, alerts, key).where(is_timely).select(
+            *key, "created_at", attempted_at
+        )
         self._matches.merge(_earliest_delivery(alerts.union(timely)), number)
         self._waiting.write(lookup(receipts, alerts, key, "left_anti"), number)
 
@@ -77,7 +81,7 @@ class SourceSilence(StreamJob):
         self._spells.add(batch, number)
 
     def read(self) -> DataFrame:
-        """The silences. One that has not ended is measured up to the last audit row of any source."""
+        """The silences. An unended one is measured up to the last audit row of any source."""
         spells = checkpoint_in_order(self._spells.read(), ["source"], ["started_at"])
         clock = spells.rows().agg(F.max("ended_at")).scalar()
         return (
@@ -95,4 +99,6 @@ class SourceSilence(StreamJob):
 
 
 def _earliest_delivery(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("alert_id", "created_at").agg(F.min("delivered_at").alias("delivered_at"))
+    return matches.groupBy("alert_id", "created_at").agg(
+        F.min("delivered_at").alias("delivered_at")
+    )

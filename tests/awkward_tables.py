@@ -12,14 +12,14 @@ from tests.support import at
 
 GROUPS = [
     *["Porto Azul"] * 6,
-    *[" porto azul\t", "PORTO  AZUL", "PORTO AZUI", "PRTO AZUI", "PORTO AZULES"],
-    *["São_João*", "SÃO_JOÃO*", "SAO_JOAO*", "VILA [A;B] `1`", "Serra 🌄", "SERRA 🌅"],
-    *["LAGO", "LAGOA", "LAGOAS", "X", "", " 　", None],
+    *[" porto\u00a0azul\t", "PORTO\u2003 AZUL", "PORTO AZUI", "PRTO AZUI", "PORTO AZULES"],
+    *["São_João*", "SA\u0303O_JOA\u0303O*", "SAO_JOAO*", "VILA [A;B] `1`", "Serra 🌄", "SERRA 🌅"],
+    *["LAGO", "LAGOA", "LAGOAS", "X", "", " \u3000", None],
 ]
 LISTED = ["PORTO AZUL", "são_joão*", "vila [a;b] `1`", "serra 🌄", "lagoa", "LAGOAS", "Y", " ", None]
 REGIONALS = ["Norte", "Norte", " NORTE ", "sul_2", "", None]
 SCOPES = ["local", "LOCAL ", "feeder*", "", None]
-FLAGS = ["SIM", " sim ", "s", "Yes", "true", "1", "NÃO", "SIM?", "X", "0", "", None]
+FLAGS = ["SIM", " sim\u00a0", "s", "Yes", "true", "1", "NÃO", "SIM?", "X", "0", "", None]
 IMPACTS = [None, None, -1, 0, 1, 7, 999, 1000, 1001, 5_000_000_000]
 NUDGES = [timedelta(microseconds=n) for n in (0, 0, 0, 0, 0, 1, -1, 59_999_999, 60_000_000)]
 STAGES = ["extract", "extract", "matrix", "snapshot", "alert", "deliver"]
@@ -132,7 +132,9 @@ class AwkwardTables:
         instants = sorted(self.instant() for _ in range(40))
         if self.random.random() < 0.5:
             instants[10], instants[20] = instants[20], instants[10]
-        return [(3 * n, time, n > 0 and self.random.random() < 0.7) for n, time in enumerate(instants)]
+        return [
+            (3 * n, time, n > 0 and self.random.random() < 0.7) for n, time in enumerate(instants)
+        ]
 
     def extract_line(self) -> str:
         values = self.values(self.instant())
@@ -169,7 +171,13 @@ class AwkwardTables:
             return json.dumps(entries, indent=self.pick([None, 2]))
 
         rows = [
-            (self.source(), self.random.randrange(15), self.instant(), self.random.random() < 0.8, text)
+            (
+                self.source(),
+                self.random.randrange(15),
+                self.instant(),
+                self.random.random() < 0.8,
+                text,
+            )
             for text in self.shuffled(ODD_BODIES + [body() for _ in range(70)])
         ]
         rows += [(f"odd {n}", 1, at("10:00"), True, text) for n, text in enumerate(ODD_BODIES)]
@@ -190,7 +198,9 @@ class AwkwardTables:
             level = self.pick(["DEBUG", "INFO", "INFO", "INFO", "WARNING", "ERROR", "CRITICAL"])
             stamp = f"{self.instant():%Y-%m-%d %H:%M:%S,%f}"[:-3]
             entry = f"{stamp} - {level} - {self.pick(MESSAGES)}"
-            yield number * 10**6, self.source(), self.pick([entry, entry, self.pick(STRAY_LOG_LINES)])
+            yield number * 10**6, self.source(), self.pick(
+                [entry, entry, self.pick(STRAY_LOG_LINES)]
+            )
 
     def outbox(self):
         long_texts = ["x" * 4096, "a🔺" * 5000, "ab\n" * 3000, "\n" + "y" * 8192, "z" * 4096 + "\nz"]

@@ -26,7 +26,9 @@ def workbook(rows, strings: str = "shared") -> bytes:
 
     sheet = ""
     for number, row in enumerate(rows, start=1):
-        cells = [cell(f"{c}{number}", value) for c, value in zip("ABCDEF", row) if value is not None]
+        cells = [
+            cell(f"{c}{number}", value) for c, value in zip("ABCDEF", row) if value is not None
+        ]
         if cells:
             sheet += f'<row r="{number}">{"".join(cells)}</row>'
     return package(sheet, shared)
@@ -37,14 +39,16 @@ def package(sheet_data: str, shared=()) -> bytes:
     sheets = '<sheet name="Main" sheetId="2" r:id="b"/><sheet name="Draft" sheetId="1" r:id="a"/>'
     parts = {
         "_rels/.rels": _links(("w", "officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{sheets}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{sheets}</sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": _links(
             ("a", "worksheet", "worksheets/sheet1.xml"),
             ("b", "worksheet", "/xl/worksheets/sheet2.xml"),
             ("s", "sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {_MAIN}><sheetData>{sheet_data}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": _worksheet(""),
+        "xl/worksheets/sheet2.xml": _worksheet(sheet_data),
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(f'<si>{s}</si>' for s in shared)}</sst>",
     }
     content = io.BytesIO()
@@ -54,6 +58,10 @@ def package(sheet_data: str, shared=()) -> bytes:
     return content.getvalue()
 
 
+def _worksheet(sheet_data: str) -> str:
+    return f"<worksheet {_MAIN}><sheetData>{sheet_data}</sheetData></worksheet>"
+
+
 def _text(value: str) -> str:
     return f'<t xml:space="preserve">{escape(value)}</t>'
 
