@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -14,6 +15,8 @@ from faultwatch import schemas
 from faultwatch.functions.text import message_pieces
 from faultwatch.jobs import senders
 from faultwatch.primitives.joins import lookup
+from faultwatch.storage import folders
+from faultwatch.storage.outbox import Outbox
 from faultwatch.storage.parts import Part, PartTable
 
 # The senders travel with the tasks, so executors need not have this package installed.
@@ -30,6 +33,13 @@ ATTEMPT = schemas.struct(
 )
 
 
+class Drained(NamedTuple):
+    """How many alerts a pass sent, and how many stay queued."""
+
+    sent: int
+    refused: int
+
+
 class Delivery:
     """Hands alerts to ``send(alert_id, text)`` on the executors, and records every attempt.
 
@@ -49,18 +59,46 @@ class Delivery:
         max_senders: int | None = None,
         split_at: int | None = None,
     ):
+        self._spark = spark
         self._attempts = PartTable(spark, path, ATTEMPT, key="delivery")
+        self._settled = f"{path}/_settled"
         self._send = send
         self._max_senders = max_senders
         self._split_at = split_at
 
-    def deliver(self, alerts: DataFrame, other_receipts: DataFrame | None = None) -> Part:
-        """Make one pass over the alerts that have no receipt, here or among ``other_receipts``."""
-        receipts = self.attempts().where(F.col("outcome") == SENT).select("alert_id")
+    def deliver(self, alerts: DataFrame, other_receipts: DataFrame | None = None) -> DataFrame:
+        """Make one pass over the alerts with no receipt, here or among ``other_receipts``.
+
+        Returns the attempts of this pass.
+        """
+        receipts = _receipts(self.attempts())
         if other_receipts is not None:
-            receipts = receipts.union(other_receipts.select("alert_id"))
-        unsent = lookup(alerts, receipts.distinct(), ["alert_id"], "left_anti")
-        pending = unsent.select("alert_id", "text").distinct()
+            receipts = receipts.union(other_receipts.select("alert_id").distinct())
+        return self._attempts.read([self._pass(alerts, receipts)])
+
+    def drain(self, outbox: Outbox) -> Drained:
+        """Make one pass over an outbox, at a cost that does not grow with its history.
+
+        A pass without refusals leaves a marker. All alerts up to it are settled, so later passes
+        read neither them nor their receipts.
+        """
+        markers = (name.split("_") for name in folders.child_names(self._spark, self._settled))
+        last_pass, last_part = max(((int(a), int(b)) for a, b in markers), default=(None, None))
+        parts = outbox.parts(after=last_part)
+        receipts = _receipts(self._attempts.read(self._attempts.parts(after=last_pass)))
+        this_pass = self._pass(outbox.read(parts), receipts)
+        sent = _receipts(self._attempts.read([this_pass])).count()
+        if parts and sent == this_pass.row_count:
+            folders.touch(self._spark, f"{self._settled}/{this_pass.number}_{parts[-1].number}")
+        return Drained(sent, refused=this_pass.row_count - sent)
+
+    def attempts(self) -> DataFrame:
+        """The recorded attempts of all passes."""
+        return self._attempts.read()
+
+    def _pass(self, alerts: DataFrame, receipts: DataFrame) -> Part:
+        pending = lookup(alerts.select("alert_id", "text"), receipts, ["alert_id"], "left_anti")
+        pending = pending.distinct()
         if self._max_senders:
             pending = pending.repartition(self._max_senders, "alert_id")
         text = F.col("text")
@@ -69,9 +107,9 @@ class Delivery:
         # Sending is a side effect, so this plan must be run exactly once: by the write.
         return self._attempts.append(messages.mapInPandas(_sending_with(self._send), ATTEMPT))
 
-    def attempts(self, one_pass: Part | None = None) -> DataFrame:
-        """The recorded attempts of all passes, or of one that `deliver` returned."""
-        return self._attempts.read([one_pass] if one_pass else None)
+
+def _receipts(attempts: DataFrame) -> DataFrame:
+    return attempts.where(F.col("outcome") == SENT).select("alert_id")
 
 
 def _sending_with(send: Sender) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

@@ -67,7 +67,7 @@ class FleetMonitor:
 
         self.quarantine.write(extracts.malformed(parsed), run_id)
         self.outbox.enqueue(
-            changes.unionByName(failures, allowMissingColumns=True), among=F.col("run_id") == run_id
+            changes.unionByName(failures, allowMissingColumns=True), span=(run_id, run_id)
         )
         self.snapshots.save(healthy, roll_up(breakdown, _KEYS), run_id)
         self.audit.append(verdicts)
@@ -142,7 +142,8 @@ def _judge(sources: DataFrame, lines: DataFrame, sheets: DataFrame, states: Data
 def _summarise(occurrences: DataFrame, sheets: DataFrame, as_of: datetime) -> DataFrame:
     """Each source's snapshot per scope; of an occurrence's lines, the last one counts."""
     current = latest_per_key(occurrences, ["source", "occurrence_id"], ["line_id"])
-    groups = read_flags(workbooks.sheet_rows(sheets, "source")).where("is_critical")
+    flags = read_flags(workbooks.sheet_rows(sheets, "source"))
+    groups = flags.where("is_critical").select("source", "asset_group").distinct()
     active = clean_keys(active_occurrences(current, as_of))
     critical = lookup(active, groups, ["source", "asset_group"], "left_semi")
     return build_snapshot(critical, as_of, [*_KEYS, "scope"])

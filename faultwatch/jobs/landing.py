@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faultwatch import schemas
 from faultwatch.functions.instants import shifted, utc_date
+from faultwatch.primitives.joins import lookup
 from faultwatch.sources.tables import Source
 from faultwatch.storage.audit import AuditLog
 from faultwatch.storage.clock import StoredClock
@@ -51,7 +52,7 @@ class OccurrenceLanding:
             if (reached := self._progress.read()) is not None:
                 is_recent = F.col("loaded_at") >= shifted(F.lit(reached), -self._overlap)
                 rows, landed = rows.where(is_recent), landed.where(is_recent)
-            fresh = rows.join(landed, "occurrence_id", "left_anti").distinct()
+            fresh = lookup(rows, landed, ["occurrence_id"], "left_anti").distinct()
             dated = fresh.withColumn("opened_date", utc_date("opened_at"))
             # Rebalancing gathers each date into few files, but still splits a storm's date.
             part = self._loads.write(dated.hint("rebalance", "opened_date"), number)

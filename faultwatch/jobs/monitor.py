@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faultwatch import schemas
 from faultwatch.functions.lifecycle import SLA_MINUTES
-from faultwatch.jobs.delivery import SENT, Delivery, Sender
+from faultwatch.jobs.delivery import Delivery, Sender
 from faultwatch.operators.alerts import change_alerts, contingency_alerts, format_alerts
 from faultwatch.operators.criticality import critical_names
 from faultwatch.operators.messaging import MESSAGE_LIMIT
@@ -154,14 +154,12 @@ class Monitor:
         self._deliver(run)
 
     def _enqueue(self, alerts: DataFrame, run: RunRecorder) -> int:
-        return self.outbox.enqueue(alerts, among=F.col("run_id") == run.run_id)
+        return self.outbox.enqueue(alerts, span=(run.run_id, run.run_id))
 
     def _deliver(self, run: RunRecorder) -> None:
         if self.delivery is None:
             return
         with run.stage("deliver") as stage:
-            this_pass = self.delivery.deliver(self.outbox.read())
-            attempts = self.delivery.attempts(this_pass)
-            stage.row_count = attempts.where(F.col("outcome") == SENT).count()
-            if refused := this_pass.row_count - stage.row_count:
+            stage.row_count, refused = self.delivery.drain(self.outbox)
+            if refused:
                 stage.error = f"{refused} alerts were refused and stay queued"

@@ -31,8 +31,8 @@ def read_flags(sheet: DataFrame, critical_flags: tuple[str, ...] = CRITICAL_FLAG
 
 
 def critical_names(sheet: DataFrame, critical_flags: tuple[str, ...] = CRITICAL_FLAGS) -> DataFrame:
-    """The ``asset_group`` of every row that says critical. Repeats stay: semi joins ignore them."""
-    return read_flags(sheet, critical_flags).where("is_critical").select("asset_group")
+    """Each ``asset_group`` that any row marks critical, once."""
+    return read_flags(sheet, critical_flags).where("is_critical").select("asset_group").distinct()
 
 
 def critical_groups(

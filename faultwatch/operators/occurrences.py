@@ -19,6 +19,7 @@ from faultwatch.functions.text import clean_text, is_blank
 from faultwatch.primitives.columns import computed_once
 from faultwatch.primitives.graph import follow_to_roots
 from faultwatch.primitives.joins import lookup
+from faultwatch.session import materialize
 
 TEXT_KEYS = ("asset_group", "regional", "scope")
 
@@ -70,9 +71,12 @@ def cleaning_report(occurrences: DataFrame) -> DataFrame:
 
 def with_problems(occurrences: DataFrame) -> DataFrame:
     """Each raw occurrence once, with the array of ``problems``: the rules that it breaks."""
-    parents = occurrences.select("parent_id").dropna().distinct()
-    identifiers = occurrences.select(F.col("occurrence_id").alias("parent_id"))
-    unknown = parents.join(identifiers, "parent_id", "left_anti").withColumn("_orphan", F.lit(True))
+    claimed = occurrences.select("parent_id", F.lit(True).alias("_orphan")).dropna()
+    mentions = claimed.union(occurrences.select("occurrence_id", F.lit(False)))
+    # Stored first, so Spark sees how few unknown parents there are before it moves the wide rows.
+    unknown = materialize(
+        mentions.groupBy("parent_id").agg(F.bool_and("_orphan").alias("_orphan")).where("_orphan")
+    )
     rules = {
         "missing_group": is_blank(F.col("asset_group")),
         "missing_regional": is_blank(F.col("regional")),
@@ -93,24 +97,22 @@ def incident_roots(occurrences: DataFrame) -> DataFrame:
     A root has no parent, or one that the table lacks. All three columns are null for occurrences
     in a loop or leading into one. Only occurrences with a parent take part in the search.
     """
-    identifiers = occurrences.select(F.col("occurrence_id").alias("node"))
+    identifiers = occurrences.select(F.col("occurrence_id").alias("node")).distinct()
     claimed = occurrences.select("occurrence_id", "parent_id").toDF("node", "parent").dropna()
-    links = lookup(claimed, identifiers.toDF("parent"), ["parent"], "left_semi").distinct()
+    parents = claimed.select("parent").distinct().join(identifiers.toDF("parent"), "parent")
+    links = lookup(claimed, parents, ["parent"], "left_semi").distinct()
     descendants = follow_to_roots(links)
     sizes = descendants.dropna().groupBy("root").agg((F.count("*") + 1).alias("size"))
     in_families = lookup(descendants, sizes, ["root"], "left").unionByName(
         sizes.withColumns({"node": F.col("root"), "depth": F.lit(0)})
     )
     alone = F.col("in_family").isNull()
-    return (
-        identifiers.distinct()
-        .join(in_families.withColumn("in_family", F.lit(True)), "node", "left")
-        .select(
-            F.col("node").alias("occurrence_id"),
-            F.when(alone, F.col("node")).otherwise(F.col("root")).alias("root_id"),
-            F.when(alone, 0).otherwise(F.col("depth")).alias("depth"),
-            F.when(alone, 1).otherwise(F.col("size")).alias("incident_size"),
-        )
+    everyone = identifiers.join(in_families.withColumn("in_family", F.lit(True)), "node", "left")
+    return everyone.select(
+        F.col("node").alias("occurrence_id"),
+        F.when(alone, F.col("node")).otherwise(F.col("root")).alias("root_id"),
+        F.when(alone, 0).otherwise(F.col("depth")).alias("depth"),
+        F.when(alone, 1).otherwise(F.col("size")).alias("incident_size"),
     )
 
 

@@ -10,16 +10,12 @@ from pyspark.sql import functions as F
 from faultwatch.jobs.delivery import Delivery
 from faultwatch.jobs.senders import DryRunSender
 from faultwatch.operators import alerts, messaging
+from faultwatch.operators.occurrences import active_occurrences
 from faultwatch.operators.run_health import unreachable_runs
-from faultwatch.operators.snapshots import snapshot_delta
+from faultwatch.operators.snapshots import impact_breakdown, snapshot_delta
 from faultwatch.plans import sql_parts as sql
-from faultwatch.plans.deltas import (
-    IMPACT_BREAKDOWN_SQL,
-    SNAPSHOT_DELTA_SQL,
-    build_snapshot,
-    impact_breakdown,
-)
-from faultwatch.plans.inputs import CURRENT_RUN, PREVIOUS_RUN
+from faultwatch.plans.deltas import IMPACT_BREAKDOWN_SQL, SNAPSHOT_DELTA_SQL
+from faultwatch.plans.inputs import CURRENT_RUN, LIFETIME, PREVIOUS_RUN, read_critical
 from faultwatch.session import scratch_folder
 from faultwatch.sources.tables import read_table
 from faultwatch.storage.outbox import Outbox
@@ -32,9 +28,10 @@ def format_alerts(
     as_of: datetime = CURRENT_RUN,
 ) -> DataFrame:
     """Write a Markdown alert for each critical group whose count changed between two instants."""
-    breakdown = impact_breakdown(spark, data_dir, as_of)
-    delta = snapshot_delta(breakdown, build_snapshot(spark, data_dir, since))
-    return alerts.format_alerts(delta, breakdown).select(
+    critical = read_critical(spark, data_dir, "regional", "scope", "impact", *LIFETIME)
+    current = impact_breakdown(active_occurrences(critical, as_of))
+    previous = impact_breakdown(active_occurrences(critical, since))
+    return alerts.format_alerts(snapshot_delta(current, previous), current).select(
         "regional", "asset_group", "signed_delta", "group_markdown", "scope_lines", "impact", "text"
     )
 
@@ -93,7 +90,7 @@ def deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = Delivery(spark, scratch_folder(spark, "attempts"), sender)
     report = outbox.select("alert_id", "run_id").distinct()
     for name in ("first_pass", "second_pass"):
-        attempts = delivery.attempts(delivery.deliver(outbox, other_receipts=receipts))
+        attempts = delivery.deliver(outbox, other_receipts=receipts)
         outcomes = attempts.select("alert_id", F.col("outcome").alias(name))
         report = report.join(outcomes, "alert_id", "left").fillna({name: "skipped"})
     return report

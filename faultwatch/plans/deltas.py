@@ -87,9 +87,12 @@ def snapshot_delta(
     as_of: datetime = CURRENT_RUN,
 ) -> DataFrame:
     """Show how each critical group's open occurrences changed between two instants."""
-    return snapshots.snapshot_delta(
-        build_snapshot(spark, data_dir, as_of), build_snapshot(spark, data_dir, since)
+    critical = read_critical(spark, data_dir, "regional", "impact", *LIFETIME)
+    current, previous = (
+        snapshots.build_snapshot(occurrences.active_occurrences(critical, instant), instant)
+        for instant in (as_of, since)
     )
+    return snapshots.snapshot_delta(current, previous)
 
 
 SNAPSHOT_DELTA_SQL = f"""

@@ -132,7 +132,7 @@ class Ordered:
         """All rows, with the columns that the scans added."""
         if self.sliced is None:
             return self.light
-        heavy = self.sliced.drop("_key", "_slice")
+        heavy = self.sliced.drop("_slice")
         return heavy if self.light is None else self.light.unionByName(heavy)
 
 
@@ -141,9 +141,9 @@ def in_order(
 ) -> Ordered:
     """Prepare ``rows`` for scans in ascending ``order``: non-null, and unique within a key.
 
-    The rows are read more than once, so see `checkpoint_in_order` if they are costly. A
-    known ``row_count`` that is too small for any key to be heavy saves counting them. Without
-    keys, all rows form one sequence, which is always sliced.
+    The rows are read more than once, so see `checkpoint_in_order` if they are costly. A known
+    ``row_count`` that is too small for any key to be heavy saves counting them. Without keys, all
+    rows form one sequence, which is always sliced.
     """
     if not keys:
         return Ordered(keys, order, None, _slice(rows, keys, order))
@@ -201,8 +201,12 @@ def _heavy_key_rows(rows: DataFrame) -> int:
 
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
-    ranged = rows.repartitionByRange(slices, *keys, *order)
+    if keys:
+        slices = _SLICES_PER_TASK * parallelism(rows.sparkSession)
+        ranged = rows.repartitionByRange(slices, *keys, *order)
+    else:
+        # Nothing says that these rows are many, so adaptive execution is left free to merge slices.
+        ranged = rows.repartitionByRange(*order)
     # Range bounds come from a sample, so the checkpoint is what makes every reader, and every
     # retried task, see a row in the same slice.
     return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +11,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _locate(spark, folder)
     if not system.exists(path):
         return []
-    return [status.getPath().getName() for status in system.listStatus(path)]
+    # The paths are joined in the JVM, since fetching them one by one costs a call for each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return [entry.rpartition("/")[2] for entry in listing.splitlines()]
 
 
 def touch(spark: SparkSession, file: str) -> None:
@@ -19,6 +23,10 @@ def touch(spark: SparkSession, file: str) -> None:
     system.create(path, False).close()
 
 
-def _locate(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)

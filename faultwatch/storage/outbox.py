@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from faultwatch import schemas
-from faultwatch.storage.parts import PartTable
+from faultwatch.storage.parts import Part, PartTable
 
 # An alert, followed by the figures behind its text; those that do not apply to its kind are null.
 ALERT = schemas.struct(
@@ -28,16 +28,23 @@ class Outbox:
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartTable(spark, path, ALERT)
 
-    def enqueue(self, alerts: DataFrame, among: Column | None = None) -> int:
+    def enqueue(self, alerts: DataFrame, span: tuple[int, int] = (0, 0)) -> int:
         """Add the alerts that are not queued yet, and return how many those are.
 
-        ``among`` is a condition that all the new alerts meet, such as their run. It is pushed to
-        the scan of earlier alerts, which then skips the rest of the history.
+        ``span`` holds the lowest and highest run id among the alerts, or those of another number
+        that rises over time and is the same when an alert is retried. A part is never numbered
+        below its span, so the search for repeats skips all older parts. The writers of one outbox
+        must agree on that number, or all leave it out.
         """
-        queued = self.read() if among is None else self.read().where(among)
-        fresh = alerts.join(queued.select("alert_id"), "alert_id", "left_anti")
-        return self._table.append(fresh).row_count
-
-    def read(self) -> DataFrame:
-        """Every alert ever queued."""
-        return self._table.read()
+        lowest, highest = span
+        queued = self.read(self.parts(after=lowest - 1)).select("alert_id")
+        fresh = alerts.join(queued, "alert_id", "left_anti")
+        return self._table.write(fresh, max(self._table.next_number(), highest)).row_count
+
+    def parts(self, after: int | None = None) -> list[Part]:
+        """The parts, one per call of `enqueue`, in the order of those calls."""
+        return self._table.parts(after)
+
+    def read(self, parts: list[Part] | None = None) -> DataFrame:
+        """Every alert ever queued, or those in some parts."""
+        return self._table.read(parts)

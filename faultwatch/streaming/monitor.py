@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
+from faultwatch.jobs.delivery import Delivery
 from faultwatch.jobs.history import as_audit_rows
 from faultwatch.operators.alerts import CHANGE, change_alerts, contingency_alerts, format_alerts
 from faultwatch.operators.calendar import RunCalendar
@@ -17,8 +18,10 @@ from faultwatch.operators.snapshots import SNAPSHOT_KEYS, delta_history, roll_up
 from faultwatch.primitives.joins import lookup
 from faultwatch.session import checkpoint
 from faultwatch.sources.tables import Source
+from faultwatch.storage.audit import OK, SKIPPED
 from faultwatch.storage.outbox import Outbox
 from faultwatch.storage.parts import PartTable
+from faultwatch.storage.snapshots import SnapshotStore
 from faultwatch.streaming.job import StreamJob
 
 _RUN_KEYS = ("run_id", *SNAPSHOT_KEYS)
@@ -28,9 +31,9 @@ _AUDITED_RUN = schemas.struct(*schemas.RUN_AUDIT, reachable=schemas.BOOLEAN)
 class MonitorStream(StreamJob):
     """Queues the alerts of every run on a stream of ``run_id``, ``as_of`` and ``reachable``.
 
-    Runs must arrive in the order of their ids. A batch reads the sources afresh, once however many
-    runs it holds, and hands the snapshot of its last reachable run to the next batch. A backlog of
-    runs therefore costs one job, not one each.
+    A batch reads the sources afresh, once however many runs it holds, and hands the snapshot of its
+    last reachable run to the next batch. A backlog of runs therefore costs one job, not one each. A
+    run that arrives after a later one has stored its snapshot is audited as skipped.
     """
 
     def __init__(
@@ -39,36 +42,46 @@ class MonitorStream(StreamJob):
         path: str,
         occurrences: Source,
         sheet: Source,
+        delivery: Delivery | None = None,
         name: str = "warehouse",
     ):
         super().__init__(spark, path)
         self._occurrences = occurrences
         self._sheet = sheet
+        self._delivery = delivery
         self._name = name
-        self._carried = PartTable(spark, f"{path}/snapshots", schemas.SNAPSHOT, "batch")
+        self.snapshots = SnapshotStore(spark, f"{path}/snapshots")
         self.audit = PartTable(spark, f"{path}/audit", _AUDITED_RUN, "batch")
         self.outbox = Outbox(spark, f"{path}/outbox")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        runs = self.audit.read([self.audit.write(as_audit_rows(batch, self._name), number)])
-        alerts = self._contingencies(runs, number)
+        audited = self.audit.read([self.audit.write_once(lambda: self._triage(batch), number)])
+        runs = audited.where(F.col("status") != SKIPPED)
+        first, last, failures = runs.agg(
+            F.min("run_id"), F.max("run_id"), F.count_if(~F.col("reachable"))
+        ).first()
+        if failures:
+            self.outbox.enqueue(self._contingencies(runs, first), span=(first, last))
         calendar = RunCalendar(runs)
         if calendar.last_run_id is not None:
             breakdowns = checkpoint(self._breakdowns(calendar))
-            last = breakdowns.where(F.col("run_id") == calendar.last_run_id)
-            self._carried.write(roll_up(last), number)
-            changes = self._changes(breakdowns, calendar, number)
-            alerts = alerts.unionByName(changes, allowMissingColumns=True)
-        self.outbox.enqueue(alerts, among=F.col("run_id") >= runs.agg(F.min("run_id")).scalar())
+            self.outbox.enqueue(self._changes(breakdowns, calendar), span=(first, last))
+            newest = breakdowns.where(F.col("run_id") == calendar.last_run_id)
+            self.snapshots.save(roll_up(newest), calendar.last_run_id)
+        if self._delivery is not None:
+            self._delivery.drain(self.outbox)
 
     def read(self) -> DataFrame:
         """The figures behind every change alert so far."""
         changes = self.outbox.read().where(F.col("kind") == CHANGE)
         return changes.select(*_RUN_KEYS, "current_count", "delta", "impact")
 
-    def snapshot(self, before: int | None = None) -> DataFrame:
-        """The snapshot of the last reachable run, now or before a batch."""
-        return self._carried.read([self._carried.latest(before)])
+    def _triage(self, batch: DataFrame) -> DataFrame:
+        is_overtaken = F.col("run_id") <= F.lit(self.snapshots.last_run_id())
+        audited = as_audit_rows(batch.distinct(), self._name)
+        return audited.withColumn(
+            "status", F.when(is_overtaken, SKIPPED).otherwise(F.col("status"))
+        )
 
     def _breakdowns(self, calendar: RunCalendar) -> DataFrame:
         occurrences = self._occurrences.read(self.spark, schemas.OCCURRENCE)
@@ -76,16 +89,16 @@ class MonitorStream(StreamJob):
         critical = critical_occurrences(occurrences, groups)
         return snapshots_per_run(critical, calendar, [*SNAPSHOT_KEYS, "scope"])
 
-    def _changes(self, breakdowns: DataFrame, calendar: RunCalendar, number: int) -> DataFrame:
-        baseline = self.snapshot(before=number).withColumn("run_id", F.lit(calendar.first_run_id))
+    def _changes(self, breakdowns: DataFrame, calendar: RunCalendar) -> DataFrame:
+        carried = self.snapshots.load(before=calendar.first_run_id)
+        baseline = carried.withColumn("run_id", F.lit(calendar.first_run_id))
         deltas = delta_history(breakdowns, calendar.runs, baseline=baseline)
         messages = format_alerts(deltas, breakdowns, _RUN_KEYS)
         dated = lookup(messages, calendar.runs.select("run_id", "as_of"), ["run_id"])
         return change_alerts(dated.withColumn("source", F.lit(self._name)))
 
-    def _contingencies(self, runs: DataFrame, number: int) -> DataFrame:
-        # The last good run of earlier batches is in the batch that last carried a snapshot.
-        carrier = self._carried.latest(before=number)
-        earlier = self.audit.read([carrier and self.audit.part(carrier.number)]).where("reachable")
-        linked = with_last_good_run(runs.unionByName(earlier))
+    def _contingencies(self, runs: DataFrame, first_run_id: int) -> DataFrame:
+        is_last_good = F.col("run_id") == F.lit(self.snapshots.last_run_id(before=first_run_id))
+        last_good = self.audit.read().where(is_last_good & (F.col("status") == OK))
+        linked = with_last_good_run(runs.unionByName(last_good))
         return contingency_alerts(linked.where(~F.col("reachable")))

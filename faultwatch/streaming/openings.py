@@ -39,9 +39,11 @@ class HighImpactAlerts(StreamJob):
         return stream.where(F.col("impact") >= self._min_impact)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        alerts = high_impact_alerts(critical_occurrences(batch, self._groups))
-        earliest = batch.agg(F.min("opened_at")).scalar()
-        self.outbox.enqueue(alerts, among=F.col("created_at") >= earliest)
+        second = F.unix_seconds("opened_at")
+        earliest, latest = batch.agg(F.min(second), F.max(second)).first()
+        if earliest is not None:
+            alerts = high_impact_alerts(critical_occurrences(batch, self._groups))
+            self.outbox.enqueue(alerts, span=(earliest, latest))
 
     def read(self) -> DataFrame:
         """The occurrence behind each alert."""

@@ -7,6 +7,7 @@ import pytest
 from faultwatch.jobs.delivery import Delivery
 from faultwatch.jobs.senders import ChatSender
 from faultwatch.schemas import STRING, struct
+from faultwatch.storage.outbox import Outbox
 from tests.support import frame, tuples
 
 ALERTS = struct(alert_id=STRING, text=STRING)
@@ -39,7 +40,7 @@ def test_only_refused_alerts_are_tried_again(spark, tmp_path, channel):
     path = str(tmp_path / "attempts")
 
     flaky = Delivery(spark, path, file_sender(channel, refuse=["b"]), max_senders=1)
-    first = flaky.attempts(flaky.deliver(alerts, elsewhere))
+    first = flaky.deliver(alerts, elsewhere)
     assert tuples(first, "alert_id", "outcome", "error") == [
         ("a", "sent", None),
         ("b", "failed", "TimeoutError: no answer"),
@@ -47,11 +48,28 @@ def test_only_refused_alerts_are_tried_again(spark, tmp_path, channel):
     ]
 
     recovered = Delivery(spark, path, file_sender(channel))
-    assert recovered.deliver(alerts, elsewhere).row_count == 1
-    assert recovered.deliver(alerts, elsewhere).row_count == 0
+    assert recovered.deliver(alerts, elsewhere).count() == 1
+    assert recovered.deliver(alerts, elsewhere).count() == 0
     assert received(channel) == {"a": "<1>", "b": "<2>", "c": "<3>"}
 
 
+def test_draining_retries_refusals_and_never_rereads_what_is_settled(spark, tmp_path, channel):
+    outbox = Outbox(spark, str(tmp_path / "outbox"))
+
+    def drain(run_id, alert_ids, refuse=()):
+        alerts = frame(spark, ALERTS, [(alert_id, "x") for alert_id in alert_ids])
+        outbox.enqueue(alerts, span=(run_id, run_id))
+        delivery = Delivery(spark, str(tmp_path / "attempts"), file_sender(channel, refuse))
+        return delivery.drain(outbox)
+
+    assert drain(1, ["a", "b"], refuse=["b"]) == (1, 1)
+    assert drain(2, ["c"]) == (2, 0)
+    for file in tmp_path.rglob("part-*.parquet"):
+        file.write_text("unreadable on purpose")
+    assert drain(3, ["d"]) == (1, 0)
+    assert received(channel) == dict.fromkeys("abcd", "<x>")
+
+
 def test_a_long_alert_goes_out_in_pieces(spark, tmp_path, channel):
     delivery = Delivery(spark, str(tmp_path / "attempts"), file_sender(channel), split_at=5)
     delivery.deliver(frame(spark, ALERTS, [("a", "ab\ncdefghi")]))

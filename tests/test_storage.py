@@ -130,6 +130,16 @@ def test_the_outbox_takes_each_alert_once(spark, tmp_path):
     assert tuples(outbox.read(), "alert_id") == [("a",), ("b",), ("c",)]
 
 
+def test_a_retry_is_recognised_however_its_runs_were_batched(spark, tmp_path):
+    def enqueue(*run_ids):
+        alerts = frame(spark, schemas.OUTBOX, [(f"alert {n}", n) for n in run_ids])
+        return Outbox(spark, str(tmp_path)).enqueue(alerts, span=(min(run_ids), max(run_ids)))
+
+    assert [
+        enqueue(10, 20), enqueue(30), enqueue(5), enqueue(20), enqueue(5, 10, 40)
+    ] == [2, 1, 1, 0, 1]
+
+
 def test_the_audit_keeps_earlier_runs_and_records_a_failure(spark, tmp_path):
     audit = AuditLog(spark, str(tmp_path))
     with audit.run(1, at("10:00"), "east") as run, run.stage("extract") as stage:

@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from faultwatch import schemas
+from faultwatch.jobs.delivery import Delivery
+from faultwatch.jobs.senders import DryRunSender
 from faultwatch.plans.catalog import sql_statement
 from faultwatch.plans.inputs import read_groups
 from faultwatch.schemas import STRING, struct
@@ -15,6 +17,7 @@ from faultwatch.streaming.job import read_arrivals
 from faultwatch.streaming.monitor import MonitorStream
 from faultwatch.streaming.openings import Bursts, HighImpactAlerts, SurgeWindows
 from faultwatch.streaming.watchdogs import DeliveryMatch, SourceSilence
+from tests import example
 from tests.awkward_tables import AwkwardTables
 from tests.support import assert_same_table, at, frame, run_sql, tuples, write_parquet, write_tables
 
@@ -125,6 +128,22 @@ def test_monitor_stream_across_a_batch_with_no_reachable_run(spark, folder, path
     ]
 
 
+def test_monitor_stream_delivers_and_skips_runs_that_come_late_or_again(spark, tmp_path, path):
+    tables = write_tables(tmp_path, occurrences=example.OCCURRENCES, criticality=example.SHEET)
+    inputs = table_source(tables, "occurrences"), table_source(tables, "criticality")
+    delivery = Delivery(spark, f"{path}/attempts", DryRunSender(4096))
+    job = MonitorStream(spark, path, *inputs, delivery)
+    early, first, second = (1, at("08:00"), True), (2, at("10:00"), True), (3, at("12:00"), True)
+    for number, runs in enumerate([[first, first], [early, first, second]]):
+        job.apply(frame(spark, schemas.MONITOR_RUNS, runs), number)
+
+    changes = [(row[1], row[4]) for row in example.COMPARISON if row[4]]
+    assert tuples(job.read().where("run_id = 3"), "asset_group", "delta") == changes
+    assert delivery.attempts().count() == job.read().count() == 8
+    statuses = [(1, "skipped"), (2, "ok"), (2, "skipped"), (3, "ok")]
+    assert tuples(job.audit.read(), "run_id", "status") == statuses
+
+
 def test_an_occurrence_breaches_as_the_clock_advances_and_a_late_closing_clears_it(spark, path):
     job = SlaBreaches(spark, path, frame(spark, struct(asset_group=STRING), [("A",)]))
 
