@@ -50,7 +50,8 @@ class FleetMonitor:
         sources = lines.select("source").union(saves.select("source")).union(files.select("source"))
         lines = lines.where(F.col("as_of") == as_of)
         parsed = extracts.parse_extract_lines(lines)
-        sheets = materialize(_workbooks_in_force(saves, as_of))
+        saves = saves.where(F.col("saved_at") <= as_of)
+        sheets = materialize(workbooks.open_latest_workbooks(saves))
         states = materialize(self._states_in_force(files, run_id, as_of))
         verdicts = materialize(
             _judge(sources.distinct(), lines, sheets, states).withColumns(this_run)
@@ -88,12 +89,6 @@ class FleetMonitor:
         )
 
 
-def _workbooks_in_force(saves: DataFrame, as_of: datetime) -> DataFrame:
-    saved = saves.where(F.col("saved_at") <= as_of)
-    latest = saved.join(workbooks.latest_workbook_ids(saved), "workbook_id", "left_semi")
-    return workbooks.open_workbooks(latest)
-
-
 def _judge(sources: DataFrame, lines: DataFrame, sheets: DataFrame, states: DataFrame) -> DataFrame:
     """One audit row per source, for the first stage that fails or else for its extract."""
 

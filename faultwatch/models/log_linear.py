@@ -85,9 +85,12 @@ class LogLinearModel:
         total, weight = F.col("total"), F.col("rows") + GROUP_PRIOR_ROWS
         # Each error is measured against its group's other rows, or it would flatter the model.
         error = F.col("residual") - (total - F.col("residual")) / (weight - 1)
+        # In steps of a thousandth the errors take few values, so exact percentiles are cheap, and
+        # unlike a sketch's they do not vary with the partitioning.
+        stepped = F.floor(error * 1000 + 0.5) / 1000
         spread, quantiles = (
             lookup(residuals, groups, ["asset_group"])
-            .agg(F.stddev_pop(error), F.percentile_approx(error, [0.5, 0.9]))
+            .agg(F.stddev_pop(error), F.percentile(stepped, [0.5, 0.9]))
             .first()
         )
         effects = groups.select("asset_group", (total / weight).alias("group_effect"))

@@ -173,6 +173,26 @@ def workbook_changes(saves: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def sheet_drift(copies: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The groups that a ``source``'s own copy of the sheet flags differently from the central one.
+
+    ``drift`` is ``unwatched`` if only the central sheet says critical, ``overwatched`` if only the
+    copy does, and ``unlisted`` if the copy watches a group that the central sheet does not know.
+    """
+    own = read_flags(copies).groupBy("source", "asset_group").agg(
+        F.bool_or("is_critical").alias("is_watched")
+    )
+    central = _listed_groups(sheet).select("asset_group", "is_critical")
+    is_watched, is_critical = F.col("is_watched"), F.col("is_critical")
+    drift = (
+        F.when(is_critical & ~is_watched, "unwatched")
+        .when(is_watched & ~is_critical, "overwatched")
+        .when(is_watched & is_critical.isNull(), "unlisted")
+    )
+    compared = lookup(own, central, ["asset_group"], "left")
+    return compared.select("source", "asset_group", drift.alias("drift")).dropna(subset="drift")
+
+
 def _listed_groups(sheet: DataFrame, critical_flags: tuple[str, ...] = CRITICAL_FLAGS) -> DataFrame:
     return (
         read_flags(sheet, critical_flags)

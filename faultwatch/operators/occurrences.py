@@ -51,8 +51,8 @@ def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def mark_critical(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """All rows with clean keys, and with ``is_critical`` saying whether ``groups`` has theirs."""
-    marks = groups.select("asset_group", F.lit(True).alias("is_critical")).dropna().distinct()
+    """All rows, cleaned, with ``is_critical``: whether theirs is among the distinct ``groups``."""
+    marks = groups.select("asset_group", F.lit(True).alias("is_critical")).dropna()
     return lookup(clean_keys(rows), marks, ["asset_group"], "left").fillna({"is_critical": False})
 
 

@@ -35,7 +35,7 @@ def outage_episodes(occurrences: DataFrame) -> DataFrame:
 def repeat_occurrences(occurrences: DataFrame, within: timedelta = timedelta(days=1)) -> DataFrame:
     """Occurrences that opened soon after a repair in the same group and scope, with that repair."""
     keys = ["asset_group", "scope"]
-    scoped = occurrences.dropna(subset=keys)
+    scoped = checkpoint(occurrences.dropna(subset=keys))
     repairs = scoped.where(F.col("closed_at") > F.col("opened_at")).select(
         *keys, F.col("closed_at").alias("repaired_at"), F.col("occurrence_id").alias("previous_id")
     )
@@ -54,6 +54,23 @@ def repeat_occurrences(occurrences: DataFrame, within: timedelta = timedelta(day
     )
 
 
+def open_incidents(active: DataFrame, roots: DataFrame) -> DataFrame:
+    """Roll open occurrences up to the incidents that `incident_roots` found behind them.
+
+    An occurrence whose parents only lead into a loop is an incident of its own.
+    """
+    return (
+        active.join(roots, "occurrence_id")
+        .groupBy(F.coalesce("root_id", "occurrence_id").alias("incident_id"))
+        .agg(
+            F.count("*").alias("open_count"),
+            F.count_distinct("asset_group").alias("group_count"),
+            F.sum("impact").alias("impact"),
+            F.min("opened_at").alias("first_opened_at"),
+        )
+    )
+
+
 def occurrence_spikes(
     occurrences: DataFrame, baseline_days: int = 14, factor: int = 3, at_least: int = 5
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultwatch.operators import impact, occurrences, patterns
 from faultwatch.plans import sql_parts as sql
-from faultwatch.plans.inputs import HISTORY_END, LIFETIME, read_critical
+from faultwatch.plans.inputs import CURRENT_RUN, HISTORY_END, LIFETIME, read_active, read_critical
 from faultwatch.sources.tables import read_table
 
 
@@ -138,3 +138,18 @@ SELECT occurrence_id, root_id, depth,
        nullif(count(root_id) OVER (PARTITION BY root_id), 0) AS incident_size
 FROM nodes LEFT JOIN trees USING (occurrence_id)
 """
+
+
+def open_incidents(spark: SparkSession, data_dir: str, as_of: datetime = CURRENT_RUN) -> DataFrame:
+    """Report each fault once, with the open critical occurrences and groups that hang on it."""
+    active = read_active(spark, data_dir, as_of, "impact")
+    return patterns.open_incidents(active, incident_roots(spark, data_dir))
+
+
+OPEN_INCIDENTS_SQL = f"""
+WITH {sql.ACTIVE}
+SELECT coalesce(root_id, occurrence_id) AS incident_id, count(*) AS open_count,
+       count(DISTINCT asset_group) AS group_count, sum(impact)::BIGINT AS impact,
+       min(opened_at) AS first_opened_at
+FROM active JOIN ({INCIDENT_ROOTS_SQL}) USING (occurrence_id) GROUP BY ALL
+"""

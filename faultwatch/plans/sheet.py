@@ -107,6 +107,13 @@ def workbook_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return criticality.workbook_changes(valid, workbooks.sheet_rows(valid, "workbook_id"))
 
 
+def sheet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the groups on which a source's latest workbook disagrees with the central sheet."""
+    in_use = workbooks.open_latest_workbooks(read_table(spark, data_dir, "workbooks"))
+    sheet = read_table(spark, data_dir, "criticality")
+    return criticality.sheet_drift(workbooks.sheet_rows(in_use, "source"), sheet)
+
+
 # DuckDB counts edits in bytes, so these statements hold for names that are ASCII but for accents.
 _NAMES = f"""
 {sql.SHEET}, {sql.CLEANED},

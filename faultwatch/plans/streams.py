@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultwatch.plans import sql_parts as sql
 from faultwatch.plans.ingestion import OCCURRENCE_UPSERT_SQL
 from faultwatch.plans.inputs import read_groups
-from faultwatch.session import scratch_folder
+from faultwatch.session import materialize, scratch_folder
 from faultwatch.sources.tables import read_table, table_source
 from faultwatch.streaming.change_feed import ImpactEscalations, OpenCounts, SlaBreaches
 from faultwatch.streaming.extracts import ExtractMerge
@@ -31,7 +31,7 @@ WITH {sql.CRITICAL}, {sql.REACHABLE_RUNS}, {sql.RUN_BY_RUN} SELECT * FROM run_ch
 
 def stream_high_impact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each critical occurrence of high impact as it arrives."""
-    job = HighImpactAlerts(spark, scratch_folder(spark, "impact"), read_groups(spark, data_dir))
+    job = HighImpactAlerts(spark, scratch_folder(spark, "impact"), _groups(spark, data_dir))
     return replay(job, _openings(spark, data_dir, "regional", "scope"))
 
 
@@ -44,7 +44,7 @@ FROM critical WHERE impact >= 1000
 
 def stream_surge_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot storms as they build, by sliding one-hour counts of critical openings per regional."""
-    job = SurgeWindows(spark, scratch_folder(spark, "surges"), read_groups(spark, data_dir))
+    job = SurgeWindows(spark, scratch_folder(spark, "surges"), _groups(spark, data_dir))
     return replay(job, _openings(spark, data_dir, "regional"))
 
 
@@ -61,7 +61,7 @@ GROUP BY ALL HAVING opened_count >= 3
 
 def stream_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group occurrences that open in quick succession in one critical group into bursts."""
-    job = Bursts(spark, scratch_folder(spark, "bursts"), read_groups(spark, data_dir))
+    job = Bursts(spark, scratch_folder(spark, "bursts"), _groups(spark, data_dir))
     return replay(job, _openings(spark, data_dir))
 
 
@@ -80,7 +80,7 @@ GROUP BY ALL HAVING occurrence_count >= 2
 
 def stream_open_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the snapshot of open critical occurrences current from the change feed."""
-    job = OpenCounts(spark, scratch_folder(spark, "counts"), read_groups(spark, data_dir))
+    job = OpenCounts(spark, scratch_folder(spark, "counts"), _groups(spark, data_dir))
     job.seed(read_table(spark, data_dir, "occurrences"))
     return replay(job, _changes(spark, data_dir))
 
@@ -95,7 +95,7 @@ WHERE closed_at IS NULL AND {sql.IS_CRITICAL} GROUP BY ALL
 
 def stream_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live list of critical occurrences past their SLA, even if nothing is heard of them."""
-    job = SlaBreaches(spark, scratch_folder(spark, "breaches"), read_groups(spark, data_dir))
+    job = SlaBreaches(spark, scratch_folder(spark, "breaches"), _groups(spark, data_dir))
     return replay(job, _changes(spark, data_dir))
 
 
@@ -113,7 +113,7 @@ FROM latest WHERE NOT is_deleted AND {sql.IS_CRITICAL} AND service_minutes > 480
 
 def stream_impact_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report open critical occurrences whose impact grows, which counts alone never show."""
-    job = ImpactEscalations(spark, scratch_folder(spark, "growth"), read_groups(spark, data_dir))
+    job = ImpactEscalations(spark, scratch_folder(spark, "growth"), _groups(spark, data_dir))
     return replay(job, _changes(spark, data_dir))
 
 
@@ -175,6 +175,11 @@ FROM beats WHERE until > as_of + INTERVAL 3 HOUR
 """
 
 
+def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The critical groups, worked out once rather than in every batch."""
+    return materialize(read_groups(spark, data_dir))
+
+
 def _openings(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
     always = ("occurrence_id", "asset_group", "impact", "opened_at", "loaded_at")
     return Feed(read_table(spark, data_dir, "occurrences", *always, *columns), "loaded_at")

@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from faultwatch.functions.instants import quotient
 from faultwatch.primitives.ordered import checkpoint_in_order, latest_value
 
+MAX_BROADCAST_BYTES = 64 << 20
+SALTS = 32
+
+# About what a row costs in a broadcast hash table, beyond its values.
+_ROW_OVERHEAD_BYTES = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` per key to a ``table`` with few; a null key matches a null key.
@@ -23,6 +29,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(packed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def salted_semi_join(rows: DataFrame, names: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows whose text ``key`` is among the ``names``, for plans that cannot adapt.
+
+    Stateful streams run without adaptive execution, so `lookup` would not protect them. The names
+    are broadcast if their measured size allows. Otherwise each is repeated once per salt, and the
+    rows of a key are dealt out over the salts by the column ``spread_by``.
+    """
+    names = names.select(key)
+    size = names.agg(F.zeroifnull(F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES))).first()[0]
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(names), key, "left_semi")
+    repeated = names.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    return salted.join(repeated.hint("merge"), [key, "_salt"], "left_semi").drop("_salt")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``. Every task reduces its own rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]

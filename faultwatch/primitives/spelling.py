@@ -111,7 +111,7 @@ def _pairs_by_segments(queries: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _spread(texts: DataFrame) -> DataFrame:
     """Few bytes of text make many keys, so share them out before they are expanded."""
-    return texts.repartition(parallelism(texts.sparkSession), "text")
+    return texts.repartition(parallelism(texts.sparkSession), F.xxhash64("text"))
 
 
 def _each(first: Column | int, last: Column | int) -> Column:

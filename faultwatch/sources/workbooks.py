@@ -56,6 +56,13 @@ def latest_workbook_ids(workbooks: DataFrame) -> DataFrame:
     return workbooks.groupBy("source").agg(latest.alias("workbook_id")).drop("source")
 
 
+def open_latest_workbooks(workbooks: DataFrame) -> DataFrame:
+    """`open_workbooks` for each source's last save. The older ones are never decoded."""
+    return open_workbooks(
+        workbooks.join(latest_workbook_ids(workbooks), "workbook_id", "left_semi")
+    )
+
+
 def validate_workbooks(workbooks: DataFrame) -> DataFrame:
     """Each workbook's ``status`` and ``missing_headers``, and whether its source uses it now."""
     in_use = latest_workbook_ids(workbooks).withColumn("is_latest", F.lit(True))

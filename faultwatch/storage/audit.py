@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -18,14 +19,19 @@ from faultwatch.storage.parts import PartTable
 
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"
 
+# A password as connection strings spell it: ``password=secret``, or ``user/secret@host``.
+_PASSWORD = re.compile(r"(?<=password=)[^;&\s]+|(?<=\w[/:])[^/:@\s]+(?=@)", re.IGNORECASE)
+
 _log = logging.getLogger(__name__)
 
 
 def describe(error: BaseException) -> str:
-    """An exception in one line, without the stack trace that Spark folds into its message."""
+    """An exception in one line that is fit for a chat: no stack trace, and no password."""
     if isinstance(error, Py4JJavaError):
-        return error.java_exception.toString().splitlines()[0]
-    return f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]
+        message = error.java_exception.toString()
+    else:
+        message = f"{type(error).__name__}: {str(error).strip()}"
+    return _PASSWORD.sub("***", message.splitlines()[0])
 
 
 @dataclass

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
@@ -17,23 +17,25 @@ from faultwatch.operators.run_history import snapshots_per_run
 from faultwatch.operators.snapshots import SNAPSHOT_KEYS, delta_history, roll_up
 from faultwatch.primitives.joins import lookup
 from faultwatch.session import checkpoint
-from faultwatch.sources.tables import Source
-from faultwatch.storage.audit import OK, SKIPPED
+from faultwatch.sources.tables import READ_ERRORS, Source
+from faultwatch.storage.audit import FAILED, OK, SKIPPED, describe
 from faultwatch.storage.outbox import Outbox
 from faultwatch.storage.parts import PartTable
 from faultwatch.storage.snapshots import SnapshotStore
 from faultwatch.streaming.job import StreamJob
 
 _RUN_KEYS = ("run_id", *SNAPSHOT_KEYS)
-_AUDITED_RUN = schemas.struct(*schemas.RUN_AUDIT, reachable=schemas.BOOLEAN)
 
 
 class MonitorStream(StreamJob):
     """Queues the alerts of every run on a stream of ``run_id``, ``as_of`` and ``reachable``.
 
     A batch reads the sources afresh, once however many runs it holds, and hands the snapshot of its
-    last reachable run to the next batch. A backlog of runs therefore costs one job, not one each. A
-    run that arrives after a later one has stored its snapshot is audited as skipped.
+    last reachable run to the next batch. A backlog of runs therefore costs one job, not one each.
+
+    A run that is announced as unreachable, or whose sources then cannot be read, raises a
+    contingency alert and leaves the snapshot alone. A run that arrives after a later one has
+    stored its snapshot is audited as skipped.
     """
 
     def __init__(
@@ -51,23 +53,20 @@ class MonitorStream(StreamJob):
         self._delivery = delivery
         self._name = name
         self.snapshots = SnapshotStore(spark, f"{path}/snapshots")
-        self.audit = PartTable(spark, f"{path}/audit", _AUDITED_RUN, "batch")
+        self.audit = PartTable(spark, f"{path}/audit", schemas.RUN_AUDIT, "batch")
         self.outbox = Outbox(spark, f"{path}/outbox")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        audited = self.audit.read([self.audit.write_once(lambda: self._triage(batch), number)])
-        runs = audited.where(F.col("status") != SKIPPED)
-        first, last, failures = runs.agg(
-            F.min("run_id"), F.max("run_id"), F.count_if(~F.col("reachable"))
-        ).first()
-        if failures:
-            self.outbox.enqueue(self._contingencies(runs, first), span=(first, last))
-        calendar = RunCalendar(runs)
+        self.audit.write_once(lambda: self._triage(batch), number)
+        calendar = RunCalendar(self._accepted_runs(number))
         if calendar.last_run_id is not None:
-            breakdowns = checkpoint(self._breakdowns(calendar))
-            self.outbox.enqueue(self._changes(breakdowns, calendar), span=(first, last))
-            newest = breakdowns.where(F.col("run_id") == calendar.last_run_id)
-            self.snapshots.save(roll_up(newest), calendar.last_run_id)
+            try:
+                breakdowns = checkpoint(self._breakdowns(calendar))
+            except READ_ERRORS as error:
+                self._fail_runs(number, error)
+            else:
+                self._alert_and_store(breakdowns, calendar)
+        self._raise_contingencies(self._accepted_runs(number))
         if self._delivery is not None:
             self._delivery.drain(self.outbox)
 
@@ -78,10 +77,19 @@ class MonitorStream(StreamJob):
 
     def _triage(self, batch: DataFrame) -> DataFrame:
         is_overtaken = F.col("run_id") <= F.lit(self.snapshots.last_run_id())
-        audited = as_audit_rows(batch.distinct(), self._name)
-        return audited.withColumn(
-            "status", F.when(is_overtaken, SKIPPED).otherwise(F.col("status"))
-        )
+        status = F.when(is_overtaken, SKIPPED).otherwise(F.col("status"))
+        return as_audit_rows(batch.distinct(), self._name).withColumn("status", status)
+
+    def _accepted_runs(self, number: int) -> DataFrame:
+        audited = self.audit.read([self.audit.part(number)])
+        return audited.where(F.col("status") != SKIPPED).withColumn("reachable", _is_ok())
+
+    def _fail_runs(self, number: int, error: Exception) -> None:
+        failure = {
+            "status": F.when(_is_ok(), FAILED).otherwise(F.col("status")),
+            "error": F.when(_is_ok(), describe(error)).otherwise(F.col("error")),
+        }
+        self.audit.write(self.audit.read([self.audit.part(number)]).withColumns(failure), number)
 
     def _breakdowns(self, calendar: RunCalendar) -> DataFrame:
         occurrences = self._occurrences.read(self.spark, schemas.OCCURRENCE)
@@ -89,16 +97,26 @@ class MonitorStream(StreamJob):
         critical = critical_occurrences(occurrences, groups)
         return snapshots_per_run(critical, calendar, [*SNAPSHOT_KEYS, "scope"])
 
-    def _changes(self, breakdowns: DataFrame, calendar: RunCalendar) -> DataFrame:
-        carried = self.snapshots.load(before=calendar.first_run_id)
-        baseline = carried.withColumn("run_id", F.lit(calendar.first_run_id))
+    def _alert_and_store(self, breakdowns: DataFrame, calendar: RunCalendar) -> None:
+        first, last = calendar.first_run_id, calendar.last_run_id
+        baseline = self.snapshots.load(before=first).withColumn("run_id", F.lit(first))
         deltas = delta_history(breakdowns, calendar.runs, baseline=baseline)
         messages = format_alerts(deltas, breakdowns, _RUN_KEYS)
-        dated = lookup(messages, calendar.runs.select("run_id", "as_of"), ["run_id"])
-        return change_alerts(dated.withColumn("source", F.lit(self._name)))
-
-    def _contingencies(self, runs: DataFrame, first_run_id: int) -> DataFrame:
-        is_last_good = F.col("run_id") == F.lit(self.snapshots.last_run_id(before=first_run_id))
-        last_good = self.audit.read().where(is_last_good & (F.col("status") == OK))
-        linked = with_last_good_run(runs.unionByName(last_good))
-        return contingency_alerts(linked.where(~F.col("reachable")))
+        labels = calendar.runs.select("run_id", "as_of", F.lit(self._name).alias("source"))
+        self.outbox.enqueue(change_alerts(lookup(messages, labels, ["run_id"])), span=(first, last))
+        self.snapshots.save(roll_up(breakdowns.where(F.col("run_id") == last)), last)
+
+    def _raise_contingencies(self, runs: DataFrame) -> None:
+        first, last, failures = runs.agg(
+            F.min("run_id"), F.max("run_id"), F.count_if(~_is_ok())
+        ).first()
+        if not failures:
+            return
+        is_last_good = F.col("run_id") == F.lit(self.snapshots.last_run_id(before=first))
+        last_good = self.audit.read().where(is_last_good & _is_ok())
+        linked = with_last_good_run(runs.unionByName(last_good.withColumn("reachable", _is_ok())))
+        self.outbox.enqueue(contingency_alerts(linked.where(~_is_ok())), span=(first, last))
+
+
+def _is_ok() -> Column:
+    return F.col("status") == OK

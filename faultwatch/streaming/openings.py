@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from faultwatch import schemas
 from faultwatch.operators.alerts import high_impact_alerts
-from faultwatch.operators.occurrences import critical_occurrences, in_groups
+from faultwatch.operators.occurrences import clean_keys, critical_occurrences
+from faultwatch.primitives.joins import salted_semi_join
 from faultwatch.storage.merged import MergeTable
 from faultwatch.storage.outbox import Outbox
 from faultwatch.streaming.chains import ChainTable
@@ -126,4 +127,5 @@ class Bursts(StreamJob):
 
 def _first_sightings(stream: DataFrame, groups: DataFrame) -> DataFrame:
     """A copy may come at any time, so the state holds one id per critical occurrence for good."""
-    return in_groups(stream, groups).dropDuplicates(["occurrence_id"])
+    critical = salted_semi_join(clean_keys(stream), groups, "asset_group", "occurrence_id")
+    return critical.dropDuplicates(["occurrence_id"])

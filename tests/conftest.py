@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from faultwatch.primitives.ordered import HEAVY_KEY_ROWS
 from faultwatch.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -51,9 +50,3 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
-
-
-@pytest.fixture
-def low_heavy_key_limit(configure):
-    """Makes keys with more than a handful of rows take the path meant for huge ones."""
-    configure({HEAVY_KEY_ROWS: "6"})

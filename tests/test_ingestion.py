@@ -23,6 +23,13 @@ def test_a_source_is_renamed_and_cast_but_not_guessed(spark, tmp_path):
         source.read(spark, struct(impact=LONG))
 
 
+def test_a_sheet_exported_as_csv_reads_like_the_table(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text('CRITICO?;CONJUNTO\nSIM;"A;B"\n')
+    options = {"path": str(tmp_path), "header": "true", "sep": ";"}
+    source = TableSource("csv", options, renames={"CRITICO?": "critico"})
+    assert tuples(source.read(spark, schemas.CRITICALITY)) == [("A;B", "SIM")]
+
+
 def test_a_warehouse_query_is_split_and_its_password_is_not_shown():
     # The address and password are made up for the test.
     source = TableSource.warehouse(

@@ -1,33 +1,52 @@
-"""Every query that SQL can state gives the same table as its statement does in DuckDB."""
+"""Every query that SQL can state gives the same table as its statement does in DuckDB.
+
+Each is run on the sample tables, and on awkward ones in a session where small keys count as heavy.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from faultwatch.plans.catalog import QUERIES, sql_statement
+from faultwatch.primitives.ordered import HEAVY_KEY_ROWS
 from tests.awkward_tables import AwkwardTables
 from tests.support import assert_same_table, run_sql, write_tables
 
 WITH_SQL = [name for name in QUERIES if sql_statement(name)]
 
-# DuckDB counts an edit of an emoji as several, so these are compared by brute force instead.
+# DuckDB counts an edit of an emoji as several, so awkward names are checked by brute force instead.
 EDIT_DISTANCE_QUERIES = ("group_name_suggestions", "group_name_clusters")
 
+CASES = [("sample", name) for name in WITH_SQL]
+CASES += [("awkward", name) for name in WITH_SQL if name not in EDIT_DISTANCE_QUERIES]
+
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).all())
+def folders(data_root, tmp_path_factory):
+    awkward = write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).all())
+    return {"sample": str(data_root / "sf0.01"), "awkward": awkward}
 
 
-def assert_matches_sql(spark, folder, name):
-    expected = run_sql(folder, sql_statement(name))
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Runs the selected cases side by side, since one small query leaves most cores idle."""
+
+    def run(tables, name):
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(HEAVY_KEY_ROWS, 6)
+        return QUERIES[name](session, folders[tables]).toArrow()
+
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_matches_its_sql(folders, results, tables, name):
+    expected = run_sql(folders[tables], sql_statement(name))
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, str(folder)).toArrow(), expected)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, data_root, name):
-    assert_matches_sql(spark, data_root / "sf0.01", name)
-
-
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in EDIT_DISTANCE_QUERIES])
-def test_on_awkward_tables_with_heavy_keys(spark, awkward_dir, low_heavy_key_limit, name):
-    assert_matches_sql(spark, awkward_dir, name)
+    assert_same_table(results[tables, name].result(), expected)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from faultwatch import schemas
 from faultwatch.schemas import LONG, STRING, struct
 from faultwatch.sources.tables import READ_ERRORS
-from faultwatch.storage.audit import AuditLog
+from faultwatch.storage.audit import AuditLog, describe
 from faultwatch.storage.merged import MergeTable
 from faultwatch.storage.outbox import Outbox
 from faultwatch.storage.parts import PartTable, publish, read_published
@@ -150,3 +150,11 @@ def test_the_audit_keeps_earlier_runs_and_records_a_failure(spark, tmp_path):
         (1, at("10:00"), "east", "extract", "ok", 7, None),
         (2, at("12:00"), "east", "extract", "failed", None, "OSError: link down"),
     ]
+
+
+# The addresses and passwords are made up for the test.
+@pytest.mark.parametrize(
+    "url", ["jdbc:x://dw.invalid?user=u&Password=made-up&a=1", "jdbc:x:thin:u/made-up@dw.invalid:1"]
+)
+def test_a_password_in_an_error_is_masked(url):
+    assert describe(OSError(url)) == "OSError: " + url.replace("made-up", "***")

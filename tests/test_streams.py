@@ -144,6 +144,20 @@ def test_monitor_stream_delivers_and_skips_runs_that_come_late_or_again(spark, t
     assert tuples(job.audit.read(), "run_id", "status") == statuses
 
 
+def test_monitor_stream_raises_a_contingency_when_a_source_cannot_be_read(spark, tmp_path, path):
+    tables = write_tables(tmp_path, occurrences=example.OCCURRENCES, criticality=example.SHEET)
+    for number, (name, time) in enumerate([("occurrences", "10:00"), ("gone", "11:00")]):
+        job = MonitorStream(
+            spark, path, table_source(tables, name), table_source(tables, "criticality")
+        )
+        job.apply(frame(spark, schemas.MONITOR_RUNS, [(number + 1, at(time), True)]), number)
+
+    alerts = job.outbox.read().where("run_id = 2")
+    assert tuples(alerts, "kind", "last_good_at") == [("contingency", at("10:00"))]
+    assert tuples(job.audit.read(), "run_id", "status") == [(1, "ok"), (2, "failed")]
+    assert job.snapshots.last_run_id() == 1
+
+
 def test_an_occurrence_breaches_as_the_clock_advances_and_a_late_closing_clears_it(spark, path):
     job = SlaBreaches(spark, path, frame(spark, struct(asset_group=STRING), [("A",)]))
 

@@ -3,7 +3,7 @@ import pytest
 from faultwatch import schemas
 from faultwatch.jobs.ingest import ingest_workbooks
 from faultwatch.plans.ingestion import scan_criticality, workbook_validation
-from faultwatch.plans.sheet import workbook_changes
+from faultwatch.plans.sheet import sheet_drift, workbook_changes
 from faultwatch.sources import xlsx
 from faultwatch.sources.tables import SchemaError
 from faultwatch.sources.workbooks import WorkbookSource
@@ -126,6 +126,23 @@ def test_changes_skip_invalid_saves_and_an_empty_sheet_removes_everything(spark,
     ]
 
 
+def test_drift_compares_only_the_latest_copy_with_the_central_sheet(spark, tmp_path):
+    central = [("a", "SIM"), ("b", "SIM"), ("c", "NÃO"), ("elsewhere", "SIM")]
+    copy = [("A", "N"), ("a", "s"), ("b", "X"), ("c", "SIM"), ("d", "SIM"), ("e", "NÃO")]
+    saves = [
+        (1, "east", at("01:00"), workbook([HEADER, ("old", "SIM")])),
+        (2, "east", at("02:00"), workbook([HEADER, *copy])),
+        (3, "west", at("02:00"), b""),
+    ]
+    assert tuples(
+        sheet_drift(spark, write_tables(tmp_path, workbooks=saves, criticality=central))
+    ) == [
+        ("east", "B", "unwatched"),
+        ("east", "C", "overwatched"),
+        ("east", "D", "unlisted"),
+    ]
+
+
 def test_a_folder_of_workbooks_is_one_sheet_unless_a_file_is_invalid(spark, tmp_path):
     source = WorkbookSource(str(tmp_path))
     with pytest.raises(FileNotFoundError):
