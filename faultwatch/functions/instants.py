@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,19 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def to_micros(time: datetime | timedelta) -> int:
+    """A length of time, or an instant's distance from the epoch, in microseconds."""
+    length = time if isinstance(time, timedelta) else time - _EPOCH
+    return length // timedelta(microseconds=1)
+
+
+def from_micros(micros: int) -> datetime:
+    """The instant that lies so many microseconds after the epoch."""
+    return _EPOCH + timedelta(microseconds=micros)
+
 
 def quotient(dividend: Column, divisor: int) -> Column:
     """Exact integer division, truncated toward zero."""
@@ -31,7 +44,7 @@ def whole_minutes(start: Column | str, end: Column | str) -> Column:
 
 def shifted(instant: Column | str, by: timedelta) -> Column:
     """The instant that lies ``by`` later in elapsed time, unaffected by daylight saving."""
-    return F.timestamp_micros(F.unix_micros(instant) + by // timedelta(microseconds=1))
+    return F.timestamp_micros(F.unix_micros(instant) + to_micros(by))
 
 
 def period_number(instant: Column | str, length: int) -> Column:

@@ -15,7 +15,7 @@ from faultwatch import schemas
 from faultwatch.functions.text import message_pieces
 from faultwatch.jobs import senders
 from faultwatch.primitives.joins import lookup
-from faultwatch.storage import folders
+from faultwatch.storage.marks import Marks
 from faultwatch.storage.outbox import Outbox
 from faultwatch.storage.parts import Part, PartTable
 
@@ -59,9 +59,8 @@ class Delivery:
         max_senders: int | None = None,
         split_at: int | None = None,
     ):
-        self._spark = spark
         self._attempts = PartTable(spark, path, ATTEMPT, key="delivery")
-        self._settled = f"{path}/_settled"
+        self._settled = Marks(spark, f"{path}/_settled")
         self._send = send
         self._max_senders = max_senders
         self._split_at = split_at
@@ -82,14 +81,13 @@ class Delivery:
         A pass without refusals leaves a marker. All alerts up to it are settled, so later passes
         read neither them nor their receipts.
         """
-        markers = (name.split("_") for name in folders.child_names(self._spark, self._settled))
-        last_pass, last_part = max(((int(a), int(b)) for a, b in markers), default=(None, None))
+        last_pass, last_part = max(self._settled.read().items(), default=(None, None))
         parts = outbox.parts(after=last_part)
         receipts = _receipts(self._attempts.read(self._attempts.parts(after=last_pass)))
         this_pass = self._pass(outbox.read(parts), receipts)
         sent = _receipts(self._attempts.read([this_pass])).count()
         if parts and sent == this_pass.row_count:
-            folders.touch(self._spark, f"{self._settled}/{this_pass.number}_{parts[-1].number}")
+            self._settled.put(this_pass.number, parts[-1].number)
         return Drained(sent, refused=this_pass.row_count - sent)
 
     def attempts(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch.operators.alerts import change_alerts, contingency_alerts, format_alerts
@@ -91,43 +91,34 @@ class FleetMonitor:
 
 def _judge(sources: DataFrame, lines: DataFrame, sheets: DataFrame, states: DataFrame) -> DataFrame:
     """One audit row per source, for the first stage that fails or else for its extract."""
-
-    def failure(stage: str, message: str, *details: str) -> Column:
-        error = F.format_string(message, *details)
-        return F.struct(F.lit(stage).alias("stage"), error.alias("error"))
-
-    extract, workbook = F.col("extract"), F.col("workbook_id")
-    first_failure = (
-        F.when(extract.isNull(), failure("extract", "extract is missing"))
-        .when(
-            extract != extracts.COMPLETE, failure("extract", "extract is incomplete: %s", "extract")
-        )
-        .when(workbook.isNull(), failure("matrix", "workbook is missing"))
-        .when(
-            F.col("error").isNotNull(), failure("matrix", "workbook %d: %s", "workbook_id", "error")
-        )
-        .when(F.col("is_corrupt"), failure("snapshot", "state file %d is corrupt", "file_id"))
-    )
+    extract_checks = extracts.extract_completeness(lines).withColumnRenamed("status", "extract")
     is_corrupt = F.col("status").eqNullSafe(state_files.CORRUPT)
     state_checks = states.select(
         "source",
-        "file_id",
-        is_corrupt.alias("is_corrupt"),
+        F.when(is_corrupt, state_files.corruption_error()).alias("state_error"),
         F.when(~is_corrupt, F.col("run_id")).alias("last_good_run_id"),
         F.when(~is_corrupt, F.col("as_of")).alias("last_good_at"),
     )
-    extract_checks = extracts.extract_completeness(lines).withColumnRenamed("status", "extract")
+    extract = F.coalesce("extract", F.lit("missing"))
+    extract_error = F.when(extract != extracts.COMPLETE, F.concat(F.lit("bad extract: "), extract))
+    rejection = F.concat(F.format_string("workbook %d: ", "workbook_id"), "error")
+    sheet_error = F.when(F.col("workbook_id").isNull(), "no workbook").otherwise(rejection)
+    error = F.coalesce(extract_error, sheet_error, "state_error")
+    stage = (
+        F.when(error.isNull() | extract_error.isNotNull(), "extract")
+        .when(sheet_error.isNotNull(), "matrix")
+        .otherwise("snapshot")
+    )
     return (
         sources.join(extract_checks, "source", "left")
         .join(sheets.select("source", "workbook_id", "error"), "source", "left")
         .join(state_checks, "source", "left")
-        .withColumn("failure", first_failure)
         .select(
             "source",
-            F.coalesce("failure.stage", F.lit("extract")).alias("stage"),
-            F.when(F.col("failure").isNull(), OK).otherwise(FAILED).alias("status"),
+            stage.alias("stage"),
+            F.when(error.isNull(), OK).otherwise(FAILED).alias("status"),
             F.col("data_lines").alias("row_count"),
-            "failure.error",
+            error.alias("error"),
             "last_good_run_id",
             "last_good_at",
         )

@@ -1,17 +1,18 @@
 """Loading raw inputs into typed tables. What cannot be loaded is quarantined, with the reason.
 
-Each job publishes a new version of ``<path>/accepted`` and of ``<path>/quarantine``.
+Each job publishes a new version of ``path`` with the folders ``verdict=accepted`` and
+``verdict=quarantine``. One write fills both, so the input is processed once, and accepted rows
+never appear without an account of the rest.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultwatch.operators.occurrences import with_problems
-from faultwatch.session import checkpoint
 from faultwatch.sources import extracts, logs, workbooks
 from faultwatch.storage.parts import publish
 
@@ -25,31 +26,43 @@ class Ingested(NamedTuple):
 
 def ingest_occurrences(occurrences: DataFrame, path: str) -> Ingested:
     """Accept the occurrences that break no rule; quarantine the others with their ``problems``."""
-    checked = checkpoint(with_problems(occurrences))
-    is_sound = F.size("problems") == 0
-    return _publish(checked.where(is_sound).drop("problems"), checked.where(~is_sound), path)
+    accepted, quarantine = _publish(with_problems(occurrences), F.size("problems") == 0, path)
+    return Ingested(accepted.drop("problems"), quarantine)
 
 
 def ingest_extracts(lines: DataFrame, path: str) -> Ingested:
     """Accept well-formed data lines as typed occurrences; quarantine the others as raw text."""
-    parsed = checkpoint(extracts.parse_extract_lines(lines))
-    return _publish(extracts.well_formed(parsed), extracts.malformed(parsed), path)
+    is_sound = F.col("problem").isNull()
+    parsed = extracts.parse_extract_lines(lines)
+    raw_if_malformed = parsed.withColumn("line", F.when(~is_sound, F.col("line")))
+    accepted, quarantine = _publish(raw_if_malformed, is_sound, path)
+    return Ingested(extracts.well_formed(accepted), extracts.malformed(quarantine))
 
 
 def ingest_workbooks(saves: DataFrame, path: str) -> Ingested:
     """Accept the sheet rows of valid workbooks; quarantine a report on each other workbook."""
-    opened = checkpoint(workbooks.open_workbooks(saves))
-    rejected = opened.where(F.col("status") != workbooks.VALID).drop("rows")
-    return _publish(workbooks.sheet_rows(opened, "workbook_id", "source"), rejected, path)
+    is_valid = F.col("status") == workbooks.VALID
+    identity, report = ["workbook_id", "source"], ["status", "missing_headers", "error"]
+    rows = (
+        workbooks.open_workbooks(saves)
+        .where(~is_valid | (F.size("rows") > 0))
+        .select(*identity, *report, F.inline_outer("rows"))
+    )
+    accepted, quarantine = _publish(rows, is_valid, path)
+    return Ingested(accepted.drop(*report), quarantine.select(*identity, *report))
 
 
 def ingest_logs(lines: DataFrame, path: str) -> Ingested:
     """Accept whole log entries; quarantine the lines that belong to none."""
-    assigned = checkpoint(logs.assign_to_entries(lines))
-    return _publish(logs.log_entries(assigned), logs.orphan_lines(assigned), path)
-
-
-def _publish(accepted: DataFrame, quarantine: DataFrame, path: str) -> Ingested:
-    # The quarantine goes first, so accepted rows never appear without an account of the rest.
-    quarantine = publish(quarantine, f"{path}/quarantine")
-    return Ingested(publish(accepted, f"{path}/accepted"), quarantine)
+    accepted, quarantine = _publish(logs.log_entries(lines), F.col("level").isNotNull(), path)
+    orphans = quarantine.select("line_id", "source", F.col("message").alias("line"))
+    return Ingested(accepted, orphans)
+
+
+def _publish(rows: DataFrame, is_sound: Column, path: str) -> Ingested:
+    verdict = F.when(is_sound, "accepted").otherwise("quarantine")
+    stored = publish(rows.withColumn("verdict", verdict), path, partition_by=["verdict"])
+    return Ingested(
+        stored.where(F.col("verdict") == "accepted").drop("verdict"),
+        stored.where(F.col("verdict") == "quarantine").drop("verdict"),
+    )

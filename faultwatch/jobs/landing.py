@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
-from faultwatch.functions.instants import shifted, utc_date
+from faultwatch.functions.instants import utc_date
 from faultwatch.primitives.joins import lookup
 from faultwatch.sources.tables import Source
 from faultwatch.storage.audit import AuditLog
-from faultwatch.storage.clock import StoredClock
+from faultwatch.storage.marks import StoredClock
 from faultwatch.storage.merged import MergeTable
 from faultwatch.storage.parts import PartTable
 
@@ -46,17 +46,16 @@ class OccurrenceLanding:
         now = before or datetime.now(timezone.utc)
         with self.audit.run(number, now, "warehouse") as run, run.stage("extract") as stage:
             rows = source.read(self._spark, schemas.OCCURRENCES)
-            landed = self.read()
             if before is not None:
                 rows = rows.where(F.col("loaded_at") < before)
-            if (reached := self._progress.read()) is not None:
-                is_recent = F.col("loaded_at") >= shifted(F.lit(reached), -self._overlap)
-                rows, landed = rows.where(is_recent), landed.where(is_recent)
-            fresh = lookup(rows, landed, ["occurrence_id"], "left_anti").distinct()
-            dated = fresh.withColumn("opened_date", utc_date("opened_at"))
+            progress = self._progress.readings()
+            if progress:
+                rows = self._not_landed(rows, progress)
+            dated = rows.distinct().withColumn("opened_date", utc_date("opened_at"))
             # Rebalancing gathers each date into few files, but still splits a storm's date.
             part = self._loads.write(dated.hint("rebalance", "opened_date"), number)
-            self._progress.advance(self._loads.read([part]), "loaded_at", number)
+            unrecorded = self._loads.parts(after=max(progress, default=None))
+            self._progress.advance(self._loads.read(unrecorded), "loaded_at", number)
             stage.row_count = part.row_count
         return part.row_count
 
@@ -64,6 +63,14 @@ class OccurrenceLanding:
         """All landed occurrences."""
         return self._loads.read()
 
+    def _not_landed(self, rows: DataFrame, progress: dict[int, datetime]) -> DataFrame:
+        """Only the loads since the clock last stood before the cutoff can hold these rows."""
+        cutoff = max(progress.values()) - self._overlap
+        settled = max((load for load in progress if progress[load] < cutoff), default=None)
+        is_recent = F.col("loaded_at") >= cutoff
+        landed = self._loads.read(self._loads.parts(after=settled)).where(is_recent)
+        return lookup(rows.where(is_recent), landed, ["occurrence_id"], "left_anti")
+
 
 class OccurrenceMirror:
     """The occurrence table with the warehouse's changes merged into it.

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faultwatch import schemas
 from faultwatch.functions.lifecycle import SLA_MINUTES
@@ -16,9 +15,10 @@ from faultwatch.operators.criticality import critical_names
 from faultwatch.operators.messaging import MESSAGE_LIMIT
 from faultwatch.operators.occurrences import active_occurrences, critical_occurrences
 from faultwatch.operators.snapshots import SNAPSHOT_KEYS, build_snapshot, roll_up, snapshot_delta
+from faultwatch.session import local_frame
 from faultwatch.sources.tables import READ_ERRORS, SchemaError, Source
 from faultwatch.storage.audit import FAILED, OK, SKIPPED, AuditLog, RunRecorder, describe
-from faultwatch.storage.outbox import Outbox
+from faultwatch.storage.outbox import ALERT, Outbox
 from faultwatch.storage.parts import PartTable
 from faultwatch.storage.snapshots import CorruptSnapshotError, SnapshotStore
 
@@ -140,17 +140,12 @@ class Monitor:
             stage.row_count = self.snapshots.row_count(run.run_id)
             if stage.row_count is None:
                 breakdown = self._breakdowns.read([self._breakdowns.part(run.run_id)])
-                stage.row_count = self.snapshots.save(roll_up(breakdown), run.run_id)
+                stage.row_count = self.snapshots.save(roll_up(breakdown), run.run_id, run.as_of)
 
     def _raise_contingency(self, run: RunRecorder, error: Exception) -> None:
-        last_good_run_id = F.lit(self.snapshots.last_run_id(before=run.run_id)).cast("long")
-        failed_run = (
-            self.audit.read()
-            .where((F.col("source") == run.source) & (F.col("run_id") == last_good_run_id))
-            .agg(last_good_run_id.alias("last_good_run_id"), F.min("as_of").alias("last_good_at"))
-            .withColumns({**run.columns(), "error": F.lit(describe(error))})
-        )
-        self._enqueue(contingency_alerts(failed_run), run)
+        facts = {**self.snapshots.last_good_run(run.run_id), "error": describe(error)}
+        failure = local_frame(self._spark, [facts], schemas.pick(ALERT, *facts))
+        self._enqueue(contingency_alerts(failure.withColumns(run.columns())), run)
         self._deliver(run)
 
     def _enqueue(self, alerts: DataFrame, run: RunRecorder) -> int:

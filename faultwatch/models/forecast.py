@@ -33,9 +33,8 @@ def forecast_occurrences(
     hour = F.col("hour")
     counts = checkpoint(
         occurrences.dropna(subset="regional")
-        .groupBy(
-            "regional", F.floor(elapsed_micros(F.lit(start), "opened_at") / HOUR).alias("hour")
-        )
+        .withColumn("hour", F.floor(elapsed_micros(F.lit(start), "opened_at") / HOUR))
+        .groupBy("regional", "hour")
         .agg(F.count("*").alias("actual_count"))
     )
     first_hour = counts.agg(F.greatest(F.min(hour), F.lit(-history_hours))).first()[0]
@@ -55,15 +54,10 @@ def forecast_occurrences(
     for slot in ("hour_of_day", "weekday"):
         factored = lookup(factored, _common_factors(calm, slot), [slot], "left")
         factored = factored.withColumn(f"{slot}_factor", _own_factor(slot)).drop("common")
+    hour_start = F.timestamp_micros(F.unix_micros(F.lit(start)) + hour.cast("long") * HOUR)
+    expected = F.col("rate") * F.col("hour_of_day_factor") * F.col("weekday_factor")
     return factored.where(hour >= 0).select(
-        "regional",
-        F.timestamp_micros(
-            F.unix_micros(F.lit(start)) + hour.cast("long") * HOUR
-        ).alias("hour_start"),
-        "actual_count",
-        (F.col("rate") * F.col("hour_of_day_factor") * F.col("weekday_factor")).alias(
-            "forecast_count"
-        ),
+        "regional", hour_start.alias("hour_start"), "actual_count", expected.alias("forecast_count")
     )
 
 

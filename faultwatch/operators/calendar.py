@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultwatch.functions.instants import from_micros
 from faultwatch.functions.lifecycle import is_unclosed_at
 from faultwatch.primitives.joins import Grid
 from faultwatch.primitives.ordered import in_order, next_value, previous_value
@@ -31,17 +32,25 @@ class RunCalendar:
     def __init__(self, runs: DataFrame):
         reachable = runs.where("reachable").select("run_id", "as_of", "reachable")
         instant = F.unix_micros("as_of")
-        count, self.first_run_id, self.last_run_id, earliest, latest = reachable.agg(
-            F.count("*"), F.min("run_id"), F.max("run_id"), F.min(instant), F.max(instant)
+        extent = reachable.agg(
+            F.count("*").alias("runs"),
+            F.min("run_id").alias("first_run_id"),
+            F.max("run_id").alias("last_run_id"),
+            F.max_by(instant, "run_id").alias("last_instant"),
+            F.min(instant).alias("earliest"),
+            F.max(instant).alias("latest"),
         ).first()
-        self._grid = Grid(earliest or 0, latest or 0, count)
+        self.first_run_id: int | None = extent.first_run_id
+        self.last_run_id: int | None = extent.last_run_id
+        self.last_as_of = from_micros(extent.last_instant) if extent.runs else None
+        self._grid = Grid(extent.earliest or 0, extent.latest or 0, extent.runs)
         self.runs = (
-            in_order(reachable, ["reachable"], ["run_id"], count)
+            in_order(reachable, ["reachable"], ["run_id"], extent.runs)
             .scan(next_run_id=next_value("run_id"), next_as_of=next_value("as_of"))
             .rows()
         )
         self._by_instant = (
-            in_order(reachable, ["reachable"], ["as_of", "run_id"], count)
+            in_order(reachable, ["reachable"], ["as_of", "run_id"], extent.runs)
             .scan(_after=previous_value("as_of"))
             .rows()
         )
@@ -98,17 +107,15 @@ class RunCalendar:
 
     def at_every_run(self, levels: DataFrame) -> DataFrame:
         """Repeat each row of `levels` for every run at which it holds."""
-        cells = self._grid.cells(F.unix_micros("_since"), F.unix_micros("until"))
-        spans = levels.drop("run_id").withColumnRenamed(
-            "as_of", "_since"
-        ).withColumn("_cell", cells)
+        cells = self._grid.cells(F.unix_micros("as_of"), F.unix_micros("until"))
+        spans = levels.withColumn("_cell", cells).withColumnRenamed("as_of", "_since")
         holds = (
             (F.col("_cell") == self._grid.cell(F.unix_micros("as_of")))
             & (F.col("_since") <= F.col("as_of"))
             & (F.col("until").isNull() | (F.col("as_of") < F.col("until")))
         )
         runs = self.runs.select("run_id", "as_of")
-        return spans.join(runs, holds).drop("_cell", "_since", "until")
+        return spans.drop("run_id").join(runs, holds).drop("_cell", "_since", "until")
 
 
 def _event(contribution: Contribution, instant: Column, sign: int, names: Sequence[str]) -> Column:

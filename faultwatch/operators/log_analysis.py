@@ -129,13 +129,12 @@ def _generalise(shapes: DataFrame, min_variants: int) -> DataFrame:
         .groupBy("digest")
         .agg(F.collect_list("position").alias("variable"))
     )
-    template = F.transform(
-        words, lambda word, index: F.when(
-            F.array_contains("variable", index), "<*>"
-        ).otherwise(word)
-    )
+
+    def mask(word: Column, position: Column) -> Column:
+        return F.when(F.array_contains("variable", position), "<*>").otherwise(word)
+
     return (
         shapes.join(positions, F.md5("shape") == F.col("digest"))
         .where(F.size("variable") * 2 < F.size(words))
-        .select("shape", F.array_join(template, " ").alias("template"))
+        .select("shape", F.array_join(F.transform(words, mask), " ").alias("template"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,13 +59,12 @@ def monitor_restart(
     """
     folder = scratch_folder(spark, "restart")
     midway = since + (as_of - since) / 2
-    _monitor(spark, data_dir, folder).run(1, since).require_comparison()
-    _monitor(spark, data_dir, folder).queue_alerts(2, midway)
+    restarted = partial(_monitor, spark, data_dir, folder)
+    restarted().run(1, since).require_comparison()
+    restarted().queue_alerts(2, midway)
     for run_id, instant in ((2, midway), (3, as_of), (3, as_of)):
-        _monitor(spark, data_dir, folder).run(run_id, instant).require_comparison()
-    alerts = _monitor(
-        spark, data_dir, folder
-    ).outbox.read().withColumnRenamed("created_at", "as_of")
+        restarted().run(run_id, instant).require_comparison()
+    alerts = restarted().outbox.read().withColumnRenamed("created_at", "as_of")
     return alerts.select("alert_id", "as_of", "regional", "asset_group", "current_count", "delta")
 
 
@@ -137,7 +137,7 @@ WITH {sql.CRITICAL}, {sql.REACHABLE_RUNS}, {sql.RUN_BY_RUN} SELECT * FROM snapsh
 def save_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = CURRENT_RUN) -> DataFrame:
     """Store a first run's snapshot as JSON, and return it as the next run would read it."""
     store = SnapshotStore(spark, scratch_folder(spark, "snapshots"))
-    store.save(build_snapshot(spark, data_dir, as_of), run_id=1)
+    store.save(build_snapshot(spark, data_dir, as_of), run_id=1, as_of=as_of)
     return store.load()
 
 

@@ -45,9 +45,8 @@ def occurrence_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the occurrence table, and merge the change feed into it batch by batch."""
     mirror = OccurrenceMirror(spark, scratch_folder(spark, "mirror"))
     mirror.seed(read_table(spark, data_dir, "occurrences"))
-    for batch in Feed(
-        read_table(spark, data_dir, "occurrence_changes"), "changed_at"
-    ).instalments():
+    feed = Feed(read_table(spark, data_dir, "occurrence_changes"), "changed_at")
+    for batch in feed.instalments():
         mirror.merge(batch)
     return mirror.read()
 

@@ -121,12 +121,14 @@ class Ordered:
             sliced = _scan_slices(sliced, self.keys, self.order, scans)
         return replace(self, light=light, sliced=sliced)
 
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> Ordered:
+        """Apply a row-by-row step that keeps the columns it is given, before a further scan."""
+        light, sliced = (None if part is None else step(part) for part in (self.light, self.sliced))
+        return replace(self, light=light, sliced=sliced)
+
     def where(self, condition: Column) -> Ordered:
         """Keep some rows, so that a further scan sees only those."""
-        light, sliced = (
-            None if part is None else part.where(condition) for part in (self.light, self.sliced)
-        )
-        return replace(self, light=light, sliced=sliced)
+        return self.map(lambda rows: rows.where(condition))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns that the scans added."""

@@ -56,6 +56,5 @@ def _jump(instants: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame
             return picked
         picked = picked.unionByName(reached)
         onward = jumps.toDF(*keys, "target", "beyond")
-        jumps = lookup(
-            jumps, onward, [*keys, "target"]
-        ).select(*node, "beyond").toDF(*jumps.columns)
+        doubled = lookup(jumps, onward, [*keys, "target"])
+        jumps = doubled.select(*node, F.col("beyond").alias("target"))

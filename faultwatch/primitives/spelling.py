@@ -45,15 +45,15 @@ def nearest_within_two_edits(
     Ties go to the smallest label, and queries with no candidate within two edits give no row.
     """
     length = F.length("text")
-    pairs = _pairs_by_deletions(
+    short_pairs = _pairs_by_deletions(
         queries.where(length <= long_text + MAX_EDITS), candidates.where(length <= long_text)
-    ).unionByName(
-        _pairs_by_segments(
-            queries.where(length > long_text - MAX_EDITS), candidates.where(length > long_text)
-        )
+    )
+    long_pairs = _pairs_by_segments(
+        queries.where(length > long_text - MAX_EDITS), candidates.where(length > long_text)
     )
     return (
-        pairs.withColumn("distance", F.levenshtein("query", "text", MAX_EDITS))
+        short_pairs.unionByName(long_pairs)
+        .withColumn("distance", F.levenshtein("query", "text", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy("query")
         .agg(F.min(F.struct("distance", "label")).alias("nearest"))

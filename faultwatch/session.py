@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -44,7 +46,7 @@ def build_session(
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which work should be spread to use the whole cluster."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 

@@ -26,38 +26,29 @@ _HEAD = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} - (DEBUG|INFO|WARNING|ERROR|CRI
 
 def entry_heads(lines: DataFrame) -> DataFrame:
     """The first line of every entry, as ``logged_at``, ``level`` and ``message``."""
-    return _parse(lines).dropna(subset="logged_at")
+    return _parse(lines).dropna(subset="logged_at").drop("line")
 
 
-def assign_to_entries(lines: DataFrame) -> DataFrame:
-    """Give every line the ``entry_id`` of the line that starts its entry; null if none does."""
-    start = F.when(F.col("logged_at").isNotNull(), F.col("line_id"))
-    ordered = in_order(_parse(lines), ["source"], ["line_id"])
-    return ordered.scan(entry_id=latest_value(start)).rows()
-
+def log_entries(lines: DataFrame) -> DataFrame:
+    """One row per entry, under the id of its first line, with its lines joined into ``message``.
 
-def log_entries(assigned: DataFrame) -> DataFrame:
-    """One row per entry of `assign_to_entries`, its lines joined into one ``message``."""
+    A line that comes before its source's first entry gives a row of its own, with no time or level.
+    """
+    start = F.when(F.col("logged_at").isNotNull(), F.col("line_id"))
+    assigned = in_order(lines, ["source"], ["line_id"]).map(_parse).scan(entry=latest_value(start))
     texts = F.sort_array(F.collect_list(F.struct("line_id", "message")))["message"]
     return (
-        assigned.dropna(subset="entry_id")
-        .groupBy("entry_id", "source")
+        assigned.rows()
+        .groupBy(F.coalesce("entry", "line_id").alias("line_id"), "source")
         .agg(
             F.max("logged_at").alias("logged_at"),
             F.max("level").alias("level"),
             F.array_join(texts, "\n").alias("message"),
             F.count("*").alias("line_count"),
         )
-        .withColumnRenamed("entry_id", "line_id")
     )
 
 
-def orphan_lines(assigned: DataFrame) -> DataFrame:
-    """The lines of `assign_to_entries` that come before their source's first entry."""
-    orphans = assigned.where(F.col("entry_id").isNull())
-    return orphans.select("line_id", "source", F.col("message").alias("line"))
-
-
 def _parse(lines: DataFrame) -> DataFrame:
     """A line that starts no entry has no time or level, and all of it is its ``message``."""
     level, line = F.col("level"), F.col("line")
@@ -67,11 +58,6 @@ def _parse(lines: DataFrame) -> DataFrame:
     return (
         computed_once(lines, level=F.regexp_extract(line, _HEAD, 1))
         .transform(computed_once, logged_at=F.when(level != "", parse_utc(stamp)))
-        .select(
-            "line_id",
-            "source",
-            "logged_at",
-            F.when(is_head, level).alias("level"),
-            F.when(is_head, after_level).otherwise(line).alias("message"),
-        )
+        .withColumn("message", F.when(is_head, after_level).otherwise(line))
+        .withColumn("level", F.when(is_head, level))
     )

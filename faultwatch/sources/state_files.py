@@ -67,6 +67,11 @@ def state_entries(parsed: DataFrame) -> DataFrame:
     return exploded.select("source", "run_id", "status", entry_no, "entry.*")
 
 
+def corruption_error() -> Column:
+    """The error message for a corrupt file."""
+    return F.format_string("state file %d is corrupt", "file_id")
+
+
 def corruption_reports(parsed: DataFrame) -> DataFrame:
     """A failed audit row for each corrupt file."""
     return parsed.where(F.col("status") == CORRUPT).select(
@@ -75,7 +80,7 @@ def corruption_reports(parsed: DataFrame) -> DataFrame:
         "source",
         F.lit("snapshot").alias("stage"),
         F.lit("failed").alias("status"),
-        F.format_string("state file %d is corrupt", "file_id").alias("error"),
+        corruption_error().alias("error"),
     )
 
 

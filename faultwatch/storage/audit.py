@@ -89,6 +89,8 @@ class AuditLog:
     @contextmanager
     def run(self, run_id: int, as_of: datetime, source: str) -> Iterator[RunRecorder]:
         """Record a run's stages. They are stored in one write when it ends, however it ends."""
+        if as_of.tzinfo is None:
+            raise ValueError("as_of needs a time zone")
         recorder = RunRecorder(run_id, as_of, source)
         try:
             yield recorder

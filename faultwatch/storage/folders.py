@@ -7,14 +7,15 @@ from pyspark.sql import SparkSession
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if the folder does not exist."""
+    """The names of a folder's entries, hidden ones aside; none if the folder does not exist."""
     system, path = _locate(spark, folder)
     if not system.exists(path):
         return []
     # The paths are joined in the JVM, since fetching them one by one costs a call for each.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
     listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return [entry.rpartition("/")[2] for entry in listing.splitlines()]
+    names = (entry.rpartition("/")[2] for entry in listing.splitlines())
+    return [name for name in names if not name.startswith(".")]
 
 
 def touch(spark: SparkSession, file: str) -> None:

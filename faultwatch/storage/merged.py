@@ -18,7 +18,7 @@ class MergeTable:
 
     Batches, numbered upward from 0, are stored beside a base and resolved when read. Every
     ``compact_every`` batches they are folded into a new base. Merging a batch again replaces it,
-    and a merge that stops halfway is never seen.
+    and a merge that stops halfway is never seen. A table without keys simply keeps every row.
     """
 
     def __init__(
@@ -84,7 +84,7 @@ class MergeTable:
         if only is not None:
             settled = lookup(settled, only, only.columns, "left_semi")
             changed = lookup(changed, only, only.columns, "left_semi")
-        if sum(1 for part in (base, *pending) if part and part.row_count) > 1:
+        if self._keys and sum(1 for part in (base, *pending) if part and part.row_count) > 1:
             # Only the base rows that a batch touches are shuffled to meet their rivals.
             touched = changed.select(*self._keys)
             rivals = changed.unionByName(lookup(settled, touched, self._keys, "left_semi"))

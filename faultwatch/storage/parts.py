@@ -113,9 +113,9 @@ class PartTable:
         return sorted(int(name[len(prefix) :]) for name in names if name.startswith(prefix))
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the next version of a table that is rebuilt whole, and read them back."""
-    table = PartTable(rows.sparkSession, path, rows.schema, key="version")
+    table = PartTable(rows.sparkSession, path, rows.schema, "version", partition_by=partition_by)
     return table.read([table.append(rows)])
 
 

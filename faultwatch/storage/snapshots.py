@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
-from faultwatch.functions.instants import quotient
+from faultwatch.functions.instants import from_micros, quotient, to_micros
 from faultwatch.primitives.joins import latest_per_key, lookup
 from faultwatch.sources.tables import READ_ERRORS
+from faultwatch.storage.marks import Marks
 from faultwatch.storage.parts import Part, PartTable
 
 _RUNS_PER_BLOCK = 32
@@ -23,9 +24,11 @@ class SnapshotStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartTable(spark, path, schemas.SNAPSHOT, key="run_id", format="json")
+        self._instants = Marks(spark, f"{path}/_instants")
 
-    def save(self, snapshot: DataFrame, run_id: int) -> int:
+    def save(self, snapshot: DataFrame, run_id: int, as_of: datetime) -> int:
         """Commit a run's snapshot, in place of any that it had, and return its number of rows."""
+        self._instants.put(run_id, to_micros(as_of))
         return self._table.write(snapshot, run_id).row_count
 
     def row_count(self, run_id: int) -> int | None:
@@ -38,6 +41,12 @@ class SnapshotStore:
         part = self._table.latest(before)
         return part.number if part else None
 
+    def last_good_run(self, before: int) -> dict[str, int | datetime | None]:
+        """The id and instant of the last snapshot before a run, for a contingency alert."""
+        run_id = self.last_run_id(before)
+        as_of = None if run_id is None else from_micros(self._instants.read()[run_id])
+        return {"last_good_run_id": run_id, "last_good_at": as_of}
+
     def load(self, before: int | None = None) -> DataFrame:
         """The snapshot of `last_run_id`, with that ``run_id``; empty if there is none.
 

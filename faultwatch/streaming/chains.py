@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
-from faultwatch.functions.instants import period_number, shifted
+from faultwatch.functions.instants import period_number, shifted, to_micros
 from faultwatch.primitives.spans import chain_spans
 from faultwatch.session import checkpoint
 from faultwatch.storage.merged import MergeTable
@@ -42,7 +42,7 @@ class ChainTable:
         origins = [F.bool_or("is_new").alias("is_new"), F.bool_or("is_stored").alias("is_stored")]
         # Instants within one period of the gap's length are surely chained, so they are summed
         # first. That leaves a heavy key with no more rows than there are periods.
-        period = period_number("ended_at", self._gap // timedelta(microseconds=1))
+        period = period_number("ended_at", to_micros(self._gap))
         new = checkpoint(
             points.withColumnRenamed("instant", "ended_at")
             .groupBy(key, period.alias("period"))
@@ -53,10 +53,9 @@ class ChainTable:
         both = self._within_reach(new, batch).unionByName(new, allowMissingColumns=True)
         spans = both.groupBy(key, "started_at").agg(*totals, *origins)
         chained = chain_spans(spans, [key], self._gap)
-        chains = chained.groupBy(
-            key, F.col("chain_start").alias("started_at")
-        ).agg(*totals, *origins)
-        absorbed = chained.where(F.col("is_stored") & (F.col("started_at") != F.col("chain_start")))
+        start = F.col("chain_start")
+        chains = chained.groupBy(key, start.alias("started_at")).agg(*totals, *origins)
+        absorbed = chained.where(F.col("is_stored") & (F.col("started_at") != start))
         self._table.merge(chains.where("is_new"), batch, removed=absorbed)
 
     def read(self) -> DataFrame:

@@ -19,10 +19,10 @@ from faultwatch.functions.lifecycle import (
 )
 from faultwatch.operators.occurrences import critical_occurrences, mark_critical
 from faultwatch.operators.snapshots import SNAPSHOT_KEYS
-from faultwatch.primitives.joins import latest_per_key, lookup
+from faultwatch.primitives.joins import latest_per_key
 from faultwatch.primitives.ordered import checkpoint_in_order, previous_value
 from faultwatch.session import checkpoint
-from faultwatch.storage.clock import StoredClock
+from faultwatch.storage.marks import StoredClock
 from faultwatch.storage.merged import MergeTable
 from faultwatch.storage.parts import PartTable
 from faultwatch.streaming.job import StreamJob
@@ -129,18 +129,20 @@ class ImpactEscalations(StreamJob):
     def __init__(self, spark: SparkSession, path: str, groups: DataFrame):
         super().__init__(spark, path)
         self._groups = groups
-        self._seen = PartTable(spark, f"{path}/seen", _WEIGHED, "batch")
+        self._seen = MergeTable(spark, f"{path}/seen", _WEIGHED, keys=())
         self._escalations = MergeTable(spark, f"{path}/escalations", _ESCALATION, ["change_id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         impact = F.col("impact")
         changes = _watched(batch, self._groups, only_open=True)
-        self._seen.write(changes.withColumn("impact", F.when(~F.col("is_deleted"), impact)), number)
-        seen = self._seen.read(numbered=True)
+        weighed = changes.withColumn("impact", F.when(~F.col("is_deleted"), impact))
+        arrived = self._seen.merge(weighed, number)
+        known = self._seen.read(only=arrived.select(*_OCCURRENCE).distinct(), before=number)
         history = (
-            lookup(seen, batch.select(*_OCCURRENCE).distinct(), _OCCURRENCE, "left_semi")
+            known.withColumn("is_new", F.lit(False))
+            .unionByName(arrived.withColumn("is_new", F.lit(True)))
             .groupBy(*_WEIGHED.names)
-            .agg((F.min("batch") == number).alias("is_new"))
+            .agg(F.bool_and("is_new").alias("is_new"))
         )
         judged = (
             checkpoint_in_order(history, _OCCURRENCE, ["change_id"])

@@ -104,18 +104,17 @@ class MonitorStream(StreamJob):
         messages = format_alerts(deltas, breakdowns, _RUN_KEYS)
         labels = calendar.runs.select("run_id", "as_of", F.lit(self._name).alias("source"))
         self.outbox.enqueue(change_alerts(lookup(messages, labels, ["run_id"])), span=(first, last))
-        self.snapshots.save(roll_up(breakdowns.where(F.col("run_id") == last)), last)
+        newest = roll_up(breakdowns.where(F.col("run_id") == last))
+        self.snapshots.save(newest, last, calendar.last_as_of)
 
     def _raise_contingencies(self, runs: DataFrame) -> None:
-        first, last, failures = runs.agg(
-            F.min("run_id"), F.max("run_id"), F.count_if(~_is_ok())
-        ).first()
-        if not failures:
+        first, last = runs.where(~_is_ok()).agg(F.min("run_id"), F.max("run_id")).first()
+        if first is None:
             return
-        is_last_good = F.col("run_id") == F.lit(self.snapshots.last_run_id(before=first))
-        last_good = self.audit.read().where(is_last_good & _is_ok())
-        linked = with_last_good_run(runs.unionByName(last_good.withColumn("reachable", _is_ok())))
-        self.outbox.enqueue(contingency_alerts(linked.where(~_is_ok())), span=(first, last))
+        failed = with_last_good_run(runs).where(~_is_ok())
+        for name, in_earlier_batch in self.snapshots.last_good_run(before=first).items():
+            failed = failed.withColumn(name, F.coalesce(name, F.lit(in_earlier_batch)))
+        self.outbox.enqueue(contingency_alerts(failed), span=(first, last))
 
 
 def _is_ok() -> Column:

@@ -42,10 +42,11 @@ def replay(job: StreamJob, *feeds: Feed, instalments: int = INSTALMENTS) -> Data
     scheduler runs it periodically.
     """
     folders = [f"{job.path}/arrivals/{index}" for index in range(len(feeds))]
+    one_per_core = job.spark.sparkContext.defaultParallelism
     for instalment in zip(*(feed.instalments(instalments) for feed in feeds)):
         streams = []
         for rows, folder in zip(instalment, folders):
             rows.write.mode("append").parquet(folder)
             streams.append(read_arrivals(job.spark, folder, rows.schema))
-        job.start(*streams).awaitTermination()
+        job.start(*streams, partitions=one_per_core).awaitTermination()
     return job.read()

@@ -39,23 +39,23 @@ class DeliveryMatch(StreamJob):
 
     def prepare(self, alerts: DataFrame, attempts: DataFrame) -> DataFrame:
         receipts = attempts.where(is_receipt()).select(*_RECEIPT.names)
-        return alerts.select("alert_id", "created_at").unionByName(
-            receipts, allowMissingColumns=True
-        )
+        queued = alerts.select("alert_id", "created_at")
+        return queued.unionByName(receipts, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         key = ["alert_id"]
         known = self._matches.read(only=batch.select(*key).distinct(), before=number)
         queued = batch.select(*key, "created_at").dropna()
-        alerts = checkpoint(_earliest_delivery(known.unionByName(queued, allowMissingColumns=True)))
+        alerts = checkpoint(_earliest_delivery(known, queued))
         waiting = self._waiting.read([self._waiting.latest(before=number)])
         receipts = waiting.unionByName(batch.select(*_RECEIPT.names).dropna())
-        attempted_at = F.col("attempted_at")
-        is_timely = attempted_at.between(F.col("created_at"), shifted("created_at", self._within))
-        timely = lookup(receipts, alerts, key).where(is_timely).select(
-            *key, "created_at", attempted_at
+        due = shifted("created_at", self._within)
+        timely = (
+            lookup(receipts, alerts, key)
+            .where(F.col("attempted_at").between(F.col("created_at"), due))
+            .withColumn("delivered_at", F.col("attempted_at"))
         )
-        self._matches.merge(_earliest_delivery(alerts.union(timely)), number)
+        self._matches.merge(_earliest_delivery(alerts, timely), number)
         self._waiting.write(lookup(receipts, alerts, key, "left_anti"), number)
 
     def read(self) -> DataFrame:
@@ -98,7 +98,6 @@ class SourceSilence(StreamJob):
         )
 
 
-def _earliest_delivery(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("alert_id", "created_at").agg(
-        F.min("delivered_at").alias("delivered_at")
-    )
+def _earliest_delivery(some: DataFrame, others: DataFrame) -> DataFrame:
+    both = some.unionByName(others, allowMissingColumns=True)
+    return both.groupBy("alert_id", "created_at").agg(F.min("delivered_at").alias("delivered_at"))

@@ -30,9 +30,8 @@ def test_list_describes_every_query(capsys):
 def test_a_query_takes_its_instants_from_the_command_line(spark, tmp_path, data):
     output = str(tmp_path / "result")
     instants = ["--since", "2024-01-15T10:00", "--as-of", "2024-01-15T09:00-03:00"]
-    assert main(
-        ["query", "snapshot_delta", "--data", data, "--output", output, *instants], spark
-    ) == 0
+    folders = ["--data", data, "--output", output]
+    assert main(["query", "snapshot_delta", *folders, *instants], spark) == 0
     written = tuples(spark.read.parquet(output).drop("breached"))
     assert written == [row[:-1] for row in example.COMPARISON]
     with pytest.raises(SystemExit):

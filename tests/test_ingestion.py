@@ -1,5 +1,6 @@
 from datetime import timedelta
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.types import DecimalType
@@ -11,6 +12,7 @@ from faultwatch.jobs.stored_state import compare_states, load_states
 from faultwatch.schemas import LONG, STRING, struct
 from faultwatch.sources.tables import READ_ERRORS, SchemaError, TableSource
 from faultwatch.storage.audit import AuditLog
+from faultwatch.storage.marks import StoredClock
 from tests.support import at, frame, tuples, write_parquet
 
 
@@ -40,14 +42,37 @@ def test_a_warehouse_query_is_split_and_its_password_is_not_shown():
     assert "made-up" not in repr(source)
 
 
-def test_landing_picks_up_late_rows_once_and_a_failed_read_lands_nothing(spark, tmp_path):
-    def warehouse(name, *rows):
+@pytest.fixture
+def warehouse(tmp_path):
+    def write(name, *rows):
         records = [dict(zip(("occurrence_id", "opened_at", "loaded_at"), row)) for row in rows]
         return TableSource.parquet(write_parquet(tmp_path / name, schemas.OCCURRENCES, records))
 
-    def landing():
-        return OccurrenceLanding(spark, str(tmp_path / "landing"), overlap=timedelta(minutes=5))
+    return write
 
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    """Makes a new landing job on the same folder, as a restarted process would."""
+    return lambda: OccurrenceLanding(spark, str(tmp_path / "landing"), timedelta(minutes=5))
+
+
+def test_a_load_that_stops_before_noting_its_progress_is_not_repeated(
+    warehouse, landing, monkeypatch
+):
+    rows = [(n, at("08:00"), at(time)) for n, time in enumerate(["09:00", "10:00", "10:02"])]
+    assert landing().load(warehouse("one", *rows[:1])) == 1
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(StoredClock, "advance", Mock(side_effect=OSError))
+        landing().load(warehouse("two", *rows[:2]))
+    sources = warehouse("two", *rows[:2]), warehouse("three", *rows), warehouse("again", *rows)
+    assert [landing().load(source) for source in sources] == [0, 1, 0]
+    assert tuples(landing().read(), "occurrence_id") == [(0,), (1,), (2,)]
+
+
+def test_landing_picks_up_late_rows_once_and_a_failed_read_lands_nothing(
+    tmp_path, warehouse, landing
+):
     early = [(1, at("23:00", 14), at("09:00")), (2, at("08:00"), at("10:00"))] * 2
     same_stamp, out_of_order = (3, at("08:00"), at("10:00")), (4, at("08:00"), at("09:56"))
     grown = warehouse("grown", *early, same_stamp, out_of_order, (5, at("01:00", 14), at("11:00")))

@@ -5,6 +5,7 @@ from faultwatch import schemas
 from faultwatch.schemas import LONG, STRING, struct
 from faultwatch.sources.tables import READ_ERRORS
 from faultwatch.storage.audit import AuditLog, describe
+from faultwatch.storage.marks import StoredClock
 from faultwatch.storage.merged import MergeTable
 from faultwatch.storage.outbox import Outbox
 from faultwatch.storage.parts import PartTable, publish, read_published
@@ -56,9 +57,8 @@ def test_merges_give_the_same_rows_before_and_after_compaction(spark, tmp_path):
         table.merge(frame(spark, ROWS, upserts.items()), number, removed)
         assert dict(tuples(table.read())) == expected
     assert dict(tuples(table.read(before=4))) == before
-    assert tuples(
-        table.read(only=frame(spark, struct(key=STRING), [("c",), (None,)]))
-    ) == [("c", 2)]
+    some_keys = frame(spark, struct(key=STRING), [("c",), (None,)])
+    assert tuples(table.read(only=some_keys)) == [("c", 2)]
     with pytest.raises(ValueError, match="already folded"):
         table.merge(frame(spark, ROWS, []), 1)
 
@@ -77,13 +77,26 @@ def test_a_stopped_merge_leaves_the_previous_version(spark, tmp_path):
     assert tuples(table.read()) == [("a", 5), ("b", 1)]
 
 
+def test_the_clock_never_goes_back_and_a_step_may_be_repeated(spark, tmp_path):
+    clock = StoredClock(spark, str(tmp_path))
+    steps = [
+        (0, []), (1, ["10:00", "08:00"]), (1, ["10:00", "08:00"]), (2, ["09:00"]), (10, ["11:00"])
+    ]
+    for step, times in steps:
+        rows = frame(spark, struct(time=schemas.TIMESTAMP), [(at(time),) for time in times])
+        clock.advance(rows, "time", step)
+    assert clock.readings() == {1: at("10:00"), 2: at("10:00"), 10: at("11:00")}
+    assert (clock.read(before=1), clock.read()) == (None, at("11:00"))
+
+
 def test_snapshots_survive_storage_and_an_empty_one_counts(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
     assert tuples(store.load()) == []
     for run_id, rows in ((1, SNAPSHOT), (1, SNAPSHOT), (2, [])):
-        store.save(frame(spark, schemas.SNAPSHOT, rows), run_id)
+        store.save(frame(spark, schemas.SNAPSHOT, rows), run_id, at(f"0{run_id}:00"))
     assert tuples(store.load(before=2)) == [(1, *row) for row in SNAPSHOT]
     assert (store.last_run_id(), tuples(store.load())) == (2, [])
+    assert store.last_good_run(before=2) == {"last_good_run_id": 1, "last_good_at": at("01:00")}
 
 
 # Each of these damages a stored snapshot on purpose.
@@ -99,7 +112,7 @@ def test_snapshots_survive_storage_and_an_empty_one_counts(spark, tmp_path):
 )
 def test_a_damaged_snapshot_is_an_error(spark, tmp_path, damage):
     store = SnapshotStore(spark, str(tmp_path))
-    store.save(frame(spark, schemas.SNAPSHOT, SNAPSHOT).coalesce(1), 1)
+    store.save(frame(spark, schemas.SNAPSHOT, SNAPSHOT).coalesce(1), 1, at("10:00"))
     (file,) = tmp_path.rglob("part-*.json")
     file.write_text(damage(file.read_text("utf-8")), "utf-8")
     file.with_name(f".{file.name}.crc").unlink()
@@ -135,9 +148,8 @@ def test_a_retry_is_recognised_however_its_runs_were_batched(spark, tmp_path):
         alerts = frame(spark, schemas.OUTBOX, [(f"alert {n}", n) for n in run_ids])
         return Outbox(spark, str(tmp_path)).enqueue(alerts, span=(min(run_ids), max(run_ids)))
 
-    assert [
-        enqueue(10, 20), enqueue(30), enqueue(5), enqueue(20), enqueue(5, 10, 40)
-    ] == [2, 1, 1, 0, 1]
+    assert [enqueue(10, 20), enqueue(30), enqueue(5)] == [2, 1, 1]
+    assert [enqueue(20), enqueue(5, 10, 40)] == [0, 1]
 
 
 def test_the_audit_keeps_earlier_runs_and_records_a_failure(spark, tmp_path):

@@ -8,6 +8,7 @@ from faultwatch.jobs.delivery import Delivery
 from faultwatch.jobs.senders import DryRunSender
 from faultwatch.plans.catalog import sql_statement
 from faultwatch.plans.inputs import read_groups
+from faultwatch.primitives import joins
 from faultwatch.schemas import STRING, struct
 from faultwatch.sources.tables import read_table, table_source
 from faultwatch.storage import folders
@@ -73,7 +74,6 @@ def in_any_order(table):
     ("query_name", "job_type", "table"),
     [
         ("stream_high_impact_alerts", HighImpactAlerts, "occurrences"),
-        ("stream_surge_windows", SurgeWindows, "occurrences"),
         ("stream_bursts", Bursts, "occurrences"),
         ("stream_sla_breaches", SlaBreaches, "occurrence_changes"),
         ("stream_impact_escalations", ImpactEscalations, "occurrence_changes"),
@@ -84,6 +84,12 @@ def test_jobs_on_critical_groups(spark, folder, path, check, query_name, job_typ
     check(query_name, job, **{table: in_any_order(table)})
 
 
+def test_surge_windows_with_a_sheet_too_large_to_broadcast(spark, folder, path, check, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    job = SurgeWindows(spark, path, read_groups(spark, folder))
+    check("stream_surge_windows", job, occurrences=in_any_order("occurrences"))
+
+
 def test_open_counts(spark, folder, path, check):
     job = OpenCounts(spark, path, read_groups(spark, folder))
     for _ in range(2):

@@ -134,9 +134,8 @@ def test_drift_compares_only_the_latest_copy_with_the_central_sheet(spark, tmp_p
         (2, "east", at("02:00"), workbook([HEADER, *copy])),
         (3, "west", at("02:00"), b""),
     ]
-    assert tuples(
-        sheet_drift(spark, write_tables(tmp_path, workbooks=saves, criticality=central))
-    ) == [
+    folder = write_tables(tmp_path, workbooks=saves, criticality=central)
+    assert tuples(sheet_drift(spark, folder)) == [
         ("east", "B", "unwatched"),
         ("east", "C", "overwatched"),
         ("east", "D", "unlisted"),
