@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultwatch import schemas
 from faultwatch.functions.lifecycle import SLA_MINUTES
+from faultwatch.functions.text import CRITICAL_FLAGS
 from faultwatch.jobs.delivery import Delivery, Sender
 from faultwatch.operators.alerts import change_alerts, contingency_alerts, format_alerts
 from faultwatch.operators.criticality import critical_names
@@ -46,6 +48,9 @@ class Monitor:
     A run first lands what it reads, then queues its alerts, and only then commits its snapshot.
     Repeating a run, finished or not, reuses what it landed and compares with the same earlier
     snapshot. It therefore finds the same alerts, and the outbox takes each of them once.
+
+    Without ``send``, alerts only wait in the outbox; see `Delivery` for it and ``max_senders``.
+    ``name`` identifies the source in alerts and audit rows.
     """
 
     def __init__(
@@ -59,12 +64,14 @@ class Monitor:
         max_senders: int | None = None,
         name: str = "warehouse",
         sla_minutes: int = SLA_MINUTES,
+        critical_flags: Sequence[str] = CRITICAL_FLAGS,
     ):
         self._spark = spark
         self._occurrences = occurrences
         self._sheet = sheet
         self._name = name
         self._sla_minutes = sla_minutes
+        self._critical_flags = tuple(critical_flags)
         self._extracts = PartTable(spark, f"{state_dir}/extracts", schemas.OCCURRENCE, "run_id")
         self._breakdowns = PartTable(spark, f"{state_dir}/breakdowns", _BREAKDOWN, "run_id")
         self.snapshots = SnapshotStore(spark, f"{state_dir}/snapshots")
@@ -131,7 +138,8 @@ class Monitor:
         return active_occurrences(self._occurrences.read(self._spark, schemas.OCCURRENCE), as_of)
 
     def _summarise(self, active: DataFrame, as_of: datetime) -> DataFrame:
-        groups = critical_names(self._sheet.read(self._spark, schemas.CRITICALITY))
+        sheet = self._sheet.read(self._spark, schemas.CRITICALITY)
+        groups = critical_names(sheet, self._critical_flags)
         keys = [*SNAPSHOT_KEYS, "scope"]
         return build_snapshot(critical_occurrences(active, groups), as_of, keys, self._sla_minutes)
 

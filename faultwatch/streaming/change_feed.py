@@ -136,7 +136,7 @@ class ImpactEscalations(StreamJob):
         impact = F.col("impact")
         changes = _watched(batch, self._groups, only_open=True)
         weighed = changes.withColumn("impact", F.when(~F.col("is_deleted"), impact))
-        arrived = self._seen.merge(weighed, number)
+        arrived = self._seen.merge(weighed.select(*_WEIGHED.names).distinct(), number)
         known = self._seen.read(only=arrived.select(*_OCCURRENCE).distinct(), before=number)
         history = (
             known.withColumn("is_new", F.lit(False))

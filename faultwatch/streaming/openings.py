@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +79,7 @@ class SurgeWindows(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            _first_sightings(stream, self._groups)
+            _first_sightings(stream, self._groups, "regional")
             .groupBy("regional", self._window)
             .agg(F.count("*").alias("opened_count"), F.sum("impact").alias("impact"))
             .withColumn("window_start", F.col("window.start"))
@@ -125,7 +128,20 @@ class Bursts(StreamJob):
         )
 
 
-def _first_sightings(stream: DataFrame, groups: DataFrame) -> DataFrame:
+def _first_sightings(stream: DataFrame, groups: DataFrame, *extra: str) -> DataFrame:
     """A copy may come at any time, so the state holds one id per critical occurrence for good."""
-    critical = salted_semi_join(clean_keys(stream), groups, "asset_group", "occurrence_id")
+    narrow = stream.select("occurrence_id", "asset_group", "impact", "opened_at", *extra)
+    thinned = clean_keys(_without_nearby_copies(narrow))
+    critical = salted_semi_join(thinned, groups, "asset_group", spread_by="occurrence_id")
     return critical.dropDuplicates(["occurrence_id"])
+
+
+def _without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Streaming deduplication shuffles every copy to one task, so thin them out where they lie."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["occurrence_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema)

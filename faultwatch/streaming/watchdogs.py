@@ -44,6 +44,7 @@ class DeliveryMatch(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         key = ["alert_id"]
+        batch = checkpoint(batch.distinct())
         known = self._matches.read(only=batch.select(*key).distinct(), before=number)
         queued = batch.select(*key, "created_at").dropna()
         alerts = checkpoint(_earliest_delivery(known, queued))

@@ -1,5 +1,6 @@
 import io
 import json
+import os
 import urllib.request
 
 import pytest
@@ -70,6 +71,21 @@ def test_draining_retries_refusals_and_never_rereads_what_is_settled(spark, tmp_
     assert received(channel) == dict.fromkeys("abcd", "<x>")
 
 
+def test_a_task_that_dies_while_sending_loses_no_alert(spark, tmp_path, channel):
+    send, died = file_sender(channel), tmp_path / "died"
+
+    def dying_once(alert_id, text):
+        send(alert_id, text)
+        if not died.exists():
+            died.touch()
+            os._exit(1)
+
+    delivery = Delivery(spark, str(tmp_path / "attempts"), dying_once, max_senders=1)
+    attempts = delivery.deliver(frame(spark, ALERTS, [(name, "x") for name in "abc"]))
+    assert tuples(attempts, "alert_id", "outcome") == [(name, "sent") for name in "abc"]
+    assert sorted(received(channel).values()) == ["<x>", "<x>", "<x><x>"]
+
+
 def test_a_long_alert_goes_out_in_pieces(spark, tmp_path, channel):
     delivery = Delivery(spark, str(tmp_path / "attempts"), file_sender(channel), split_at=5)
     delivery.deliver(frame(spark, ALERTS, [("a", "ab\ncdefghi")]))

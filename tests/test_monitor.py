@@ -105,6 +105,11 @@ def test_an_empty_extract_clears_every_group_and_becomes_the_baseline(monitor, s
     assert tuples(monitor().run(3, at("12:00")).comparison, "trend") == [("new",)] * 4
 
 
+def test_the_flags_that_mean_critical_can_be_chosen(monitor):
+    result = monitor(critical_flags=["NÃO"]).run(1, at("10:00"))
+    assert tuples(result.comparison, "asset_group") == [("BETA",), ("ZETA",)]
+
+
 def test_a_missing_column_is_raised_and_reported(monitor, source):
     without_closings = schemas.pick(schemas.OCCURRENCE, *schemas.OCCURRENCE.names[:-1])
     watcher = monitor(occurrences=source("narrow", without_closings, example.OCCURRENCES))
