@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 from faultwatch import schemas
 from faultwatch.primitives.ordered import in_order, running_sum
 from faultwatch.session import checkpoint
+from faultwatch.sources.workbooks import FILE_PATTERN
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``workbooks`` table. Files are dated by their last change; empty ones are skipped."""
     schema = "path string, modificationTime timestamp, length long, content binary, source string"
-    files = spark.read.load(folder, "binaryFile", schema, pathGlobFilter="*.xlsx")
+    files = spark.read.load(folder, "binaryFile", schema, pathGlobFilter=FILE_PATTERN)
     labels = {"workbook_id": F.xxhash64("path"), "saved_at": F.col("modificationTime")}
     return schemas.conform(files.withColumns(labels), schemas.WORKBOOKS)
 

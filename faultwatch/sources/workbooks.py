@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultwatch import schemas
-from faultwatch.session import materialize, parallelism
+from faultwatch.session import checkpoint, parallelism
 from faultwatch.sources import xlsx
 from faultwatch.sources.tables import SchemaError
 
@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(xlsx)
 HEADERS = ("CONJUNTO", "CRITICO?")
 VALID, MISSING_HEADER, UNREADABLE = "valid", "missing_header", "unreadable"
 
+# Leaves out the lock file, ~$name.xlsx, that lies beside a workbook while someone edits it.
+FILE_PATTERN = "[^~]*.xlsx"
+
 _SHEET_ROW = schemas.struct(*schemas.struct(sheet_row=schemas.INT), *schemas.CRITICALITY)
 _DECODED = schemas.struct(
     read_error=schemas.STRING, missing_headers=schemas.STRING, rows=T.ArrayType(_SHEET_ROW)
@@ -82,13 +85,14 @@ class WorkbookSource:
 
     def read(self, spark: SparkSession, schema: T.StructType = schemas.CRITICALITY) -> DataFrame:
         """All sheet rows. One invalid file fails the read, since its groups would go unwatched."""
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(self.path)
-        opened = materialize(open_workbooks(files.select("path", "content")))
+        files = spark.read.load(self.path, "binaryFile", pathGlobFilter=FILE_PATTERN)
+        opened = checkpoint(open_workbooks(files.select("path", "content")))
         rejected = opened.where(F.col("status") != VALID).select("path", "error").first()
         if rejected:
             raise SchemaError(f"workbook {rejected.path}: {rejected.error}")
-        if opened.isEmpty():
-            raise FileNotFoundError(f"no workbook with any content at {self.path}")
+        # Spark lists a file of no bytes, but gives no row for it.
+        if not 0 < opened.count() == len(files.inputFiles()):
+            raise FileNotFoundError(f"a workbook at {self.path} is missing or empty")
         return sheet_rows(opened).select(*schema.names)
 
 

@@ -148,8 +148,12 @@ def test_a_folder_of_workbooks_is_one_sheet_unless_a_file_is_invalid(spark, tmp_
         source.read(spark)
     (tmp_path / "east sheet.xlsx").write_bytes(workbook([HEADER, ("a", "SIM")]))
     (tmp_path / "west.xlsx").write_bytes(workbook([HEADER, ("b", "N")]))
+    (tmp_path / "~$west.xlsx").write_bytes(b"lock")
     assert tuples(source.read(spark)) == [("a", "SIM"), ("b", "N")]
 
+    (tmp_path / "north.xlsx").touch()
+    with pytest.raises(FileNotFoundError):
+        source.read(spark)
     (tmp_path / "north.xlsx").write_bytes(workbook([("CONJUNTO",)]))
     with pytest.raises(SchemaError, match=r"north\.xlsx: missing header CRITICO\?"):
         source.read(spark)
