@@ -21,6 +21,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             # Far from UTC, to expose any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
