@@ -28,7 +28,8 @@ def forecast_occurrences(
     """Forecast openings per regional and hour from ``start``, beside the actual counts.
 
     The forecast is the regional's mean rate times a factor for the hour of the day and one for the
-    day of the week. The occurrences are counted per hour once; all else works on those counts.
+    day of the week. The occurrences are counted per hour once; all else works on those counts,
+    so a regional's windows hold one row per hour however busy it is.
     """
     hour = F.col("hour")
     counts = checkpoint(

@@ -60,6 +60,7 @@ def count_changes(occurrences: DataFrame, calendar: RunCalendar) -> DataFrame:
 
 def flapping_groups(occurrences: DataFrame, calendar: RunCalendar) -> DataFrame:
     """How often each key's count changed, reversed direction and fell to zero between runs."""
+    # A key has at most one change per run, so its window is no larger than the calendar.
     by_run = Window.partitionBy(*SNAPSHOT_KEYS).orderBy("run_id")
     rose = F.col("delta") > 0
     return (

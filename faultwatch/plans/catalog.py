@@ -22,6 +22,7 @@ from faultwatch.plans import (
 
 _MODULES = (cycle, deltas, alerting, service, outages, sheet, ingestion, health, streams, estimates)
 
+# Every public function that one of these modules defines is a query.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: value
     for module in _MODULES

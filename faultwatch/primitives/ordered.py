@@ -235,10 +235,12 @@ def _scan_slices(
         name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()
     }
     # There are fewer carries than slices plus heavy keys: a few per task, whatever the data's size.
-    joined = sliced.withColumns(within).join(
-        F.broadcast(carries), F.struct(*one_slice) == F.col("_into")
+    return (
+        sliced.withColumns(within)
+        .join(F.broadcast(carries), F.struct(*one_slice) == F.col("_into"))
+        .withColumns(combined)
+        .drop("_into", *carried)
     )
-    return joined.withColumns(combined).drop("_into", *carried)
 
 
 def _column(value: Column | str) -> Column:

@@ -117,10 +117,9 @@ class FleetSnapshots:
     def load(self, before: int | None = None) -> DataFrame:
         """The rows of the snapshots that `last_runs` lists."""
         last_runs = self.last_runs(before)
-        in_use = [
-            self._rows.part(r.run_id) for r in last_runs.select("run_id").distinct().collect()
-        ]
-        rows = self._rows.read(in_use, numbered=True)
+        # One number is fetched per run that still holds a snapshot, to list only those folders.
+        in_use = last_runs.select("run_id").distinct().collect()
+        rows = self._rows.read([self._rows.part(run.run_id) for run in in_use], numbered=True)
         return lookup(rows, last_runs, ["source", "run_id"], "left_semi")
 
     def save(self, sources: DataFrame, snapshots: DataFrame, run_id: int) -> None:

@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -27,6 +29,11 @@ def test_list_describes_every_query(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(QUERIES)
+
+
 def test_a_query_takes_its_instants_from_the_command_line(spark, tmp_path, data):
     output = str(tmp_path / "result")
     instants = ["--since", "2024-01-15T10:00", "--as-of", "2024-01-15T09:00-03:00"]
