@@ -24,6 +24,13 @@ def touch(spark: SparkSession, file: str) -> None:
     system.create(path, False).close()
 
 
+def rename(spark: SparkSession, file: str, new_name: str) -> None:
+    """Give a file another path on the same file system."""
+    system, path = _locate(spark, file)
+    if not system.rename(path, _locate(spark, new_name)[1]):
+        raise OSError(f"could not rename {file} to {new_name}")
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
