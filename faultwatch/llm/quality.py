@@ -11,7 +11,8 @@ Everything here is built-in Spark SQL, and texts are never shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import string
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +25,15 @@ from faultwatch.session import materialize
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOLS = "#*$%&|<>"
-# Small and caseless letters, and the spaces between words. Prose is almost all of these.
-_PLAIN = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Prose is almost all spaces and small or caseless letters. The ASCII ones are removed first, and
+# are spelled out because a regex tests listed characters several times faster than ranges.
+_PLAIN_ASCII = f"[ {string.ascii_lowercase}]+"
+_PLAIN = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # The classes of the other characters: symbols, capitals, digits and sentence punctuation.
 _MARKED_CLASSES = (_SYMBOLS, r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:'’、。，")
 _CHAR_BINS = len(_MARKED_CLASSES) + 3
-# What can be a common word: articles, prepositions and the like have at most five letters.
-_FUNCTION_WORD = r"(?<!\S)[\p{L}\p{M}]{1,5}+(?![\p{L}\p{M}\p{N}])"
+# Common words are function words, and articles, prepositions and the like are this short.
+_FUNCTION_WORD_LETTERS = 5
 
 _REFERENCES_TYPE = (
     "array<struct<lang: string, common: array<string>, chars: array<double>, words: array<double>>>"
@@ -122,12 +125,14 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
 
 def _common_words(rows: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
     """For each language, the function words that the most documents use; ties go by spelling."""
+    recurs = F.col("count") >= rules.min_reference_texts / 2
     usage = (
         rows.where(F.col("lang").isNotNull())
-        .select("lang", F.explode(F.array_distinct(_function_words())).alias("word"))
+        .select("lang", F.explode(F.array_distinct(_between_spaces())).alias("word"))
+        .where(F.length("word") <= _FUNCTION_WORD_LETTERS)
         .groupBy("lang", "word")
         .count()
-        .where(F.col("count") >= rules.min_reference_texts / 2)
+        .where(F.when(recurs, F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")))
     )
     # Spark applies the limit on the rank in every task first, so a language's window stays small.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
@@ -139,81 +144,81 @@ def _common_words(rows: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
     return common
 
 
-def _function_words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(_FUNCTION_WORD), 0)
+def _between_spaces() -> Column:
+    """The text cut at every white-space character: its words, among empty strings."""
+    return F.split("text", "[ \t\n\x0b\f\r]")
 
 
 def _profile(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Reduce each text to its measures, its character shares and its counts of common words."""
     parts = computed_once(
         rows,
-        words=F.regexp_extract_all("text", F.lit(WORD), 0),
-        function_words=_function_words(),
-        lines=F.split("text", "\n"),
-        marked=F.regexp_replace("text", _PLAIN, ""),
+        words=F.array_remove(_between_spaces(), ""),
+        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+        marked=F.regexp_replace(F.regexp_replace("text", _PLAIN_ASCII, ""), _PLAIN, ""),
         n_chars=F.length("text"),
         text_hash=F.xxhash64("text"),
     ).drop("text")
     counted = computed_once(
         parts,
-        n_words=F.size("words"),
         word_chars=F.length(F.array_join("words", "")),
-        windows=_sorted_windows(F.col("words")),
-        lines=F.filter("lines", lambda line: line.rlike(WORD)),
+        n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
         classes=F.array(
             *(F.length(F.regexp_replace("marked", f"[^{chars}]+", "")) for chars in _MARKED_CLASSES)
         ),
-        used=F.array_intersect("function_words", constant(vocabulary, "array<string>")),
-    )
-
-    def occurrences(word: Column) -> Column:
-        return F.size("function_words") - F.size(F.array_remove("function_words", word))
+        n_words=F.size("words"),
+        uses=F.filter("words", lambda word: word.isin(vocabulary)),
+    ).withColumn("n_symbols", F.col("classes")[0])
 
+    used = F.array_distinct("uses")
+    times = F.transform(used, lambda word: F.size("uses") - F.size(F.array_remove("uses", word)))
     other_classes = F.array(
         F.length("marked") - _total(F.col("classes")),
         F.col("word_chars") - F.length("marked"),
         F.col("n_chars") - F.col("word_chars"),
     )
-    measures = (
-        F.col("n_words"),
-        F.col("word_chars"),
-        F.col("classes")[0],
-        F.size("lines") - F.size(F.array_distinct("lines")),
-        _words_in_repeats(F.col("windows")),
-    )
-    return counted.select(
+    return _with_repeat_words(counted).select(
         CARRIED,
         "lang",
         "text_hash",
-        *(value.cast("long").alias(name) for name, value in zip(MEASURES, measures)),
+        *(F.col(name).cast("long") for name in MEASURES),
         _shares(F.concat("classes", other_classes), F.col("n_chars")).alias("char_shares"),
-        F.map_from_arrays("used", F.transform("used", occurrences)).alias("word_counts"),
+        F.map_from_arrays(used, times).alias("word_counts"),
     )
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The 64-bit ``hash`` and the ``start`` of every three-word window; equal ones are adjacent."""
-
-    def window(start: Column) -> Column:
-        content = F.xxhash64(words[start], words[start + 1], words[start + 2])
-        return F.struct(content.alias("hash"), start.alias("start"))
+def _with_repeat_words(rows: DataFrame) -> DataFrame:
+    """Add how many ``words`` lie in a three-word window that occurs more than once.
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    return F.when(F.size(words) > 3, F.sort_array(F.transform(starts, window)))
-
-
-def _words_in_repeats(windows: Column) -> Column:
-    def covered(index: Column) -> Column:
-        starts = (windows[index - 1]["start"], windows[index]["start"])
-        return F.array(*(start + offset for start in starts for offset in range(3)))
+    Sorting numbers is far quicker than sorting texts. So each window is first packed into a number,
+    its hash above its start, and only those that share a hash are compared word for word.
+    """
+    words = F.col("words")
 
-    repeats = F.filter(
-        F.sequence(F.lit(1), F.array_size(windows) - 1),
-        lambda index: windows[index]["hash"] == windows[index - 1]["hash"],
-    )
-    return F.coalesce(
-        F.array_size(F.array_distinct(F.flatten(F.transform(repeats, covered)))), F.lit(0)
-    )
+    def packed(start: Column) -> Column:
+        content = F.xxhash64(words[start], words[start + 1], words[start + 2])
+        return F.shiftleft(content, 32).bitwiseOR(start)
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        content = F.array_join(F.slice(words, start + 1, 3), " ")
+        return F.struct(content.alias("content"), start.alias("start"))
+
+    starts = F.when(F.size(words) > 3, F.sequence(F.lit(0), F.size(words) - 3))
+    rows = computed_once(rows, keys=F.sort_array(F.transform(starts, packed)))
+    alike = F.array_distinct(_twins(F.col("keys"), lambda key: F.shiftright(key, 32)))
+    rows = computed_once(rows, windows=F.sort_array(F.transform(alike, spelled)))
+    repeats = _twins(F.col("windows"), lambda window: window["content"])["start"]
+    covered = F.transform(F.array_distinct(repeats), lambda start: F.sequence(start, start + 2))
+    count = F.coalesce(F.array_size(F.array_distinct(F.flatten(covered))), F.lit(0))
+    return rows.withColumn("n_repeat_words", count)
+
+
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that share their ``key`` with another, some of them twice."""
+    later = F.when(F.array_size(ordered) > 1, F.sequence(F.lit(1), F.array_size(ordered) - 1))
+    seconds = F.filter(later, lambda index: key(ordered[index]) == key(ordered[index - 1]))
+    return F.flatten(F.transform(seconds, lambda index: F.slice(ordered, index, 2)))
 
 
 def _fit_references(
