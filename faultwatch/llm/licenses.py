@@ -19,8 +19,9 @@ from faultwatch.llm.frames import constant, text_or_empty
 from faultwatch.llm.license_rules import RULES, Rule
 from faultwatch.primitives.columns import computed_once
 
-# A word is a run of ASCII letters and digits and of any other characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are parted by every ASCII character but letters and digits. They are spelled out because a
+# regex tests listed characters several times faster than ranges.
+_SEPARATOR = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]"
 _GAP = r"(?: \d+:)"
 _VERSION = r"( licen[cs]e)? (version |ver |v ?)?\d( \d)?"
 
@@ -113,7 +114,7 @@ def _match(docs: DataFrame, rules: Sequence[Rule], id_column: str, text: str) ->
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.array_remove(F.split(text, _SEPARATOR), "")
 
 
 def _regex(rule: Rule) -> str:
