@@ -28,8 +28,8 @@ def encode_pieces(
     marker, which therefore survives decoding. With ``verify``, the ids are decoded again in the
     same task, and ``round_trips`` tells whether that gave the text back.
 
-    Null and empty texts have no pieces. Of equally probable paths, that whose last piece is the
-    longer wins. Repeated rows all stay.
+    Null and empty texts have no pieces. Of paths whose scores add up the same, that with the
+    longer last piece wins. Repeated rows all stay.
     """
     codec = share(docs.sparkSession, UnigramCodec(vocabulary))
 

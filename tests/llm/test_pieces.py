@@ -1,7 +1,6 @@
 import random
 import struct
 
-import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -57,7 +56,7 @@ def test_the_trie_holds_exactly_its_keys(keys, others):
         assert (trie.value[state] if exists else NOTHING) == values.get(key, NOTHING)
 
 
-def test_paths_are_as_probable_as_the_library_finds(tmp_path, vocabulary, documents):
+def test_texts_get_the_pieces_that_the_library_finds(tmp_path, vocabulary, documents):
     (tmp_path / "unigram.model").write_bytes(as_unigram_file(vocabulary))
     codec = UnigramCodec(read_vocabulary(str(tmp_path / "unigram.model")))
     library = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
@@ -66,9 +65,8 @@ def test_paths_are_as_probable_as_the_library_finds(tmp_path, vocabulary, docume
     texts = [text for text in (*ODD_TEXTS, unbroken, *lines) if text and "▁" not in text]
 
     ours, theirs = codec.encode(as_bytes(texts)).to_pylist(), library.encode(texts, num_threads=1)
-    for own, other in zip(ours, theirs):
-        assert codec.scores[own].sum() == pytest.approx(codec.scores[other].sum(), rel=1e-6)
-    assert np.mean([own == other for own, other in zip(ours, theirs)]) > 0.99
+    # The same pieces in another order are a tie, which the library's rounding may break either way.
+    assert list(map(sorted, ours)) == list(map(sorted, theirs))
 
 
 @settings(deadline=None, database=None)
