@@ -17,19 +17,18 @@ WEEK_HOURS = 7 * 24
 STORM_FACTOR = 1.25
 # A regional's own rhythm outweighs the common one once a slot has about this many occurrences.
 PRIOR_OCCURRENCES = 200.0
+# More days in a row than this without any occurrence are a gap in the record, not a quiet spell.
+LONGEST_QUIET_DAYS = 6
 
 
 def forecast_occurrences(
-    occurrences: DataFrame,
-    start: datetime,
-    horizon_hours: int = WEEK_HOURS,
-    history_hours: int = 12 * WEEK_HOURS,
+    occurrences: DataFrame, start: datetime, horizon_hours: int = WEEK_HOURS
 ) -> DataFrame:
     """Forecast openings per regional and hour from ``start``, beside the actual counts.
 
-    The forecast is the regional's mean rate times a factor for the hour of the day and one for the
-    day of the week. The occurrences are counted per hour once; all else works on those counts,
-    so a regional's windows hold one row per hour however busy it is.
+    The forecast is the regional's mean rate over all recorded days, times a factor for the hour of
+    the day and one for the day of the week. The history is folded into the hours of one week, so a
+    regional's windows hold 168 rows however long or busy it is.
     """
     hour = F.col("hour")
     counts = checkpoint(
@@ -38,52 +37,83 @@ def forecast_occurrences(
         .groupBy("regional", "hour")
         .agg(F.count("*").alias("actual_count"))
     )
-    first_hour = counts.agg(F.greatest(F.min(hour), F.lit(-history_hours))).first()[0]
-    hours = checkpoint(
-        counts.where(hour < 0)
-        .select("regional")
-        .distinct()
-        .withColumn("hour", F.explode(F.sequence(F.lit(first_hour), F.lit(horizon_hours - 1))))
-        .join(counts, ["regional", "hour"], "left")
-        .fillna({"actual_count": 0})
-        .withColumns({"day": F.floor(hour / 24), "hour_of_day": F.pmod(hour, F.lit(24))})
-        .withColumn("weekday", F.pmod("day", F.lit(7)))
-    )
-    calm = checkpoint(_without_storms(hours))
-    rate = F.avg("usual").over(Window.partitionBy("regional"))
-    factored = calm.withColumn("rate", rate)
+    past = counts.where(hour < 0).withColumn("day", F.floor(hour / 24))
+    week = checkpoint(_typical_week(past, checkpoint(_recorded_days(past))))
+
+    regional = Window.partitionBy("regional")
+    factored = week.withColumn("rate", F.sum("usual").over(regional) / F.sum("hours").over(regional))
     for slot in ("hour_of_day", "weekday"):
-        factored = lookup(factored, _common_factors(calm, slot), [slot], "left")
+        factored = lookup(factored, _common_factors(week, slot), [slot], "left")
         factored = factored.withColumn(f"{slot}_factor", _own_factor(slot)).drop("common")
+
+    weeks_ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon_hours // WEEK_HOURS)))
     hour_start = F.timestamp_micros(F.unix_micros(F.lit(start)) + hour.cast("long") * HOUR)
     expected = F.col("rate") * F.col("hour_of_day_factor") * F.col("weekday_factor")
-    return factored.where(hour >= 0).select(
-        "regional", hour_start.alias("hour_start"), "actual_count", expected.alias("forecast_count")
+    return (
+        factored.withColumn("weeks_ahead", weeks_ahead)
+        .withColumn("hour", F.col("weeks_ahead") * WEEK_HOURS + F.col("hour_of_week"))
+        .where(hour < horizon_hours)
+        .join(counts.where(hour >= 0), ["regional", "hour"], "left")
+        .select(
+            "regional",
+            hour_start.alias("hour_start"),
+            F.zeroifnull("actual_count").alias("actual_count"),
+            expected.alias("forecast_count"),
+        )
     )
 
 
-def _without_storms(hours: DataFrame) -> DataFrame:
-    """Add ``usual``: the count with storm days scaled down, and null for the hours to forecast."""
-    past = hours.where(F.col("hour") < 0)
-    days = past.groupBy("day", "weekday").agg(F.sum("actual_count").alias("total"))
+def _recorded_days(past: DataFrame) -> DataFrame:
+    """Each day outside the gaps of the record, with a ``weight`` that scales a storm down."""
+    offset, reach = F.col("offset"), LONGEST_QUIET_DAYS
+    until_next = F.least(F.min(F.when(offset <= 0, -offset)), -F.col("day"))
+    days = (
+        past.groupBy("day")
+        .agg(F.sum("actual_count").alias("total"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .withColumn("day", F.col("day") + offset)
+        .groupBy("day", F.pmod("day", F.lit(7)).alias("weekday"))
+        .agg(
+            F.sum(F.when(offset == 0, F.col("total")).otherwise(0)).alias("total"),
+            (F.min(F.when(offset >= 0, offset)) + until_next - 1).alias("quiet_days"),
+        )
+        .where((F.col("day") < 0) & (F.col("quiet_days") <= reach))
+    )
     medians = days.groupBy("weekday").agg(F.median("total").alias("median"))
     # The square root leaves room for the chance variation of small counts.
     ceiling = F.col("median") * STORM_FACTOR + 3 * F.sqrt(F.col("median") + 1)
     weight = F.least(F.try_divide(ceiling, F.col("total")), F.lit(1.0))
-    weights = days.join(medians, "weekday").select("day", weight.alias("weight"))
-    weighted = lookup(hours, weights, ["day"], "left")
-    return weighted.withColumn("usual", F.col("actual_count") * F.col("weight"))
+    return days.join(medians, "weekday").select("day", "weekday", weight.alias("weight"))
+
+
+def _typical_week(past: DataFrame, days: DataFrame) -> DataFrame:
+    """Per regional and hour of the week: the ``usual`` count, out of so many recorded ``hours``."""
+    hour_of_week = F.col("hour_of_week")
+    usual = (
+        lookup(past, days, ["day"])
+        .groupBy("regional", F.pmod("hour", F.lit(WEEK_HOURS)).alias("hour_of_week"))
+        .agg(F.sum(F.col("actual_count") * F.col("weight")).alias("usual"))
+    )
+    return (
+        usual.select("regional")
+        .distinct()
+        .withColumn("hour_of_week", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
+        .withColumns({"weekday": F.floor(hour_of_week / 24), "hour_of_day": hour_of_week % 24})
+        .join(usual, ["regional", "hour_of_week"], "left")
+        .join(days.groupBy("weekday").agg(F.count("*").alias("hours")), "weekday", "left")
+        .fillna({"usual": 0, "hours": 0})
+    )
 
 
-def _common_factors(hours: DataFrame, slot: str) -> DataFrame:
-    overall = hours.agg(F.avg("usual")).scalar()
-    means = hours.groupBy(slot).agg(F.avg("usual").alias("mean"))
-    return means.select(slot, F.try_divide(F.col("mean"), overall).alias("common"))
+def _common_factors(week: DataFrame, slot: str) -> DataFrame:
+    rate = F.try_divide(F.sum("usual"), F.sum("hours"))
+    means = week.groupBy(slot).agg(rate.alias("mean"))
+    return means.select(slot, F.try_divide(F.col("mean"), week.agg(rate).scalar()).alias("common"))
 
 
 def _own_factor(slot: str) -> Column:
     in_slot = Window.partitionBy("regional", slot)
-    observed = F.zeroifnull(F.sum("usual").over(in_slot))
-    expected = F.count("usual").over(in_slot) * F.col("rate")
+    observed = F.sum("usual").over(in_slot)
+    expected = F.sum("hours").over(in_slot) * F.col("rate")
     prior = PRIOR_OCCURRENCES * F.coalesce("common", F.lit(1.0))
     return (observed + prior) / (expected + PRIOR_OCCURRENCES)

@@ -1,8 +1,8 @@
 """A regression for skewed, non-negative quantities such as durations and customer counts.
 
-The logarithm of the target is modelled as a sum of effects. A ridge regression learns those of the
-frequent terms: scope, regional, time of day, words of the caller's note. Asset groups are too many
-for one coefficient vector, so their effects are a table of shrunken mean residuals, joined in.
+The logarithm of the target is modelled as a sum of effects. A ridge regression learns those of all
+terms, however rare: scope, regional, time of day, words of the caller's note. Asset groups are too
+many for one coefficient vector, so their effects are a table of shrunken mean residuals, joined in.
 """
 
 from __future__ import annotations
@@ -19,16 +19,23 @@ from faultwatch.functions.instants import DAY, HOUR, period_number
 from faultwatch.primitives.joins import lookup
 from faultwatch.session import checkpoint, materialize
 
-# The regression is solved in one pass from a terms-by-terms matrix, which this keeps small.
-MAX_TERMS = 2000
-MIN_TERM_ROWS = 5
+# Terms are hashed, which bounds the model without leaving any out. Facts have slots of their own,
+# so that no number of words can crowd them.
+FACT_SLOTS = 1 << 20
+WORD_SLOTS = 1 << 18
+# Up to this many slots in use, one pass over the rows solves the regression. Beyond it their square
+# is too large, and L-BFGS reaches the same solution in several.
+MAX_DIRECT_SLOTS = 1000
 # Every effect is pulled toward 0 as if this many rows without it had been seen.
 TERM_PRIOR_ROWS = 5.0
 GROUP_PRIOR_ROWS = 8.0
+# A fact counts this many times, which divides its pull toward 0 by the square. Otherwise the chance
+# words of a rare scope's few notes would take much of its effect.
+FACT_WEIGHT = 2
 
 
 def opening_terms(use_impact: bool) -> Column:
-    """The terms that describe a clean occurrence at the moment it opens."""
+    """The slots of the terms that describe a clean occurrence at the moment it opens."""
     facts = {
         "scope": F.col("scope"),
         "regional": F.col("regional"),
@@ -44,7 +51,10 @@ def opening_terms(use_impact: bool) -> Column:
     # time, in capitals, and get separate weights.
     text = F.concat_ws(" ", F.lower("note"), F.when(F.col("scope").isNull(), F.upper("note")))
     words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
-    return F.concat(F.array(*labelled), words)
+    fact_slots = (WORD_SLOTS + F.pmod(F.hash(fact), F.lit(FACT_SLOTS)) for fact in labelled)
+    word_slots = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(WORD_SLOTS)))
+    weighted_facts = F.flatten(F.array_repeat(F.array(*fact_slots), FACT_WEIGHT))
+    return F.concat(weighted_facts, F.array_distinct(word_slots)).cast("array<string>")
 
 
 @dataclass(frozen=True)
@@ -66,15 +76,12 @@ class LogLinearModel:
         examples = checkpoint(
             occurrences.where(target.isNotNull()).select("asset_group", terms.alias("terms"), label)
         )
+        # Numbering only the slots in use keeps the vectors short.
         vocabulary = CountVectorizer(
-            inputCol="terms",
-            outputCol="features",
-            vocabSize=MAX_TERMS,
-            minDF=MIN_TERM_ROWS,
-            binary=True,
+            inputCol="terms", outputCol="features", vocabSize=FACT_SLOTS + WORD_SLOTS
         ).fit(examples)
-        vectors = checkpoint(vocabulary.transform(examples).drop("terms"))
-        regression = _fit_regression(vectors, has_terms=bool(vocabulary.vocabulary))
+        vectors = vocabulary.transform(examples).drop("terms")
+        regression = _fit_regression(vectors)
         residual = (F.col("label") - F.col("term_score")).alias("residual")
         residuals = checkpoint(regression.transform(vectors).select("asset_group", residual))
         groups = materialize(
@@ -110,11 +117,15 @@ def from_log(value: Column) -> Column:
     return F.greatest(F.expm1(value), F.lit(0.0))
 
 
-def _fit_regression(vectors: DataFrame, has_terms: bool) -> Transformer:
-    """A stage that adds ``term_score``: just the mean label if no term was frequent enough."""
-    count, mean = vectors.agg(F.count("*"), F.avg("label")).first()
-    if not has_terms:
-        return SQLTransformer(statement=f"SELECT *, {mean or 0.0}D AS term_score FROM __THIS__")
+def _fit_regression(vectors: DataFrame) -> Transformer:
+    """A stage that adds ``term_score``, which is 0 if there is nothing to learn from."""
+    count = vectors.count()
+    if not count:
+        return SQLTransformer(statement="SELECT *, 0D AS term_score FROM __THIS__")
+    slots = vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
     return LinearRegression(
-        predictionCol="term_score", regParam=TERM_PRIOR_ROWS / count, standardization=False
+        predictionCol="term_score",
+        regParam=TERM_PRIOR_ROWS / count,
+        standardization=False,
+        solver="normal" if slots <= MAX_DIRECT_SLOTS else "l-bfgs",
     ).fit(vectors)

@@ -1,5 +1,6 @@
 """Sketches against exact answers, and models against rows that they did not learn from."""
 
+import itertools
 import math
 import random
 from bisect import bisect_left, bisect_right
@@ -127,6 +128,40 @@ def test_the_forecast_beats_a_flat_rate(spark, folder):
     assert error < 0.9 * (hours.actual_count - flat).abs().mean()
 
 
+def test_the_forecast_uses_all_history_and_a_stray_old_row_barely_moves_it(spark, tmp_path):
+    def hourly(regional, first_week, last_week):
+        hours = range(168 * last_week + 1, 168 * first_week + 1)
+        return [(regional, FORECAST_START - timedelta(hours=ago)) for ago in hours]
+
+    def weekly_totals(name, openings):
+        rows = [(n, "A", regional, None, 1, time) for n, (regional, time) in enumerate(openings)]
+        forecast = estimates.occurrence_forecast(spark, write_tables(tmp_path / name, occurrences=rows))
+        return dict(tuples(forecast.groupBy("regional").sum("forecast_count")))
+
+    history = hourly("STEADY", 20, 0) + hourly("LONG AGO", 20, 12)
+    expected = {"STEADY": 168, "LONG AGO": 168 * 8 / 20}
+    plain = weekly_totals("plain", history)
+    assert plain == pytest.approx(expected, rel=0.1)
+    stray = ("STEADY", FORECAST_START.replace(year=2020))
+    assert weekly_totals("stray", [*history, stray]) == pytest.approx(plain, rel=0.02)
+
+
+def test_a_rare_scope_keeps_its_effect_among_ten_thousand_commoner_words(spark, tmp_path):
+    generator = random.Random(0)
+    words = ["".join(letters) for letters in itertools.product("abcdefghij", repeat=4)]
+
+    def occurrence(number, scope, impact):
+        note = " ".join(generator.sample(words, 30)) if number >= 0 else None
+        return dict(occurrence_id=number, scope=scope, impact=impact, opened_at=at("08:00"), note=note)
+
+    rows = [occurrence(n, "local", 5) for n in range(40, 20_000)]
+    rows += [occurrence(n, "substation", 5000) for n in range(40)]
+    rows += [occurrence(-2, "local", None), occurrence(-1, "substation", None)]
+    imputed = estimates.impact_imputation(spark, write_tables(tmp_path, occurrences=rows))
+    (_, local), (_, substation) = tuples(imputed.where("imputed"), "occurrence_id", "filled_impact")
+    assert local < 10 and substation > 1000
+
+
 def test_risk_clusters_are_tight_and_numbered_by_severity(spark, folder):
     groups = estimates.group_risk_clusters(spark, folder).toPandas().sort_values("asset_group")
     measures = groups[["occurrence_count", "mean_impact", "mean_minutes"]].to_numpy()
