@@ -77,6 +77,7 @@ OUTBOX = struct(
     created_at=TIMESTAMP,
 )
 SEND_ATTEMPTS = struct(attempt_id=LONG, alert_id=STRING, attempted_at=TIMESTAMP, http_status=INT)
+GROUP_CUSTOMERS = struct(count_id=LONG, asset_group=STRING, counted_at=TIMESTAMP, customers=LONG)
 
 TABLES = {
     "occurrences": OCCURRENCES,
@@ -91,4 +92,6 @@ TABLES = {
     "log_lines": LOG_LINES,
     "outbox": OUTBOX,
     "send_attempts": SEND_ATTEMPTS,
+    "group_customers": GROUP_CUSTOMERS,
+    "debug_lines": LOG_LINES,
 }

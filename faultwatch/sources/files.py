@@ -9,42 +9,90 @@ Folder names say whose a file is, in the form that Spark reads as partition colu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from faultwatch import schemas
+from faultwatch.functions.instants import from_micros
 from faultwatch.primitives.ordered import in_order, running_sum
-from faultwatch.session import checkpoint
+from faultwatch.session import checkpoint, local_frame
 from faultwatch.sources.workbooks import FILE_PATTERN
+from faultwatch.storage.folders import modified_millis
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``workbooks`` table. Files are dated by their last change; empty ones are skipped."""
+    """The ``workbooks`` table. Files are dated by their last change, and an empty one counts."""
     schema = "path string, modificationTime timestamp, length long, content binary, source string"
     files = spark.read.load(folder, "binaryFile", schema, pathGlobFilter=FILE_PATTERN)
+    every_file = files.unionByName(_empty_files(files))
     labels = {"workbook_id": F.xxhash64("path"), "saved_at": F.col("modificationTime")}
-    return schemas.conform(files.withColumns(labels), schemas.WORKBOOKS)
+    return schemas.conform(every_file.withColumns(labels), schemas.WORKBOOKS)
 
 
 def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``extract_lines`` table."""
-    return _read_numbered_lines(spark, folder, schemas.EXTRACT_LINES)
+    return number_lines(_read_lines(spark.read, folder, schemas.EXTRACT_LINES))
+
+
+def stream_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of extract files as they land. `number_lines` makes a batch ``extract_lines``."""
+    return _read_lines(spark.readStream, folder, schemas.EXTRACT_LINES)
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``log_lines`` table. A source's files follow each other in the order of their names."""
-    return _read_numbered_lines(spark, folder, schemas.LOG_LINES)
-
-
-def _read_numbered_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Many tasks may read one large file, so lines are ordered by split and then within it."""
-    from_folders = [field for field in schema if field.name not in ("line_id", "line")]
-    text = spark.read.schema(schemas.struct(schema["line"], *from_folders)).text(folder)
-    place = {
-        "file": F.col("_metadata.file_path"),
-        "split": F.col("_metadata.file_block_start"),
-        "in_split": F.monotonically_increasing_id(),
-    }
-    ordered = in_order(checkpoint(text.withColumns(place)), [], list(place))
-    return ordered.scan(line_id=running_sum(F.lit(1))).rows().select(*schema.names)
+    return number_lines(_read_lines(spark.read, folder, schemas.LOG_LINES))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace the ``file`` and ``split`` of lines that are still as read by a ``line_id``.
+
+    Many tasks may read one large file, so lines are ordered by split and then within it.
+    """
+    place = ["file", "split", "in_split"]
+    placed = checkpoint(lines.withColumn("in_split", F.monotonically_increasing_id()))
+    numbered = in_order(placed, [], place).scan(line_id=running_sum(F.lit(1)))
+    return numbered.rows().select("line_id", *lines.drop(*place).columns)
+
+
+def _read_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, schema: StructType
+) -> DataFrame:
+    from_folders = [name for name in schema.names if name not in ("line_id", "line")]
+    text = reader.schema(schemas.pick(schema, "line", *from_folders)).text(folder)
+    return text.select(
+        *from_folders,
+        "line",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists a file of no bytes but gives no row for it, so such a save would go unseen."""
+    spark = files.sparkSession
+
+    def location(uri: str) -> Column:
+        return F.regexp_replace(uri, r"\A[^:]*:/+", "").alias("location")
+
+    listing = [{"uri": uri} for uri in files.inputFiles()]
+    listed = local_frame(spark, listing, schemas.struct(uri=schemas.STRING))
+    read = files.select(location("_metadata.file_path"))
+    unread = listed.select("uri", location("uri")).join(read, "location", "left_anti")
+
+    def describe(path: str) -> dict:
+        source = re.search(r".*/source=([^/]*)/", path)
+        return {
+            "path": path,
+            "modificationTime": from_micros(1000 * modified_millis(spark, path)),
+            "length": 0,
+            "content": b"",
+            "source": source and unquote(source[1]),
+        }
+
+    return local_frame(spark, [describe(unquote(row.uri)) for row in unread.collect()], files.schema)

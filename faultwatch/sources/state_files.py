@@ -23,6 +23,9 @@ ABSENT, CORRUPT, EMPTY, LOADED = "absent", "corrupt", "empty", "loaded"
 _UNCHECKED = T.ArrayType(
     schemas.struct(**{name: T.VariantType() for name in schemas.SNAPSHOT.names})
 )
+# A value that makes no variant, such as an object with a repeated key, reads as null there. Reading
+# the fields as text too tells that from a missing field.
+_AS_TEXT = T.ArrayType(schemas.struct(**dict.fromkeys(schemas.SNAPSHOT.names, schemas.STRING)))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -47,7 +50,8 @@ def state_per_run(files: DataFrame) -> DataFrame:
 def parse_state(files: DataFrame) -> DataFrame:
     """Replace each ``body`` by a ``status`` and the typed ``entries``, null if corrupt."""
     body, unchecked = F.col("body"), F.col("_unchecked")
-    is_sound = _is_one_array(body) & F.forall(unchecked, _is_sound_entry)
+    verdicts = F.zip_with(unchecked, F.from_json(body, _AS_TEXT, _STRICT_JSON), _is_sound_entry)
+    is_sound = _is_one_array(body) & F.forall(verdicts, lambda verdict: verdict)
     entries = F.when(is_sound, unchecked.cast(T.ArrayType(schemas.SNAPSHOT)))
     size = F.array_size("entries")
     return (
@@ -93,9 +97,10 @@ def _is_one_array(body: Column) -> Column:
     return body.rlike(r"\A\s*\[") & (length_with("]") == 1) & (length_with(",0]") == 2)
 
 
-def _is_sound_entry(entry: Column) -> Column:
+def _is_sound_entry(entry: Column, texts: Column) -> Column:
     def has_type(field: T.StructField) -> Column:
-        found = F.coalesce(F.schema_of_variant(entry[field.name]), F.lit("VOID"))
+        untyped = F.when(texts[field.name].isNull(), "VOID").otherwise("MALFORMED")
+        found = F.coalesce(F.schema_of_variant(entry[field.name]), untyped)
         declared = field.dataType.simpleString().upper()
         return found == declared if field.name == "open_count" else found.isin(declared, "VOID")
 

@@ -8,7 +8,8 @@ from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultwatch import schemas
@@ -43,6 +44,8 @@ class TableSource:
     options: Mapping[str, str] = field(repr=False)
     renames: Mapping[str, str] = field(default_factory=dict)
     """Maps the source's own column names to the declared ones, where they differ."""
+    time_zone: str = "UTC"
+    """The zone of the source's times that name none themselves."""
 
     @classmethod
     def parquet(cls, path: str) -> TableSource:
@@ -79,8 +82,9 @@ class TableSource:
 
         The schema is compared with the source's own rather than imposed on it, because Spark
         would fill a missing column with nulls, and null closings look like open outages.
+        JSON is the exception: it leaves nulls out, so there a missing column is a column of nulls.
         """
-        rows = spark.read.format(self.format).options(**self.options).load()
+        rows = self._load(spark, schema)
         if self.renames:
             rows = rows.withColumnsRenamed(dict(self.renames))
         found = {column.name.lower(): column.dataType for column in rows.schema}
@@ -92,7 +96,29 @@ class TableSource:
                     f"column {column.name} is {found[column.name].simpleString()}, "
                     f"not {column.dataType.simpleString()}"
                 )
-        return schemas.conform(rows, schema)
+        zoneless = {
+            column.name: self._in_own_zone(F.col(column.name).cast("string"))
+            for column in schema
+            if column.dataType == schemas.TIMESTAMP != found[column.name]
+        }
+        return schemas.conform(rows.withColumns(zoneless) if zoneless else rows, schema)
+
+    def _load(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        reader = spark.read.format(self.format)
+        if self.format in _TEXT_FORMATS:
+            reader = reader.option("timeZone", self.time_zone)
+        if self.format == "json":
+            own_names = {declared: own for own, declared in self.renames.items()}
+            names = (own_names.get(name, name) for name in schema.names)
+            as_text = schemas.struct(**dict.fromkeys(names, schemas.STRING))
+            reader = reader.schema(as_text).option("mode", "FAILFAST")
+        return reader.options(**self.options).load()
+
+    def _in_own_zone(self, text: Column) -> Column:
+        """A time or a date gets the source's zone. Text with a zone, or garbage, is cast as it is."""
+        endings = (f" {self.time_zone}", f" 00:00:00 {self.time_zone}")
+        completed = (F.concat(F.trim(text), F.lit(end)).try_cast("timestamp") for end in endings)
+        return F.coalesce(*completed, text.cast("timestamp"))
 
     def _can_read(self, found: T.DataType, declared: T.DataType) -> bool:
         if found in (declared, T.NullType()):

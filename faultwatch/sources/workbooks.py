@@ -102,7 +102,8 @@ def _decode(content: Column) -> Column:
     def decode_one(data: bytes) -> tuple:
         try:
             missing, rows = xlsx.read_columns(data, HEADERS)
-        except xlsx.DAMAGE as damage:
+        except Exception as damage:
+            # Each codec that a zip file may name has errors of its own.
             return f"{type(damage).__name__}: {damage}", None, []
         return None, ",".join(missing) or None, [dict(zip(row_fields, row)) for row in rows]
 

@@ -6,21 +6,8 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
-
-# The ways in which a cut, foreign or garbled file fails to open.
-DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
+from xml.etree.ElementTree import Element, fromstring, iterparse
 
 # Parts up to this size are parsed whole, which is faster; larger ones are streamed to spare memory.
 _SMALL_PART_BYTES = 1 << 20
@@ -33,7 +20,7 @@ def read_columns(content: bytes, headers: Sequence[str]) -> tuple[list[str], lis
     """The headers that row 1 lacks and, if it lacks none, the rows below it.
 
     A row is its number followed by the text under each header; the leftmost equal header counts.
-    Rows that are empty under all headers are left out. Raises one of `DAMAGE` for a bad file.
+    Rows that are empty under all headers are left out. A bad file may raise any exception.
     """
     columns: dict[str, int] = {}
     table = []

@@ -24,6 +24,12 @@ def touch(spark: SparkSession, file: str) -> None:
     system.create(path, False).close()
 
 
+def modified_millis(spark: SparkSession, file: str) -> int:
+    """When a file last changed, in milliseconds since the epoch."""
+    system, path = _locate(spark, file)
+    return system.getFileStatus(path).getModificationTime()
+
+
 def rename(spark: SparkSession, file: str, new_name: str) -> None:
     """Give a file another path on the same file system."""
     system, path = _locate(spark, file)

@@ -2,6 +2,7 @@ import os
 
 from faultwatch.sources import files
 from faultwatch.sources.extracts import extract_completeness
+from faultwatch.sources.workbooks import validate_workbooks
 from tests.support import at, tuples
 from tests.workbook_files import HEADER, workbook
 
@@ -32,3 +33,15 @@ def test_a_workbook_is_dated_by_its_last_change(spark, tmp_path):
     os.utime(path, (0, at("09:00").timestamp()))
     saves = files.read_workbook_files(spark, str(tmp_path))
     assert tuples(saves, "source", "saved_at", "content") == [("007", at("09:00"), content)]
+
+
+def test_an_empty_newest_save_is_the_one_in_use(spark, tmp_path):
+    for name, content, time in (("old", workbook([HEADER]), "08:00"), ("new 100%", b"", "09:00")):
+        path = tmp_path / "source=east side%3A1" / f"{name}.xlsx"
+        write(path, content)
+        os.utime(path, (0, at(time).timestamp()))
+    checked = validate_workbooks(files.read_workbook_files(spark, str(tmp_path)))
+    assert tuples(checked, "source", "status", "is_latest") == [
+        ("east side:1", "unreadable", True),
+        ("east side:1", "valid", False),
+    ]

@@ -9,7 +9,7 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 HEADER = ("CONJUNTO", "CRITICO?")
 
 
-def workbook(rows, strings: str = "shared") -> bytes:
+def workbook(rows, strings: str = "shared", codec: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A workbook with the given rows; ``strings`` is shared, inline or rich. None skips a cell."""
     shared = []
 
@@ -31,10 +31,10 @@ def workbook(rows, strings: str = "shared") -> bytes:
         ]
         if cells:
             sheet += f'<row r="{number}">{"".join(cells)}</row>'
-    return package(sheet, shared)
+    return package(sheet, shared, codec)
 
 
-def package(sheet_data: str, shared=()) -> bytes:
+def package(sheet_data: str, shared=(), codec: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A workbook whose first sheet is stored second, behind a draft that must be ignored."""
     sheets = '<sheet name="Main" sheetId="2" r:id="b"/><sheet name="Draft" sheetId="1" r:id="a"/>'
     parts = {
@@ -52,7 +52,7 @@ def package(sheet_data: str, shared=()) -> bytes:
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{''.join(f'<si>{s}</si>' for s in shared)}</sst>",
     }
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", codec) as archive:
         for name, xml in parts.items():
             archive.writestr(name, xml)
     return content.getvalue()
