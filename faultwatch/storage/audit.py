@@ -14,13 +14,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
-from faultwatch.session import local_frame
+from faultwatch.functions.instants import utc_date
+from faultwatch.primitives.joins import lookup
+from faultwatch.session import local_frame, materialize
 from faultwatch.storage.parts import PartTable
 
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"
 
-# A password as connection strings spell it: ``password=secret``, or ``user/secret@host``.
-_PASSWORD = re.compile(r"(?<=password=)[^;&\s]+|(?<=\w[/:])[^/:@\s]+(?=@)", re.IGNORECASE)
+# A secret as connection strings and addresses spell it: ``password=secret``, ``PWD={secret}``,
+# ``token=secret``, ``user/secret@host`` or ``/bot123:secret``. Both Python and Spark apply it.
+SECRET = (
+    r"(?i)(?:(?<=password=)|(?<=pwd=)|(?<=token=))(?:\{[^}]*\}|[^;&\s]+)"
+    r"|(?<=\w[/:])[^/:@\s]+(?=@)"
+    r"|(?<=/bot)\d+:[\w-]+"
+)
+MASK = "***"
+
+_ARCHIVED = schemas.struct(*schemas.RUN_AUDIT, audit_date=schemas.DATE)
 
 _log = logging.getLogger(__name__)
 
@@ -31,7 +41,7 @@ def describe(error: BaseException) -> str:
         message = error.java_exception.toString()
     else:
         message = f"{type(error).__name__}: {str(error).strip()}"
-    return _PASSWORD.sub("***", message.splitlines()[0])
+    return re.sub(SECRET, MASK, message.splitlines()[0])
 
 
 @dataclass
@@ -81,10 +91,16 @@ class RunRecorder:
 
 
 class AuditLog:
-    """An append-only table of audit rows."""
+    """The live table of audit rows, to which runs append, and the archive of older runs.
+
+    Archiving stores the rows that stay as one tagged part, which stands in for all parts before it.
+    The archive's part of the same number counts only from that commit on, so at every moment each
+    row is in exactly one of the two.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartTable(spark, path, schemas.RUN_AUDIT)
+        self._archive = PartTable(spark, f"{path}/archive", _ARCHIVED, partition_by=["audit_date"])
 
     @contextmanager
     def run(self, run_id: int, as_of: datetime, source: str) -> Iterator[RunRecorder]:
@@ -103,5 +119,48 @@ class AuditLog:
         self._table.append(rows)
 
     def read(self) -> DataFrame:
-        """All audit rows."""
-        return self._table.read()
+        """The live audit rows."""
+        live = []
+        for part in self._table.newest_first():
+            live.append(part)
+            if part.tag is not None:
+                break
+        return self._table.read(live)
+
+    def read_archive(self) -> DataFrame:
+        """The archived rows, with the UTC ``audit_date`` by which they are partitioned."""
+        commits = ((part, self._table.part(part.number)) for part in self._archive.parts())
+        return self._archive.read(part for part, live in commits if live and live.tag is not None)
+
+    def archive(self, cutoff: datetime) -> int:
+        """Move the runs that lie wholly before ``cutoff``, and return how many rows were archived.
+
+        Each source's last run with a good extract stays, since contingency alerts name it. Repeated
+        rows are merged. This may be stopped at any point, and repeated to no further effect.
+        """
+        run = ["source", "run_id"]
+        rows = self.read()
+        marked = lookup(rows.distinct(), _runs_that_move(rows, cutoff), run)
+        dated = materialize(marked.withColumn("audit_date", utc_date("as_of")))
+        moving = dated.where("moves")
+        first, last = moving.agg(F.min("audit_date"), F.max("audit_date")).first()
+        archived = self.read_archive().where(F.col("audit_date").between(first, last))
+        fresh = lookup(moving, archived, schemas.RUN_AUDIT.names, "left_anti")
+
+        number = self._table.next_number()
+        moved = self._archive.write(fresh.hint("rebalance", "audit_date"), number).row_count
+        self._table.write(dated.where(~F.col("moves")), number, tag=moved)
+        return moved
+
+
+def _runs_that_move(rows: DataFrame, cutoff: datetime) -> DataFrame:
+    is_good = F.col("stage").eqNullSafe("extract") & F.col("status").eqNullSafe(OK)
+    runs = rows.groupBy("source", "run_id").agg(
+        F.bool_and((F.col("as_of") < cutoff).eqNullSafe(True)).alias("is_old"),
+        F.bool_or(is_good).alias("is_good"),
+    )
+    last_good = runs.groupBy("source").agg(
+        F.max(F.when(F.col("is_good"), F.col("run_id"))).alias("last_good")
+    )
+    moves = F.col("is_old") & ~F.col("run_id").eqNullSafe(F.col("last_good"))
+    return lookup(runs, last_good, ["source"]).select("source", "run_id", moves.alias("moves"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,13 +14,34 @@ from faultwatch import schemas
 from faultwatch.primitives.joins import latest_per_key, lookup
 from faultwatch.storage.parts import Part, PartTable
 
+# A smaller table is scanned whole, which is quicker than finding out what to skip.
+MIN_ROWS_TO_PRUNE = 500_000
+
+# A reader that wants more cells than this gains little by skipping, and scans the table.
+_MAX_CELLS = 100_000
+_MAX_RANGES = 64
+
+
+def by_id_range(column: str) -> Column:
+    """Cells for ids that rise over time, so that a batch of recent ones touches few."""
+    return F.shiftright(column, 10)
+
+
+def by_hash(column: str) -> Column:
+    """Cells for keys without any order."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 20))
+
 
 class MergeTable:
     """One row per key: the one that is highest in ``order``, or else from the latest batch.
 
-    Batches, numbered upward from 0, are stored beside a base and resolved when read. Every
-    ``compact_every`` batches they are folded into a new base. Merging a batch again replaces it,
-    and a merge that stops halfway is never seen. A table without keys simply keeps every row.
+    Batches, numbered upward from 0, are stored one by one and resolved when read. Every
+    ``compact_every`` batches they are folded into a layer, along with any earlier layers that are
+    not much larger, so a row is rewritten only a logarithmic number of times. Merging a batch again
+    replaces it, and a merge that stops halfway is never seen. Without keys, every row is kept.
+
+    ``cell`` is a number computed from the key. Files are sorted by it, which lets Parquet's
+    statistics skip the cells that a reader does not ask for.
     """
 
     def __init__(
@@ -29,23 +52,26 @@ class MergeTable:
         keys: Sequence[str],
         order: Sequence[str] = (),
         compact_every: int = 16,
+        cell: Column | None = None,
     ):
-        schema = schemas.struct(*schema, is_removed=schemas.BOOLEAN)
-        self._base = PartTable(spark, f"{path}/base", schema, key="batch")
+        schema = schemas.struct(*schema, is_removed=schemas.BOOLEAN, cell=schemas.LONG)
+        # A layer's tag is the number of the layer beneath it.
+        self._folded = PartTable(spark, f"{path}/base", schema, key="batch")
         self._batches = PartTable(spark, f"{path}/batches", schema, key="batch")
         self._keys = list(keys)
         self._order = list(order)
         self._compact_every = compact_every
+        self._cell = cell
 
     def seed(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless the table already has a base."""
-        if self._base.latest() is None:
-            self._base.write(rows, -1)
+        if self._folded.latest() is None:
+            self._folded.write(self._sorted(rows), -1)
 
     def next_batch(self) -> int:
         """A batch number above all that have been merged."""
-        base, pending = self._layers()
-        return max((part.number for part in (base, *pending) if part), default=-1) + 1
+        layers, pending = self._layers()
+        return max((part.number for part in (*layers, *pending)), default=-1) + 1
 
     def merge(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> DataFrame:
         """Upsert a batch, delete the keys of the ``removed`` rows, and return the stored upserts.
@@ -55,47 +81,112 @@ class MergeTable:
         """
         if self._order and removed is not None:
             raise ValueError("a table with an order cannot remove keys")
-        base, pending = self._layers()
-        if base and batch <= base.number:
-            raise ValueError(f"batch {batch} is already folded into the base")
-        if sum(part.number < batch for part in pending) >= self._compact_every:
-            self.compact(before=batch)
+        layers, pending = self._layers()
+        if layers and batch <= layers[-1].number:
+            raise ValueError(f"batch {batch} is already folded into a layer")
+        earlier = [part for part in pending if part.number < batch]
+        if len(earlier) >= self._compact_every:
+            self._fold(layers, earlier, _layers_to_keep(layers, _size(earlier)))
         winners = latest_per_key(rows, self._keys, self._order) if self._order else rows
         if removed is not None:
             tombstones = removed.select(*self._keys, F.lit(True).alias("is_removed"))
             winners = winners.unionByName(tombstones, allowMissingColumns=True)
-        return _live(self._batches.read([self._batches.write(winners, batch)]))
+        return _live(self._batches.read([self._batches.write(self._sorted(winners), batch)]))
 
-    def compact(self, before: int | None = None) -> None:
-        """Fold the batches into a new base, so that reading the table is a plain scan again."""
-        _, pending = self._layers(before)
-        if pending:
-            self._base.write(self.read(before=before), pending[-1].number)
+    def compact(self) -> None:
+        """Fold everything into one layer, so that reading the table is a plain scan again."""
+        layers, pending = self._layers()
+        if pending or len(layers) > 1:
+            self._fold(layers, pending, keep=0)
 
     def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a batch.
 
         ``only`` holds values of some key columns, each a few times at most, and narrows the table
-        before it is resolved.
+        before it is resolved. It must have the columns from which the cell is computed.
         """
-        base, pending = self._layers(before)
-        settled = self._base.read([base], numbered=True)
-        changed = self._batches.read(pending, numbered=True)
+        layers, pending = self._layers(before)
+        settled, changed = self._scan(layers, pending)
         if only is not None:
+            if self._cell is not None and _size([*layers, *pending]) >= MIN_ROWS_TO_PRUNE:
+                wanted = _covering(only.select(self._cell).distinct())
+                settled, changed = settled.where(wanted), changed.where(wanted)
             settled = lookup(settled, only, only.columns, "left_semi")
             changed = lookup(changed, only, only.columns, "left_semi")
-        if self._keys and sum(1 for part in (base, *pending) if part and part.row_count) > 1:
-            # Only the base rows that a batch touches are shuffled to meet their rivals.
+        return _live(self._resolve(settled, changed, [*layers, *pending]))
+
+    def read_cells(self, lowest: int, highest: int) -> DataFrame:
+        """The current rows in a range of cells."""
+        layers, pending = self._layers()
+        wanted = F.col("cell").between(lowest, highest)
+        settled, changed = (rows.where(wanted) for rows in self._scan(layers, pending))
+        return _live(self._resolve(settled, changed, [*layers, *pending]))
+
+    def _layers(self, before: int | None = None) -> tuple[list[Part], list[Part]]:
+        """The layers from the bottom up, and the batches above them."""
+        layers, layer = [], self._folded.latest(before)
+        while layer:
+            layers.insert(0, layer)
+            layer = None if layer.tag is None else self._folded.part(layer.tag)
+        return layers, self._batches.parts(layers[-1].number if layers else None, before)
+
+    def _scan(self, layers: list[Part], pending: list[Part]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the bottom layer, and those of everything above it."""
+        changed = self._batches.read(pending, numbered=True)
+        if layers[1:]:
+            changed = changed.union(self._folded.read(layers[1:], numbered=True))
+        return self._folded.read(layers[:1], numbered=True), changed
+
+    def _resolve(self, settled: DataFrame, changed: DataFrame, parts: list[Part]) -> DataFrame:
+        if self._keys and sum(1 for part in parts if part.row_count) > 1:
+            # Only the bottom rows that a batch touches are shuffled to meet their rivals.
             touched = changed.select(*self._keys)
             rivals = changed.unionByName(lookup(settled, touched, self._keys, "left_semi"))
             settled = lookup(settled, touched, self._keys, "left_anti")
             changed = latest_per_key(rivals, self._keys, [*self._order, "batch"])
-        return _live(settled.unionByName(changed)).drop("batch")
-
-    def _layers(self, before: int | None = None) -> tuple[Part | None, list[Part]]:
-        base = self._base.latest(before)
-        return base, self._batches.parts(after=base.number if base else None, before=before)
+        return settled.unionByName(changed).drop("batch")
+
+    def _fold(self, layers: list[Part], pending: list[Part], keep: int) -> None:
+        """Replace all but the lowest ``keep`` layers, and the ``pending`` batches, by one layer."""
+        parts = [*layers[keep:], *pending]
+        rows = self._resolve(*self._scan(layers[keep:], pending), parts)
+        if not keep:
+            rows = rows.where(F.col("is_removed").isNull())
+        if self._cell is not None:
+            # The hash lets a crowded cell run over several files.
+            rows = rows.repartitionByRange("cell", F.xxhash64(*rows.columns))
+        beneath = layers[keep - 1].number if keep else None
+        self._folded.write(self._sorted(rows), parts[-1].number, tag=beneath)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        if self._cell is None:
+            return rows
+        return rows.withColumn("cell", self._cell).sortWithinPartitions("cell")
+
+
+def _layers_to_keep(layers: list[Part], folded_rows: int) -> int:
+    keep = len(layers)
+    while keep and layers[keep - 1].row_count <= 2 * folded_rows:
+        keep -= 1
+        folded_rows += layers[keep].row_count
+    return keep
+
+
+def _covering(cells: DataFrame) -> Column:
+    """A few ranges that hold all the given cells, parted at the widest gaps between them."""
+    found = [cell for (cell,) in cells.take(_MAX_CELLS + 1)]
+    if not found or len(found) > _MAX_CELLS or None in found:
+        return F.lit(bool(found))
+    found.sort()
+    by_gap = sorted(range(1, len(found)), key=lambda index: found[index - 1] - found[index])
+    starts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(found)]
+    ranges = ((found[start], found[end - 1]) for start, end in zip(starts, starts[1:]))
+    return reduce(or_, (F.col("cell").between(low, high) for low, high in ranges))
+
+
+def _size(parts: list[Part]) -> int:
+    return sum(part.row_count for part in parts)
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("is_removed").isNull()).drop("is_removed")
+    return rows.where(F.col("is_removed").isNull()).drop("is_removed", "cell")

@@ -16,6 +16,9 @@ ALERT = schemas.struct(
     current_count=schemas.LONG,
     delta=schemas.LONG,
     impact=schemas.LONG,
+    breached=schemas.LONG,
+    stage=schemas.STRING,
+    deadline=schemas.TIMESTAMP,
     last_good_run_id=schemas.LONG,
     last_good_at=schemas.TIMESTAMP,
     error=schemas.STRING,

@@ -34,6 +34,8 @@ class Part:
     number: int
     folder: str
     row_count: int
+    tag: int | None = None
+    """A number that was committed along with the rows; its meaning is up to the table's owner."""
 
 
 @dataclass(frozen=True)
@@ -52,33 +54,38 @@ class PartTable:
         home = f"{self.path}/{self.key}={number}"
         for attempt in reversed(self._numbers(home, "attempt=")):
             folder = f"{home}/attempt={attempt}"
-            if row_counts := self._numbers(folder, _MARKER):
-                return Part(number, folder, row_counts[0])
+            for name in folders.child_names(self.spark, folder):
+                if name.startswith(_MARKER):
+                    return Part(number, folder, *map(int, name.removeprefix(_MARKER).split("_")))
         return None
 
     def parts(self, after: int | None = None, before: int | None = None) -> list[Part]:
         """The committed parts, in order, whose numbers lie strictly between the bounds."""
         return [part for part in map(self.part, self._between(after, before)) if part]
 
+    def newest_first(self, before: int | None = None) -> Iterator[Part]:
+        """The committed parts, or those below ``before``, each looked up only when asked for."""
+        return filter(None, map(self.part, reversed(self._between(None, before))))
+
     def latest(self, before: int | None = None) -> Part | None:
         """The committed part with the highest number, or the highest below ``before``."""
-        candidates = map(self.part, reversed(self._between(None, before)))
-        return next(filter(None, candidates), None)
+        return next(self.newest_first(before), None)
 
     def next_number(self) -> int:
         """The number that follows the last committed part's; 1 for an empty table."""
         last = self.latest()
         return last.number + 1 if last else 1
 
-    def write(self, rows: DataFrame, number: int) -> Part:
+    def write(self, rows: DataFrame, number: int, tag: int | None = None) -> Part:
         """Store ``rows`` as that part, in place of any earlier rows. Absent columns are null."""
         home = f"{self.path}/{self.key}={number}"
         folder = f"{home}/attempt={max(self._numbers(home, 'attempt='), default=0) + 1}"
         written = Observation()
         counted = schemas.conform(rows, self.schema).observe(written, F.count("*").alias("rows"))
         counted.write.save(folder, self.format, partitionBy=list(self.partition_by) or None)
-        part = Part(number, folder, written.get["rows"])
-        folders.touch(self.spark, f"{folder}/{_MARKER}{part.row_count}")
+        part = Part(number, folder, written.get["rows"], tag)
+        suffix = "" if tag is None else f"_{tag}"
+        folders.touch(self.spark, f"{folder}/{_MARKER}{part.row_count}{suffix}")
         return part
 
     def append(self, rows: DataFrame) -> Part:

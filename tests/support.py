@@ -78,6 +78,15 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def scanned_rows(result) -> int:
+    """Run a DataFrame, without adaptive execution, and count the rows that it read from files."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = (leaves.apply(index) for index in range(leaves.size()))
+    scans = (node for node in nodes if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _agree(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)

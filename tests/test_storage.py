@@ -6,11 +6,11 @@ from faultwatch.schemas import LONG, STRING, struct
 from faultwatch.sources.tables import READ_ERRORS
 from faultwatch.storage.audit import AuditLog, describe
 from faultwatch.storage.marks import StoredClock
-from faultwatch.storage.merged import MergeTable
+from faultwatch.storage.merged import MergeTable, by_hash, by_id_range
 from faultwatch.storage.outbox import Outbox
 from faultwatch.storage.parts import PartTable, publish, read_published
 from faultwatch.storage.snapshots import CorruptSnapshotError, SnapshotHistory, SnapshotStore
-from tests.support import at, executed_plan, frame, tuples
+from tests.support import at, executed_plan, frame, scanned_rows, tuples
 
 ROWS = struct(key=STRING, value=LONG)
 SNAPSHOT = [(None, 'SÃO "JOÃO"; 🌄', 2, None, 0), ("SUL", "A\\B", 1, -1, 1)]
@@ -67,6 +67,25 @@ def test_merges_give_the_same_rows_before_and_after_compaction(spark, tmp_path):
     assert "Exchange" not in executed_plan(table.read())
 
 
+@pytest.mark.parametrize("cell", [by_id_range, by_hash])
+def test_a_small_batch_reads_and_rewrites_a_small_share_of_a_large_table(
+    spark, tmp_path, configure, cell
+):
+    size, numbered = 2_000_000, struct(key=LONG, value=LONG)
+    table = MergeTable(spark, str(tmp_path), numbered, ["key"], compact_every=2, cell=cell("key"))
+    table.seed(spark.range(0, size, 1, 2).select(F.col("id").alias("key"), F.lit(0).alias("value")))
+    for number in range(5):
+        upserts, removals = [(size - 1, number), (size + number, 1)], [(number,)]
+        table.merge(frame(spark, numbered, upserts), number, frame(spark, numbered, removals))
+    layers = PartTable(spark, str(tmp_path / "base"), numbered, "batch").parts()
+    assert [layer.row_count for layer in layers] == [size, 5, 9]
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    some = table.read(only=frame(spark, struct(key=LONG), [(1,), (7,), (size - 1,)]))
+    assert scanned_rows(some) < size / 5
+    assert tuples(some) == [(7, 0), (size - 1, 4)]
+
+
 def test_a_stopped_merge_leaves_the_previous_version(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), ROWS, ["key"], order=["value"])
     table.merge(frame(spark, ROWS, [("a", 5), ("a", 4)]), 0)
@@ -164,9 +183,45 @@ def test_the_audit_keeps_earlier_runs_and_records_a_failure(spark, tmp_path):
     ]
 
 
+def test_archiving_moves_whole_old_runs_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def row(run_id, time, source="east", stage="extract", status="ok"):
+        return run_id, at(time), source, stage, status, None, None
+
+    old = [row(1, "01:00"), row(1, "01:00", "west", status="failed"), row(3, "03:00", status="failed")]
+    straddling = [row(4, "04:59", status="failed"), row(4, "05:00", stage="alert")]
+    last_good, later = row(2, "02:00"), row(5, "06:00", "west")
+    audit, write = AuditLog(spark, str(tmp_path)), PartTable.write
+    audit.append(frame(spark, schemas.RUN_AUDIT, [*old, last_good, *straddling]))
+
+    def stores():
+        return tuples(audit.read_archive().drop("audit_date")), tuples(audit.read())
+
+    def stop_at_the_commit(table, rows, number, tag=None):
+        if tag is not None:
+            raise OSError("power cut")
+        return write(table, rows, number)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartTable, "write", stop_at_the_commit)
+        audit.archive(at("05:00"))
+    audit.append(frame(spark, schemas.RUN_AUDIT, [later]))
+    assert [len(rows) for rows in stores()] == [0, 7]
+
+    assert audit.archive(at("05:00")) == 3
+    audit.append(frame(spark, schemas.RUN_AUDIT, [old[0], later]))
+    assert audit.archive(at("05:00")) == 0
+    assert stores() == (old, [last_good, *straddling, later])
+    assert any(tmp_path.rglob("audit_date=2024-01-15"))
+
+
 # The addresses and passwords are made up for the test.
 @pytest.mark.parametrize(
-    "url", ["jdbc:x://dw.invalid?user=u&Password=made-up&a=1", "jdbc:x:thin:u/made-up@dw.invalid:1"]
+    "url",
+    [
+        "jdbc:x://dw.invalid?user=u&Password=made-up&a=1",
+        "jdbc:x:thin:u/made-up@dw.invalid:1",
+        "DSN=dw;UID=u;PWD=made-up;A=1",
+    ],
 )
 def test_a_password_in_an_error_is_masked(url):
     assert describe(OSError(url)) == "OSError: " + url.replace("made-up", "***")
