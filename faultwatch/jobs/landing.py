@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
-from faultwatch.functions.instants import utc_date
+from faultwatch.functions.instants import from_micros, to_micros, utc_date
 from faultwatch.primitives.joins import lookup
+from faultwatch.session import parallelism
 from faultwatch.sources.tables import Source
-from faultwatch.storage.audit import AuditLog
-from faultwatch.storage.marks import StoredClock
+from faultwatch.storage.audit import FAILED, AuditLog
+from faultwatch.storage.marks import Marks
 from faultwatch.storage.merged import MergeTable
-from faultwatch.storage.parts import PartTable
+from faultwatch.storage.parts import Part, PartTable
 
 _LANDED = schemas.struct(*schemas.OCCURRENCES, opened_date=schemas.DATE)
 _MIRRORED = schemas.struct(*schemas.OCCURRENCE, change_id=schemas.LONG, is_deleted=schemas.BOOLEAN)
@@ -26,6 +27,9 @@ class OccurrenceLanding:
     A load asks the source only for rows from the highest ``loaded_at`` seen so far, less an
     ``overlap`` for rows that become visible out of order, and drops those already landed. If a load
     stops before it records how far it got, the next one merely reads more than it needs.
+
+    A row that is stamped later than its load is landed and reported, but does not count as
+    progress, or it would hide every row loaded before that stamp.
     """
 
     def __init__(self, spark: SparkSession, path: str, overlap: timedelta = timedelta(0)):
@@ -34,7 +38,8 @@ class OccurrenceLanding:
         self._loads = PartTable(
             spark, f"{path}/rows", _LANDED, "load", partition_by=["opened_date"]
         )
-        self._progress = StoredClock(spark, f"{path}/progress")
+        self._progress = Marks(spark, f"{path}/progress")
+        self._latest_stamps = Marks(spark, f"{path}/latest_stamps")
         self.audit = AuditLog(spark, f"{path}/audit")
 
     def load(self, source: Source, before: datetime | None = None) -> int:
@@ -43,34 +48,56 @@ class OccurrenceLanding:
         A read that fails lands nothing; it is audited and raised.
         """
         number = self._loads.next_number()
-        now = before or datetime.now(timezone.utc)
-        with self.audit.run(number, now, "warehouse") as run, run.stage("extract") as stage:
+        now = datetime.now(timezone.utc)
+        as_of = before or now
+        with self.audit.run(number, as_of, "warehouse") as run, run.stage("extract") as stage:
             rows = source.read(self._spark, schemas.OCCURRENCES)
             if before is not None:
                 rows = rows.where(F.col("loaded_at") < before)
-            progress = self._progress.readings()
-            if progress:
-                rows = self._not_landed(rows, progress)
-            dated = rows.distinct().withColumn("opened_date", utc_date("opened_at"))
-            # Rebalancing gathers each date into few files, but still splits a storm's date.
-            part = self._loads.write(dated.hint("rebalance", "opened_date"), number)
-            unrecorded = self._loads.parts(after=max(progress, default=None))
-            self._progress.advance(self._loads.read(unrecorded), "loaded_at", number)
+            if progress := self._progress.read():
+                rows = self._not_landed(rows, from_micros(max(progress.values())) - self._overlap)
+            part = self._loads.write(distinct_by_date(rows), number)
             stage.row_count = part.row_count
+            if early := self._record_progress(part, now):
+                run.record("stamps", FAILED, early, f"{early} rows are stamped later than the load")
         return part.row_count
 
     def read(self) -> DataFrame:
         """All landed occurrences."""
         return self._loads.read()
 
-    def _not_landed(self, rows: DataFrame, progress: dict[int, datetime]) -> DataFrame:
-        """Only the loads since the clock last stood before the cutoff can hold these rows."""
-        cutoff = max(progress.values()) - self._overlap
-        settled = max((load for load in progress if progress[load] < cutoff), default=None)
+    def _not_landed(self, rows: DataFrame, cutoff: datetime) -> DataFrame:
+        """Loads whose latest stamp is known to lie before the cutoff cannot hold these rows."""
+        stamps = self._latest_stamps.read()
+        settled = {load for load, stamp in stamps.items() if stamp < to_micros(cutoff)}
+        recent = (load for load in range(1, self._loads.next_number()) if load not in settled)
         is_recent = F.col("loaded_at") >= cutoff
-        landed = self._loads.read(self._loads.parts(after=settled)).where(is_recent)
+        landed = self._loads.read(map(self._loads.part, recent)).where(is_recent)
         return lookup(rows.where(is_recent), landed, ["occurrence_id"], "left_anti")
 
+    def _record_progress(self, part: Part, now: datetime) -> int:
+        """Note how far a load got, and return how many of its rows are stamped in the future."""
+        stamp, is_past = F.unix_micros("loaded_at"), F.col("loaded_at") <= now
+        measures = F.max(F.when(is_past, stamp)), F.zeroifnull(F.max(stamp)), F.count_if(~is_past)
+        reached, latest, early = self._loads.read([part]).agg(*measures).first()
+        self._latest_stamps.put(part.number, latest)
+        if reached is not None:
+            self._progress.put(part.number, reached)
+        return early
+
+
+def distinct_by_date(rows: DataFrame) -> DataFrame:
+    """One shuffle both brings copies together and gathers each date into few files.
+
+    A date is dealt over a quarter of the tasks, so that a storm does not fall to a single one.
+    """
+    shares = max(parallelism(rows.sparkSession) // 4, 1)
+    place = {
+        "opened_date": utc_date("opened_at"),
+        "share": F.pmod(F.xxhash64("occurrence_id"), F.lit(shares)),
+    }
+    return rows.withColumns(place).repartition(*place).distinct()
+
 
 class OccurrenceMirror:
     """The occurrence table with the warehouse's changes merged into it.

@@ -12,7 +12,7 @@ from faultwatch.jobs.stored_state import compare_states, load_states
 from faultwatch.schemas import LONG, STRING, struct
 from faultwatch.sources.tables import READ_ERRORS, SchemaError, TableSource
 from faultwatch.storage.audit import AuditLog
-from faultwatch.storage.marks import StoredClock
+from faultwatch.storage.marks import Marks
 from tests.support import at, frame, tuples, write_parquet
 
 
@@ -32,6 +32,28 @@ def test_a_sheet_exported_as_csv_reads_like_the_table(spark, tmp_path):
     assert tuples(source.read(spark, schemas.CRITICALITY)) == [("A;B", "SIM")]
 
 
+@pytest.mark.parametrize("inferred", ["false", "true"])
+def test_times_in_text_follow_the_source_and_not_the_session(spark, tmp_path, inferred):
+    times = ["2024-01-15 08:00:00", "2024-01-15T09:00:00Z", "2024-01-15", "2024-01-15T12:00:00+02:00"]
+    (tmp_path / "times.csv").write_text("\n".join(["opened_at", *times]))
+    options = {"path": str(tmp_path), "header": "true", "inferSchema": inferred}
+
+    def hours(**zone):
+        rows = TableSource("csv", options, **zone).read(spark, struct(opened_at=schemas.TIMESTAMP))
+        return [time.hour for (time,) in tuples(rows)]
+
+    assert hours() == [0, 8, 9, 10]
+    assert hours(time_zone="America/Sao_Paulo") == [3, 9, 10, 11]
+
+
+def test_a_json_extract_in_which_nothing_has_closed_is_whole(spark, tmp_path):
+    row = (1, "A", "N", "local", 3, at("08:00"), None)
+    written = frame(spark, schemas.OCCURRENCE, [row]).withColumnRenamed("impact", "CI")
+    written.write.json(str(tmp_path / "extract"))
+    source = TableSource("json", {"path": str(tmp_path / "extract")}, renames={"CI": "impact"})
+    assert tuples(source.read(spark, schemas.OCCURRENCE)) == [row]
+
+
 def test_a_warehouse_query_is_split_and_its_password_is_not_shown():
     # The address and password are made up for the test.
     source = TableSource.warehouse(
@@ -63,7 +85,7 @@ def test_a_load_that_stops_before_noting_its_progress_is_not_repeated(
     rows = [(n, at("08:00"), at(time)) for n, time in enumerate(["09:00", "10:00", "10:02"])]
     assert landing().load(warehouse("one", *rows[:1])) == 1
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(StoredClock, "advance", Mock(side_effect=OSError))
+        patch.setattr(Marks, "put", Mock(side_effect=OSError))
         landing().load(warehouse("two", *rows[:2]))
     sources = warehouse("two", *rows[:2]), warehouse("three", *rows), warehouse("again", *rows)
     assert [landing().load(source) for source in sources] == [0, 1, 0]
@@ -88,6 +110,15 @@ def test_landing_picks_up_late_rows_once_and_a_failed_read_lands_nothing(
     assert tuples(landing().audit.read(), "status") == [("failed",), ("ok",), ("ok",), ("ok",)]
 
 
+def test_a_row_stamped_in_the_future_lands_once_and_hides_no_other(warehouse, landing):
+    stamps = [at("09:00").replace(year=2999), at("09:00"), at("10:00"), at("11:00"), at("12:00")]
+    rows = [(number, at("08:00"), stamp) for number, stamp in enumerate(stamps)]
+    assert [landing().load(warehouse(str(n), *rows[:n])) for n in (2, 3, 4, 5)] == [2, 1, 1, 1]
+    assert tuples(landing().read(), "occurrence_id") == [(n,) for n in range(5)]
+    reported = landing().audit.read().where("status = 'failed'")
+    assert tuples(reported, "run_id", "stage", "row_count") == [(1, "stamps", 1)]
+
+
 def test_an_old_change_never_revives_a_deleted_occurrence(spark, tmp_path):
     def changes(*rows):
         names = "change_id", "occurrence_id", "is_deleted", "impact"
@@ -151,9 +182,10 @@ def test_tracebacks_join_their_entry_and_leading_lines_are_quarantined(spark, tm
     assert tuples(orphans) == [lines[0], lines[2]]
 
 
-def test_corrupt_state_is_reported_and_never_taken_for_empty(spark, tmp_path):
-    # The second body is cut off on purpose.
-    bodies = ['[{"asset_group": "A", "open_count": 2}]', '[{"asset_gr', "[]"]
+# These bodies are corrupted on purpose.
+@pytest.mark.parametrize("body", ['[{"asset_gr', '[{"open_count":1,"regional":{"a":1,"a":2}}]'])
+def test_corrupt_state_is_reported_and_never_taken_for_empty(spark, tmp_path, body):
+    bodies = ['[{"asset_group": "A", "open_count": 2}]', body, "[]"]
     rows = [(n, "east", n, at(f"0{n}:00"), True, body) for n, body in enumerate(bodies, start=1)]
     files, audit = frame(spark, schemas.STATE_FILES, rows), AuditLog(spark, str(tmp_path))
 
