@@ -1,4 +1,4 @@
-"""Delivering queued alerts at least once."""
+"""Delivering queued alerts at least once, piece by piece."""
 
 from __future__ import annotations
 
@@ -6,15 +6,18 @@ from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from faultwatch import schemas
 from faultwatch.functions.text import message_pieces
 from faultwatch.jobs import senders
+from faultwatch.operators.messaging import REJECTED, is_rejection
 from faultwatch.primitives.joins import lookup
+from faultwatch.storage.audit import MASK, SECRET
 from faultwatch.storage.marks import Marks
 from faultwatch.storage.outbox import Outbox
 from faultwatch.storage.parts import Part, PartTable
@@ -25,30 +28,46 @@ cloudpickle.register_pickle_by_value(senders)
 Sender = Callable[[str, str], object]
 
 SENT, FAILED = "sent", "failed"
-ATTEMPT = schemas.struct(
+_CALL = schemas.struct(
     alert_id=schemas.STRING,
-    outcome=schemas.STRING,
+    piece_no=schemas.INT,
+    piece_count=schemas.INT,
     error=schemas.STRING,
+    http_status=schemas.INT,
     attempted_at=schemas.TIMESTAMP,
 )
+ATTEMPT = schemas.struct(*_CALL, outcome=schemas.STRING)
+_MESSAGE = schemas.pick(schemas.OUTBOX, "alert_id", "text")
+DEAD_LETTER = schemas.struct(*_MESSAGE, status=schemas.STRING, reason=schemas.STRING)
 
 
 class Drained(NamedTuple):
-    """How many alerts a pass sent, and how many stay queued."""
+    """How many alerts were sent, wait for another try, and were refused for good."""
 
-    sent: int
-    refused: int
+    sent: int = 0
+    waiting: int = 0
+    rejected: int = 0
+
+    @property
+    def refused(self) -> int:
+        """How many alerts have not reached the team."""
+        return self.waiting + self.rejected
+
+    def then(self, later: Drained) -> Drained:
+        """The totals after a further pass, which has tried the waiting alerts again."""
+        return Drained(self.sent + later.sent, later.waiting, self.rejected + later.rejected)
 
 
 class Delivery:
     """Hands alerts to ``send(alert_id, text)`` on the executors, and records every attempt.
 
-    A sender refuses by raising. An accepted attempt is the alert's receipt; an alert without one is
+    A sender refuses by raising. An accepted attempt is a receipt, and an alert that lacks one is
     tried again by the next pass. Receipts are stored after sending, so the retry of a lost task
-    may send twice, but no alert is ever lost.
+    may send twice, but no alert is ever lost. If the exception has a ``code`` that `is_rejection`,
+    as urllib's errors do, the alert is not tried again.
 
     ``max_senders`` limits how many tasks call the channel at once. With ``split_at``, a longer
-    text is sent as several messages, in order.
+    text is sent as several messages, in order, and a retry resumes at the first without a receipt.
     """
 
     def __init__(
@@ -60,6 +79,9 @@ class Delivery:
         split_at: int | None = None,
     ):
         self._attempts = PartTable(spark, path, ATTEMPT, key="delivery")
+        self._backlog = PartTable(spark, f"{path}/backlog", _MESSAGE, key="delivery")
+        self._dead_letters = PartTable(spark, f"{path}/dead_letters", DEAD_LETTER, key="delivery")
+        self._progress = PartTable(spark, f"{path}/progress", ATTEMPT, key="delivery")
         self._settled = Marks(spark, f"{path}/_settled")
         self._send = send
         self._max_senders = max_senders
@@ -70,60 +92,111 @@ class Delivery:
 
         Returns the attempts of this pass.
         """
-        receipts = _receipts(self.attempts())
         if other_receipts is not None:
-            receipts = receipts.union(other_receipts.select("alert_id").distinct())
-        return self._attempts.read([self._pass(alerts, receipts)])
+            delivered = other_receipts.select("alert_id").distinct()
+            alerts = lookup(alerts, delivered, ["alert_id"], "left_anti")
+        alerts = alerts.select(*_MESSAGE.names).distinct()
+        return self._attempts.read([self._pass(alerts, self.attempts())])
 
     def drain(self, outbox: Outbox) -> Drained:
         """Make one pass over an outbox, at a cost that does not grow with its history.
 
-        A pass without refusals leaves a marker. All alerts up to it are settled, so later passes
-        read neither them nor their receipts.
+        Every pass ends by setting aside what it could not send, as a backlog or as dead letters,
+        and leaves a marker. Later passes read nothing from before that marker but the backlog.
         """
-        last_pass, last_part = max(self._settled.read().items(), default=(None, None))
+        last_pass, last_part = max(self._settled.read().items(), default=(0, 0))
         parts = outbox.parts(after=last_part)
-        receipts = _receipts(self._attempts.read(self._attempts.parts(after=last_pass)))
-        this_pass = self._pass(outbox.read(parts), receipts)
-        sent = _receipts(self._attempts.read([this_pass])).count()
-        if parts and sent == this_pass.row_count:
-            self._settled.put(this_pass.number, parts[-1].number)
-        return Drained(sent, refused=this_pass.row_count - sent)
+        backlog = self._backlog.part(last_pass)
+        if not parts and not backlog:
+            return Drained()
+        alerts = self._backlog.read([backlog]).union(outbox.read(parts).select(*_MESSAGE.names))
+        carried = self._progress.read([self._progress.part(last_pass)])
+        # There are passes after the marker only if a drain stopped halfway.
+        unsettled = self._attempts.parts(after=last_pass)
+        this_pass = self._pass(alerts, carried.union(self._attempts.read(unsettled)))
+
+        attempts = carried.union(self._attempts.read([*unsettled, this_pass]))
+        is_rejected = F.col("outcome") == REJECTED
+        sent, rejected = attempts.agg(F.count_if(completes_alert()), F.count_if(is_rejected)).first()
+        waiting = sum(part.row_count for part in (backlog, *parts) if part) - sent - rejected
+        if rejected:
+            reasons = attempts.where(is_rejected).withColumnsRenamed(
+                {"outcome": "status", "error": "reason"}
+            )
+            self._dead_letters.write(alerts.join(reasons, "alert_id"), this_pass.number)
+        if waiting:
+            finished = attempts.where(completes_alert() | is_rejected).select("alert_id")
+            receipts = attempts.where(F.col("outcome") == SENT)
+            for table, rows in ((self._backlog, alerts), (self._progress, receipts)):
+                table.write(rows.join(finished, "alert_id", "left_anti"), this_pass.number)
+        self._settled.put(this_pass.number, parts[-1].number if parts else last_part)
+        return Drained(sent, waiting, rejected)
 
     def attempts(self) -> DataFrame:
-        """The recorded attempts of all passes."""
+        """The recorded attempts of all passes, one for each piece that was handed over."""
         return self._attempts.read()
 
-    def _pass(self, alerts: DataFrame, receipts: DataFrame) -> Part:
-        pending = lookup(alerts.select("alert_id", "text"), receipts, ["alert_id"], "left_anti")
-        pending = pending.distinct()
+    def dead_letters(self) -> DataFrame:
+        """The alerts that `drain` gave up on, with their text and the ``reason``."""
+        return self._dead_letters.read().distinct()
+
+    def _pass(self, alerts: DataFrame, earlier: DataFrame) -> Part:
+        messages = unsent_pieces(alerts, earlier, self._split_at)
         if self._max_senders:
-            pending = pending.repartition(self._max_senders, "alert_id")
-        text = F.col("text")
-        pieces = message_pieces(text, self._split_at) if self._split_at else F.array(text)
-        messages = pending.select("alert_id", pieces.alias("pieces"))
-        # Sending is a side effect, so this plan must be run exactly once: by the write.
-        return self._attempts.append(messages.mapInPandas(_sending_with(self._send), ATTEMPT))
+            messages = messages.repartition(self._max_senders, "alert_id")
+        return self._attempts.append(send_pieces(messages, self._send))
 
 
-def _receipts(attempts: DataFrame) -> DataFrame:
-    return attempts.where(F.col("outcome") == SENT).select("alert_id")
+def completes_alert() -> Column:
+    """Whether an attempt is the receipt of its alert's last piece."""
+    return (F.col("outcome") == SENT) & (F.col("piece_no") == F.col("piece_count"))
 
 
-def _sending_with(send: Sender) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    columns = ATTEMPT.names
+def unsent_pieces(alerts: DataFrame, attempts: DataFrame, split_at: int | None) -> DataFrame:
+    """The alerts that are neither delivered nor rejected, as ``pieces`` and ``pieces_sent``."""
+    progress = attempts.groupBy("alert_id").agg(
+        F.max(F.when(F.col("outcome") == SENT, F.col("piece_no"))).alias("pieces_sent"),
+        F.bool_or(completes_alert() | (F.col("outcome") == REJECTED)).alias("is_finished"),
+    )
+    text = F.col("text")
+    return (
+        lookup(alerts, progress, ["alert_id"], "left")
+        .where(~F.col("is_finished").eqNullSafe(True))
+        .fillna({"pieces_sent": 0})
+        .withColumn("pieces", message_pieces(text, split_at) if split_at else F.array(text))
+    )
 
-    def attempt(alert_id: str, pieces: list[str]) -> tuple:
-        now = datetime.now(timezone.utc)
-        try:
-            for piece in pieces:
-                send(alert_id, piece)
-        except Exception as refusal:
-            return alert_id, FAILED, f"{type(refusal).__name__}: {refusal}", now
-        return alert_id, SENT, None, now
 
-    def send_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(map(attempt, batch["alert_id"], batch["pieces"]), columns=columns)
+def send_pieces(messages: DataFrame, send: Callable, timed: bool = False) -> DataFrame:
+    """Send `unsent_pieces` up to each alert's first refusal, giving one attempt per piece.
 
-    return send_all
+    If ``timed``, the sender also gets each piece's entry in the array ``instants``, in UTC. Sending
+    is a side effect, so the result must be computed exactly once: by storing it.
+    """
+    schema = to_arrow_schema(_CALL)
+
+    def calls(message: dict) -> Iterator[tuple]:
+        alert_id, pieces = message["alert_id"], message["pieces"]
+        for index in range(message["pieces_sent"], len(pieces)):
+            piece, now = (alert_id, index + 1, len(pieces)), datetime.now(timezone.utc)
+            when = [message["instants"][index].astimezone(timezone.utc)] if timed else []
+            try:
+                send(alert_id, pieces[index], *when)
+            except Exception as refusal:
+                code = getattr(refusal, "code", None)
+                error = f"{type(refusal).__name__}: {refusal}"
+                yield *piece, error, code if isinstance(code, int) else None, now
+                return
+            yield *piece, None, None, now
+
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if made := [call for message in batch.to_pylist() for call in calls(message)]:
+                yield pa.record_batch(list(zip(*made)), schema=schema)
+
+    outcome = F.when(F.col("error").isNull(), SENT).when(is_rejection(), REJECTED).otherwise(FAILED)
+    return (
+        messages.select("alert_id", "pieces", "pieces_sent", *(["instants"] if timed else []))
+        .mapInArrow(send_all, _CALL)
+        .withColumns({"outcome": outcome, "error": F.regexp_replace("error", SECRET, MASK)})
+    )

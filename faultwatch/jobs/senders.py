@@ -1,8 +1,11 @@
 """Senders for `Delivery`. Any picklable ``send(alert_id, text)`` that raises on failure is one."""
 
 import json
+import time
 import urllib.request
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime
 
 
 @dataclass(frozen=True)
@@ -11,7 +14,7 @@ class DryRunSender:
 
     limit: int
 
-    def __call__(self, alert_id: str, text: str) -> None:
+    def __call__(self, alert_id: str, text: str, send_at: datetime | None = None) -> None:
         if len(text) > self.limit:
             raise ValueError(f"text has {len(text)} code points, over the limit of {self.limit}")
 
@@ -23,10 +26,24 @@ class ChatSender:
     url: str = field(repr=False)
     chat_id: str
     timeout_seconds: float = 10
+    pause_seconds: float = 0
+    """How long each sending task waits before a message, to stay within the channel's rate."""
 
     def __call__(self, alert_id: str, text: str) -> None:
+        time.sleep(self.pause_seconds)
         message = {"chat_id": self.chat_id, "text": text, "parse_mode": "Markdown"}
         request = urllib.request.Request(
             self.url, json.dumps(message).encode(), {"Content-Type": "application/json"}
         )
         urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
+
+
+@dataclass(frozen=True)
+class OnTime:
+    """Makes a sender fit for `Redelivery`, by holding each piece back until its instant."""
+
+    send: Callable[[str, str], object]
+
+    def __call__(self, alert_id: str, text: str, send_at: datetime) -> None:
+        time.sleep(max(send_at.timestamp() - time.time(), 0))
+        self.send(alert_id, text)

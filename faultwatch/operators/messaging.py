@@ -5,20 +5,23 @@ These operators accept an outbox in which a retried run has left copies of an al
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultwatch.functions.instants import SECOND, elapsed_micros, quotient
+from faultwatch.functions.instants import SECOND, elapsed_micros, quotient, to_micros
 from faultwatch.functions.text import message_pieces
 from faultwatch.operators.alerts import CHANGE
 from faultwatch.operators.snapshots import SNAPSHOT_KEYS
 from faultwatch.primitives.joins import lookup
 from faultwatch.primitives.ordered import (
     checkpoint_in_order,
+    in_order,
     latest_value,
+    previous_max,
     previous_value,
     running_sum,
 )
@@ -28,12 +31,89 @@ from faultwatch.session import checkpoint
 # The longest message, in code points, that the chat channel accepts.
 MESSAGE_LIMIT = 4096
 
+REJECTED, EXHAUSTED, SCHEDULED = "rejected", "exhausted", "scheduled"
+
+
+@dataclass(frozen=True)
+class RetryPolicy:
+    """After n failures an alert waits 2 ** n times ``wait``, until it has ``max_failures``."""
+
+    max_failures: int = 5
+    wait: timedelta = timedelta(minutes=1)
+    piece_time: timedelta = timedelta(seconds=3)
+    """How long each message occupies the channel."""
+
 
 def is_receipt() -> Column:
     """Whether a send attempt succeeded; null for one that timed out."""
     return F.col("http_status") == HTTPStatus.OK.value
 
 
+def is_rejection() -> Column:
+    """Whether a send attempt was refused for good: by a client error other than a rate limit."""
+    status = F.col("http_status")
+    return status.between(400, 499) & (status != HTTPStatus.TOO_MANY_REQUESTS.value)
+
+
+def redelivery_schedule(
+    outbox: DataFrame,
+    attempts: DataFrame,
+    policy: RetryPolicy = RetryPolicy(),
+    not_before: datetime | None = None,
+) -> DataFrame:
+    """The ``status`` of each alert without a receipt among the distinct ``attempts``.
+
+    One that is rejected or exhausted has a ``reason``. The others are ``due_at`` the end of their
+    wait, or at ``not_before`` if that is later, and queue for one channel until ``send_at``.
+    """
+    history = attempts.groupBy("alert_id").agg(
+        F.count("*").alias("failures"),
+        F.bool_or(is_receipt()).alias("is_delivered"),
+        F.min(F.when(is_rejection(), F.col("http_status"))).alias("rejection"),
+        F.max("attempted_at").alias("last_tried_at"),
+    )
+    failures, rejected = F.zeroifnull("failures"), F.col("rejection").isNotNull()
+    exhausted = failures >= policy.max_failures
+    wait = (F.pow(2, failures) * to_micros(policy.wait)).cast("long")
+    waited = F.timestamp_micros(F.unix_micros("last_tried_at") + wait)
+    retry = {
+        "piece_count": F.size(message_pieces(F.col("text"), MESSAGE_LIMIT)),
+        "due_at": F.greatest("created_at", waited, F.lit(not_before)),
+    }
+    undelivered = checkpoint(
+        lookup(outbox, history, ["alert_id"], "left")
+        .where(~F.col("is_delivered").eqNullSafe(True))
+        .select(
+            "alert_id",
+            failures.alias("failures"),
+            F.when(rejected, REJECTED).when(exhausted, EXHAUSTED).otherwise(SCHEDULED).alias("status"),
+            F.when(rejected, F.format_string("refused with status %d", "rejection"))
+            .when(exhausted, F.format_string("failed %d times", failures))
+            .alias("reason"),
+            *(F.when(~rejected & ~exhausted, value).alias(name) for name, value in retry.items()),
+        )
+        .distinct()
+    )
+    is_scheduled = F.col("status") == SCHEDULED
+    queued = _queue_for_channel(undelivered.where(is_scheduled), policy.piece_time)
+    return queued.unionByName(undelivered.where(~is_scheduled), allowMissingColumns=True)
+
+
+def _queue_for_channel(alerts: DataFrame, piece_time: timedelta) -> DataFrame:
+    """An alert starts after all the work before it, plus the longest that the channel idled.
+
+    That turns the recurrence "when due, or when the one before ends" into a running sum and a
+    running maximum, neither of which needs the queue in one task.
+    """
+    own_work = F.col("piece_count").cast("long") * to_micros(piece_time)
+    work_before = F.col("work_so_far") - own_work
+    idle = F.unix_micros("due_at") - work_before
+    ordered = in_order(alerts, [], ["due_at", "alert_id"])
+    scanned = ordered.scan(work_so_far=running_sum(own_work)).scan(idle_before=previous_max(idle))
+    send_at = F.timestamp_micros(work_before + F.greatest(idle, "idle_before"))
+    return scanned.rows().select(*alerts.columns, send_at.alias("send_at"))
+
+
 def split_messages(outbox: DataFrame, limit: int = MESSAGE_LIMIT) -> DataFrame:
     """Cut each alert into numbered pieces that fit the channel and add up to its text."""
     alerts = outbox.select("alert_id", "text").distinct()

@@ -2,14 +2,19 @@ import io
 import json
 import os
 import urllib.request
+from datetime import timedelta
+from urllib.error import HTTPError
 
 import pytest
 
-from faultwatch.jobs.delivery import Delivery
+from faultwatch import schemas
+from faultwatch.jobs.delivery import Delivery, Drained
+from faultwatch.jobs.redelivery import Redelivery
 from faultwatch.jobs.senders import ChatSender
 from faultwatch.schemas import STRING, struct
+from faultwatch.storage.marks import Marks
 from faultwatch.storage.outbox import Outbox
-from tests.support import frame, tuples
+from tests.support import at, frame, tuples
 
 ALERTS = struct(alert_id=STRING, text=STRING)
 
@@ -21,12 +26,16 @@ def channel(tmp_path):
     return folder
 
 
-def file_sender(channel, refuse=()):
-    def send(alert_id, text):
-        if alert_id in refuse:
+def file_sender(channel, refuse=(), reject=()):
+    """Stands in for a chat. ``refuse`` holds the ids or the texts at which it times out."""
+
+    def send(alert_id, text, send_at=None):
+        if alert_id in reject:
+            raise HTTPError("", 400, "bad markup", None, None)
+        if alert_id in refuse or text in refuse:
             raise TimeoutError("no answer")
         with open(channel / alert_id, "a") as file:
-            file.write(f"<{text}>")
+            file.write(f"<{text[:1]} {send_at:%M:%S}>" if send_at else f"<{text}>")
 
     return send
 
@@ -54,23 +63,99 @@ def test_only_refused_alerts_are_tried_again(spark, tmp_path, channel):
     assert received(channel) == {"a": "<1>", "b": "<2>", "c": "<3>"}
 
 
-def test_draining_retries_refusals_and_never_rereads_what_is_settled(spark, tmp_path, channel):
+@pytest.fixture
+def drain(spark, tmp_path, channel):
+    """Queues a run's alerts and makes one pass with a new `Delivery`, as a new process would."""
     outbox = Outbox(spark, str(tmp_path / "outbox"))
 
-    def drain(run_id, alert_ids, refuse=()):
-        alerts = frame(spark, ALERTS, [(alert_id, "x") for alert_id in alert_ids])
-        outbox.enqueue(alerts, span=(run_id, run_id))
-        delivery = Delivery(spark, str(tmp_path / "attempts"), file_sender(channel, refuse))
-        return delivery.drain(outbox)
-
-    assert drain(1, ["a", "b"], refuse=["b"]) == (1, 1)
-    assert drain(2, ["c"]) == (2, 0)
-    for file in tmp_path.rglob("part-*.parquet"):
-        file.write_text("unreadable on purpose")
-    assert drain(3, ["d"]) == (1, 0)
+    def run(run_id, texts, **faults):
+        outbox.enqueue(frame(spark, ALERTS, texts.items()), span=(run_id, run_id))
+        sender = file_sender(channel, **faults)
+        return Delivery(spark, str(tmp_path / "attempts"), sender, split_at=2).drain(outbox)
+
+    return run
+
+
+def test_an_alert_that_is_always_refused_causes_no_rereading(tmp_path, channel, drain):
+    assert drain(1, {"a": "x", "b": "x"}, refuse=["b"]) == Drained(sent=1, waiting=1)
+    for run_id, alert_id in ((2, "c"), (3, "d")):
+        for folder in [tmp_path / "outbox", *tmp_path.glob("attempts/delivery=*")]:
+            for file in folder.rglob("part-*.parquet"):
+                file.write_text("unreadable on purpose")
+        assert drain(run_id, {alert_id: "x"}, refuse=["b"]) == Drained(sent=1, waiting=1)
+    assert drain(4, {}) == Drained(sent=1)
     assert received(channel) == dict.fromkeys("abcd", "<x>")
 
 
+def test_a_rejected_alert_is_set_aside_and_a_cut_one_resumes(spark, tmp_path, channel, drain):
+    first = drain(1, {"bad": "x", "long": "aabbcc"}, refuse=["bb"], reject=["bad"])
+    assert first == Drained(waiting=1, rejected=1)
+    assert drain(2, {}, refuse=["bb"]) == Drained(waiting=1)
+    assert drain(3, {}) == Drained(sent=1)
+    assert received(channel) == {"long": "<aa><bb><cc>"}
+    assert tuples(Delivery(spark, str(tmp_path / "attempts"), print).dead_letters()) == [
+        ("bad", "x", "rejected", "HTTPError: HTTP Error 400: bad markup")
+    ]
+
+
+def test_a_drain_that_stops_before_its_marker_sends_nothing_twice(channel, drain, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Marks, "put", None)
+        drain(1, {"a": "x", "b": "x"}, refuse=["b"])
+    assert drain(2, {"c": "x"}) == Drained(sent=3)
+    assert received(channel) == dict.fromkeys("abc", "<x>")
+
+
+def test_a_secret_in_a_refusal_is_not_stored(spark, tmp_path):
+    def send(alert_id, text):
+        # The token and the password are made up for the test.
+        raise OSError("/bot12:made-up/send as UID=u;PWD={made;up};x")
+
+    attempts = Delivery(spark, str(tmp_path), send).deliver(frame(spark, ALERTS, [("a", "x")]))
+    assert tuples(attempts, "error") == [("OSError: /bot***/send as UID=u;PWD=***;x",)]
+
+
+def test_redelivery_keeps_the_pace_and_repeats_nothing(spark, tmp_path, channel):
+    long_text = "a" * 4096 + "b" * 4096 + "c"
+    statuses = {
+        "done": [502, 200],
+        "bad": [429, 404],
+        "tired": [None] * 5,
+        "late": [429, 502, None, 429],
+        "long": [],
+        "next": [],
+    }
+    alerts = [
+        (name, 1, "change", None, None, long_text if name == "long" else name, at("10:00"))
+        for name in statuses
+    ]
+    tries = [(name, at("09:50"), status) for name in statuses for status in statuses[name]]
+    outbox = frame(spark, schemas.OUTBOX, alerts * 2)
+    attempts = frame(spark, schemas.SEND_ATTEMPTS, [(n, *row) for n, row in enumerate(tries)] * 2)
+
+    def job(**faults):
+        return Redelivery(spark, str(tmp_path / "job"), file_sender(channel, **faults))
+
+    assert tuples(job(refuse=["b" * 4096]).run(outbox, attempts).drop("reason")) == [
+        ("bad", 2, "rejected", None, None, None),
+        ("late", 4, "scheduled", 1, at("10:06"), at("10:06")),
+        ("long", 0, "scheduled", 3, at("10:00"), at("10:00")),
+        ("next", 0, "scheduled", 1, at("10:00"), at("10:00:09")),
+        ("tired", 5, "exhausted", None, None, None),
+    ]
+    much_later = at("10:30") + timedelta(days=400 * 365)
+    resumed = job().run(outbox, attempts, not_before=much_later).where("status = 'scheduled'")
+    assert tuples(resumed, "alert_id", "failures") == [("long", 1)]
+    assert job().run(outbox, attempts).where("status = 'scheduled'").isEmpty()
+    assert received(channel) == {
+        "long": "<a 00:00><b 30:03><c 30:06>", "next": "<n 00:09>", "late": "<l 06:00>"
+    }
+    assert tuples(job().dead_letters.read(), "alert_id", "status", "reason") == [
+        ("bad", "rejected", "refused with status 404"),
+        ("tired", "exhausted", "failed 5 times"),
+    ]
+
+
 def test_a_task_that_dies_while_sending_loses_no_alert(spark, tmp_path, channel):
     send, died = file_sender(channel), tmp_path / "died"
 
