@@ -16,6 +16,24 @@ from faultwatch.session import materialize, materialize_counting
 _JUMPS_PER_PASS = 3
 
 
+def links_above(nodes: DataFrame, links: DataFrame, steps: int = 2) -> DataFrame:
+    """Enough of the ``links`` from ``node`` to ``parent`` to lead the given nodes to their roots.
+
+    Nearly all paths end within a few ``steps``, which are followed one by one. If any goes on, it
+    can only pass through nodes that are themselves parents, so their links are added.
+    """
+    found = links.limit(0)
+    for _ in range(steps):
+        step, counts = materialize_counting(
+            lookup(links, nodes, ["node"], "left_semi").distinct(), links=F.lit(True)
+        )
+        if not counts["links"]:
+            return found.distinct()
+        found, nodes = found.union(step), step.select(F.col("parent").alias("node")).distinct()
+    parents = links.select(F.col("parent").alias("node")).distinct()
+    return found.union(lookup(links, parents, ["node"], "left_semi")).distinct()
+
+
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node`` in a table that gives its one ``parent``.
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from faultwatch.session import checkpoint, parallelism
+from faultwatch.session import checkpoint, materialize, parallelism
 
 # Session setting: a key with more rows than this is heavy.
 HEAVY_KEY_ROWS = "spark.faultwatch.heavyKeyRows"
@@ -165,17 +165,20 @@ def checkpoint_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[st
 def split_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of light keys from those of heavy keys (None if no key is heavy).
 
-    At most one key per task is fetched. A key outside that many largest ones cannot hold more
-    than an even share of the rows, so it needs no splitting.
+    Up to one heavy key per task is fetched and matched by a filter; any more are matched by a join.
     """
-    threshold = _heavy_key_rows(rows)
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > threshold)
-    largest = sizes.orderBy(F.desc("count")).limit(parallelism(rows.sparkSession)).collect()
-    if not largest:
+    sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+    heavy = sizes.where(F.col("count") > _heavy_key_rows(rows)).select("_key_hash")
+    few = parallelism(rows.sparkSession)
+    fetched = heavy.orderBy("_key_hash").limit(few + 1).collect()
+    if not fetched:
         return rows, None
-    is_heavy = key_hash.isin([row.key_hash for row in largest])
-    return rows.where(~is_heavy), rows.where(is_heavy)
+    if len(fetched) <= few:
+        is_heavy = key_hash.isin([value for (value,) in fetched])
+        return rows.where(~is_heavy), rows.where(is_heavy)
+    heavy, is_heavy = materialize(heavy), key_hash == F.col("_key_hash")
+    return rows.join(heavy, is_heavy, "left_anti"), rows.join(heavy, is_heavy, "left_semi")
 
 
 def with_trailing_values(
@@ -229,15 +232,15 @@ def _scan_slices(
     carries = summaries.select(
         F.struct(*one_slice).alias("_into"),
         *(scan.over(keys, ["_slice"]).alias(name) for name, scan in carried.items()),
-    )
+    ).dropna(how="all", subset=list(carried))
     within = {name: scan.over(one_slice, order) for name, scan in scans.items()}
     combined = {
         name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()
     }
-    # There are fewer carries than slices plus heavy keys: a few per task, whatever the data's size.
+    # Only a slice's first and last key have anything carried in, so there are a few rows per task.
     return (
         sliced.withColumns(within)
-        .join(F.broadcast(carries), F.struct(*one_slice) == F.col("_into"))
+        .join(F.broadcast(carries), F.struct(*one_slice) == F.col("_into"), "left")
         .withColumns(combined)
         .drop("_into", *carried)
     )

@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultwatch.session import parallelism
+from faultwatch.primitives.joins import lookup
+from faultwatch.session import materialize, parallelism
 
 MAX_EDITS = 2
 
 # Deletion keys grow with the square of a text's length, so longer texts are keyed by segments.
 LONG_TEXT = 100
+# Where more candidates than this share a segment, they are told apart by the rest of their text.
+MAX_PARTNERS = 16
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -44,15 +47,8 @@ def nearest_within_two_edits(
 
     Ties go to the smallest label, and queries with no candidate within two edits give no row.
     """
-    length = F.length("text")
-    short_pairs = _pairs_by_deletions(
-        queries.where(length <= long_text + MAX_EDITS), candidates.where(length <= long_text)
-    )
-    long_pairs = _pairs_by_segments(
-        queries.where(length > long_text - MAX_EDITS), candidates.where(length > long_text)
-    )
     return (
-        short_pairs.unionByName(long_pairs)
+        candidate_pairs(queries, candidates, long_text)
         .withColumn("distance", F.levenshtein("query", "text", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy("query")
@@ -61,19 +57,52 @@ def nearest_within_two_edits(
     )
 
 
+def candidate_pairs(
+    queries: DataFrame, candidates: DataFrame, long_text: int = LONG_TEXT
+) -> DataFrame:
+    """Pairs of a ``query`` and a candidate, among which is each query's nearest within two edits.
+
+    Texts are matched on the ``rest`` of them, within the ``context`` of the segments that they were
+    found to share. Each round takes a third off the long ones that are still crowded together.
+    """
+    unmatched = {"context": F.lit(0).cast("long"), "rest": F.col("text")}
+    queries, candidates = queries.withColumns(unmatched), candidates.withColumns(unmatched)
+    all_queries, all_candidates, direct = queries, candidates, []
+    length = F.length("rest")
+    while not (long := candidates.where(length > long_text)).isEmpty():
+        offered = materialize(_without_a_segment(long, slack=0))
+        asked = _without_a_segment(queries.where(length > long_text - MAX_EDITS), slack=MAX_EDITS)
+        crowded = materialize(offered.groupBy("context").count().where(f"count > {MAX_PARTNERS}"))
+        few = lookup(offered, crowded, ["context"], "left_anti").select("context", "text", "label")
+        direct.append(lookup(asked.withColumnRenamed("text", "query"), few, ["context"]))
+        queries, candidates = (
+            materialize(lookup(side, crowded, ["context"], "left_semi").distinct())
+            for side in (asked, offered)
+        )
+        all_queries = all_queries.unionByName(queries)
+        all_candidates = all_candidates.unionByName(candidates)
+
+    pairs = _pairs_by_deletions(
+        all_queries.where(length <= long_text + MAX_EDITS), all_candidates.where(length <= long_text)
+    )
+    for found in direct:
+        pairs = pairs.union(found.select(*pairs.columns))
+    return pairs
+
+
 def _pairs_by_deletions(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """Texts within two edits become equal when at most two code points are deleted from each."""
     first, second = F.col("first"), F.col("second")
-    shortened = _delete(F.col("text"), first)
+    shortened = _delete(F.col("rest"), first)
     remainder = _delete(shortened, second)
 
     def keyed(texts: DataFrame) -> DataFrame:
         # The hint rules out a broadcast: size estimates do not see how many keys a text has.
         return (
             _spread(texts)
-            .withColumn("first", _each(0, F.length("text")))
+            .withColumn("first", _each(0, F.length("rest")))
             .withColumn("second", _each(first, F.length(shortened)))
-            .withColumn("key", F.xxhash64(remainder))
+            .withColumn("key", F.xxhash64("context", remainder))
             .hint("merge")
         )
 
@@ -89,24 +118,28 @@ def _pairs_by_deletions(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     return asked.join(offered, "key").select("query", "best.text", "best.label")
 
 
-def _pairs_by_segments(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Two edits leave one of a text's three segments intact, moved by at most two positions."""
+def _without_a_segment(texts: DataFrame, slack: int) -> DataFrame:
+    """Two edits leave one of a text's three segments intact, moved by at most two positions.
+
+    That segment goes into the context, and what remains of both texts is still within two edits.
+    """
     segments = MAX_EDITS + 1
-    segment, shift, length = F.col("segment"), F.col("shift"), F.col("length")
+    segment, length, own_length = F.col("segment"), F.col("length"), F.length("rest")
     width = F.floor(length / segments).cast("int")
-    key = F.xxhash64(length, segment, F.substring("text", segment * width + shift + 1, width))
-
-    def keyed(texts: DataFrame, slack: int) -> DataFrame:
-        return (
-            texts.withColumn("length", _each(F.length("text") - slack, F.length("text") + slack))
-            .withColumn("segment", _each(0, segments - 1))
-            .withColumn("shift", _each(-slack, slack))
-            .select(*texts.columns, key.alias("key"))
-            .hint("merge")
-        )
-
-    asked = keyed(queries, slack=MAX_EDITS).select(F.col("text").alias("query"), "key")
-    return asked.join(keyed(candidates, slack=0), "key").select("query", "text", "label")
+    start = segment * width + F.col("shift") + 1
+    taken_out = {
+        "context": F.xxhash64("context", length, segment, F.substring("rest", start, width)),
+        "rest": F.overlay("rest", F.lit(""), start, width),
+    }
+    return (
+        texts.withColumn("length", _each(own_length - slack, own_length + slack))
+        .withColumn("segment", _each(0, segments - 1))
+        .withColumn("shift", _each(-slack, slack))
+        .where(start.between(1, own_length - width + 1))
+        .withColumns(taken_out)
+        .select(*texts.columns)
+        .hint("merge")
+    )
 
 
 def _spread(texts: DataFrame) -> DataFrame:

@@ -4,7 +4,12 @@ import pytest
 
 from faultwatch import schemas
 from faultwatch.operators.group_names import group_name_clusters, group_name_suggestions
-from faultwatch.primitives.spelling import nearest_within_two_edits, one_edit_links
+from faultwatch.primitives import spelling
+from faultwatch.primitives.spelling import (
+    candidate_pairs,
+    nearest_within_two_edits,
+    one_edit_links,
+)
 from faultwatch.schemas import STRING, struct
 from tests.support import frame, ordered, tuples
 
@@ -40,8 +45,9 @@ def reachable(pairs) -> dict:
     return members
 
 
-@pytest.mark.parametrize("long_text", [100, 8])
-def test_nearest_matches_comparing_every_pair(spark, long_text):
+@pytest.mark.parametrize(("long_text", "partners"), [(100, 16), (8, 16), (8, 1)])
+def test_nearest_matches_comparing_every_pair(spark, monkeypatch, long_text, partners):
+    monkeypatch.setattr(spelling, "MAX_PARTNERS", partners)
     queries, candidates = misspellings(1, 250), misspellings(2, 40)
     nearest = {query: min((edit_distance(query, c), c) for c in candidates) for query in queries}
     found = nearest_within_two_edits(
@@ -52,6 +58,14 @@ def test_nearest_matches_comparing_every_pair(spark, long_text):
     assert tuples(found) == ordered((q, label, d) for q, (d, label) in nearest.items() if d <= 2)
 
 
+def test_long_names_with_a_shared_prefix_are_not_all_paired_up(spark):
+    generator = random.Random(4)
+    prefix, *tails = ("".join(generator.choices("ABCDEFGHIJKLMNOP", k=n)) for n in [32] + [10] * 300)
+    listed = frame(spark, struct(*TEXTS, label=STRING), [(prefix + tail,) * 2 for tail in tails])
+    typed = frame(spark, TEXTS, [(prefix + tail[:4] + tail[5:],) for tail in tails])
+    assert 300 <= candidate_pairs(typed, listed, long_text=20).distinct().count() < 2 * 300
+
+
 def test_links_connect_the_same_texts_as_comparing_every_pair(spark):
     texts = misspellings(3, 150)
     links = tuples(one_edit_links(frame(spark, TEXTS, [(text,) for text in texts])))

@@ -25,7 +25,9 @@ def sequences(rows, keyed=True):
     return by_key.values()
 
 
-@pytest.mark.parametrize(("keys", "limit"), [(["key"], 1000), (["key"], 10), ([], 1000)])
+@pytest.mark.parametrize(
+    ("keys", "limit"), [(["key"], 1000), (["key"], 10), (["key"], 2), ([], 1000)]
+)
 def test_scans_match_a_walk_through_each_key(spark, configure, rows, keys, limit):
     configure({scans.HEAVY_KEY_ROWS: limit})
     expected = []
@@ -68,3 +70,11 @@ def test_trailing_values_reach_across_blocks(spark, rows):
     in_order = scans.in_order(frame(spark, SCHEMA, filled), ["key"], ["position"])
     trailing = scans.with_trailing_values(in_order, "value", 3, "earlier", block_rows=4)
     assert tuples(trailing) == ordered(expected)
+
+
+def test_every_key_above_the_limit_is_heavy_however_many_there_are(spark, configure, rows):
+    configure({scans.HEAVY_KEY_ROWS: 2})
+    light, heavy = scans.split_heavy_keys(frame(spark, SCHEMA, rows), ["key"])
+    sizes = Counter(key for key, _, _ in rows)
+    assert tuples(heavy) == ordered(row for row in rows if sizes[row[0]] > 2)
+    assert tuples(light) == ordered(row for row in rows if sizes[row[0]] <= 2)
