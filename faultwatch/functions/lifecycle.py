@@ -14,6 +14,10 @@ from faultwatch.functions.instants import MINUTE, whole_minutes
 
 # An occurrence breaches its SLA when its service time, in whole minutes, is above this.
 SLA_MINUTES = 480
+# It is due soon once fewer than this many of those minutes are left.
+WARNING_MINUTES = 120
+
+DUE_SOON, BREACHED = "due_soon", "breached"
 
 
 def is_open_at(instant: datetime | Column) -> Column:

@@ -26,7 +26,8 @@ def is_blank(text: Column) -> Column:
 
 def says_critical(flag: Column | str, critical_flags: tuple[str, ...] = CRITICAL_FLAGS) -> Column:
     """Whether a flag, as typed, means critical. Never null: an unclear flag means no."""
-    return F.coalesce(clean_text(flag).isin(*critical_flags), F.lit(False))
+    clean_flags = [" ".join(accepted.split()).upper() for accepted in critical_flags]
+    return F.coalesce(clean_text(flag).isin(clean_flags), F.lit(False))
 
 
 def without_accents(text: Column | str) -> Column:

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultwatch import schemas
+from faultwatch.functions.lifecycle import SLA_MINUTES
+from faultwatch.functions.text import CRITICAL_FLAGS
+from faultwatch.jobs.delivery import Delivery, Drained, Sender
+from faultwatch.jobs.monitor import RunResult, deliver
 from faultwatch.operators.alerts import change_alerts, contingency_alerts, format_alerts
 from faultwatch.operators.criticality import read_flags
+from faultwatch.operators.messaging import MESSAGE_LIMIT
 from faultwatch.operators.occurrences import active_occurrences, clean_keys
 from faultwatch.operators.snapshots import SNAPSHOT_KEYS, build_snapshot, roll_up, snapshot_delta
 from faultwatch.primitives.joins import latest_per_key, lookup
-from faultwatch.session import materialize
+from faultwatch.session import local_frame, materialize
 from faultwatch.sources import extracts, state_files, workbooks
 from faultwatch.storage.audit import FAILED, OK, AuditLog
 from faultwatch.storage.outbox import Outbox
@@ -27,25 +34,50 @@ class FleetMonitor:
 
     Sources are rows, not loop iterations, and one source's bad file never stops the others. A
     source compares with its own last state file, until this job has stored a newer snapshot for it.
+    The other settings mean what they do for a single `Monitor`.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, output_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        output_dir: str,
+        send: Sender | None = None,
+        max_senders: int | None = None,
+        sla_minutes: int = SLA_MINUTES,
+        critical_flags: Sequence[str] = CRITICAL_FLAGS,
+    ):
+        self._spark = spark
+        self._sla_minutes = sla_minutes
+        self._critical_flags = tuple(critical_flags)
         self.snapshots = FleetSnapshots(spark, f"{state_dir}/snapshots")
         self.outbox = Outbox(spark, f"{output_dir}/outbox")
         self.audit = AuditLog(spark, f"{output_dir}/audit")
         self.quarantine = PartTable(
             spark, f"{output_dir}/quarantine", extracts.QUARANTINE, "run_id"
         )
+        self.delivery = None
+        if send is not None:
+            self.delivery = Delivery(
+                spark, f"{output_dir}/attempts", send, max_senders, MESSAGE_LIMIT
+            )
 
     def run(
-        self, run_id: int, as_of: datetime, lines: DataFrame, saves: DataFrame, files: DataFrame
-    ) -> DataFrame:
-        """Do one cycle from extract ``lines``, workbook ``saves`` and state ``files``.
-
-        Returns the comparison of the sources that succeeded. A source fails if its extract is
+        self,
+        run_id: int,
+        as_of: datetime,
+        lines: DataFrame,
+        saves: DataFrame,
+        files: DataFrame | None = None,
+    ) -> RunResult:
+        """Do one cycle from extract ``lines``, workbook ``saves`` and any state ``files``.
+
+        The result compares the sources that succeeded. A source fails if its extract is
         missing or incomplete, its workbook missing or invalid, or its state corrupt. It then gets
         a failed audit row and a contingency alert, and keeps its snapshot.
         """
+        if files is None:
+            files = local_frame(self._spark, [], schemas.STATE_FILES)
         this_run = {"run_id": F.lit(run_id), "as_of": F.lit(as_of)}
         sources = lines.select("source").union(saves.select("source")).union(files.select("source"))
         lines = lines.where(F.col("as_of") == as_of)
@@ -61,7 +93,8 @@ class FleetMonitor:
         def of_healthy(rows: DataFrame) -> DataFrame:
             return lookup(rows, healthy, ["source"], "left_semi")
 
-        breakdown = materialize(_summarise(of_healthy(extracts.well_formed(parsed)), sheets, as_of))
+        listed = of_healthy(extracts.well_formed(parsed))
+        breakdown = materialize(self._summarise(listed, sheets, as_of))
         comparison = snapshot_delta(breakdown, of_healthy(self._baselines(states, run_id)), _KEYS)
         changes = change_alerts(format_alerts(comparison, breakdown, _KEYS).withColumns(this_run))
         failures = contingency_alerts(verdicts.where(F.col("status") == FAILED))
@@ -72,7 +105,22 @@ class FleetMonitor:
         )
         self.snapshots.save(healthy, roll_up(breakdown, _KEYS), run_id)
         self.audit.append(verdicts)
-        return comparison
+        return RunResult(OK, comparison, drained=self._deliver(run_id, as_of))
+
+    def _deliver(self, run_id: int, as_of: datetime) -> Drained:
+        if self.delivery is None:
+            return Drained()
+        with self.audit.run(run_id, as_of, "fleet") as run:
+            return deliver(self.delivery, self.outbox, run)
+
+    def _summarise(self, occurrences: DataFrame, sheets: DataFrame, as_of: datetime) -> DataFrame:
+        """Each source's snapshot per scope; of an occurrence's lines, the last one counts."""
+        current = latest_per_key(occurrences, ["source", "occurrence_id"], ["line_id"])
+        flags = read_flags(workbooks.sheet_rows(sheets, "source"), self._critical_flags)
+        groups = flags.where("is_critical").select("source", "asset_group").distinct()
+        active = clean_keys(active_occurrences(current, as_of))
+        critical = lookup(active, groups, ["source", "asset_group"], "left_semi")
+        return build_snapshot(critical, as_of, [*_KEYS, "scope"], self._sla_minutes)
 
     def _states_in_force(self, files: DataFrame, run_id: int, as_of: datetime) -> DataFrame:
         """Per source, its parsed state file or, if at least as new, a pointer to a stored one."""
@@ -123,13 +171,3 @@ def _judge(sources: DataFrame, lines: DataFrame, sheets: DataFrame, states: Data
             "last_good_at",
         )
     )
-
-
-def _summarise(occurrences: DataFrame, sheets: DataFrame, as_of: datetime) -> DataFrame:
-    """Each source's snapshot per scope; of an occurrence's lines, the last one counts."""
-    current = latest_per_key(occurrences, ["source", "occurrence_id"], ["line_id"])
-    flags = read_flags(workbooks.sheet_rows(sheets, "source"))
-    groups = flags.where("is_critical").select("source", "asset_group").distinct()
-    active = clean_keys(active_occurrences(current, as_of))
-    critical = lookup(active, groups, ["source", "asset_group"], "left_semi")
-    return build_snapshot(critical, as_of, [*_KEYS, "scope"])

@@ -1,22 +1,25 @@
 """Auditing where a run's rows go, from the whole warehouse table down to the snapshot.
 
 The monitoring cycle reads only open occurrences. This job counts the steps before that as well,
-which takes a full scan, and so explains a snapshot that looks too small or too large.
+which takes a full scan, and so explains a snapshot that looks too small or too large. Each source is
+read once, so the counts agree with each other even while the warehouse changes.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from faultwatch import schemas
-from faultwatch.operators.criticality import critical_groups
-from faultwatch.operators.occurrences import active_occurrences, distinct_occurrences, in_groups
+from faultwatch.functions.lifecycle import is_open_at
+from faultwatch.operators.criticality import critical_names
+from faultwatch.operators.occurrences import in_groups
 from faultwatch.operators.snapshots import build_snapshot
-from faultwatch.session import checkpoint
+from faultwatch.session import materialize, materialize_counting
 from faultwatch.sources.tables import Source
-from faultwatch.storage.audit import AuditLog
+from faultwatch.storage.audit import OK, AuditLog
 
 
 def audit_funnel(
@@ -31,18 +34,31 @@ def audit_funnel(
     """Append one audit row per stage. A stage that fails is recorded, and its error raised."""
     with audit.run(run_id, as_of, name) as run:
         with run.stage("extract") as stage:
-            extracted = occurrences.read(spark, schemas.OCCURRENCE)
-            stage.row_count = extracted.count()
-        with run.stage("clean") as stage:
-            stage.row_count = distinct_occurrences(extracted.select("occurrence_id")).count()
-        with run.stage("active") as stage:
-            active = checkpoint(distinct_occurrences(active_occurrences(extracted, as_of)))
-            stage.row_count = active.count()
+            seen = Observation()
+            while_open = F.when(is_open_at(as_of), F.struct(*schemas.OCCURRENCE_VALUES.names))
+            active = materialize(
+                occurrences.read(spark, schemas.OCCURRENCE)
+                .groupBy("occurrence_id", while_open.alias("open"))
+                .count()
+                .observe(
+                    seen,
+                    F.zeroifnull(F.sum("count")).alias("extract"),
+                    F.count("*").alias("clean"),
+                    F.count("open").alias("active"),
+                )
+                .dropna(subset="open")
+                .select("open.*")
+            )
+            stage.row_count = seen.get["extract"]
+        for step in ("clean", "active"):
+            run.record(step, OK, seen.get[step])
         with run.stage("matrix") as stage:
-            groups = checkpoint(critical_groups(sheet.read(spark, schemas.CRITICALITY)))
-            stage.row_count = groups.count()
+            names = critical_names(sheet.read(spark, schemas.CRITICALITY))
+            groups, counts = materialize_counting(names, groups=F.lit(True))
+            stage.row_count = counts["groups"]
         with run.stage("join") as stage:
-            critical = in_groups(active, groups)
-            stage.row_count = critical.count()
-        with run.stage("snapshot") as stage:
-            stage.row_count = build_snapshot(critical, as_of).count()
+            snapshot = build_snapshot(in_groups(active, groups), as_of)
+            stage.row_count, keys = snapshot.agg(
+                F.zeroifnull(F.sum("open_count")), F.count("*")
+            ).first()
+        run.record("snapshot", OK, keys)

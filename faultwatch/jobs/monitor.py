@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultwatch import schemas
+from faultwatch.functions.instants import from_micros, to_micros
 from faultwatch.functions.lifecycle import SLA_MINUTES
 from faultwatch.functions.text import CRITICAL_FLAGS
-from faultwatch.jobs.delivery import Delivery, Sender
-from faultwatch.operators.alerts import change_alerts, contingency_alerts, format_alerts
+from faultwatch.jobs.delivery import Delivery, Drained, Sender
+from faultwatch.operators.alerts import CHANGE, change_alerts, contingency_alerts, format_alerts
 from faultwatch.operators.criticality import critical_names
 from faultwatch.operators.messaging import MESSAGE_LIMIT
 from faultwatch.operators.occurrences import active_occurrences, critical_occurrences
@@ -21,7 +23,7 @@ from faultwatch.session import local_frame
 from faultwatch.sources.tables import READ_ERRORS, SchemaError, Source
 from faultwatch.storage.audit import FAILED, OK, SKIPPED, AuditLog, RunRecorder, describe
 from faultwatch.storage.outbox import ALERT, Outbox
-from faultwatch.storage.parts import PartTable
+from faultwatch.storage.parts import Part, PartTable
 from faultwatch.storage.snapshots import CorruptSnapshotError, SnapshotStore
 
 _BREAKDOWN = schemas.struct(*schemas.SNAPSHOT, scope=schemas.STRING)
@@ -34,6 +36,13 @@ class RunResult:
     status: str
     comparison: DataFrame | None = None
     error: str | None = None
+    drained: Drained = Drained()
+    """What became of the alerts that the run tried to send, its own and any that were waiting."""
+
+    @property
+    def needs_attention(self) -> bool:
+        """Whether the run failed, or an alert has not reached the team."""
+        return self.status == FAILED or self.drained.refused > 0
 
     def require_comparison(self) -> DataFrame:
         """The comparison, for callers that cannot go on unless the run succeeded."""
@@ -47,7 +56,8 @@ class Monitor:
 
     A run first lands what it reads, then queues its alerts, and only then commits its snapshot.
     Repeating a run, finished or not, reuses what it landed and compares with the same earlier
-    snapshot. It therefore finds the same alerts, and the outbox takes each of them once.
+    snapshot. It therefore finds the same alerts, and the outbox takes each of them once. A retry
+    at another instant starts afresh if the run has reported nothing yet, and fails otherwise.
 
     Without ``send``, alerts only wait in the outbox; see `Delivery` for it and ``max_senders``.
     ``name`` identifies the source in alerts and audit rows.
@@ -94,21 +104,25 @@ class Monitor:
             if reason := self._overtaken(run_id):
                 run.record("extract", SKIPPED, error=reason)
                 return RunResult(SKIPPED, error=reason)
+            if reason := self._conflict(run):
+                run.record("extract", FAILED, error=reason)
+                return RunResult(FAILED, error=reason)
             try:
                 comparison = self._queue_alerts(run)
             except (SchemaError, CorruptSnapshotError) as error:
                 self._raise_contingency(run, error)
                 raise
             except READ_ERRORS as error:
-                self._raise_contingency(run, error)
-                return RunResult(FAILED, error=describe(error))
+                drained = self._raise_contingency(run, error)
+                return RunResult(FAILED, error=describe(error), drained=drained)
             self._commit(run)
-            self._deliver(run)
-            return RunResult(OK, comparison)
+            return RunResult(OK, comparison, drained=deliver(self.delivery, self.outbox, run))
 
     def queue_alerts(self, run_id: int, as_of: datetime) -> DataFrame:
         """Do a run only up to the outbox, and return its comparison; `run` can finish it later."""
         with self.audit.run(run_id, as_of, self._name) as run:
+            if reason := self._conflict(run):
+                raise ValueError(reason)
             return self._queue_alerts(run)
 
     def _overtaken(self, run_id: int) -> str | None:
@@ -117,15 +131,23 @@ class Monitor:
             return f"run {last} has already been committed"
         return None
 
+    def _conflict(self, run: RunRecorder) -> str | None:
+        earlier = self._breakdowns.part(run.run_id)
+        if earlier is None or earlier.tag in (None, to_micros(run.as_of)):
+            return None
+        queued = self.outbox.read(self.outbox.parts(after=run.run_id - 1))
+        changes = queued.where((F.col("run_id") == run.run_id) & (F.col("kind") == CHANGE))
+        if self.snapshots.row_count(run.run_id) is None and changes.isEmpty():
+            return None
+        return f"run {run.run_id} has already reported on {from_micros(earlier.tag).isoformat()}"
+
     def _queue_alerts(self, run: RunRecorder) -> DataFrame:
         with run.stage("extract") as stage:
-            extract = self._extracts.write_once(lambda: self._extract(run.as_of), run.run_id)
+            extract = _land(self._extracts, run, lambda: self._extract(run.as_of))
             stage.row_count = extract.row_count
         with run.stage("matrix") as stage:
             active = self._extracts.read([extract])
-            part = self._breakdowns.write_once(
-                lambda: self._summarise(active, run.as_of), run.run_id
-            )
+            part = _land(self._breakdowns, run, lambda: self._summarise(active, run.as_of))
             stage.row_count = part.row_count
         with run.stage("alert") as stage:
             breakdown = self._breakdowns.read([part])
@@ -150,19 +172,29 @@ class Monitor:
                 breakdown = self._breakdowns.read([self._breakdowns.part(run.run_id)])
                 stage.row_count = self.snapshots.save(roll_up(breakdown), run.run_id, run.as_of)
 
-    def _raise_contingency(self, run: RunRecorder, error: Exception) -> None:
+    def _raise_contingency(self, run: RunRecorder, error: Exception) -> Drained:
         facts = {**self.snapshots.last_good_run(run.run_id), "error": describe(error)}
         failure = local_frame(self._spark, [facts], schemas.pick(ALERT, *facts))
         self._enqueue(contingency_alerts(failure.withColumns(run.columns())), run)
-        self._deliver(run)
+        return deliver(self.delivery, self.outbox, run)
 
     def _enqueue(self, alerts: DataFrame, run: RunRecorder) -> int:
         return self.outbox.enqueue(alerts, span=(run.run_id, run.run_id))
 
-    def _deliver(self, run: RunRecorder) -> None:
-        if self.delivery is None:
-            return
-        with run.stage("deliver") as stage:
-            stage.row_count, refused = self.delivery.drain(self.outbox)
-            if refused:
-                stage.error = f"{refused} alerts were refused and stay queued"
+
+def deliver(delivery: Delivery | None, outbox: Outbox, run: RunRecorder) -> Drained:
+    """Drain an outbox as the last stage of a run, if there is a ``delivery`` to do it."""
+    if delivery is None:
+        return Drained()
+    with run.stage("deliver") as stage:
+        drained = delivery.drain(outbox)
+        stage.row_count = drained.sent
+        if drained.refused:
+            stage.error = f"{drained.waiting} alerts stay queued, {drained.rejected} were rejected"
+    return drained
+
+
+def _land(table: PartTable, run: RunRecorder, compute: Callable[[], DataFrame]) -> Part:
+    """What an earlier try of the run landed for the same instant, or else what ``compute`` gives."""
+    part, instant = table.part(run.run_id), to_micros(run.as_of)
+    return part if part and part.tag == instant else table.write(compute(), run.run_id, instant)

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultwatch.functions.instants import format_utc
+from faultwatch.functions.lifecycle import BREACHED
 from faultwatch.functions.text import escape_markdown
-from faultwatch.operators.snapshots import SNAPSHOT_KEYS
+from faultwatch.operators.snapshots import MEASURES, SNAPSHOT_KEYS, compare_counts
 
 CHANGE = "change"
 CONTINGENCY = "contingency"
 HIGH_IMPACT = "high_impact"
+SLA = "sla"
 
 
 def format_alerts(
@@ -24,16 +26,46 @@ def format_alerts(
 ) -> DataFrame:
     """Add the message ``text``, and the parts it is made of, to each row of a snapshot delta.
 
-    ``breakdown`` is the current snapshot per scope, and gives the message one line for each::
+    ``breakdown`` is the current snapshot per scope. It supplies the totals that ``delta`` lacks, and
+    gives the message one line for each scope::
 
         🔺 *+2* VILA\\_NOVA (3 open)
         📍 NORTE
-        ⚡ FEEDER: 1 open, impact 950
+        ⚡ FEEDER: 1 open, impact 950, ⏰ 1 past SLA
         ⚡ LOCAL: 2 open, impact unknown
     """
     changed = delta.where(F.col("delta") != 0) if only_changes else delta
     key = F.struct(*keys).alias("_key")
-    scopes = breakdown.select(key, F.struct("scope", "open_count", "impact").alias("_scope"))
+    if "breached" not in breakdown.columns:
+        breakdown = breakdown.withColumn("breached", F.lit(0))
+    scopes = breakdown.select(key, F.struct("scope", *MEASURES).alias("_scope"))
+    totals = {
+        "current_count": F.zeroifnull(F.sum("_scope.open_count")),
+        "impact": F.sum("_scope.impact"),
+        "breached": F.sum("_scope.breached"),
+    }
+    lacking = (total.alias(name) for name, total in totals.items() if name not in changed.columns)
+    gathered = (
+        changed.select("*", key)
+        .join(scopes, "_key", "left")
+        .groupBy("_key", *changed.columns)
+        .agg(F.sort_array(F.collect_list("_scope")).alias("_scopes"), *lacking)
+    )
+    return _with_change_text(gathered.drop("_key"))
+
+
+def format_changes(counts: DataFrame) -> DataFrame:
+    """`format_alerts` straight from `counts_at_both`, which spares it the join."""
+    amounts = ("previous_count", "current_count", "impact", "breached")
+    per_scope = counts.groupBy(*SNAPSHOT_KEYS, "scope").agg(*(F.sum(a).alias(a) for a in amounts))
+    open_count = F.col("current_count").alias("open_count")
+    scope = F.when(open_count > 0, F.struct("scope", open_count, "impact", "breached"))
+    scopes = F.sort_array(F.collect_list(scope)).alias("_scopes")
+    compared = compare_counts(per_scope, SNAPSHOT_KEYS, scopes)
+    return _with_change_text(compared.where(F.col("delta") != 0))
+
+
+def _with_change_text(changes: DataFrame) -> DataFrame:
     headline = F.concat(
         F.when(F.col("delta") > 0, "🔺").when(F.col("delta") < 0, "🔻").otherwise("➖"),
         *_parts(" *", F.col("signed_delta"), "* ", F.coalesce("group_markdown", F.lit("no group"))),
@@ -46,15 +78,7 @@ def format_alerts(
         "group_markdown": escape_markdown("asset_group"),
         "scope_lines": F.zeroifnull(F.array_size("_scopes")).cast("long"),
     }
-    return (
-        changed.select("*", key)
-        .join(scopes, "_key", "left")
-        .groupBy("_key", *changed.columns)
-        .agg(F.sort_array(F.collect_list("_scope")).alias("_scopes"))
-        .withColumns(parts)
-        .withColumn("text", text)
-        .drop("_key", "_scopes")
-    )
+    return changes.withColumns(parts).withColumn("text", text).drop("_scopes")
 
 
 def change_alerts(messages: DataFrame) -> DataFrame:
@@ -69,9 +93,11 @@ def contingency_alerts(failed_runs: DataFrame) -> DataFrame:
     Expects ``source``, ``run_id``, ``as_of``, ``error``, ``last_good_run_id`` and ``last_good_at``.
     """
     last_good = F.concat_ws(" at ", F.col("last_good_run_id"), format_utc("last_good_at"))
+    # Nothing can be escaped between backticks, and a backtick there would end the span.
+    source = F.translate("source", "`", "'")
     text = F.concat_ws(
         "\n",
-        F.concat(*_parts("🚨 *Contingency* `", F.col("source"), "` could not be monitored")),
+        F.concat(*_parts("🚨 *Contingency* `", source, "` could not be monitored")),
         F.concat(*_parts("Run ", F.col("run_id"), " at ", format_utc("as_of"), " failed")),
         F.concat(*_parts("Cause: ", escape_markdown("error"))),
         F.when(F.col("last_good_run_id").isNull(), "Last good run: none").otherwise(
@@ -97,6 +123,32 @@ def high_impact_alerts(occurrences: DataFrame) -> DataFrame:
     return _identified(dated, HIGH_IMPACT, ["occurrence_id"])
 
 
+def sla_alerts(announcements: DataFrame) -> DataFrame:
+    """One outbox row per run, key and ``stage`` of the `sla_announcements`, with a line per scope."""
+    identity = ["run_id", *SNAPSHOT_KEYS, "stage"]
+    totals = [F.sum("impact").alias("impact"), F.min("deadline").alias("deadline")]
+    scope = F.struct("scope", "open_count", "impact", F.lit(0).alias("breached"))
+    gathered = (
+        announcements.groupBy(*identity, "as_of", "scope")
+        .agg(F.count("*").alias("open_count"), *totals)
+        .groupBy(*identity, F.col("as_of").alias("created_at"))
+        .agg(
+            F.sum("open_count").alias("current_count"),
+            F.sort_array(F.collect_list(scope)).alias("_scopes"),
+            *totals,
+        )
+    )
+    emoji = F.when(F.col("stage") == BREACHED, "⏰").otherwise("⏳")
+    text = F.concat_ws(
+        "\n",
+        F.concat(*_parts(emoji, " *SLA* `", F.col("stage"), "` ", escape_markdown("asset_group"))),
+        _regional_line(),
+        F.transform("_scopes", _scope_line),
+        F.concat(*_parts("First deadline: ", format_utc("deadline"))),
+    )
+    return _identified(gathered.withColumn("text", text).drop("_scopes"), SLA, identity)
+
+
 def _identified(alerts: DataFrame, kind: str, identity: Sequence[str]) -> DataFrame:
     # JSON keeps a null apart from any text, and a separator inside a name from one between names.
     values = F.array(*_parts(kind, *map(F.col, identity)))
@@ -110,7 +162,9 @@ def _regional_line() -> Column:
 def _scope_line(scope: Column) -> Column:
     impact = F.coalesce(scope["impact"].cast("string"), F.lit("unknown"))
     name = _scope_name(scope["scope"])
-    return F.concat(*_parts("⚡ ", name, ": ", scope["open_count"], " open, impact ", impact))
+    totals = F.concat(*_parts("⚡ ", name, ": ", scope["open_count"], " open, impact ", impact))
+    breaches = F.concat(*_parts("⏰ ", scope["breached"], " past SLA"))
+    return F.concat_ws(", ", totals, F.when(scope["breached"] > 0, breaches))
 
 
 def _scope_name(scope: Column) -> Column:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from faultwatch.functions.instants import from_micros
 from faultwatch.functions.lifecycle import is_unclosed_at
-from faultwatch.primitives.joins import Grid
+from faultwatch.primitives.columns import computed_once
+from faultwatch.primitives.joins import Grid, lookup
 from faultwatch.primitives.ordered import in_order, next_value, previous_value
 
 
@@ -37,13 +38,15 @@ class RunCalendar:
             F.min("run_id").alias("first_run_id"),
             F.max("run_id").alias("last_run_id"),
             F.max_by(instant, "run_id").alias("last_instant"),
-            F.min(instant).alias("earliest"),
-            F.max(instant).alias("latest"),
+            F.zeroifnull(F.min(instant)).alias("earliest"),
+            F.zeroifnull(F.max(instant)).alias("latest"),
+            Grid.bounds_of(instant).alias("bounds"),
         ).first()
         self.first_run_id: int | None = extent.first_run_id
         self.last_run_id: int | None = extent.last_run_id
         self.last_as_of = from_micros(extent.last_instant) if extent.runs else None
-        self._grid = Grid(extent.earliest or 0, extent.latest or 0, extent.runs)
+        self.earliest, self.latest = from_micros(extent.earliest), from_micros(extent.latest)
+        self._grid = Grid(extent.bounds)
         self.runs = (
             in_order(reachable, ["reachable"], ["run_id"], extent.runs)
             .scan(next_run_id=next_value("run_id"), next_as_of=next_value("as_of"))
@@ -61,20 +64,36 @@ class RunCalendar:
 
     def overlaps_occurrence(self) -> Column:
         """A filter, fit to be pushed to the source, for occurrences within the calendar's span."""
-        earliest = F.timestamp_micros(F.lit(self._grid.low))
-        latest = F.timestamp_micros(F.lit(self._grid.high))
-        return (F.col("opened_at") <= latest) & is_unclosed_at(earliest)
+        return (F.col("opened_at") <= self.latest) & is_unclosed_at(self.earliest)
 
     def with_next_run(self, rows: DataFrame, instant: Column, how: str = "inner") -> DataFrame:
         """Add ``run_id`` and ``as_of`` of the earliest run at or after an instant of each row."""
-        cells = self._grid.cells(F.unix_micros("_after"), F.unix_micros("as_of"))
+        cells = self._grid.cells(F.unix_micros("_after") + 1, F.unix_micros("as_of"))
         waits = self._by_instant.select("run_id", "as_of", "_after", cells.alias("_cell"))
+        placed = computed_once(rows, _own_cell=self._grid.cell(F.unix_micros(instant)))
         is_next = (
-            (self._grid.cell(F.unix_micros(instant)) == F.col("_cell"))
+            (F.col("_own_cell") == F.col("_cell"))
             & (instant <= F.col("as_of"))
             & (F.col("_after").isNull() | (instant > F.col("_after")))
         )
-        return rows.join(waits, is_next, how).drop("_cell", "_after")
+        return placed.join(waits, is_next, how).drop("_own_cell", "_cell", "_after")
+
+    def with_first_run_during(self, spans: DataFrame) -> DataFrame:
+        """Add the lowest ``run_id``, and its ``as_of``, from ``since`` until, excluding, ``until``.
+
+        A null end leaves the span open. Rows whose span holds no run are left out.
+        """
+        in_time = F.col("until").isNull() | (F.col("as_of") < F.col("until"))
+        if self.is_chronological():
+            return self.with_next_run(spans, F.col("since")).where(in_time)
+        span = ["since", "until"]
+        distinct = spans.select(F.struct(*span).alias("span"), F.col("since").alias("as_of"), "until")
+        firsts = (
+            self.at_every_run(distinct.where(in_time).distinct())
+            .groupBy("span")
+            .agg(F.min(F.struct("run_id", "as_of")).alias("run"))
+        )
+        return lookup(spans, firsts.select("span.*", "run.*"), span)
 
     def levels(
         self, rows: DataFrame, keys: Sequence[str], contributions: Sequence[Contribution]

@@ -3,14 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultwatch.functions.instants import whole_minutes
-from faultwatch.functions.lifecycle import SLA_MINUTES, breach_instant, is_unclosed_at
+from faultwatch.functions.lifecycle import (
+    BREACHED,
+    DUE_SOON,
+    SLA_MINUTES,
+    WARNING_MINUTES,
+    breach_instant,
+    deadline,
+    is_unclosed_at,
+)
+from faultwatch.operators.alerts import format_alerts
 from faultwatch.operators.calendar import Contribution, RunCalendar
-from faultwatch.operators.snapshots import SNAPSHOT_KEYS, delta_history
+from faultwatch.operators.snapshots import MEASURES, SNAPSHOT_KEYS, delta_history, roll_up
+from faultwatch.primitives.joins import lookup
+from faultwatch.session import checkpoint
+
+_BY_SCOPE = (*SNAPSHOT_KEYS, "scope")
+
+
+class RunAlerts(NamedTuple):
+    """The formatted change ``messages`` of many runs, and the ``snapshot`` of the last run."""
+
+    messages: DataFrame
+    snapshot: DataFrame
 
 
 def snapshots_per_run(
@@ -20,23 +41,61 @@ def snapshots_per_run(
     sla_minutes: int = SLA_MINUTES,
 ) -> DataFrame:
     """The snapshot of every reachable run, labelled with its ``run_id``."""
-    opened, closed, impact = F.col("opened_at"), F.col("closed_at"), F.col("impact")
-    while_open = {"open_count": F.lit(1), "impact": impact, "known_impacts": impact.isNotNull()}
-    levels = calendar.levels(
-        occurrences.where(calendar.overlaps_occurrence()),
-        keys,
-        [
-            Contribution(opened, closed, while_open),
-            Contribution(breach_instant(sla_minutes), closed, {"breached": F.lit(1)}),
-        ],
+    levels = _snapshot_levels(occurrences, calendar, keys, sla_minutes)
+    snapshots = calendar.at_every_run(levels.where(F.col("open_count") > 0))
+    return snapshots.select("run_id", *keys, *MEASURES)
+
+
+def alerts_per_run(
+    occurrences: DataFrame,
+    calendar: RunCalendar,
+    baseline: DataFrame,
+    sla_minutes: int = SLA_MINUTES,
+) -> RunAlerts:
+    """What every reachable run would report, the first against the snapshot ``baseline``.
+
+    The occurrences are read before this returns. While the runs are in time order, the cost follows
+    the changes, and not the open keys times the runs. A calendar that jumps back in time has no
+    such shortcut, so there each run's snapshot is built.
+    """
+    baseline = baseline.withColumn("run_id", F.lit(calendar.first_run_id))
+    if calendar.is_chronological():
+        levels = _snapshot_levels(occurrences, calendar, _BY_SCOPE, sla_minutes)
+        return _alerts_from_levels(levels, baseline.withColumn("as_of", F.lit(calendar.earliest)))
+    breakdowns = checkpoint(snapshots_per_run(occurrences, calendar, _BY_SCOPE, sla_minutes))
+    deltas = delta_history(breakdowns, calendar.runs, baseline=baseline)
+    messages = format_alerts(deltas, breakdowns, ["run_id", *SNAPSHOT_KEYS])
+    return RunAlerts(
+        lookup(messages, calendar.runs.select("run_id", "as_of"), ["run_id"]),
+        roll_up(breakdowns.where(F.col("run_id") == calendar.last_run_id)),
     )
-    return calendar.at_every_run(levels.where(F.col("open_count") > 0)).select(
-        "run_id",
-        *keys,
-        "open_count",
-        F.when(F.col("known_impacts") > 0, impact).alias("impact"),
-        "breached",
+
+
+def sla_announcements(
+    occurrences: DataFrame,
+    calendar: RunCalendar,
+    sla_minutes: int = SLA_MINUTES,
+    warning_minutes: int = WARNING_MINUTES,
+) -> DataFrame:
+    """The first run that sees each occurrence in each ``stage``: due soon, and then breached.
+
+    A run sees what is loaded and still open at its instant, so either stage may pass unseen.
+    """
+    breach = breach_instant(sla_minutes)
+
+    def stage(name: str, start: Column, end: Column) -> Column:
+        since = F.greatest(start, "loaded_at").alias("since")
+        return F.struct(F.lit(name).alias("stage"), since, end.alias("until"))
+
+    stages = F.array(
+        stage(DUE_SOON, breach_instant(sla_minutes - warning_minutes), F.least(breach, "closed_at")),
+        stage(BREACHED, breach, F.col("closed_at")),
     )
+    spans = occurrences.select(
+        *_BY_SCOPE, "impact", deadline(sla_minutes).alias("deadline"), F.inline(stages)
+    )
+    lasting = spans.where(F.col("until").isNull() | (F.col("since") < F.col("until")))
+    return calendar.with_first_run_during(lasting).drop("since", "until")
 
 
 def count_changes(occurrences: DataFrame, calendar: RunCalendar) -> DataFrame:
@@ -106,3 +165,58 @@ def late_row_restatement(occurrences: DataFrame, calendar: RunCalendar) -> DataF
         "true_count",
         F.when(F.col("known_impacts") > 0, impact).alias("missed_impact"),
     )
+
+
+def _snapshot_levels(
+    occurrences: DataFrame, calendar: RunCalendar, keys: Sequence[str], sla_minutes: int
+) -> DataFrame:
+    opened, closed, impact = F.col("opened_at"), F.col("closed_at"), F.col("impact")
+    while_open = {"open_count": F.lit(1), "impact": impact, "known_impacts": impact.isNotNull()}
+    levels = calendar.levels(
+        occurrences.where(calendar.overlaps_occurrence()),
+        keys,
+        [
+            Contribution(opened, closed, while_open),
+            Contribution(breach_instant(sla_minutes), closed, {"breached": F.lit(1)}),
+        ],
+    )
+    return levels.withColumn("impact", F.when(F.col("known_impacts") > 0, impact))
+
+
+def _alerts_from_levels(levels: DataFrame, baseline: DataFrame) -> RunAlerts:
+    """Number each key's changes, and repeat a scope's level only for the changes that show it.
+
+    A key's window holds at most one row per run.
+    """
+    open_count, delta, change_no = F.col("open_count"), F.col("delta"), F.col("change_no")
+    run = [*SNAPSHOT_KEYS, "run_id", "as_of"]
+    by_scope = Window.partitionBy(*_BY_SCOPE).orderBy("as_of")
+    steps = levels.select(
+        *run,
+        (open_count - F.lag(open_count, default=0).over(by_scope)).alias("step"),
+        F.struct("scope", *MEASURES, "until").alias("level"),
+    ).unionByName(baseline.select(*run, (-open_count).alias("step")), allowMissingColumns=True)
+
+    whole_key = Window.partitionBy(*SNAPSHOT_KEYS)
+    so_far = whole_key.orderBy("as_of")
+    timeline = checkpoint(
+        steps.repartition(*SNAPSHOT_KEYS)
+        .groupBy(*run)
+        .agg(F.sum("step").alias("delta"), F.collect_list("level").alias("levels"))
+        .select(
+            "*",
+            F.count_if(delta != 0).over(so_far).alias("change_no"),
+            F.count_if(delta != 0).over(whole_key).alias("changes"),
+        )
+    )
+    held = timeline.select("*", F.inline("levels"))
+    first = F.when(delta != 0, change_no).otherwise(change_no + 1)
+    last = F.coalesce(F.lead(first).over(by_scope) - 1, "changes")
+    shown = (
+        held.withColumns({"first": first, "last": last})
+        .where((open_count > 0) & (F.col("first") <= F.col("last")))
+        .withColumn("change_no", F.explode(F.sequence("first", "last")))
+    )
+    changes = timeline.where(delta != 0).select(*run, "change_no", "delta")
+    messages = format_alerts(changes, shown, [*SNAPSHOT_KEYS, "change_no"]).drop("change_no")
+    return RunAlerts(messages, roll_up(held.where(F.col("until").isNull() & (open_count > 0))))

@@ -59,18 +59,37 @@ def snapshot_delta(
     others = [name for name in MEASURES[1:] if name in current.columns]
     now = current.select(*keys, F.col("open_count").alias("current_count"), *others)
     before = previous.select(*keys, F.col("open_count").alias("previous_count"))
+    return compare_counts(now.unionByName(before, allowMissingColumns=True), keys)
+
+
+def counts_at_both(
+    occurrences: DataFrame, since: datetime, as_of: datetime, sla_minutes: int = SLA_MINUTES
+) -> DataFrame:
+    """What each occurrence adds to the snapshots of two instants, so that one scan serves both."""
+    before, now = is_open_at(since), is_open_at(as_of)
+    return occurrences.where(before | now).withColumns(
+        {
+            "previous_count": before.cast("int"),
+            "current_count": now.cast("int"),
+            "impact": F.when(now, F.col("impact")),
+            "breached": F.when(now, service_minutes_at(as_of) > sla_minutes).cast("int"),
+        }
+    )
+
+
+def compare_counts(
+    counts: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS, *aggregates: Column
+) -> DataFrame:
+    """`snapshot_delta` from rows with a ``previous_count`` and a ``current_count`` to add up."""
     previous_count = F.zeroifnull(F.sum("previous_count"))
     current_count = F.zeroifnull(F.sum("current_count"))
-    return (
-        now.unionByName(before, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            previous_count.alias("previous_count"),
-            current_count.alias("current_count"),
-            (current_count - previous_count).alias("delta"),
-            _trend(previous_count, current_count).alias("trend"),
-            *(F.sum(name).alias(name) for name in others),
-        )
+    return counts.groupBy(*keys).agg(
+        previous_count.alias("previous_count"),
+        current_count.alias("current_count"),
+        (current_count - previous_count).alias("delta"),
+        _trend(previous_count, current_count).alias("trend"),
+        *(F.sum(name).alias(name) for name in MEASURES[1:] if name in counts.columns),
+        *aggregates,
     )
 
 

@@ -8,14 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultwatch.functions.instants import quotient
 from faultwatch.primitives.ordered import checkpoint_in_order, latest_value
 
-MAX_BROADCAST_BYTES = 64 << 20
-SALTS = 32
-
-# About what a row costs in a broadcast hash table, beyond its values.
-_ROW_OVERHEAD_BYTES = 64
+# A grid's bounds are part of the plan, so with more points than this a cell holds several.
+MAX_GRID_CELLS = 4096
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,22 +25,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(packed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
-def salted_semi_join(rows: DataFrame, names: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """The rows whose text ``key`` is among the ``names``, for plans that cannot adapt.
-
-    Stateful streams run without adaptive execution, so `lookup` would not protect them. The names
-    are broadcast if their measured size allows. Otherwise each is repeated once per salt, and the
-    rows of a key are dealt out over the salts by the column ``spread_by``.
-    """
-    names = names.select(key)
-    size = names.agg(F.zeroifnull(F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES))).first()[0]
-    if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(names), key, "left_semi")
-    repeated = names.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    return salted.join(repeated.hint("merge"), [key, "_salt"], "left_semi").drop("_salt")
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``. Every task reduces its own rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
@@ -86,28 +66,43 @@ def as_of_join(
 
 @dataclass(frozen=True)
 class Grid:
-    """Equal cells over an integer range, which turn a point-in-interval join into an equi-join.
+    """Cells over the integers, which turn a point-in-interval join into an equi-join.
 
     Give each point its `cell` and each interval its `cells`, join on the cell, and then apply the
-    exact condition. Values beyond the range fall into its outermost cells.
+    exact condition. The bounds are quantiles of the points, so the cells are about equally full
+    however unevenly the points are spaced.
     """
 
-    low: int
-    high: int
-    cell_count: int
+    bounds: Sequence[int]
+    """In rising order. Each is the highest value of its cell, and one more cell lies beyond."""
+
+    @staticmethod
+    def bounds_of(point: Column) -> Column:
+        """An aggregate that gives the bounds for some points."""
+        shares = _array([step / MAX_GRID_CELLS for step in range(MAX_GRID_CELLS + 1)], "double")
+        return F.coalesce(F.array_distinct(F.percentile_approx(point, shares)), _array([0], "long"))
 
     @classmethod
     def spanning(cls, rows: DataFrame, point: Column) -> Grid:
-        """A grid from the lowest to the highest point of the rows, with about one per cell."""
-        low, high, count = rows.agg(F.min(point), F.max(point), F.count(point)).first()
-        return cls(low or 0, high or 0, count)
+        """A grid with about one of the rows' points per cell."""
+        return cls(rows.agg(cls.bounds_of(point)).first()[0])
 
     def cell(self, point: Column) -> Column:
-        """The cell that holds a point."""
-        width = (self.high - self.low) // max(self.cell_count, 2) + 1
-        return quotient(F.least(F.greatest(point, F.lit(self.low)), F.lit(self.high)), width)
+        """The cell that holds a point, by binary search; the first one for null."""
+        bounds = _array(self.bounds, "long")
+        strides = [1 << power for power in reversed(range(len(self.bounds).bit_length()))]
+
+        def advance(cell: Column, stride: Column) -> Column:
+            return F.when(F.get(bounds, cell + stride - 1) < point, cell + stride).otherwise(cell)
+
+        return F.aggregate(_array(strides, "int"), F.lit(0), advance)
 
     def cells(self, start: Column, end: Column) -> Column:
         """One row per cell that an interval touches; a null bound leaves that side open."""
-        last = F.coalesce(end, F.lit(self.high))
-        return F.explode(F.sequence(self.cell(start), self.cell(last)))
+        last = F.when(end.isNull(), len(self.bounds)).otherwise(self.cell(end))
+        return F.explode(F.sequence(self.cell(start), last))
+
+
+def _array(values: Sequence[float], element_type: str) -> Column:
+    """An array literal, handed to Spark as one text rather than element by element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")

@@ -15,7 +15,7 @@ from faultwatch import schemas
 from faultwatch.functions.instants import period_number, shifted, to_micros
 from faultwatch.primitives.spans import chain_spans
 from faultwatch.session import checkpoint
-from faultwatch.storage.merged import MergeTable
+from faultwatch.storage.merged import MergeTable, by_hash
 
 
 class ChainTable:
@@ -30,7 +30,7 @@ class ChainTable:
             ended_at=schemas.TIMESTAMP,
             **dict.fromkeys(amounts, schemas.LONG),
         )
-        self._table = MergeTable(spark, path, schema, [key, "started_at"])
+        self._table = MergeTable(spark, path, schema, [key, "started_at"], cell=by_hash(key))
         self._key = key
         self._gap = gap
         self._amounts = amounts
@@ -48,8 +48,6 @@ class ChainTable:
             .groupBy(key, period.alias("period"))
             .agg(F.min("ended_at").alias("started_at"), *totals, F.lit(True).alias("is_new"))
         )
-        # The stored rows go first so that the job's own session plans the rest. A stateful
-        # stream's session has adaptive execution turned off.
         both = self._within_reach(new, batch).unionByName(new, allowMissingColumns=True)
         spans = both.groupBy(key, "started_at").agg(*totals, *origins)
         chained = chain_spans(spans, [key], self._gap)

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from faultwatch import schemas
+from faultwatch.functions.instants import HOUR, period_number, to_micros
 from faultwatch.functions.lifecycle import (
     SLA_MINUTES,
     breach_instant,
@@ -23,7 +25,7 @@ from faultwatch.primitives.joins import latest_per_key
 from faultwatch.primitives.ordered import checkpoint_in_order, previous_value
 from faultwatch.session import checkpoint
 from faultwatch.storage.marks import StoredClock
-from faultwatch.storage.merged import MergeTable
+from faultwatch.storage.merged import MergeTable, by_id_range
 from faultwatch.storage.parts import PartTable
 from faultwatch.streaming.job import StreamJob
 
@@ -31,6 +33,7 @@ _OCCURRENCE = ("occurrence_id",)
 _IDS = (*_OCCURRENCE, "change_id")
 _COUNTED = schemas.pick(schemas.OCCURRENCE_CHANGES, *_IDS, *SNAPSHOT_KEYS, "impact")
 _TIMED = schemas.pick(schemas.OCCURRENCE_CHANGES, *_IDS, "asset_group", "opened_at", "closed_at")
+_DEADLINE = schemas.struct(occurrence_id=schemas.LONG, due_at=schemas.TIMESTAMP)
 _WEIGHED = schemas.pick(schemas.OCCURRENCE_CHANGES, *_IDS, "asset_group", "impact")
 _ESCALATION = schemas.struct(*_WEIGHED, previous_impact=schemas.LONG)
 _TOTALS = ("open_count", "impact", "known_impacts")
@@ -49,9 +52,7 @@ class OpenCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, groups: DataFrame):
         super().__init__(spark, path)
         self._groups = groups
-        self._latest = MergeTable(
-            spark, f"{path}/latest", _COUNTED, _OCCURRENCE, order=["change_id"]
-        )
+        self._latest = _latest_changes(spark, path, _COUNTED)
         self._snapshots = PartTable(spark, f"{path}/snapshots", _COUNTS, "batch")
 
     def seed(self, occurrences: DataFrame) -> None:
@@ -82,6 +83,7 @@ class SlaBreaches(StreamJob):
 
     The clock is the latest ``changed_at`` seen. A batch looks again at the occurrences that it
     changes, and at those whose time runs out as the clock advances though nothing is heard of them.
+    It finds the latter in a table of deadlines that is sorted by the hour in which they fall.
     """
 
     def __init__(
@@ -90,18 +92,28 @@ class SlaBreaches(StreamJob):
         super().__init__(spark, path)
         self._groups = groups
         self._sla_minutes = sla_minutes
-        heard = schemas.struct(*_TIMED, heard_in=schemas.LONG)
-        self._latest = MergeTable(spark, f"{path}/latest", heard, _OCCURRENCE, order=["change_id"])
-        self._breaches = MergeTable(spark, f"{path}/breaches", _TIMED, _OCCURRENCE)
+        self._latest = _latest_changes(spark, path, _TIMED)
+        self._deadlines = MergeTable(
+            spark, f"{path}/deadlines", _DEADLINE, keys=(), cell=period_number("due_at", HOUR)
+        )
+        self._breaches = MergeTable(
+            spark, f"{path}/breaches", _TIMED, _OCCURRENCE, cell=by_id_range("occurrence_id")
+        )
         self._clock = StoredClock(spark, f"{path}/clock")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._clock.advance(batch, "changed_at", number)
         then, now = self._clock.read(before=number), self._clock.read(before=number + 1)
-        changes = _watched(batch, self._groups).withColumn("heard_in", F.lit(number))
-        self._latest.merge(changes, number)
-        fell_due = breach_instant(self._sla_minutes).between(then, now)
-        affected = checkpoint(self._latest.read().where((F.col("heard_in") == number) | fell_due))
+        changes = self._latest.merge(_watched(batch, self._groups), number)
+        due_at = F.col("due_at")
+        timed = changes.withColumn("due_at", breach_instant(self._sla_minutes))
+        self._deadlines.merge(timed.dropna(subset="asset_group").where(due_at > now), number)
+
+        doubtful = changes.select(*_OCCURRENCE)
+        if then is not None:
+            passed = self._deadlines.read_cells(to_micros(then) // HOUR, to_micros(now) // HOUR)
+            doubtful = doubtful.union(passed.where(due_at.between(then, now)).select(*_OCCURRENCE))
+        affected = checkpoint(self._latest.read(only=doubtful))
         overdue = F.col("asset_group").isNotNull() & (service_minutes_at(now) > self._sla_minutes)
         acquitted = affected.where(~overdue.eqNullSafe(True)).select("occurrence_id")
         delisted = self._breaches.read(only=acquitted, before=number)
@@ -129,8 +141,12 @@ class ImpactEscalations(StreamJob):
     def __init__(self, spark: SparkSession, path: str, groups: DataFrame):
         super().__init__(spark, path)
         self._groups = groups
-        self._seen = MergeTable(spark, f"{path}/seen", _WEIGHED, keys=())
-        self._escalations = MergeTable(spark, f"{path}/escalations", _ESCALATION, ["change_id"])
+        self._seen = MergeTable(
+            spark, f"{path}/seen", _WEIGHED, keys=(), cell=by_id_range("occurrence_id")
+        )
+        self._escalations = MergeTable(
+            spark, f"{path}/escalations", _ESCALATION, ["change_id"], cell=by_id_range("change_id")
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         impact = F.col("impact")
@@ -163,6 +179,11 @@ class ImpactEscalations(StreamJob):
         )
 
 
+def _latest_changes(spark: SparkSession, path: str, schema: StructType) -> MergeTable:
+    cell = by_id_range("occurrence_id")
+    return MergeTable(spark, f"{path}/latest", schema, _OCCURRENCE, ["change_id"], cell=cell)
+
+
 def _watched(changes: DataFrame, groups: DataFrame, only_open: bool = False) -> DataFrame:
     """All changes, cleaned, with a null ``asset_group`` where they leave nothing to watch."""
     is_watched = F.col("is_critical") & ~F.col("is_deleted")

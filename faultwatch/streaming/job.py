@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from faultwatch.session import SHUFFLE_PARTITIONS
-
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables under one ``path``.
@@ -19,35 +17,20 @@ class StreamJob(ABC):
     twice neither loses nor repeats a row.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def start(
-        self, *streams: DataFrame, interval: str | None = None, partitions: int | None = None
-    ) -> StreamingQuery:
-        """Start or resume. With an ``interval`` keep running; without, stop once caught up.
-
-        ``partitions`` overrides the session's shuffle partitions for this query. Every batch pays
-        for each partition of state, and their number is fixed for good by the first start.
-        """
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume. With an ``interval`` keep running; without, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.apply)
+            .start()
         )
-        # A query copies the session's settings as it starts.
-        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming plan whose batches go to `apply`."""

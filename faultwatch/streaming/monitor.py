@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
-from faultwatch.jobs.delivery import Delivery
+from faultwatch.functions.lifecycle import SLA_MINUTES
+from faultwatch.functions.text import CRITICAL_FLAGS
+from faultwatch.jobs.delivery import Delivery, Drained
 from faultwatch.jobs.history import as_audit_rows
-from faultwatch.operators.alerts import CHANGE, change_alerts, contingency_alerts, format_alerts
+from faultwatch.operators.alerts import CHANGE, change_alerts, contingency_alerts
 from faultwatch.operators.calendar import RunCalendar
 from faultwatch.operators.criticality import critical_names
 from faultwatch.operators.occurrences import critical_occurrences
 from faultwatch.operators.run_health import with_last_good_run
-from faultwatch.operators.run_history import snapshots_per_run
-from faultwatch.operators.snapshots import SNAPSHOT_KEYS, delta_history, roll_up
-from faultwatch.primitives.joins import lookup
-from faultwatch.session import checkpoint
+from faultwatch.operators.run_history import RunAlerts, alerts_per_run
+from faultwatch.operators.snapshots import SNAPSHOT_KEYS
 from faultwatch.sources.tables import READ_ERRORS, Source
 from faultwatch.storage.audit import FAILED, OK, SKIPPED, describe
 from faultwatch.storage.outbox import Outbox
@@ -35,7 +37,7 @@ class MonitorStream(StreamJob):
 
     A run that is announced as unreachable, or whose sources then cannot be read, raises a
     contingency alert and leaves the snapshot alone. A run that arrives after a later one has
-    stored its snapshot is audited as skipped.
+    stored its snapshot is audited as skipped. ``drained`` adds up what this object has delivered.
     """
 
     def __init__(
@@ -46,12 +48,17 @@ class MonitorStream(StreamJob):
         sheet: Source,
         delivery: Delivery | None = None,
         name: str = "warehouse",
+        sla_minutes: int = SLA_MINUTES,
+        critical_flags: Sequence[str] = CRITICAL_FLAGS,
     ):
         super().__init__(spark, path)
         self._occurrences = occurrences
         self._sheet = sheet
         self._delivery = delivery
         self._name = name
+        self._sla_minutes = sla_minutes
+        self._critical_flags = tuple(critical_flags)
+        self.drained = Drained()
         self.snapshots = SnapshotStore(spark, f"{path}/snapshots")
         self.audit = PartTable(spark, f"{path}/audit", schemas.RUN_AUDIT, "batch")
         self.outbox = Outbox(spark, f"{path}/outbox")
@@ -61,14 +68,18 @@ class MonitorStream(StreamJob):
         calendar = RunCalendar(self._accepted_runs(number))
         if calendar.last_run_id is not None:
             try:
-                breakdowns = checkpoint(self._breakdowns(calendar))
+                alerts = self._work_out_alerts(calendar)
             except READ_ERRORS as error:
                 self._fail_runs(number, error)
             else:
-                self._alert_and_store(breakdowns, calendar)
+                self._queue_and_store(alerts, calendar)
         self._raise_contingencies(self._accepted_runs(number))
+        self.deliver()
+
+    def deliver(self) -> None:
+        """Send what is waiting in the outbox. Every batch ends with this."""
         if self._delivery is not None:
-            self._delivery.drain(self.outbox)
+            self.drained = self.drained.then(self._delivery.drain(self.outbox))
 
     def read(self) -> DataFrame:
         """The figures behind every change alert so far."""
@@ -91,21 +102,17 @@ class MonitorStream(StreamJob):
         }
         self.audit.write(self.audit.read([self.audit.part(number)]).withColumns(failure), number)
 
-    def _breakdowns(self, calendar: RunCalendar) -> DataFrame:
+    def _work_out_alerts(self, calendar: RunCalendar) -> RunAlerts:
         occurrences = self._occurrences.read(self.spark, schemas.OCCURRENCE)
-        groups = critical_names(self._sheet.read(self.spark, schemas.CRITICALITY))
-        critical = critical_occurrences(occurrences, groups)
-        return snapshots_per_run(critical, calendar, [*SNAPSHOT_KEYS, "scope"])
-
-    def _alert_and_store(self, breakdowns: DataFrame, calendar: RunCalendar) -> None:
-        first, last = calendar.first_run_id, calendar.last_run_id
-        baseline = self.snapshots.load(before=first).withColumn("run_id", F.lit(first))
-        deltas = delta_history(breakdowns, calendar.runs, baseline=baseline)
-        messages = format_alerts(deltas, breakdowns, _RUN_KEYS)
-        labels = calendar.runs.select("run_id", "as_of", F.lit(self._name).alias("source"))
-        self.outbox.enqueue(change_alerts(lookup(messages, labels, ["run_id"])), span=(first, last))
-        newest = roll_up(breakdowns.where(F.col("run_id") == last))
-        self.snapshots.save(newest, last, calendar.last_as_of)
+        sheet = self._sheet.read(self.spark, schemas.CRITICALITY)
+        critical = critical_occurrences(occurrences, critical_names(sheet, self._critical_flags))
+        baseline = self.snapshots.load(before=calendar.first_run_id)
+        return alerts_per_run(critical, calendar, baseline, self._sla_minutes)
+
+    def _queue_and_store(self, alerts: RunAlerts, calendar: RunCalendar) -> None:
+        changes = change_alerts(alerts.messages.withColumn("source", F.lit(self._name)))
+        self.outbox.enqueue(changes, span=(calendar.first_run_id, calendar.last_run_id))
+        self.snapshots.save(alerts.snapshot, calendar.last_run_id, calendar.last_as_of)
 
     def _raise_contingencies(self, runs: DataFrame) -> None:
         first, last = runs.where(~_is_ok()).agg(F.min("run_id"), F.max("run_id")).first()

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
+from faultwatch.functions.instants import HOUR, period_number
 from faultwatch.operators.alerts import high_impact_alerts
-from faultwatch.operators.occurrences import clean_keys, critical_occurrences
-from faultwatch.primitives.joins import salted_semi_join
-from faultwatch.storage.merged import MergeTable
+from faultwatch.operators.occurrences import critical_occurrences
+from faultwatch.session import checkpoint
+from faultwatch.storage.merged import MergeTable, by_id_range
 from faultwatch.storage.outbox import Outbox
 from faultwatch.streaming.chains import ChainTable
 from faultwatch.streaming.job import StreamJob
 
+_WINDOW_KEYS = ("regional", "window_start")
 _WINDOW = schemas.struct(
     regional=schemas.STRING,
     window_start=schemas.TIMESTAMP,
@@ -57,11 +56,25 @@ class HighImpactAlerts(StreamJob):
         )
 
 
+class _Sightings:
+    """Remembers every critical occurrence for good, since a copy may come at any time."""
+
+    def __init__(self, spark: SparkSession, path: str, groups: DataFrame):
+        self._groups = groups
+        ids = schemas.pick(schemas.OCCURRENCE, "occurrence_id")
+        self._seen = MergeTable(spark, path, ids, keys=(), cell=by_id_range("occurrence_id"))
+
+    def first_seen(self, batch: DataFrame, number: int) -> DataFrame:
+        """Each of the batch's critical occurrences once, unless an earlier batch had it."""
+        critical = checkpoint(critical_occurrences(batch, self._groups))
+        known = self._seen.read(only=critical.select("occurrence_id"), before=number)
+        fresh = self._seen.merge(critical.join(known, "occurrence_id", "left_anti"), number)
+        return critical.join(fresh, "occurrence_id", "left_semi")
+
+
 class SurgeWindows(StreamJob):
     """Counts each regional's openings in sliding windows; a late row updates its windows."""
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -72,21 +85,23 @@ class SurgeWindows(StreamJob):
         min_count: int = 3,
     ):
         super().__init__(spark, path)
-        self._groups = groups
+        self._sightings = _Sightings(spark, f"{path}/seen", groups)
         self._window = F.window("opened_at", length, slide)
         self._min_count = min_count
-        self._windows = MergeTable(spark, f"{path}/windows", _WINDOW, ["regional", "window_start"])
+        hour = period_number("window_start", HOUR)
+        self._windows = MergeTable(spark, f"{path}/windows", _WINDOW, _WINDOW_KEYS, cell=hour)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            _first_sightings(stream, self._groups, "regional")
+    def apply(self, batch: DataFrame, number: int) -> None:
+        added = checkpoint(
+            self._sightings.first_seen(batch, number)
             .groupBy("regional", self._window)
             .agg(F.count("*").alias("opened_count"), F.sum("impact").alias("impact"))
             .withColumn("window_start", F.col("window.start"))
+            .drop("window")
         )
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        self._windows.merge(batch, number)
+        stored = self._windows.read(only=added.select(*_WINDOW_KEYS), before=number)
+        totals = (F.sum(name).alias(name) for name in ("opened_count", "impact"))
+        self._windows.merge(stored.unionByName(added).groupBy(*_WINDOW_KEYS).agg(*totals), number)
 
     def read(self) -> DataFrame:
         """The windows with at least ``min_count`` openings."""
@@ -104,21 +119,19 @@ class Bursts(StreamJob):
         gap: timedelta = timedelta(minutes=30),
     ):
         super().__init__(spark, path)
-        self._groups = groups
+        self._sightings = _Sightings(spark, f"{path}/seen", groups)
         self._bursts = ChainTable(
             spark, f"{path}/bursts", "asset_group", gap, ["occurrence_count", "impact"]
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_sightings(stream, self._groups).select(
+    def apply(self, batch: DataFrame, number: int) -> None:
+        openings = self._sightings.first_seen(batch, number).select(
             "asset_group",
             F.col("opened_at").alias("instant"),
             F.lit(1).alias("occurrence_count"),
             "impact",
         )
-
-    def apply(self, batch: DataFrame, number: int) -> None:
-        self._bursts.add(batch, number)
+        self._bursts.add(openings, number)
 
     def read(self) -> DataFrame:
         """The bursts of two or more occurrences."""
@@ -126,22 +139,3 @@ class Bursts(StreamJob):
         return bursts.withColumnsRenamed(
             {"started_at": "first_opened_at", "ended_at": "last_opened_at"}
         )
-
-
-def _first_sightings(stream: DataFrame, groups: DataFrame, *extra: str) -> DataFrame:
-    """A copy may come at any time, so the state holds one id per critical occurrence for good."""
-    narrow = stream.select("occurrence_id", "asset_group", "impact", "opened_at", *extra)
-    thinned = clean_keys(_without_nearby_copies(narrow))
-    critical = salted_semi_join(thinned, groups, "asset_group", spread_by="occurrence_id")
-    return critical.dropDuplicates(["occurrence_id"])
-
-
-def _without_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Streaming deduplication shuffles every copy to one task, so thin them out where they lie."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["occurrence_id"], return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin, stream.schema)

@@ -13,8 +13,7 @@ from faultwatch.operators.messaging import is_receipt
 from faultwatch.primitives.joins import lookup
 from faultwatch.primitives.ordered import checkpoint_in_order, next_value
 from faultwatch.session import checkpoint
-from faultwatch.storage.merged import MergeTable
-from faultwatch.storage.parts import PartTable
+from faultwatch.storage.merged import MergeTable, by_hash
 from faultwatch.streaming.chains import ChainTable
 from faultwatch.streaming.job import StreamJob
 
@@ -34,8 +33,9 @@ class DeliveryMatch(StreamJob):
     def __init__(self, spark: SparkSession, path: str, within: timedelta = timedelta(minutes=15)):
         super().__init__(spark, path)
         self._within = within
-        self._matches = MergeTable(spark, f"{path}/matches", _MATCH, ["alert_id"])
-        self._waiting = PartTable(spark, f"{path}/waiting", _RECEIPT, "batch")
+        cell = by_hash("alert_id")
+        self._matches = MergeTable(spark, f"{path}/matches", _MATCH, ["alert_id"], cell=cell)
+        self._waiting = MergeTable(spark, f"{path}/waiting", _RECEIPT, _RECEIPT.names, cell=cell)
 
     def prepare(self, alerts: DataFrame, attempts: DataFrame) -> DataFrame:
         receipts = attempts.where(is_receipt()).select(*_RECEIPT.names)
@@ -48,16 +48,16 @@ class DeliveryMatch(StreamJob):
         known = self._matches.read(only=batch.select(*key).distinct(), before=number)
         queued = batch.select(*key, "created_at").dropna()
         alerts = checkpoint(_earliest_delivery(known, queued))
-        waiting = self._waiting.read([self._waiting.latest(before=number)])
-        receipts = waiting.unionByName(batch.select(*_RECEIPT.names).dropna())
+        awaited = self._waiting.read(only=queued.select(*key), before=number)
+        arrived = batch.select(*_RECEIPT.names).dropna()
         due = shifted("created_at", self._within)
         timely = (
-            lookup(receipts, alerts, key)
+            lookup(awaited.unionByName(arrived), alerts, key)
             .where(F.col("attempted_at").between(F.col("created_at"), due))
             .withColumn("delivered_at", F.col("attempted_at"))
         )
         self._matches.merge(_earliest_delivery(alerts, timely), number)
-        self._waiting.write(lookup(receipts, alerts, key, "left_anti"), number)
+        self._waiting.merge(lookup(arrived, alerts, key, "left_anti"), number, removed=awaited)
 
     def read(self) -> DataFrame:
         """Every alert, with its earliest timely receipt and whether it has one."""

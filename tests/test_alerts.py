@@ -1,9 +1,10 @@
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
-from faultwatch.operators.alerts import change_alerts, format_alerts
+from faultwatch.operators.alerts import change_alerts, contingency_alerts, format_alerts
 from faultwatch.operators.snapshots import snapshot_delta
 from faultwatch.schemas import STRING, struct
+from faultwatch.storage.outbox import ALERT
 from tests.support import at, frame, tuples
 
 BREAKDOWN = struct(*schemas.SNAPSHOT, scope=STRING)
@@ -23,3 +24,9 @@ def test_keys_that_would_run_together_as_text_get_different_ids(spark):
     run = {"source": F.lit("east"), "run_id": F.lit(1), "as_of": F.lit(at("10:00"))}
     alerts = change_alerts(frame(spark, schemas.SNAPSHOT, keys).withColumns(run))
     assert len(set(tuples(alerts, "alert_id"))) == len(keys)
+
+
+def test_a_source_name_cannot_break_out_of_its_code_span(spark):
+    failure = frame(spark, ALERT, [{"source": "a`*b", "run_id": 1}])
+    [(text,)] = tuples(contingency_alerts(failure.withColumn("as_of", F.lit(at("10:00")))), "text")
+    assert text.startswith("🚨 *Contingency* `a'*b` could")

@@ -2,8 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultwatch.operators.occurrences import critical_occurrences
-from faultwatch.primitives import joins
-from faultwatch.primitives.joins import Grid, as_of_join, lookup, salted_semi_join
+from faultwatch.primitives.joins import Grid, as_of_join, lookup
 from faultwatch.schemas import LONG, STRING, struct
 from tests.support import executed_plan, frame, tuples
 
@@ -39,22 +38,6 @@ def test_a_sheet_too_large_to_broadcast_does_not_give_a_heavy_group_to_one_task(
     assert "Broadcast" not in plan
 
 
-def test_names_are_broadcast_only_below_the_limit_and_salted_above(
-    skewed_rows, configure, monkeypatch
-):
-    configure({"spark.sql.adaptive.enabled": "false"})
-    names = skewed_rows.where("asset_group <> '1'").select("asset_group").distinct()
-    small = salted_semi_join(skewed_rows, names, "asset_group", "occurrence_id")
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
-    large = salted_semi_join(skewed_rows, names, "asset_group", "occurrence_id")
-
-    assert "Broadcast" in executed_plan(small)
-    assert "Broadcast" not in executed_plan(large)
-    assert tuples(large) == tuples(small)
-    task_sizes = [size for _, size in tuples(large.groupBy(F.spark_partition_id()).count())]
-    assert max(task_sizes) < sum(task_sizes) / 8
-
-
 def test_lookup_matches_null_keys(spark):
     rows = frame(spark, struct(key=STRING, row=LONG), [(None, 1), ("", 2), ("a", 3)])
     table = frame(spark, struct(key=STRING, value=LONG), [(None, 10), ("a", 30)])
@@ -77,5 +60,12 @@ def test_as_of_join_includes_equal_times_and_prefers_the_highest_id(spark):
 
 
 def test_an_interval_far_beyond_the_grid_gets_no_more_cells_than_the_grid_has(spark):
-    cells = Grid(low=-50, high=10**15, cell_count=10).cells(F.lit(-(2**62)), F.lit(None))
+    cells = Grid(range(-50, 10**15, 10**14)[:10]).cells(F.lit(-(2**62)), F.lit(None))
     assert spark.range(1).select(cells).count() <= 11
+
+
+def test_outlying_points_leave_the_cells_small(spark):
+    values = [-(10**15), *range(350), *range(10**15, 10**15 + 350)]
+    points = frame(spark, struct(point=LONG), [(value,) for value in values])
+    cell = Grid.spanning(points, F.col("point")).cell(F.col("point"))
+    assert tuples(points.select("point", cell)) == list(zip(values, range(len(values))))

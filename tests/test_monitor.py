@@ -45,7 +45,7 @@ def test_two_runs_compare_alert_deliver_and_audit(monitor):
 
     assert dict(of_run(watcher.outbox.read(), 2, "asset_group", "text")) == {
         "ALFA": "🔺 *+1* ALFA (2 open)\n📍 NORTE\n"
-        "⚡ FEEDER: 1 open, impact 100\n⚡ LOCAL: 1 open, impact 5",
+        "⚡ FEEDER: 1 open, impact 100, ⏰ 1 past SLA\n⚡ LOCAL: 1 open, impact 5",
         "BETA": "🔻 *-1* BETA (1 open)\n📍 NORTE\n⚡ FEEDER: 1 open, impact 40",
         "DELTA": "🔺 *+1* DELTA (1 open)\n📍 SUL\n⚡ FEEDER: 1 open, impact unknown",
         "GAMA": "🔻 *-1* GAMA (0 open)\n📍 SUL",
@@ -74,6 +74,20 @@ def test_a_retry_gives_the_same_run_even_if_the_warehouse_has_moved_on(monitor,
     assert monitor().snapshots.row_count(2) == 4
 
 
+def test_a_retry_at_a_new_instant_never_commits_the_old_counts(monitor, tmp_path):
+    no_sheet = TableSource.parquet(str(tmp_path / "gone"))
+    assert monitor(sheet=no_sheet).run(1, at("10:00")).status == "failed"
+    assert monitor().run(1, at("12:00")).status == "ok"
+    at_noon = [("ALFA", 2), ("BETA", 1), ("DELTA", 1), ("SÃO JOÃO", 1)]
+    assert tuples(monitor().snapshots.load(), "asset_group", "open_count") == at_noon
+
+    monitor().queue_alerts(2, at("14:00"))
+    for run_id in (1, 2):
+        refused = monitor().run(run_id, at("15:00"))
+        assert refused.needs_attention and "has already reported" in refused.error
+    assert tuples(monitor().snapshots.load(), "asset_group", "open_count") == at_noon
+
+
 def test_outages_raise_contingency_alerts_and_keep_the_snapshot(monitor, tmp_path):
     # The address is made up, and the file breaks on its second row only once it is being read.
     unreachable = TableSource.warehouse("jdbc:none://dw.invalid", "SELECT 1", "id", (0, 9), 2)
@@ -133,7 +147,8 @@ def test_a_corrupt_snapshot_stops_the_run_before_any_change_alert(monitor, tmp_p
 
 def test_an_overtaken_run_is_skipped_and_refusals_are_audited(monitor):
     watcher = monitor(send=DryRunSender(limit=5))
-    assert watcher.run(2, at("12:00")).status == "ok"
+    unheard = watcher.run(2, at("12:00"))
+    assert (unheard.status, unheard.drained, unheard.needs_attention) == ("ok", (0, 4, 0), True)
     assert watcher.run(1, at("10:00")).status == "skipped"
     assert of_run(watcher.outbox.read(), 1) == []
     assert tuples(watcher.audit.read().where("status <> 'ok'"), "run_id", "stage", "status") == [

@@ -5,13 +5,15 @@ from pyspark.errors import StreamingQueryException
 
 from faultwatch import schemas
 from faultwatch.jobs.delivery import Delivery
+from faultwatch.jobs.monitor import Monitor
 from faultwatch.jobs.senders import DryRunSender
+from faultwatch.operators.calendar import RunCalendar
+from faultwatch.operators.run_history import alerts_per_run
 from faultwatch.plans.catalog import sql_statement
-from faultwatch.plans.inputs import read_groups
-from faultwatch.primitives import joins
+from faultwatch.plans.inputs import LIFETIME, read_critical, read_groups
 from faultwatch.schemas import STRING, struct
 from faultwatch.sources.tables import read_table, table_source
-from faultwatch.storage import folders
+from faultwatch.storage import folders, merged
 from faultwatch.streaming.change_feed import ImpactEscalations, OpenCounts, SlaBreaches
 from faultwatch.streaming.extracts import ExtractMerge
 from faultwatch.streaming.job import read_arrivals
@@ -38,6 +40,7 @@ def path(tmp_path):
 @pytest.fixture
 def check(spark, folder, tmp_path, monkeypatch):
     """Feeds a job three batches. The last is cut short twice: early, and just before its commit."""
+    monkeypatch.setattr(merged, "MIN_ROWS_TO_PRUNE", 0)
 
     def crash_after(function):
         def crashing(*arguments):
@@ -84,8 +87,8 @@ def test_jobs_on_critical_groups(spark, folder, path, check, query_name, job_typ
     check(query_name, job, **{table: in_any_order(table)})
 
 
-def test_surge_windows_with_a_sheet_too_large_to_broadcast(spark, folder, path, check, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+def test_surge_windows_with_a_sheet_too_large_to_broadcast(spark, folder, path, check, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     job = SurgeWindows(spark, path, read_groups(spark, folder))
     check("stream_surge_windows", job, occurrences=in_any_order("occurrences"))
 
@@ -134,6 +137,35 @@ def test_monitor_stream_across_a_batch_with_no_reachable_run(spark, folder, path
     ]
 
 
+def test_alerts_from_changes_alone_equal_those_from_every_snapshot(spark, folder, monkeypatch):
+    instants = sorted(as_of for _, as_of, _ in TABLES["monitor_runs"])
+    runs = [(number, as_of, True) for number, as_of in enumerate(instants)]
+    calendar = RunCalendar(frame(spark, schemas.MONITOR_RUNS, runs))
+    critical = read_critical(spark, folder, "regional", "scope", "impact", *LIFETIME)
+    baseline = frame(spark, schemas.SNAPSHOT, [("NORTE", "PORTO AZUL", 2), (None, "GONE", 3)])
+    with monkeypatch.context() as patch:
+        patch.delattr(RunCalendar, "at_every_run")
+        sparse = alerts_per_run(critical, calendar, baseline)
+    monkeypatch.setattr(calendar, "is_chronological", lambda: False)
+    dense = alerts_per_run(critical, calendar, baseline)
+
+    columns = sparse.messages.columns
+    assert tuples(sparse.messages) == tuples(dense.messages, *columns) and "text" in columns
+    assert tuples(sparse.snapshot) == tuples(dense.snapshot)
+
+
+def test_the_stream_takes_the_same_settings_as_the_cycle(spark, tmp_path, path):
+    tables = write_tables(tmp_path, occurrences=example.OCCURRENCES, criticality=example.SHEET)
+    inputs = table_source(tables, "occurrences"), table_source(tables, "criticality")
+    settings = {"sla_minutes": 30, "critical_flags": ["não"]}
+    cycle = Monitor(spark, *inputs, f"{path}/state", f"{path}/output", **settings)
+    cycle.run(1, at("10:00"))
+    stream = MonitorStream(spark, path, *inputs, **settings)
+    stream.apply(frame(spark, schemas.MONITOR_RUNS, [(1, at("10:00"), True)]), 0)
+    assert tuples(stream.outbox.read()) == tuples(cycle.outbox.read())
+    assert tuples(stream.outbox.read(), "asset_group", "breached") == [("BETA", 1), ("ZETA", 1)]
+
+
 def test_monitor_stream_delivers_and_skips_runs_that_come_late_or_again(spark, tmp_path, path):
     tables = write_tables(tmp_path, occurrences=example.OCCURRENCES, criticality=example.SHEET)
     inputs = table_source(tables, "occurrences"), table_source(tables, "criticality")
