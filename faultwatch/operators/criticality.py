@@ -173,24 +173,39 @@ def workbook_changes(saves: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def sheet_drift(copies: DataFrame, sheet: DataFrame) -> DataFrame:
-    """The groups that a ``source``'s own copy of the sheet flags differently from the central one.
+def sheet_drift(
+    in_use: DataFrame, copies: DataFrame, served: DataFrame, sheet: DataFrame
+) -> DataFrame:
+    """Where a ``source``'s own copy of the sheet would watch other groups than the central one.
+
+    ``in_use`` tells whether each source's workbook ``is_valid``, and ``copies`` holds the rows of
+    those workbooks. ``served`` names the clean groups that a source is known to have, or null.
 
-    ``drift`` is ``unwatched`` if only the central sheet says critical, ``overwatched`` if only the
-    copy does, and ``unlisted`` if the copy watches a group that the central sheet does not know.
+    ``drift`` is ``unwatched`` if only the central sheet says critical, ``absent`` if it says so of
+    a served group that the copy lacks, ``overwatched`` if only the copy says so, and ``unlisted``
+    if the copy watches a group that the central sheet does not know. A source that cannot be
+    compared has one row without a group, as ``invalid_workbook`` or ``no_workbook``.
     """
-    own = read_flags(copies).groupBy("source", "asset_group").agg(
-        F.bool_or("is_critical").alias("is_watched")
+    own = (
+        read_flags(copies)
+        .unionByName(served, allowMissingColumns=True)
+        .unionByName(in_use.select("source"), allowMissingColumns=True)
+        .groupBy("source", "asset_group")
+        .agg(F.bool_or("is_critical").alias("is_watched"))
     )
     central = _listed_groups(sheet).select("asset_group", "is_critical")
-    is_watched, is_critical = F.col("is_watched"), F.col("is_critical")
+    is_valid, is_watched, is_critical = map(F.col, ("is_valid", "is_watched", "is_critical"))
     drift = (
-        F.when(is_critical & ~is_watched, "unwatched")
+        F.when(is_valid.isNull(), "no_workbook")
+        .when(~is_valid, "invalid_workbook")
+        .when(is_critical & is_watched.isNull(), "absent")
+        .when(is_critical & ~is_watched, "unwatched")
         .when(is_watched & ~is_critical, "overwatched")
         .when(is_watched & is_critical.isNull(), "unlisted")
     )
-    compared = lookup(own, central, ["asset_group"], "left")
-    return compared.select("source", "asset_group", drift.alias("drift")).dropna(subset="drift")
+    compared = lookup(lookup(own, central, ["asset_group"], "left"), in_use, ["source"], "left")
+    group = F.when(is_valid, F.col("asset_group")).alias("asset_group")
+    return compared.select("source", group, drift.alias("drift")).dropna(subset="drift").distinct()
 
 
 def _listed_groups(sheet: DataFrame, critical_flags: tuple[str, ...] = CRITICAL_FLAGS) -> DataFrame:

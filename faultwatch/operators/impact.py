@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultwatch.functions.instants import DAY, HOUR, period_number, utc_date
@@ -16,7 +16,7 @@ def monthly_impact_rollup(occurrences: DataFrame) -> DataFrame:
     """Occurrences, groups and impact per month at three ``level``s: group, regional and month."""
     month, regional, group = keys = ["month_start", "regional", "asset_group"]
     per_group = (
-        occurrences.withColumn(month, F.trunc(utc_date("opened_at"), "month"))
+        occurrences.withColumn(month, _month("opened_at"))
         .groupBy(*keys)
         .agg(F.count("*").alias("occurrence_count"), F.sum("impact").alias("impact"))
         .withColumn("member", F.col(group))
@@ -72,6 +72,64 @@ def customer_hours_daily(occurrences: DataFrame, until: datetime) -> DataFrame:
     )
 
 
+def continuity_indices(occurrences: DataFrame, counts: DataFrame, until: datetime) -> DataFrame:
+    """Hours of interruption, and interruptions, per customer of each group and UTC month.
+
+    ``counts`` are the clean counts of the ``customers`` that a group serves; the latest one before
+    a month's end holds for it. An interruption counts in the month of its opening, and its hours,
+    up to ``until``, in the months in which they fall. A group's window holds one row per month.
+    """
+    counted = counts.where(F.col("customers") > 0).select(
+        "asset_group",
+        _month("counted_at").alias("month_start"),
+        F.struct("counted_at", "count_id", "customers").alias("count"),
+    )
+    months = (
+        _interruptions_by_month(occurrences, until)
+        .unionByName(counted, allowMissingColumns=True)
+        .dropna(subset="asset_group")
+        .groupBy("asset_group", "month_start")
+        .agg(
+            F.max("count")["customers"].alias("customers"),
+            F.zeroifnull(F.sum("interrupted")).alias("customers_interrupted"),
+            (F.zeroifnull(F.sum("customer_micros")).cast("double") / HOUR).alias("customer_hours"),
+        )
+    )
+    so_far = Window.partitionBy("asset_group").orderBy("month_start")
+    served = months.withColumn("customers", F.last("customers", ignorenulls=True).over(so_far))
+    return served.withColumns(
+        {
+            "hours_per_customer": F.col("customer_hours") / F.col("customers"),
+            "interruptions_per_customer": F.col("customers_interrupted") / F.col("customers"),
+        }
+    )
+
+
+def _interruptions_by_month(occurrences: DataFrame, until: datetime) -> DataFrame:
+    start, end = F.unix_micros("opened_at"), F.unix_micros(F.least("closed_at", F.lit(until)))
+    month, first_month = F.col("month_start"), _month("opened_at")
+
+    def micros(date: Column) -> Column:
+        return F.unix_date(date).cast("long") * DAY
+
+    within = F.least(end, micros(F.add_months(month, 1))) - F.greatest(start, micros(month))
+    months = F.sequence(first_month, _month(F.timestamp_micros(end - 1)), F.expr("INTERVAL 1 MONTH"))
+    return (
+        occurrences.where((F.col("impact") > 0) & (F.col("opened_at") < until) & is_ever_open())
+        .withColumn("month_start", F.explode(months))
+        .select(
+            "asset_group",
+            month,
+            F.when(month == first_month, F.col("impact")).alias("interrupted"),
+            (F.col("impact").cast("decimal(19,0)") * within).alias("customer_micros"),
+        )
+    )
+
+
+def _month(instant: Column | str) -> Column:
+    return F.trunc(utc_date(instant), "month")
+
+
 def peak_open_occurrences(occurrences: DataFrame) -> DataFrame:
     """The earliest instant at which each regional had the most occurrences open."""
 

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultwatch.functions.instants import elapsed_micros, quotient, shifted
-from faultwatch.primitives.joins import lookup
+from faultwatch.functions.instants import elapsed_micros, quotient
 from faultwatch.primitives.ordered import checkpoint_in_order, latest_value
-from faultwatch.session import checkpoint, materialize
 from faultwatch.sources.logs import RUN_FINISHED, RUN_STARTED
 
 ERROR_LEVELS = ("ERROR", "CRITICAL")
@@ -50,7 +46,7 @@ def log_error_signatures(heads: DataFrame) -> DataFrame:
     """Count warnings and errors by their message, with quoted texts and numbers masked."""
     return (
         heads.where(F.col("level").isin("WARNING", *ERROR_LEVELS))
-        .groupBy("level", _signature(F.col("message")).alias("signature"))
+        .groupBy("level", signature(F.col("message")).alias("signature"))
         .agg(
             F.count("*").alias("entries"),
             F.count_distinct("source").alias("sources"),
@@ -60,81 +56,6 @@ def log_error_signatures(heads: DataFrame) -> DataFrame:
     )
 
 
-def log_templates(
-    heads: DataFrame,
-    min_variants: int = 3,
-    rare_share: float = 0.001,
-    recent: timedelta = timedelta(days=1),
-) -> DataFrame:
-    """Learn the message templates of all sources, marking the rare and the recently appeared.
-
-    Quoted texts (``<s>``) and numbers or lists of them (``<n>``) are masked first, which reduces
-    the log to its distinct shapes. Other variable words (``<*>``) are then learned from those.
-    """
-    masked = F.regexp_replace(_signature(F.col("message")), r"-?<n>(?:[\s,.:/-]++<n>)*+", "<n>")
-    totals = [
-        F.sum("entries").alias("entries"),
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.min("first_line_id").alias("first_line_id"),
-    ]
-    sightings = heads.select(
-        "level",
-        F.trim(F.regexp_replace(masked, r"\s+", " ")).alias("shape"),
-        "source",
-        F.lit(1).alias("entries"),
-        F.col("logged_at").alias("first_at"),
-        F.col("logged_at").alias("last_at"),
-        F.col("line_id").alias("first_line_id"),
-    )
-    usage = materialize(sightings.groupBy("level", "shape", "source").agg(*totals))
-    learned = _generalise(checkpoint(usage.select("shape").distinct()), min_variants)
-    templates = (
-        lookup(usage, learned, ["shape"], "left")
-        .groupBy("level", F.coalesce("template", "shape").alias("template"))
-        .agg(F.count_distinct("source").alias("sources"), *totals)
-    )
-    overall = usage.agg(F.struct(*totals)).scalar()
-    share = F.col("entries") / F.col("overall.entries")
-    return templates.withColumn("overall", overall).select(
-        *templates.columns,
-        share.alias("share"),
-        (share < rare_share).alias("is_rare"),
-        (shifted("first_at", recent) > F.col("overall.last_at")).alias("is_new"),
-    )
-
-
-def _signature(message: Column) -> Column:
+def signature(message: Column) -> Column:
+    """A message with its quoted texts masked as ``<s>`` and its numbers as ``<n>``."""
     return F.regexp_replace(F.regexp_replace(message, "'[^']*'", "<s>"), "[0-9]+", "<n>")
-
-
-def _generalise(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """The ``template`` of each shape in which some words turn out to be variable.
-
-    Shapes with the same first word and length form a family. A word is variable if at most one
-    in ``min_variants`` of the family has it at its position. A shape that would lose half of its
-    words is left alone: it is a different message, and hiding it would defeat the purpose.
-    """
-    words = F.split("shape", " ")
-    members = shapes.withColumn("family", F.struct(words[0], F.size(words)))
-    placed = members.select(
-        "family", F.md5("shape").alias("digest"), F.posexplode(words).alias("position", "word")
-    )
-    slot = ["family", "position", "word"]
-    family_sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
-    support = lookup(placed.groupBy(*slot).count(), family_sizes, ["family"])
-    variable = support.where(F.col("count") * min_variants <= F.col("family_size"))
-    positions = (
-        lookup(placed, variable, slot, "left_semi")
-        .groupBy("digest")
-        .agg(F.collect_list("position").alias("variable"))
-    )
-
-    def mask(word: Column, position: Column) -> Column:
-        return F.when(F.array_contains("variable", position), "<*>").otherwise(word)
-
-    return (
-        shapes.join(positions, F.md5("shape") == F.col("digest"))
-        .where(F.size("variable") * 2 < F.size(words))
-        .select("shape", F.array_join(F.transform(words, mask), " ").alias("template"))
-    )

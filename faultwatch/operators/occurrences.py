@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from faultwatch.functions.lifecycle import is_open_at
 from faultwatch.functions.text import clean_text, is_blank
 from faultwatch.primitives.columns import computed_once
-from faultwatch.primitives.graph import follow_to_roots
+from faultwatch.primitives.graph import follow_to_roots, links_above
 from faultwatch.primitives.joins import lookup
 from faultwatch.session import materialize
 
@@ -98,10 +98,7 @@ def incident_roots(occurrences: DataFrame) -> DataFrame:
     in a loop or leading into one. Only occurrences with a parent take part in the search.
     """
     identifiers = occurrences.select(F.col("occurrence_id").alias("node")).distinct()
-    claimed = occurrences.select("occurrence_id", "parent_id").toDF("node", "parent").dropna()
-    parents = claimed.select("parent").distinct().join(identifiers.toDF("parent"), "parent")
-    links = lookup(claimed, parents, ["parent"], "left_semi").distinct()
-    descendants = follow_to_roots(links)
+    descendants = follow_to_roots(_to_known_parents(_claimed_links(occurrences), identifiers))
     sizes = descendants.dropna().groupBy("root").agg((F.count("*") + 1).alias("size"))
     in_families = lookup(descendants, sizes, ["root"], "left").unionByName(
         sizes.withColumns({"node": F.col("root"), "depth": F.lit(0)})
@@ -116,6 +113,28 @@ def incident_roots(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def roots_of(chosen: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The ``root_id`` that `incident_roots` gives the ``chosen`` ones, tracing only their ancestry."""
+    nodes = chosen.select(F.col("occurrence_id").alias("node"))
+    ancestry = materialize(links_above(nodes, _claimed_links(occurrences)))
+    identifiers = occurrences.select(F.col("occurrence_id").alias("node"))
+    traced = follow_to_roots(_to_known_parents(ancestry, identifiers))
+    root = F.when(F.col("has_parent"), F.col("root")).otherwise(F.col("node"))
+    return nodes.join(traced.withColumn("has_parent", F.lit(True)), "node", "left").select(
+        F.col("node").alias("occurrence_id"), root.alias("root_id")
+    )
+
+
+def _claimed_links(occurrences: DataFrame) -> DataFrame:
+    return occurrences.select("occurrence_id", "parent_id").toDF("node", "parent").dropna()
+
+
+def _to_known_parents(links: DataFrame, identifiers: DataFrame) -> DataFrame:
+    named = links.select("parent").distinct()
+    known = lookup(identifiers.toDF("parent"), named, ["parent"], "left_semi").distinct()
+    return lookup(links, known, ["parent"], "left_semi").distinct()
+
+
 def _without_copies(occurrences: DataFrame) -> DataFrame:
     if "occurrence_id" not in occurrences.columns:
         raise ValueError("occurrence_id is needed to tell copies from look-alike occurrences")

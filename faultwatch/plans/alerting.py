@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch.jobs.delivery import Delivery
+from faultwatch.jobs.redelivery import Redelivery
 from faultwatch.jobs.senders import DryRunSender
 from faultwatch.operators import alerts, messaging
-from faultwatch.operators.occurrences import active_occurrences
 from faultwatch.operators.run_health import unreachable_runs
-from faultwatch.operators.snapshots import impact_breakdown, snapshot_delta
+from faultwatch.operators.run_history import sla_announcements
+from faultwatch.operators.snapshots import counts_at_both
 from faultwatch.plans import sql_parts as sql
-from faultwatch.plans.deltas import IMPACT_BREAKDOWN_SQL, SNAPSHOT_DELTA_SQL
-from faultwatch.plans.inputs import CURRENT_RUN, LIFETIME, PREVIOUS_RUN, read_critical
+from faultwatch.plans.deltas import SNAPSHOT_DELTA_SQL
+from faultwatch.plans.inputs import (
+    CURRENT_RUN,
+    LIFETIME,
+    PREVIOUS_RUN,
+    read_calendar,
+    read_critical,
+)
 from faultwatch.session import scratch_folder
 from faultwatch.sources.tables import read_table
 from faultwatch.storage.outbox import Outbox
@@ -29,21 +36,22 @@ def format_alerts(
 ) -> DataFrame:
     """Write a Markdown alert for each critical group whose count changed between two instants."""
     critical = read_critical(spark, data_dir, "regional", "scope", "impact", *LIFETIME)
-    current = impact_breakdown(active_occurrences(critical, as_of))
-    previous = impact_breakdown(active_occurrences(critical, since))
-    return alerts.format_alerts(snapshot_delta(current, previous), current).select(
+    return alerts.format_changes(counts_at_both(critical, since, as_of)).select(
         "regional", "asset_group", "signed_delta", "group_markdown", "scope_lines", "impact", "text"
     )
 
 
 FORMAT_ALERTS_SQL = f"""
-WITH scopes AS (
+WITH breakdown AS (
+    WITH {sql.ACTIVE}
+    SELECT regional, asset_group, scope, count(*) AS open_count, sum(impact) AS impact,
+           nullif(count(*) FILTER ({sql.AGE} > 480), 0) AS breached
+    FROM active GROUP BY ALL),
+scopes AS (
     SELECT regional AS place, asset_group AS name, count(*) AS scope_lines,
-           string_agg(format('⚡ {{}}: {{}} open, impact {{}}',
-                             coalesce({sql.markdown("scope")}, 'no scope'), open_count,
-                             coalesce(impact::VARCHAR, 'unknown')),
+           string_agg(concat_ws(', ', {sql.SCOPE_LINE}, '⏰ ' || breached || ' past SLA'),
                       chr(10) ORDER BY scope NULLS FIRST) AS lines
-    FROM ({IMPACT_BREAKDOWN_SQL}) GROUP BY ALL)
+    FROM breakdown GROUP BY ALL)
 SELECT regional, asset_group, printf('%+d', delta) AS signed_delta,
        {sql.markdown("asset_group")} AS group_markdown, coalesce(scope_lines, 0) AS scope_lines,
        impact,
@@ -57,6 +65,47 @@ WHERE delta <> 0
 """
 
 
+def sla_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn once when critical occurrences near their SLA limit, and once when they breach it."""
+    critical = read_critical(spark, data_dir, "regional", "scope", "impact", "loaded_at", *LIFETIME)
+    outbox = Outbox(spark, scratch_folder(spark, "outbox"))
+    outbox.enqueue(alerts.sla_alerts(sla_announcements(critical, read_calendar(spark, data_dir))))
+    return outbox.read().select(
+        "run_id",
+        "regional",
+        "asset_group",
+        "stage",
+        F.col("current_count").alias("occurrence_count"),
+        "impact",
+        F.col("deadline").alias("first_deadline"),
+        "text",
+    )
+
+
+SLA_ALERTS_SQL = f"""
+WITH {sql.CRITICAL}, {sql.REACHABLE_RUNS},
+announced AS (
+    SELECT *, if({sql.minutes("opened_at", "as_of")} > 480, 'breached', 'due_soon') AS stage
+    FROM critical JOIN runs ON {sql.open_at("as_of")} AND loaded_at <= as_of
+    WHERE {sql.minutes("opened_at", "as_of")} > 360
+    QUALIFY run_id = min(run_id) OVER (PARTITION BY occurrence_id, stage)),
+scopes AS (
+    SELECT run_id, regional, asset_group, stage, scope, count(*) AS open_count,
+           sum(impact) AS impact, min(opened_at) + INTERVAL 480 MINUTE AS deadline
+    FROM announced GROUP BY ALL)
+SELECT run_id, regional, asset_group, stage, sum(open_count)::BIGINT AS occurrence_count,
+       sum(impact)::BIGINT AS impact, min(deadline) AS first_deadline,
+       concat_ws(chr(10),
+                 format('{{}} *SLA* `{{}}` {{}}', if(stage = 'breached', '⏰', '⏳'), stage,
+                        {sql.markdown("asset_group")}),
+                 '📍 ' || {sql.markdown("regional")},
+                 string_agg({sql.SCOPE_LINE}, chr(10) ORDER BY scope NULLS FIRST),
+                 strftime(timezone('UTC', min(deadline)), 'First deadline: %Y-%m-%d %H:%M UTC'))
+           AS text
+FROM scopes GROUP BY run_id, regional, asset_group, stage
+"""
+
+
 def contingency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue an alert, naming the last good run, for each run whose source was unreachable."""
     outbox = Outbox(spark, scratch_folder(spark, "outbox"))
@@ -74,7 +123,8 @@ labelled AS (
     SELECT *, run_id || strftime(timezone('UTC', as_of), ' at %Y-%m-%d %H:%M UTC') AS label
     FROM extract_runs)
 SELECT f.source, f.run_id, f.as_of, g.run_id AS last_good_run_id, g.as_of AS last_good_at, f.error,
-       concat_ws(chr(10), '🚨 *Contingency* `' || f.source || '` could not be monitored',
+       concat_ws(chr(10),
+                 '🚨 *Contingency* `' || replace(f.source, '`', '''') || '` could not be monitored',
                  'Run ' || f.label || ' failed', 'Cause: ' || {sql.markdown("f.error")},
                  'Last good run: ' || coalesce(g.label, 'none')) AS text
 FROM (SELECT * FROM labelled WHERE NOT good) f
@@ -106,6 +156,42 @@ FROM (SELECT DISTINCT alert_id, run_id,
 """
 
 
+def alert_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse working off undelivered alerts: set aside the hopeless, and schedule the rest."""
+    sender = DryRunSender(messaging.MESSAGE_LIMIT)
+    schedule = Redelivery(spark, scratch_folder(spark, "redelivery"), sender).run(
+        read_table(spark, data_dir, "outbox"), read_table(spark, data_dir, "send_attempts")
+    )
+    return schedule.drop("reason")
+
+
+ALERT_REDELIVERY_SQL = f"""
+WITH RECURSIVE {sql.PIECES},
+undelivered AS MATERIALIZED (
+    SELECT alert_id, count(attempt_id) AS failures,
+           CASE WHEN bool_or(http_status BETWEEN 400 AND 499 AND http_status <> 429) THEN 'rejected'
+                WHEN failures >= 5 THEN 'exhausted' ELSE 'scheduled' END AS status,
+           created_at, max(attempted_at) AS last_tried_at
+    FROM (SELECT DISTINCT * FROM outbox)
+    LEFT JOIN (SELECT DISTINCT * FROM send_attempts) USING (alert_id)
+    GROUP BY alert_id, created_at HAVING count(*) FILTER (http_status = 200) = 0),
+queue AS MATERIALIZED (
+    SELECT alert_id, piece_count,
+           greatest(created_at, last_tried_at + to_minutes(1 << failures)) AS due_at,
+           row_number() OVER (ORDER BY due_at, alert_id) AS turn
+    FROM undelivered
+    JOIN (SELECT alert_id, max(piece_no) AS piece_count FROM pieces GROUP BY ALL) USING (alert_id)
+    WHERE status = 'scheduled'),
+walk(turn, send_at, seconds) AS (
+    SELECT turn, due_at, 3 * piece_count FROM queue WHERE turn = 1
+    UNION ALL
+    SELECT queue.turn, greatest(due_at, send_at + to_seconds(seconds)), 3 * piece_count
+    FROM walk JOIN queue ON queue.turn = walk.turn + 1)
+SELECT alert_id, failures, status, piece_count, due_at, send_at
+FROM undelivered LEFT JOIN (queue JOIN walk USING (turn)) USING (alert_id)
+"""
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the outbox with the send attempts, per run and kind of alert."""
     outbox = read_table(spark, data_dir, "outbox")
@@ -149,15 +235,8 @@ def alert_message_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return messaging.split_messages(read_table(spark, data_dir, "outbox"))
 
 
-ALERT_MESSAGE_SPLIT_SQL = r"""
-WITH RECURSIVE pieces(alert_id, piece_no, text, rest) AS (
-    SELECT DISTINCT alert_id, 0, '', text FROM outbox
-    UNION ALL
-    SELECT alert_id, piece_no + 1, piece, substr(rest, length(piece) + 1)
-    FROM (SELECT *, CASE WHEN length(rest) > 4096 AND contains(left(rest, 4096), chr(10))
-                         THEN regexp_extract(left(rest, 4096), '(?s).*\n')
-                         ELSE left(rest, 4096) END AS piece
-          FROM pieces WHERE piece_no = 0 OR rest <> ''))
+ALERT_MESSAGE_SPLIT_SQL = f"""
+WITH RECURSIVE {sql.PIECES}
 SELECT alert_id, piece_no, max(piece_no) OVER (PARTITION BY alert_id) AS piece_count, text
 FROM pieces WHERE piece_no > 0
 """

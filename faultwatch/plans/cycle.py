@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultwatch.jobs.delivery import Sender
 from faultwatch.jobs.fleet import FleetMonitor
@@ -17,6 +18,7 @@ from faultwatch.operators.messaging import MESSAGE_LIMIT
 from faultwatch.plans import sql_parts as sql
 from faultwatch.plans.deltas import BUILD_SNAPSHOT_SQL, SNAPSHOT_DELTA_SQL, build_snapshot
 from faultwatch.plans.inputs import (
+    ARCHIVE_CUTOFF,
     CURRENT_RUN,
     LIFETIME,
     PREVIOUS_RUN,
@@ -84,14 +86,14 @@ def monitor_run_from_files(
 ) -> DataFrame:
     """Do one cycle for every source from its own extract, workbook and state file."""
     folder = scratch_folder(spark, "fleet")
-    comparison = FleetMonitor(spark, f"{folder}/state", f"{folder}/output").run(
+    result = FleetMonitor(spark, f"{folder}/state", f"{folder}/output").run(
         run_id=int(as_of.timestamp()),
         as_of=as_of,
         lines=read_table(spark, data_dir, "extract_lines"),
         saves=read_table(spark, data_dir, "workbooks"),
         files=read_table(spark, data_dir, "state_files"),
     )
-    return comparison.select(
+    return result.require_comparison().select(
         "source", "regional", "asset_group", "previous_count", "current_count", "delta"
     )
 
@@ -164,6 +166,24 @@ FROM (SELECT 'extract' AS stage, count(*) AS row_count FROM occurrences
 """
 
 
+def audit_archive(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """Archive the runs before an instant, twice over, and list which store holds each audit row."""
+    audit = AuditLog(spark, scratch_folder(spark, "audit"))
+    audit.append(read_table(spark, data_dir, "run_audit"))
+    audit.archive(cutoff=as_of)
+    audit.archive(cutoff=as_of)
+    archived = audit.read_archive().drop("audit_date").withColumn("store", F.lit("archive"))
+    return audit.read().withColumn("store", F.lit("live")).unionByName(archived)
+
+
+AUDIT_ARCHIVE_SQL = f"""
+SELECT *, if(max(as_of) OVER (PARTITION BY source, run_id) < {sql.instant(ARCHIVE_CUTOFF)}
+             AND run_id IS DISTINCT FROM max(run_id) FILTER (stage = 'extract' AND status = 'ok')
+                                         OVER (PARTITION BY source), 'archive', 'live') AS store
+FROM (SELECT DISTINCT * FROM run_audit)
+"""
+
+
 def _monitor(
     spark: SparkSession, data_dir: str, folder: str, send: Sender | None = None
 ) -> Monitor:

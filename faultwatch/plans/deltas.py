@@ -88,11 +88,7 @@ def snapshot_delta(
 ) -> DataFrame:
     """Show how each critical group's open occurrences changed between two instants."""
     critical = read_critical(spark, data_dir, "regional", "impact", *LIFETIME)
-    current, previous = (
-        snapshots.build_snapshot(occurrences.active_occurrences(critical, instant), instant)
-        for instant in (as_of, since)
-    )
-    return snapshots.snapshot_delta(current, previous)
+    return snapshots.compare_counts(snapshots.counts_at_both(critical, since, as_of))
 
 
 SNAPSHOT_DELTA_SQL = f"""

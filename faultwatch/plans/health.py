@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultwatch.operators import log_analysis, run_health
+from faultwatch.operators.log_templates import log_templates
 from faultwatch.plans import sql_parts as sql
-from faultwatch.sources.logs import entry_heads
+from faultwatch.sources.logs import entry_heads, log_entries
 from faultwatch.sources.tables import read_table
 
 
@@ -96,7 +97,12 @@ FROM heads WHERE level IN ('WARNING', 'ERROR', 'CRITICAL') GROUP BY ALL
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the logs' recurring message patterns, so that new kinds of failure stand out."""
-    return log_analysis.log_templates(_read_heads(spark, data_dir))
+    return log_templates(log_entries(read_table(spark, data_dir, "log_lines")))
+
+
+def debug_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the patterns of the verbose logs, whose logins, hosts and paths are not quoted."""
+    return log_templates(log_entries(read_table(spark, data_dir, "debug_lines")))
 
 
 def _read_heads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from faultwatch.sources.tables import read_table
 # The instants at which the queries look unless they are given others.
 PREVIOUS_RUN = datetime(2024, 1, 15, tzinfo=timezone.utc)
 CURRENT_RUN = datetime(2024, 1, 16, tzinfo=timezone.utc)
+ARCHIVE_CUTOFF = datetime(2024, 1, 17, tzinfo=timezone.utc)
 TRAINING_END = datetime(2024, 1, 22, tzinfo=timezone.utc)
 FORECAST_START = datetime(2024, 1, 25, tzinfo=timezone.utc)
 HISTORY_END = datetime(2024, 2, 1, tzinfo=timezone.utc)

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultwatch.operators import impact, occurrences, patterns
 from faultwatch.plans import sql_parts as sql
-from faultwatch.plans.inputs import CURRENT_RUN, HISTORY_END, LIFETIME, read_active, read_critical
+from faultwatch.plans.inputs import (
+    CURRENT_RUN,
+    HISTORY_END,
+    LIFETIME,
+    read_active,
+    read_clean,
+    read_critical,
+)
+from faultwatch.session import materialize
 from faultwatch.sources.tables import read_table
 
 
@@ -51,6 +59,48 @@ FROM days GROUP BY ALL
 """
 
 
+def continuity_indices(
+    spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END
+) -> DataFrame:
+    """Work out interruption hours and interruptions per customer, for every group and month."""
+    outages = read_clean(spark, data_dir, "asset_group", "impact", *LIFETIME)
+    counts = occurrences.clean_keys(read_table(spark, data_dir, "group_customers"))
+    return impact.continuity_indices(outages, counts, as_of)
+
+
+CONTINUITY_INDICES_SQL = f"""
+WITH {sql.CLEANED},
+spans AS (
+    SELECT asset_group, impact, timezone('UTC', opened_at) AS since,
+           timezone('UTC', least(closed_at, {sql.instant(HISTORY_END)})) AS until
+    FROM cleaned WHERE impact > 0 AND until > since),
+outages AS (
+    SELECT asset_group, month, sum(impact) FILTER (since >= month) AS interrupted,
+           sum(impact::DOUBLE / 3600e6 * (epoch_us(least(until, month + INTERVAL 1 MONTH))
+                                          - epoch_us(greatest(since, month)))) AS hours
+    FROM (SELECT *, unnest(range(date_trunc('month', since), until, INTERVAL 1 MONTH)) AS month
+          FROM spans)
+    GROUP BY ALL),
+counts AS (
+    SELECT {sql.clean("asset_group")} AS name, timezone('UTC', counted_at) AS counted, count_id,
+           customers
+    FROM group_customers WHERE customers > 0),
+months AS (
+    SELECT asset_group, month FROM outages
+    UNION SELECT name, date_trunc('month', counted) FROM counts),
+served AS (
+    SELECT *, (SELECT customers FROM counts
+               WHERE name = asset_group AND counted < month + INTERVAL 1 MONTH
+               ORDER BY counted DESC, count_id DESC LIMIT 1) AS customers
+    FROM months WHERE asset_group IS NOT NULL)
+SELECT asset_group, month::DATE AS month_start, customers,
+       coalesce(interrupted, 0)::BIGINT AS customers_interrupted,
+       coalesce(hours, 0) AS customer_hours, customer_hours / customers AS hours_per_customer,
+       customers_interrupted / customers AS interruptions_per_customer
+FROM served LEFT JOIN outages USING (asset_group, month)
+"""
+
+
 def peak_open_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the moment at which each regional had the most critical occurrences open."""
     critical = read_critical(spark, data_dir, "regional", "impact", *LIFETIME)
@@ -142,8 +192,9 @@ FROM nodes LEFT JOIN trees USING (occurrence_id)
 
 def open_incidents(spark: SparkSession, data_dir: str, as_of: datetime = CURRENT_RUN) -> DataFrame:
     """Report each fault once, with the open critical occurrences and groups that hang on it."""
-    active = read_active(spark, data_dir, as_of, "impact")
-    return patterns.open_incidents(active, incident_roots(spark, data_dir))
+    active = materialize(read_active(spark, data_dir, as_of, "impact"))
+    roots = occurrences.roots_of(active, read_table(spark, data_dir, "occurrences"))
+    return patterns.open_incidents(active, roots)
 
 
 OPEN_INCIDENTS_SQL = f"""

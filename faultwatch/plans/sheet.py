@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultwatch.operators import criticality, group_names
+from faultwatch.operators.occurrences import clean_keys
 from faultwatch.plans import sql_parts as sql
 from faultwatch.plans.inputs import read_clean
 from faultwatch.session import materialize, scratch_folder
 from faultwatch.sources import workbooks
+from faultwatch.sources.extracts import parse_extract_lines
 from faultwatch.sources.tables import read_table
 from faultwatch.storage.parts import publish
 
@@ -108,10 +110,21 @@ def workbook_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the groups on which a source's latest workbook disagrees with the central sheet."""
-    in_use = workbooks.open_latest_workbooks(read_table(spark, data_dir, "workbooks"))
-    sheet = read_table(spark, data_dir, "criticality")
-    return criticality.sheet_drift(workbooks.sheet_rows(in_use, "source"), sheet)
+    """Find the groups on which a source's latest workbook disagrees with the central sheet.
+
+    A source is expected to list the groups that its extracts or its earlier workbooks name.
+    """
+    saves = read_table(spark, data_dir, "workbooks")
+    opened = materialize(workbooks.open_workbooks(saves))
+    latest = opened.join(workbooks.latest_workbook_ids(saves), "workbook_id", "left_semi")
+    listed = workbooks.sheet_rows(opened, "source").select("source", "conjunto")
+    extracted = parse_extract_lines(read_table(spark, data_dir, "extract_lines"))
+    return criticality.sheet_drift(
+        in_use=latest.select("source", (F.col("status") == workbooks.VALID).alias("is_valid")),
+        copies=workbooks.sheet_rows(latest, "source"),
+        served=clean_keys(extracted.select("source", "asset_group").union(listed)),
+        sheet=read_table(spark, data_dir, "criticality"),
+    )
 
 
 # DuckDB counts edits in bytes, so these statements hold for names that are ASCII but for accents.

@@ -45,6 +45,10 @@ TREND = """
          WHEN current_count > previous_count THEN 'up'
          WHEN current_count < previous_count THEN 'down' ELSE 'same' END"""
 
+SCOPE_LINE = f"""
+    format('⚡ {{}}: {{}} open, impact {{}}', coalesce({markdown("scope")}, 'no scope'), open_count,
+           coalesce(impact::VARCHAR, 'unknown'))"""
+
 SHEET = f"""
 sheet AS (
     SELECT {clean("conjunto")} AS asset_group, {flagged("critico")} AS is_critical
@@ -90,6 +94,17 @@ run_changes AS (
           FROM snapshots JOIN successors USING (run_id) WHERE next_id IS NOT NULL)
     GROUP BY ALL HAVING delta <> 0)"""
 
+# Recursive. Gives the pieces of each alert from 1 up, after a row numbered 0.
+PIECES = r"""
+pieces(alert_id, piece_no, text, rest) AS (
+    SELECT DISTINCT alert_id, 0, '', text FROM outbox
+    UNION ALL
+    SELECT alert_id, piece_no + 1, piece, substr(rest, length(piece) + 1)
+    FROM (SELECT *, CASE WHEN length(rest) > 4096 AND contains(left(rest, 4096), chr(10))
+                         THEN regexp_extract(left(rest, 4096), '(?s).*\n')
+                         ELSE left(rest, 4096) END AS piece
+          FROM pieces WHERE piece_no = 0 OR rest <> ''))"""
+
 EXTRACT_RUNS = """
 extract_runs AS (
     SELECT source, run_id, min(as_of) AS as_of, bool_or(status = 'ok') AS good,

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from faultwatch.jobs.senders import DryRunSender
+from faultwatch.operators.messaging import MESSAGE_LIMIT
 from faultwatch.plans import sql_parts as sql
 from faultwatch.plans.ingestion import OCCURRENCE_UPSERT_SQL
 from faultwatch.plans.inputs import read_groups
@@ -11,6 +15,7 @@ from faultwatch.session import materialize, scratch_folder
 from faultwatch.sources.tables import read_table, table_source
 from faultwatch.streaming.change_feed import ImpactEscalations, OpenCounts, SlaBreaches
 from faultwatch.streaming.extracts import ExtractMerge
+from faultwatch.streaming.fleet import FleetWatch
 from faultwatch.streaming.monitor import MonitorStream
 from faultwatch.streaming.openings import Bursts, HighImpactAlerts, SurgeWindows
 from faultwatch.streaming.replay import Feed, replay
@@ -29,6 +34,24 @@ WITH {sql.CRITICAL}, {sql.REACHABLE_RUNS}, {sql.RUN_BY_RUN} SELECT * FROM run_ch
 """
 
 
+def fleet_watch(
+    spark: SparkSession,
+    data_dir: str,
+    critical_flags: Sequence[str] = ("SIM", "S", "X"),
+    sla_minutes: int = 240,
+) -> DataFrame:
+    """Watch every source as its extracts land, and list each change and each failed run."""
+    job = FleetWatch(
+        spark,
+        scratch_folder(spark, "fleet"),
+        lambda: read_table(spark, data_dir, "workbooks"),
+        send=DryRunSender(MESSAGE_LIMIT),
+        sla_minutes=sla_minutes,
+        critical_flags=critical_flags,
+    )
+    return replay(job, Feed(read_table(spark, data_dir, "extract_lines"), "as_of"))
+
+
 def stream_high_impact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each critical occurrence of high impact as it arrives."""
     job = HighImpactAlerts(spark, scratch_folder(spark, "impact"), _groups(spark, data_dir))

@@ -66,6 +66,7 @@ class AwkwardTables:
             "log_lines": self.shuffled(self.log_lines()),
             "outbox": self.with_copies(self.outbox()),
             "send_attempts": self.with_copies(self.attempts()),
+            "group_customers": self.with_copies(self.customer_counts()),
         }
 
     def shuffled(self, rows) -> list:
@@ -215,3 +216,9 @@ class AwkwardTables:
         for number in range(500):
             alert_id = f"{self.pick([9, *(self.random.randrange(270) for _ in 'ab')]):x}"
             yield number, alert_id, self.instant(5, 16), self.pick([200, 200, 400, 429, None])
+
+    def customer_counts(self):
+        month_starts = [at("00:00", day=1), at("00:00", day=1) + timedelta(days=31)]
+        for number in range(60):
+            counted_at = self.pick([self.instant(14_400, 12), *month_starts]) + self.pick(NUDGES)
+            yield number, self.pick(GROUPS), counted_at, self.pick([None, -1, 0, 3, 40, 500])

@@ -7,6 +7,8 @@ from faultwatch.jobs.fleet import FleetMonitor
 from faultwatch.plans import sql_parts as sql
 from faultwatch.plans.cycle import monitor_run_from_files
 from faultwatch.plans.ingestion import scan_criticality, workbook_validation
+from faultwatch.plans.streams import fleet_watch
+from faultwatch.streaming.fleet import FleetWatch
 from tests.support import assert_same_table, at, frame, run_sql, tuples
 from tests.workbook_files import HEADER, workbook
 
@@ -61,7 +63,7 @@ def inputs(spark):
         ("good", 0, at("09:00"), False, "[]"),
         ("cut", 0, at("08:00"), True, state(("NORTE", "ALFA", 7))),
         ("corrupt", 0, at("07:00"), True, "[]"),
-        ("corrupt", 0, at("08:00"), True, "[{"),
+        ("corrupt", 0, at("08:00"), True, '[{"open_count":1,"regional":{"a":1,"a":2}}]'),
     ]
     tables = (schemas.EXTRACT_LINES, lines), (schemas.WORKBOOKS, saves), (
         schemas.STATE_FILES, files
@@ -75,7 +77,7 @@ def test_sources_fail_one_by_one_and_each_keeps_its_own_baseline(spark, tmp_path
     fleet = FleetMonitor(spark, str(tmp_path / "state"), str(tmp_path / "output"))
 
     def run(run_id, time):
-        comparison = fleet.run(run_id, at(time), *inputs)
+        comparison = fleet.run(run_id, at(time), *inputs).comparison
         return tuples(comparison, "source", "asset_group", "previous_count", "current_count")
 
     expected = [("first", "ALFA", 0, 1), ("good", None, 4, 0), ("good", "ALFA", 3, 1)]
@@ -138,3 +140,59 @@ def test_the_fleet_run_matches_sql_over_the_decoded_workbooks(spark, data_root):
     expected = run_sql(folder, statement, **decoded)
     assert expected.num_rows > 0
     assert_same_table(monitor_run_from_files(spark, folder).toArrow(), expected)
+
+
+def test_the_fleet_watch_matches_sql_over_the_decoded_workbooks(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    statement = f"""
+    WITH {sql.EXTRACTS}, {sql.DATA_LINES},
+    expected AS (
+        SELECT source, as_of FROM extracts
+        UNION SELECT source, as_of FROM workbooks, (SELECT DISTINCT as_of FROM extracts)),
+    runs AS (
+        SELECT r.source, r.as_of, workbook_id,
+               CASE WHEN e.status IS DISTINCT FROM 'complete' THEN 'extract'
+                    WHEN b.status IS DISTINCT FROM 'valid' THEN 'workbook' END AS problem
+        FROM expected r LEFT JOIN extracts e USING (source, as_of)
+        LEFT JOIN (SELECT * FROM workbooks JOIN verdicts USING (workbook_id, source)) b
+            ON b.source = r.source AND saved_at <= r.as_of
+        QUALIFY row_number() OVER (PARTITION BY r.source, r.as_of
+                                   ORDER BY saved_at DESC, workbook_id DESC) = 1),
+    good AS (
+        SELECT *, lead(as_of) OVER (PARTITION BY source ORDER BY as_of) AS next_as_of
+        FROM runs WHERE problem IS NULL),
+    listed AS (
+        SELECT {sql.CLEAN_KEYS} FROM data_lines WHERE problem IS NULL
+        QUALIFY line_id = max(line_id) OVER (PARTITION BY source, as_of, occurrence_id)),
+    counted AS (
+        SELECT * FROM listed JOIN good g USING (source, as_of)
+        WHERE {sql.open_at("as_of")} AND asset_group IN (
+            SELECT {sql.clean("conjunto")} FROM cells
+            WHERE workbook_id = g.workbook_id AND {sql.clean("critico")} IN ('SIM', 'S', 'X')))
+    SELECT source, as_of, NULL::VARCHAR AS problem, regional, asset_group,
+           sum(now)::BIGINT AS current_count, sum(2 * now - 1)::BIGINT AS delta,
+           count(*) FILTER (late) AS breached
+    FROM (SELECT source, as_of, regional, asset_group, 1 AS now,
+                 {sql.minutes("opened_at", "as_of")} > 240 AS late FROM counted
+          UNION ALL
+          SELECT source, next_as_of, regional, asset_group, 0, false
+          FROM counted WHERE next_as_of IS NOT NULL)
+    GROUP BY ALL HAVING delta <> 0
+    UNION ALL BY NAME SELECT source, as_of, problem FROM runs WHERE problem IS NOT NULL
+    """
+    decoded = {
+        "cells": scan_criticality(spark, folder), "verdicts": workbook_validation(spark, folder)
+    }
+    expected = run_sql(folder, statement, **decoded)
+    assert set(expected["problem"].to_pylist()) == {None, "extract", "workbook"}
+    assert_same_table(fleet_watch(spark, folder).toArrow(), expected)
+
+
+def test_a_repeated_batch_adds_nothing_and_late_extracts_are_set_aside(spark, tmp_path, inputs):
+    lines, saves = (rows.where("source = 'good'") for rows in inputs[:2])
+    job = FleetWatch(spark, str(tmp_path), lambda: saves)
+    job.apply(lines.where(lines.as_of == at("12:00")), 0)
+    for _ in range(2):
+        job.apply(lines.where(lines.as_of != at("12:00")), 1)
+    assert tuples(job.read()) == [("good", at("14:00"), None, "NORTE", "ALFA", 1, 1, 0)]
+    assert set(tuples(job.late_lines.read(), "as_of", "problem")) == {(at("10:00"), "late")}

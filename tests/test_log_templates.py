@@ -1,4 +1,6 @@
-from faultwatch.plans.health import log_template_mining
+import pytest
+
+from faultwatch.plans.health import debug_template_mining, log_template_mining
 from tests.support import tuples, write_tables
 
 
@@ -22,3 +24,32 @@ def test_templates_absorb_variable_words_but_leave_a_new_failure_standing(spark,
         ("INFO", "connected to <*> in <n> s", 900, 2, False, False),
         ("WARNING", "group <s> has no flag", 100, 2, False, False),
     ]
+
+
+@pytest.mark.parametrize("states", ["refused reset", "refused reset closed lost busy stale"])
+def test_a_new_word_or_exception_in_an_old_message_stands_out(spark, tmp_path, states):
+    # The log is made up for the test.
+    def crash(exception):
+        return ["CRITICAL - run aborted", "Traceback (most recent call last):", "  x()", exception]
+
+    def dated(day, texts):
+        return [f"2024-01-{day} 10:00:00,000 - {t}" if " - " in t else t for t in texts]
+
+    routine = [f"ERROR - database connection {state}" for state in states.split()] * 300
+    lines = dated(10, routine + crash("OSError: disk 3 is full") * 40)
+    lines += dated(15, ["ERROR - database connection hijacked", *crash("MemoryError"), ""])
+    rows = [(number, "east", line) for number, line in enumerate(lines)]
+
+    templates = log_template_mining(spark, write_tables(tmp_path, log_lines=rows))
+    assert tuples(templates.where("is_new"), "template", "entries") == [
+        ("database connection hijacked", 1),
+        ("run aborted | MemoryError", 1),
+    ]
+
+
+def test_unquoted_values_do_not_multiply_the_templates(spark, data_root):
+    templates = debug_template_mining(spark, str(data_root / "sf0.1")).toPandas()
+    assert 100 < len(templates) < 250 < templates.variants.sum() / 10
+    assert {"warehouse link refused by <host>", "warehouse link reset by <host>"} <= set(
+        templates.template
+    )

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from faultwatch.jobs.landing import distinct_by_date
 from faultwatch.operators.occurrences import clean_keys
 from faultwatch.plans.catalog import QUERIES
 from faultwatch.sources import extracts
@@ -26,6 +27,16 @@ def test_a_snapshot_scans_only_open_occurrences_and_needed_columns(plan):
     }
 
 
+@pytest.mark.parametrize("name", ["snapshot_delta", "format_alerts"])
+def test_two_instants_are_compared_in_one_scan(plan, name):
+    assert sum("occurrences.parquet" in line for line in plan(name).splitlines()) == 1
+
+
+def test_landing_shuffles_its_rows_once(spark, data_root):
+    rows = read_table(spark, str(data_root / "sf0.001"), "occurrences")
+    assert executed_plan(distinct_by_date(rows)).count("Exchange") == 1
+
+
 def test_the_top_ten_are_cut_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan("dispatch_priority"))
 

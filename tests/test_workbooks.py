@@ -1,3 +1,5 @@
+import zipfile
+
 import pytest
 
 from faultwatch import schemas
@@ -6,7 +8,7 @@ from faultwatch.plans.ingestion import scan_criticality, workbook_validation
 from faultwatch.plans.sheet import sheet_drift, workbook_changes
 from faultwatch.sources import xlsx
 from faultwatch.sources.tables import SchemaError
-from faultwatch.sources.workbooks import WorkbookSource
+from faultwatch.sources.workbooks import WorkbookSource, open_workbooks
 from tests.support import at, frame, tuples, write_tables
 from tests.workbook_files import HEADER, package, workbook
 
@@ -72,14 +74,18 @@ def test_addresses_are_optional_and_formulas_give_their_stored_result():
     assert xlsx.read_columns(content, HEADER) == ([], [(2, "A\tB", "S")])
 
 
-def test_damage_anywhere_in_a_file_raises_only_the_expected_errors():
-    content = workbook(SHEET)
-    for position in range(len(content)):
-        damaged = content[:position] + bytes([content[position] ^ 0x0F]) + content[position + 1 :]
-        try:
-            assert xlsx.read_columns(damaged, HEADER) == ([], SHEET_ROWS)
-        except xlsx.DAMAGE:
-            continue
+@pytest.mark.parametrize("codec", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_damage_anywhere_in_a_file_stops_no_other_and_gives_no_wrong_rows(spark, codec):
+    content = workbook(SHEET, codec=codec)
+    damaged = [
+        content[:position] + bytes([content[position] ^ 0x0F]) + content[position + 1 :]
+        for position in range(len(content))
+    ]
+    saves = [(n, "east", at("01:00"), data) for n, data in enumerate([content, *damaged])]
+    opened = open_workbooks(frame(spark, schemas.WORKBOOKS, saves)).orderBy("workbook_id").collect()
+    assert opened[0].status == "valid"
+    assert {book.status for book in opened} == {"valid", "unreadable"}
+    assert all(book.rows == (SHEET_ROWS if book.status == "valid" else []) for book in opened)
 
 
 def test_validation_names_what_is_wrong_and_which_file_is_in_use(spark, saves_dir):
@@ -126,19 +132,27 @@ def test_changes_skip_invalid_saves_and_an_empty_sheet_removes_everything(spark,
     ]
 
 
-def test_drift_compares_only_the_latest_copy_with_the_central_sheet(spark, tmp_path):
-    central = [("a", "SIM"), ("b", "SIM"), ("c", "NÃO"), ("elsewhere", "SIM")]
+def test_drift_finds_wrong_flags_absent_groups_and_sources_without_a_usable_copy(spark, tmp_path):
+    central = [(name, "SIM") for name in ("a", "b", "dropped", "new", "elsewhere")] + [("c", "NÃO")]
     copy = [("A", "N"), ("a", "s"), ("b", "X"), ("c", "SIM"), ("d", "SIM"), ("e", "NÃO")]
     saves = [
-        (1, "east", at("01:00"), workbook([HEADER, ("old", "SIM")])),
+        (1, "east", at("01:00"), workbook([HEADER, ("old", "SIM"), ("dropped", "SIM")])),
         (2, "east", at("02:00"), workbook([HEADER, *copy])),
         (3, "west", at("02:00"), b""),
     ]
-    folder = write_tables(tmp_path, workbooks=saves, criticality=central)
+    lines = [
+        (number, source, at("03:00"), f"1;{group};;;;15/01/2024 01:00:00;")
+        for number, (source, group) in enumerate([("east", " New"), ("east", "z"), ("south", "a")])
+    ]
+    folder = write_tables(tmp_path, workbooks=saves, criticality=central, extract_lines=lines)
     assert tuples(sheet_drift(spark, folder)) == [
         ("east", "B", "unwatched"),
         ("east", "C", "overwatched"),
         ("east", "D", "unlisted"),
+        ("east", "DROPPED", "absent"),
+        ("east", "NEW", "absent"),
+        ("south", None, "no_workbook"),
+        ("west", None, "invalid_workbook"),
     ]
 
 
