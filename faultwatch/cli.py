@@ -1,4 +1,4 @@
-"""The command line: do a monitoring cycle, or run one of the ready-made queries."""
+"""The command line: monitor a warehouse or a fleet, or run one of the ready-made queries."""
 
 from __future__ import annotations
 
@@ -7,27 +7,41 @@ import inspect
 import json
 import logging
 import os
+import pkgutil
+import re
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
-from string import Template
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from faultwatch import schemas
+from faultwatch.functions.lifecycle import SLA_MINUTES
+from faultwatch.functions.text import CRITICAL_FLAGS
+from faultwatch.jobs.delivery import Delivery, Drained, Sender
 from faultwatch.jobs.monitor import Monitor
 from faultwatch.jobs.senders import ChatSender
+from faultwatch.operators.messaging import MESSAGE_LIMIT
 from faultwatch.plans.catalog import QUERIES
 from faultwatch.session import build_session
+from faultwatch.sources.files import read_workbook_files, stream_extract_files
 from faultwatch.sources.logs import LOG_FORMAT, RUN_FINISHED, RUN_STARTED
 from faultwatch.sources.tables import Source, TableSource
 from faultwatch.sources.workbooks import WorkbookSource
-from faultwatch.storage.audit import FAILED
+from faultwatch.storage.audit import AuditLog
+from faultwatch.streaming.fleet import FleetWatch
+from faultwatch.streaming.job import read_arrivals
+from faultwatch.streaming.monitor import MonitorStream
 
 _log = logging.getLogger("faultwatch")
 
 
+class UsageError(ValueError):
+    """The command cannot start with the options or the configuration that it was given."""
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
     parser = _parser()
@@ -36,19 +50,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in QUERIES.items():
             print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
         return 0
-    if options.command == "cycle":
-        return _cycle(spark or build_session(), options)
-
-    query = QUERIES[options.name]
-    instants = {name: value for name in ("since", "as_of") if (value := getattr(options, name))}
-    for name in instants.keys() - inspect.signature(query).parameters:
-        parser.error(f"{options.name} does not take --{name.replace('_', '-')}")
-    result = query(spark or build_session(), options.data, **instants)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
-    return 0
+    try:
+        return options.run(spark or build_session(), options)
+    except UsageError as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,13 +61,41 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the ready-made queries")
 
-    cycle = commands.add_parser("cycle", help="do one monitoring cycle; exits with 1 if it fails")
+    cycle = commands.add_parser("cycle", help="do one monitoring cycle")
+    cycle.set_defaults(run=_cycle)
     cycle.add_argument("config", type=Path, help="JSON file of sources, folders and chat")
     cycle.add_argument("--as-of", type=_instant, help="instant to look at (default: now)")
     cycle.add_argument("--run-id", type=int, help="default: the instant in epoch seconds")
-    cycle.add_argument("--log-file", help="append the log here instead of to standard error")
+
+    watch = commands.add_parser("watch", help="do a cycle for every run announced in a folder")
+    watch.set_defaults(run=_watch)
+    watch.add_argument("config", type=Path, help="the same file as for cycle")
+    watch.add_argument("--runs", required=True, help="folder where monitor_runs Parquet files land")
+
+    fleet = commands.add_parser("fleet", help="monitor many sources from the files that they land")
+    fleet.set_defaults(run=_fleet)
+    fleet.add_argument("--extracts", required=True, help="folder of source=S/as_of=T/*.txt")
+    fleet.add_argument("--workbooks", required=True, help="folder of source=S/*.xlsx")
+    fleet.add_argument("--state", required=True, help="folder for snapshots, outbox and audit")
+    fleet.add_argument("--critical-flags", nargs="+", default=CRITICAL_FLAGS, metavar="FLAG")
+    fleet.add_argument("--sla-minutes", type=int, default=SLA_MINUTES)
+    fleet.add_argument("--max-senders", type=int, help="most tasks that send at once")
+    channel = fleet.add_mutually_exclusive_group(required=True)
+    channel.add_argument("--chat", nargs=2, metavar=("URL", "ID"), help="both may hold ${NAME}")
+    channel.add_argument("--sender", help="module:name of a function send(alert_id, text)")
+
+    for continuous in (watch, fleet):
+        continuous.add_argument("--interval", help="such as '1 minute' (default: catch up and stop)")
+    for monitor in (cycle, watch, fleet):
+        monitor.add_argument("--log-file", help="append the log here instead of to standard error")
+
+    archive = commands.add_parser("archive", help="move old runs from the audit to its archive")
+    archive.set_defaults(run=_archive)
+    archive.add_argument("audit", help="the audit's folder")
+    archive.add_argument("--before", type=_instant, required=True, help="runs before this move")
 
     query = commands.add_parser("query", help="run a ready-made query")
+    query.set_defaults(run=_query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder of <table>.parquet")
     query.add_argument("--as-of", type=_instant, help="instant to look at")
@@ -76,25 +109,97 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> int:
+    query = QUERIES[options.name]
+    instants = {name: value for name in ("since", "as_of") if (value := getattr(options, name))}
+    for name in instants.keys() - inspect.signature(query).parameters:
+        raise UsageError(f"{options.name} does not take --{name.replace('_', '-')}")
+    result = query(spark, options.data, **instants)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+    return 0
+
+
 def _cycle(spark: SparkSession, options: argparse.Namespace) -> int:
-    config = json.loads(options.config.read_text("utf-8"), object_hook=_fill_from_environment)
-    chat = config.pop("chat", None)
-    sources = {name: _source(config.pop(name)) for name in ("occurrences", "sheet")}
-    monitor = Monitor(spark, send=ChatSender(**chat) if chat else None, **sources, **config)
+    monitor = Monitor(spark, **_read_config(options.config))
     as_of = options.as_of or datetime.now(timezone.utc).replace(microsecond=0)
     run_id = int(as_of.timestamp()) if options.run_id is None else options.run_id
     with _logged_execution(options.log_file):
-        return int(monitor.run(run_id, as_of).status == FAILED)
+        result = monitor.run(run_id, as_of)
+    _report(result.drained)
+    return int(result.needs_attention)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
+    config = _read_config(options.config)
+    state, output = (f"{config.pop(name)}/watch" for name in ("state_dir", "output_dir"))
+    send, max_senders = config.pop("send"), config.pop("max_senders", None)
+    delivery = send and Delivery(spark, f"{output}/attempts", send, max_senders, MESSAGE_LIMIT)
+    job = MonitorStream(spark, state, delivery=delivery, **config)
+    return _follow(job, read_arrivals(spark, options.runs, schemas.MONITOR_RUNS), options)
+
+
+def _fleet(spark: SparkSession, options: argparse.Namespace) -> int:
+    chat = options.chat and _fill_from_environment(dict(zip(("url", "chat_id"), options.chat)))
+    job = FleetWatch(
+        spark,
+        options.state,
+        lambda: read_workbook_files(spark, options.workbooks),
+        send=_sender(chat, options.sender),
+        max_senders=options.max_senders,
+        sla_minutes=options.sla_minutes,
+        critical_flags=options.critical_flags,
+    )
+    return _follow(job, stream_extract_files(spark, options.extracts), options)
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> int:
+    print(f"{AuditLog(spark, options.audit).archive(options.before)} rows archived")
+    return 0
+
+
+def _follow(job: MonitorStream | FleetWatch, stream: DataFrame, options: argparse.Namespace) -> int:
+    with _logged_execution(options.log_file):
+        job.deliver()
+        job.start(stream, interval=options.interval).awaitTermination()
+    _report(job.drained)
+    return int(job.drained.refused > 0)
+
+
+def _report(drained: Drained) -> None:
+    print(f"{drained.sent} alerts sent, {drained.refused} refused ({drained.rejected} for good)")
+
+
+def _read_config(file: Path) -> dict:
+    """The arguments of a `Monitor`."""
+    config = json.loads(file.read_text("utf-8"), object_hook=_fill_from_environment)
+    send = _sender(config.pop("chat", None), config.pop("sender", None))
+    sources = {name: _source(config[name]) for name in ("occurrences", "sheet")}
+    return {**config, **sources, "send": send}
 
 
 def _fill_from_environment(section: dict) -> dict:
     """Replace ``${NAME}`` in values, so that credentials can stay out of the file."""
+
+    def value_of(reference: re.Match) -> str:
+        if reference[1] not in os.environ:
+            raise UsageError(f"the environment variable {reference[1]} is not set")
+        return os.environ[reference[1]]
+
     return {
-        key: Template(value).safe_substitute(os.environ) if isinstance(value, str) else value
+        key: re.sub(r"\$\{(\w+)\}", value_of, value) if isinstance(value, str) else value
         for key, value in section.items()
     }
 
 
+def _sender(chat: dict | None, function_name: str | None) -> Sender | None:
+    if function_name:
+        return pkgutil.resolve_name(function_name)
+    return ChatSender(**chat) if chat else None
+
+
 def _source(section: dict) -> Source:
     if section["format"] == "xlsx":
         return WorkbookSource(section["options"]["path"])

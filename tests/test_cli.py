@@ -1,6 +1,9 @@
 import json
+import os
 import re
+import sys
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,7 +14,8 @@ from faultwatch.plans.catalog import QUERIES
 from faultwatch.sources.logs import entry_heads
 from faultwatch.storage.outbox import Outbox
 from tests import example
-from tests.support import frame, tuples, write_tables
+from tests.support import at, frame, tuples, write_parquet, write_tables
+from tests.test_files import write
 from tests.workbook_files import HEADER, workbook
 
 
@@ -68,3 +72,75 @@ def test_cycles_run_from_a_config_file_and_leave_a_readable_log(spark, tmp_path,
     lines = [(number, "own", line) for number, line in enumerate(log.read_text().splitlines())]
     executions = log_run_summary(entry_heads(frame(spark, schemas.LOG_LINES, lines)))
     assert [outcome for _, outcome in tuples(executions, "line_id", "outcome")] == ["ok", "failed"]
+
+
+@pytest.fixture
+def chat(tmp_path, monkeypatch):
+    """A folder that stands in for a chat, as ``stub_chat:send``. It refuses until it is made."""
+    folder = tmp_path / "chat"
+    stub = SimpleNamespace(send=lambda alert_id, text: (folder / alert_id).write_text(text, "utf-8"))
+    monkeypatch.setitem(sys.modules, "stub_chat", stub)
+    return folder
+
+
+@pytest.fixture
+def config(tmp_path, data):
+    def write_config(**settings):
+        tables = {"occurrences": "occurrences", "sheet": "criticality"}
+        for role, table in tables.items():
+            settings[role] = {"format": "parquet", "options": {"path": f"{data}/{table}.parquet"}}
+        folders = {"state_dir": str(tmp_path / "state"), "output_dir": str(tmp_path / "output")}
+        (tmp_path / "monitor.json").write_text(json.dumps(settings | folders))
+        return str(tmp_path / "monitor.json")
+
+    return write_config
+
+
+def test_an_unset_variable_stops_the_command(spark, config, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["cycle", config(chat={"url": "${NO_SUCH_VARIABLE}", "chat_id": "1"})], spark)
+    assert "NO_SUCH_VARIABLE is not set" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["cycle", "watch"])
+def test_a_monitor_fails_until_its_alerts_are_sent(spark, tmp_path, config, chat, capsys, command):
+    write_parquet(tmp_path / "runs" / "1.parquet", schemas.MONITOR_RUNS, [(1, at("10:00"), True)])
+    options = {"cycle": ["--as-of", "2024-01-15T10:00"], "watch": ["--runs", str(tmp_path / "runs")]}
+    arguments = [command, config(sender="stub_chat:send"), *options[command]]
+    assert main(arguments, spark) == 1
+    chat.mkdir()
+    assert main(arguments, spark) == 0
+    assert capsys.readouterr().out.splitlines() == [
+        "0 alerts sent, 4 refused (0 for good)",
+        "4 alerts sent, 0 refused (0 for good)",
+    ]
+
+
+def test_the_fleet_command_goes_from_folders_of_files_to_a_sender(spark, tmp_path, chat, capsys):
+    def land(hour, *lines):
+        folder = tmp_path / "extracts" / "source=east" / f"as_of=2024-01-15T{hour}%3A00%3A00Z"
+        write(folder / "extract.txt", "\n".join([*lines, f"END;{len(lines)}"]).encode())
+
+    for source in ("east", "west"):
+        sheet = tmp_path / "workbooks" / f"source={source}" / "sheet.xlsx"
+        write(sheet, workbook([HEADER, ("alfa", "x"), ("beta", "SIM")]))
+        os.utime(sheet, (0, at("00:00").timestamp()))
+    folders = [f"--{name}={tmp_path / name}" for name in ("extracts", "workbooks", "state")]
+    settings = ["--critical-flags", "X", "--sla-minutes", "60", "--sender", "stub_chat:send"]
+
+    land("10", "1;alfa;N;local;5;15/01/2024 08:00:00;", "2;beta;N;local;5;15/01/2024 08:00:00;")
+    assert main(["fleet", *folders, *settings], spark) == 1
+    chat.mkdir()
+    land("12")
+    assert main(["fleet", *folders, *settings], spark) == 0
+    assert capsys.readouterr().out.splitlines()[-1] == "4 alerts sent, 0 refused (0 for good)"
+    *changes, first_failure, second_failure = sorted(f.read_text("utf-8") for f in chat.iterdir())
+    assert changes == [
+        "🔺 *+1* ALFA (1 open)\n📍 N\n⚡ LOCAL: 1 open, impact 5, ⏰ 1 past SLA",
+        "🔻 *-1* ALFA (0 open)\n📍 N",
+    ]
+    assert "`west`" in first_failure and "Run 2 at 2024-01-15 12:00" in second_failure
+
+    audit = str(tmp_path / "state" / "output" / "audit")
+    assert main(["archive", audit, "--before", "2024-01-15T11:00"], spark) == 0
+    assert capsys.readouterr().out == "3 rows archived\n"
