@@ -30,7 +30,7 @@ def map_chunks(
     compute: Callable[[pa.Array], Sequence[pa.Array]],
     columns: str,
 ) -> DataFrame:
-    """Add ``columns`` (in DDL) that ``compute`` derives from chunks of binary or array ``values``."""
+    """Add the DDL ``columns`` that ``compute`` gives for chunks of binary or array ``values``."""
     packed = pack(rows, keep, values=values)
     added = StructType.fromDDL(columns)
     names = [CARRIED, *added.names]

@@ -39,7 +39,7 @@ _QUERIES_PER_STEP = 128
 
 @dataclass(frozen=True)
 class CollisionSearch:
-    """Finds a pair at exactly ``min_cosine`` with probability ``recall``, closer ones more surely."""
+    """Finds a pair at ``min_cosine`` with probability ``recall``, and closer ones more surely."""
 
     min_cosine: float = 0.93
     recall: float = 0.999

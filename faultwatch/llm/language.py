@@ -131,7 +131,10 @@ def fit_language_model(
     """
     spectrum = Spectrum(longest_gram, _folding())
     sample = _draw_sample(labelled, text, label, id_column, rows_per_language)
-    languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
+    labels = sample.select("label").distinct().take(landmarks + 1)
+    languages = tuple(sorted(row.label for row in labels))
+    if len(languages) > landmarks:
+        raise ValueError(f"there are more languages than the {landmarks} landmarks")
     if not languages:
         return LanguageModel((), spectrum, None)
 
@@ -188,8 +191,8 @@ def _folding() -> np.ndarray:
     return folding
 
 
-def _draw_sample(labelled: DataFrame, text: str, label: str, id_column: str, size: int) -> DataFrame:
-    rows = labelled.select(
+def _draw_sample(docs: DataFrame, text: str, label: str, id_column: str, size: int) -> DataFrame:
+    rows = docs.select(
         F.col(label).cast("string").alias("label"),
         F.col(text).alias("text"),
         F.pmod(F.xxhash64(id_column, text), F.lit(1 << 53)).alias("draw"),

@@ -57,7 +57,7 @@ _CREATIVE_COMMONS = [
     *_names("cc-by-nc-nd", "cc", "cc by (nc nd|nd nc)"),
     *_names("cc-by-nc-nd", "commons", f"{_ATTRIBUTION} {_NC} {_ND}"),
     *_names("cc-by-nc-nd", "creativecommons", f"{_DEED} by (nc nd|nd nc)"),
-    *_names("cc-by-nc-nd", "namensnennung", "namensnennung nicht ?kommerziell keine bearbeitung(en)?"),
+    *_names("cc-by-nc-nd", "namensnennung", r"namensnennung nicht ?kommerziell keine \S+"),
     *_names("cc-by-nc-nd", "commerciale", "pas d utilisation commerciale pas de modification"),
     *_names("cc-by-nc-nd", "nocomercial", "nocomercial (sinderivadas|sinobraderivada)"),
     *_names("cc-by-nc-sa", "cc", "cc by (nc sa|sa nc)"),
@@ -126,7 +126,7 @@ _PERMISSIVE = [
     *_names("mit", "mit", "mit (x11 |expat |style )?licen[cs]ed?", "licen(se|ce|cia|ça) mit"),
     *_names("mit", "mit", "mit lizenz", "opensource org licenses? mit", "license identifier mit"),
     *_names("mit", "expat", "expat licen[cs]e"),
-    *_wording("mit", "hereby", "permission is hereby granted free of charge to any person obtaining"),
+    *_wording("mit", "hereby", "permission is hereby granted free of charge to any person"),
     *_wording("mit", "portions", "shall be included in all copies or substantial portions"),
     *_names("x11", "x11", "x11 licen[cs]e"),
     *_wording("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
@@ -140,7 +140,7 @@ _PERMISSIVE = [
     *_names("bsd-2-clause", "bsd freebsd", "(simplified bsd|freebsd) licen[cs]e"),
     *_names("bsd-3-clause", "bsd", "bsd (3|three) clause", "(3|three) clause bsd"),
     *_names("bsd-3-clause", "bsd", "(new|modified|revised) bsd licen[cs]e"),
-    *_wording("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this"),
+    *_wording("bsd-3-clause", "endorse", "be used to endorse or promote products derived from"),
     *_names("bsd-4-clause", "bsd", "bsd (4|four) clause", "((4|four) clause|original) bsd"),
     *_wording("bsd-4-clause", "mentioning", "all advertising materials mentioning features or use"),
     *_mentions("bsd", "bsd", "bsd (style |like )?licen[cs]ed?", "licen(se|ce|cia) bsd"),
@@ -253,7 +253,8 @@ _RIGHTS = [
     *_wording("unlicense", "unencumbered", "unencumbered software released into the public domain"),
     *_names("public-domain", "domain", "public domain mark"),
     *_names("public-domain", "creativecommons", "creativecommons org publicdomain mark"),
-    *_rules("public-domain", NAME, "domain", "(released|placed|dedicated) (in|into|to) the public domain"),
+    *_rules("public-domain", NAME, "domain", "(released|placed) (in|into) the public domain"),
+    *_rules("public-domain", NAME, "domain", "(released|dedicated) to the public domain"),
     *_rules("public-domain", NAME, "domain", "this (work|file|code|text) is in the public domain"),
     *_rules("public-domain", MENTION, "copyright", "no known copyright( restrictions)?"),
     *_rules("public-domain", MENTION, "reserved", "no rights reserved"),
@@ -273,12 +274,13 @@ _RIGHTS = [
     *_rules("proprietary", NAME, "agreement", "end user licen[cs]e agreement"),
     *_rules("proprietary", MENTION, "eula", "eula"),
     *_wording("proprietary", "reproduced", r"no part of this \S+ may be reproduced"),
-    *_wording("proprietary", "copying", r"unauthori[sz]ed copying( \S+){0,8} is strictly prohibited"),
+    *_wording("proprietary", "copying", r"unauthori[sz]ed copying( \S+){0,10} prohibited"),
     *_wording("proprietary", "rewritten", "may not be published broadcast rewritten or"),
     *_wording("proprietary", "licensed", "software is licensed not sold"),
-    *_rules("non-commercial", MENTION, "commercial noncommercial", "non ?commercial (use|purposes) only"),
+    *_rules("non-commercial", MENTION, "commercial", "non commercial (use|purposes) only"),
+    *_rules("non-commercial", MENTION, "noncommercial", "noncommercial (use|purposes) only"),
     *_rules("non-commercial", MENTION, "commercial", "not for commercial use"),
-    *_wording("no-training", "training", r"not be used for( \S+){0,3} (ai|machine learning) training"),
+    *_wording("no-training", "training", "not be used for (ai|machine learning|model) training"),
     *_wording("no-training", "train", "not be used to train (ai|machine learning|language models)"),
     *_wording("no-training", "mining", "including (those|rights) for text and data mining"),
 ]

@@ -105,9 +105,7 @@ def mix_sources(
     are left out. Repeated rows count as separate documents.
     """
     tokens = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
-    rows = pack(
-        docs, keep, id=F.col(id_column), source=F.col(source), n_tokens=tokens.cast("long")
-    )
+    rows = pack(docs, keep, id=F.col(id_column), source=F.col(source), n_tokens=tokens.cast("long"))
     dealt = _deal_into_blocks(rows, block_rows, seed)
     blocks = materialize(dealt.groupBy("block").agg(F.sum("n_tokens").alias("block_tokens")))
     schedule = _schedule(blocks, _budgets(blocks, target), seed)

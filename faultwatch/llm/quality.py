@@ -91,7 +91,8 @@ def assess_quality(
     # By chance alone, n words over k + 1 bins diverge by k / (8 n ln 2) bits on average.
     noise = F.try_divide(F.lit(rules.common_words / (8 * math.log(2))), "n_words")
     word_strain = F.col("word_distance") ** 2 / (rules.max_word_distance**2 + noise)
-    word_strain = F.when(F.col("n_words") >= rules.min_words_for_word_test, word_strain).otherwise(0)
+    long_enough = F.col("n_words") >= rules.min_words_for_word_test
+    word_strain = F.when(long_enough, word_strain).otherwise(0)
     char_strain = (F.col("char_distance") / rules.max_char_distance) ** 2
     divergence = F.when(char_strain > word_strain, "odd_characters").otherwise("odd_words")
     reason = (

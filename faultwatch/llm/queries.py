@@ -69,7 +69,9 @@ FROM split LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
 """
 
 
-def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_encoding(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     vocabulary = read_vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return encode_pieces(read_documents(spark, data_dir), vocabulary, verify=True, keep=["doc_id"])
@@ -121,7 +123,9 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_classes(read_documents(spark, data_dir), shingle_words=3, max_distance=2)
 
 
-def temperature_mix(spark: SparkSession, data_dir: str, target: MixTarget = MixTarget()) -> DataFrame:
+def temperature_mix(
+    spark: SparkSession, data_dir: str, target: MixTarget = MixTarget()
+) -> DataFrame:
     """Which documents a mix with flatter source weights uses, how often, and in what order."""
     return mix_sources(read_documents(spark, data_dir), target, keep=["doc_id", "source"])
 

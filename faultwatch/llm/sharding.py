@@ -184,7 +184,8 @@ def _move(choices: DataFrame, quotas: Mapping[Move, int], shards: int, wishing:
     )
     table = [quotas.get(divmod(move, shards), 0) for move in range(shards * shards)]
     admitted = F.col("rank") <= _longs(table)[F.col("shard") * shards + F.col("target")]
-    moved = ranked.rows().select("node", F.when(admitted, F.col("target")).otherwise(F.col("shard")))
+    new_shard = F.when(admitted, F.col("target")).otherwise(F.col("shard"))
+    moved = ranked.rows().select("node", new_shard)
     return choices.where(F.col("target").isNull()).select("node", "shard").union(moved)
 
 

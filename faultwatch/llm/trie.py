@@ -43,7 +43,7 @@ class DoubleArrayTrie:
                 check[base[state] + byte] = state
                 pending.append((base[state] + byte, depth + 1, branch))
         size = len(taken)
-        return cls(_dense(base, size, 0), _dense(check, size, NOTHING), _dense(value, size, NOTHING))
+        return cls(_dense(base, size, default=0), _dense(check, size), _dense(value, size))
 
     def step(self, states: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each state goes on its byte, and whether that step exists."""
@@ -67,7 +67,7 @@ def _claim(taken: bytearray, children: list[int]) -> int:
     return base
 
 
-def _dense(entries: Mapping[int, int], size: int, default: int) -> np.ndarray:
+def _dense(entries: Mapping[int, int], size: int, default: int = NOTHING) -> np.ndarray:
     array = np.full(size, default, np.int64)
     array[list(entries)] = list(entries.values())
     return array

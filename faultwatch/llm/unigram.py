@@ -71,7 +71,8 @@ class UnigramCodec:
         texts = pc.binary_join(surfaces, b"")
         if not self.adds_leading_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        without_first = pc.binary_replace_slice(texts, 0, 1, b"")
+        return pc.if_else(pc.starts_with(texts, " "), without_first, texts)
 
     def _best_paths(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         # By offset: the last piece of the best path from its segment's start up to there.
@@ -111,7 +112,8 @@ class UnigramCodec:
             while len(at):
                 states, exists = self.trie.step(states, data.take(at, mode="clip"))
                 alive = np.flatnonzero(exists & (at < limit))
-                at, limit, before, states = at[alive] + 1, limit[alive], before[alive], states[alive]
+                at, states = at[alive] + 1, states[alive]
+                limit, before = limit[alive], before[alive]
                 offer(at, before, self.trie.value[states])
             unfinished = starts + 1 < ends
             starts, ends = starts[unfinished] + 1, ends[unfinished]
@@ -119,9 +121,8 @@ class UnigramCodec:
 
     def _search_one(self, segment: bytes) -> list[int]:
         """The same search for a single segment: the last piece of the best path to each byte."""
-        base, check, value, scores, byte_ids = map(
-            memoryview, (self.trie.base, self.trie.check, self.trie.value, self.scores, self.byte_ids)
-        )
+        base, check, value = map(memoryview, (self.trie.base, self.trie.check, self.trie.value))
+        scores, byte_ids = memoryview(self.scores), memoryview(self.byte_ids)
         best, last = [0.0] + [-np.inf] * len(segment), [NOTHING] * (len(segment) + 1)
 
         def offer(start: int, stop: int, piece: int) -> None:

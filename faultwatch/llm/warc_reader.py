@@ -10,6 +10,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultwatch.llm.batches import CHUNK_SIZE, chunks
 
@@ -48,7 +49,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     framed = (
         streamed.select(*columns)
         .union(whole.select(*columns))
-        .mapInArrow(_frame, "file string, head binary, http_head binary, payload binary, intact boolean")
+        .mapInArrow(_frame, from_arrow_schema(_FRAMED))
         .withColumns({name: _as_text(name) for name in ("head", "http_head")})
     )
     is_field_list = _header("Content-Type").startswith("application/warc-fields")

@@ -85,8 +85,8 @@ def _find_revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
         .agg(F.min("capture").alias("original"), F.count("*").alias("captures"))
         .where(F.col("captures") > 1)
     )
-    repeats = lookup(digests.drop("capture"), originals, ["digest"])
-    return materialize(repeats.where(F.col("key") != F.col("original.key")).select("key", "original"))
+    repeats = lookup(digests, originals, ["digest"]).where(F.col("key") != F.col("original.key"))
+    return materialize(repeats.select("key", "original").distinct())
 
 
 def _response_or_revisit() -> Column:

@@ -82,6 +82,7 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
-    vectors = spark.createDataFrame([(1, [1.0], 1, "x", "y")] * 2, f"{COLUMNS}, id string, kept string")
+    rows = [(1, [1.0], 1, "x", "y")] * 2
+    vectors = spark.createDataFrame(rows, f"{COLUMNS}, id string, kept string")
     assert tuples(embedding_classes(vectors)) == [(1, 1, 1, True)] * 2
     assert embedding_classes(vectors.limit(0)).count() == 0

@@ -30,7 +30,7 @@ def test_held_out_documents_are_predicted_without_their_labels(spark, tmp_path,
 
 def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     # Made-up training texts.
-    labelled = {"the cat sat": "en", "a hat, the end": "en", "le chat est là": "fr", "où est-il": "fr"}
+    labelled = {"the cat sat": "en", "a hat, the end": "en", "le chat": "fr", "où est-il": "fr"}
     rows = [dict(doc_id=n, text=t, lang=lang) for n, (t, lang) in enumerate(labelled.items())]
     fitted = fit_language_model(docs_from(spark, rows), ridge=0.1)
 
@@ -59,7 +59,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_the_end_of_a_very_long_text_counts(spark, model, documents):
-    german = next(row["text"] for row in documents if row["lang"] == "de" and len(row["text"]) > 2000)
+    german = next(r["text"] for r in documents if r["lang"] == "de" and len(r["text"]) > 2000)
     found = identify_languages(docs_of(spark, ["the " * 200_000 + german]), model).first()
     assert found.lang_pred == "de"
 

@@ -60,7 +60,7 @@ def test_matches_carry_their_place_and_version(spark):
 
 
 def test_suppression_equals_comparing_all_pairs(spark):
-    patterns = [("a b", 1), ("a b c", 1), ("b c", 1), ("a b", 1), ("c d", 2), ("d", 3), ("b c a", 2)]
+    patterns = zip(["a b", "a b c", "b c", "a b", "c d", "d", "b c a"], [1, 1, 1, 1, 2, 3, 2])
     rules = [Rule(f"r{n}", level, (p[0],), p) for n, (p, level) in enumerate(patterns)]
     texts = ["a b", "a b c", "a b c d", "b c a b d", "a b x b c x c d a b c a"]
     found = find_licenses(docs_of(spark, texts), rules).collect()

@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from faultwatch.llm import queries
 from faultwatch.llm.language import fit_language_model, identify_languages
 from faultwatch.llm.licenses import scan_licenses
 from faultwatch.llm.mixing import mix_sources
 from faultwatch.llm.piece_model import read_vocabulary
 from faultwatch.llm.pieces import encode_pieces
 from faultwatch.llm.quality import assess_quality
+from faultwatch.llm.queries import BYTE_LEVEL_TOKENIZER, PIECE_MODEL, tokenizer_file
 from faultwatch.llm.sharding import links_between_copies, shard_documents
 from faultwatch.llm.simhash import simhash_classes
 from faultwatch.llm.token_counts import count_tokens
@@ -35,14 +35,8 @@ OPERATORS = {
     "simhash": (simhash_classes, 4),
     "mixing": (mix_sources, 2),
     "sharding": (lambda docs: shard_documents(docs, links_between_copies(docs), 40), 4),
-    "pieces": (
-        lambda docs: encode_pieces(docs, read_vocabulary(queries.tokenizer_file(queries.PIECE_MODEL))),
-        4,
-    ),
-    "tokens": (
-        lambda docs: count_tokens(docs, queries.tokenizer_file(queries.BYTE_LEVEL_TOKENIZER)),
-        4,
-    ),
+    "pieces": (lambda docs: encode_pieces(docs, read_vocabulary(tokenizer_file(PIECE_MODEL))), 4),
+    "tokens": (lambda docs: count_tokens(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER)), 4),
 }
 
 

@@ -97,4 +97,5 @@ def test_a_model_that_loses_text_is_refused(tmp_path, vocabulary):
 
 
 def test_encoding_needs_no_shuffle(spark, data_root):
-    assert "Exchange" not in executed_plan(queries.piece_encoding(spark, str(data_root / "sf0.001")))
+    encoded = queries.piece_encoding(spark, str(data_root / "sf0.001"))
+    assert "Exchange" not in executed_plan(encoded)

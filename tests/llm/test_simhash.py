@@ -39,7 +39,7 @@ def test_classes_equal_comparing_all_pairs(spark, tmp_path, documents):
     roots = smallest_reachable(links)
     found = queries.simhash_duplicates(spark, write_documents(tmp_path, corpus(texts)))
     assert tuples(found) == [
-        (n, f"{value:016x}", roots.get(n, n), roots.get(n, n) == n) for n, value in enumerate(prints)
+        (n, f"{bits:016x}", roots.get(n, n), roots.get(n, n) == n) for n, bits in enumerate(prints)
     ]
 
 
