@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     channel.add_argument("--sender", help="module:name of a function send(alert_id, text)")
 
     for continuous in (watch, fleet):
-        continuous.add_argument("--interval", help="such as '1 minute' (default: catch up and stop)")
+        continuous.add_argument("--interval", help="such as '1 minute' (default: catch up, stop)")
     for monitor in (cycle, watch, fleet):
         monitor.add_argument("--log-file", help="append the log here instead of to standard error")
 

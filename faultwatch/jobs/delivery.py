@@ -110,14 +110,15 @@ class Delivery:
         if not parts and not backlog:
             return Drained()
         alerts = self._backlog.read([backlog]).union(outbox.read(parts).select(*_MESSAGE.names))
-        carried = self._progress.read([self._progress.part(last_pass)])
-        # There are passes after the marker only if a drain stopped halfway.
-        unsettled = self._attempts.parts(after=last_pass)
-        this_pass = self._pass(alerts, carried.union(self._attempts.read(unsettled)))
-
-        attempts = carried.union(self._attempts.read([*unsettled, this_pass]))
-        is_rejected = F.col("outcome") == REJECTED
-        sent, rejected = attempts.agg(F.count_if(completes_alert()), F.count_if(is_rejected)).first()
+        earlier = self._progress.read([self._progress.part(last_pass)])
+        if interrupted := self._attempts.parts(after=last_pass):
+            made = self._attempts.read(interrupted).join(alerts, "alert_id", "left_semi")
+            earlier = earlier.union(made)
+        this_pass = self._pass(alerts, earlier)
+
+        attempts = earlier.union(self._attempts.read([this_pass]))
+        is_sent, is_rejected = completes_alert(), F.col("outcome") == REJECTED
+        sent, rejected = attempts.agg(F.count_if(is_sent), F.count_if(is_rejected)).first()
         waiting = sum(part.row_count for part in (backlog, *parts) if part) - sent - rejected
         if rejected:
             reasons = attempts.where(is_rejected).withColumnsRenamed(
@@ -125,7 +126,7 @@ class Delivery:
             )
             self._dead_letters.write(alerts.join(reasons, "alert_id"), this_pass.number)
         if waiting:
-            finished = attempts.where(completes_alert() | is_rejected).select("alert_id")
+            finished = attempts.where(is_sent | is_rejected).select("alert_id")
             receipts = attempts.where(F.col("outcome") == SENT)
             for table, rows in ((self._backlog, alerts), (self._progress, receipts)):
                 table.write(rows.join(finished, "alert_id", "left_anti"), this_pass.number)

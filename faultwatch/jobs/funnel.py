@@ -1,8 +1,8 @@
 """Auditing where a run's rows go, from the whole warehouse table down to the snapshot.
 
 The monitoring cycle reads only open occurrences. This job counts the steps before that as well,
-which takes a full scan, and so explains a snapshot that looks too small or too large. Each source is
-read once, so the counts agree with each other even while the warehouse changes.
+which takes a full scan, and so explains a snapshot that looks too small or too large. Each source
+is read once, so the counts agree with each other even while the warehouse changes.
 """
 
 from __future__ import annotations

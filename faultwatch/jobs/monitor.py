@@ -195,6 +195,6 @@ def deliver(delivery: Delivery | None, outbox: Outbox, run: RunRecorder) -> Drai
 
 
 def _land(table: PartTable, run: RunRecorder, compute: Callable[[], DataFrame]) -> Part:
-    """What an earlier try of the run landed for the same instant, or else what ``compute`` gives."""
+    """What an earlier try landed for the same run and instant, or else what ``compute`` gives."""
     part, instant = table.part(run.run_id), to_micros(run.as_of)
     return part if part and part.tag == instant else table.write(compute(), run.run_id, instant)

@@ -61,8 +61,9 @@ class Redelivery:
         unburied = alerts.join(self.dead_letters.read(), "alert_id", "left_anti")
         self.dead_letters.append(unburied.where(~is_scheduled))
 
-        start, step = F.unix_micros("send_at"), F.lit(to_micros(self._policy.piece_time))
-        instants = F.transform("pieces", lambda _, n: F.timestamp_micros(start + n.cast("long") * step))
+        start = F.unix_micros("send_at")
+        step = F.lit(to_micros(self._policy.piece_time)).cast("long")
+        instants = F.transform("pieces", lambda _, index: F.timestamp_micros(start + index * step))
         queue = (
             unsent_pieces(unburied.where(is_scheduled), own, MESSAGE_LIMIT)
             .repartitionByRange("send_at")

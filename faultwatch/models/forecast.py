@@ -41,7 +41,8 @@ def forecast_occurrences(
     week = checkpoint(_typical_week(past, checkpoint(_recorded_days(past))))
 
     regional = Window.partitionBy("regional")
-    factored = week.withColumn("rate", F.sum("usual").over(regional) / F.sum("hours").over(regional))
+    rate = F.sum("usual").over(regional) / F.sum("hours").over(regional)
+    factored = week.withColumn("rate", rate)
     for slot in ("hour_of_day", "weekday"):
         factored = lookup(factored, _common_factors(week, slot), [slot], "left")
         factored = factored.withColumn(f"{slot}_factor", _own_factor(slot)).drop("common")

@@ -26,8 +26,8 @@ def format_alerts(
 ) -> DataFrame:
     """Add the message ``text``, and the parts it is made of, to each row of a snapshot delta.
 
-    ``breakdown`` is the current snapshot per scope. It supplies the totals that ``delta`` lacks, and
-    gives the message one line for each scope::
+    ``breakdown`` is the current snapshot per scope. It supplies the totals that ``delta`` lacks,
+    and gives the message one line for each scope::
 
         🔺 *+2* VILA\\_NOVA (3 open)
         📍 NORTE
@@ -124,7 +124,7 @@ def high_impact_alerts(occurrences: DataFrame) -> DataFrame:
 
 
 def sla_alerts(announcements: DataFrame) -> DataFrame:
-    """One outbox row per run, key and ``stage`` of the `sla_announcements`, with a line per scope."""
+    """One outbox row per run, key and stage of the `sla_announcements`, with a line per scope."""
     identity = ["run_id", *SNAPSHOT_KEYS, "stage"]
     totals = [F.sum("impact").alias("impact"), F.min("deadline").alias("deadline")]
     scope = F.struct("scope", "open_count", "impact", F.lit(0).alias("breached"))

@@ -87,9 +87,9 @@ class RunCalendar:
         if self.is_chronological():
             return self.with_next_run(spans, F.col("since")).where(in_time)
         span = ["since", "until"]
-        distinct = spans.select(F.struct(*span).alias("span"), F.col("since").alias("as_of"), "until")
+        levels = spans.select(F.struct(*span).alias("span"), F.col("since").alias("as_of"), "until")
         firsts = (
-            self.at_every_run(distinct.where(in_time).distinct())
+            self.at_every_run(levels.where(in_time).distinct())
             .groupBy("span")
             .agg(F.min(F.struct("run_id", "as_of")).alias("run"))
         )

@@ -113,7 +113,8 @@ def _interruptions_by_month(occurrences: DataFrame, until: datetime) -> DataFram
         return F.unix_date(date).cast("long") * DAY
 
     within = F.least(end, micros(F.add_months(month, 1))) - F.greatest(start, micros(month))
-    months = F.sequence(first_month, _month(F.timestamp_micros(end - 1)), F.expr("INTERVAL 1 MONTH"))
+    last_month = _month(F.timestamp_micros(end - 1))
+    months = F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))
     return (
         occurrences.where((F.col("impact") > 0) & (F.col("opened_at") < until) & is_ever_open())
         .withColumn("month_start", F.explode(months))

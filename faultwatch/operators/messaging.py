@@ -74,6 +74,7 @@ def redelivery_schedule(
     )
     failures, rejected = F.zeroifnull("failures"), F.col("rejection").isNotNull()
     exhausted = failures >= policy.max_failures
+    status = F.when(rejected, REJECTED).when(exhausted, EXHAUSTED).otherwise(SCHEDULED)
     wait = (F.pow(2, failures) * to_micros(policy.wait)).cast("long")
     waited = F.timestamp_micros(F.unix_micros("last_tried_at") + wait)
     retry = {
@@ -86,7 +87,7 @@ def redelivery_schedule(
         .select(
             "alert_id",
             failures.alias("failures"),
-            F.when(rejected, REJECTED).when(exhausted, EXHAUSTED).otherwise(SCHEDULED).alias("status"),
+            status.alias("status"),
             F.when(rejected, F.format_string("refused with status %d", "rejection"))
             .when(exhausted, F.format_string("failed %d times", failures))
             .alias("reason"),

@@ -114,7 +114,7 @@ def incident_roots(occurrences: DataFrame) -> DataFrame:
 
 
 def roots_of(chosen: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The ``root_id`` that `incident_roots` gives the ``chosen`` ones, tracing only their ancestry."""
+    """The ``root_id`` that `incident_roots` gives the ``chosen``, tracing only their ancestry."""
     nodes = chosen.select(F.col("occurrence_id").alias("node"))
     ancestry = materialize(links_above(nodes, _claimed_links(occurrences)))
     identifiers = occurrences.select(F.col("occurrence_id").alias("node"))

@@ -81,14 +81,14 @@ def sla_announcements(
 
     A run sees what is loaded and still open at its instant, so either stage may pass unseen.
     """
-    breach = breach_instant(sla_minutes)
+    warning, breach = breach_instant(sla_minutes - warning_minutes), breach_instant(sla_minutes)
 
     def stage(name: str, start: Column, end: Column) -> Column:
         since = F.greatest(start, "loaded_at").alias("since")
         return F.struct(F.lit(name).alias("stage"), since, end.alias("until"))
 
     stages = F.array(
-        stage(DUE_SOON, breach_instant(sla_minutes - warning_minutes), F.least(breach, "closed_at")),
+        stage(DUE_SOON, warning, F.least(breach, "closed_at")),
         stage(BREACHED, breach, F.col("closed_at")),
     )
     spans = occurrences.select(

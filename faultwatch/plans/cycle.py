@@ -166,7 +166,9 @@ FROM (SELECT 'extract' AS stage, count(*) AS row_count FROM occurrences
 """
 
 
-def audit_archive(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+def audit_archive(
+    spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_CUTOFF
+) -> DataFrame:
     """Archive the runs before an instant, twice over, and list which store holds each audit row."""
     audit = AuditLog(spark, scratch_folder(spark, "audit"))
     audit.append(read_table(spark, data_dir, "run_audit"))

@@ -83,7 +83,8 @@ def candidate_pairs(
         all_candidates = all_candidates.unionByName(candidates)
 
     pairs = _pairs_by_deletions(
-        all_queries.where(length <= long_text + MAX_EDITS), all_candidates.where(length <= long_text)
+        all_queries.where(length <= long_text + MAX_EDITS),
+        all_candidates.where(length <= long_text),
     )
     for found in direct:
         pairs = pairs.union(found.select(*pairs.columns))

@@ -95,4 +95,5 @@ def _empty_files(files: DataFrame) -> DataFrame:
             "source": source and unquote(source[1]),
         }
 
-    return local_frame(spark, [describe(unquote(row.uri)) for row in unread.collect()], files.schema)
+    empty = [describe(unquote(row.uri)) for row in unread.collect()]
+    return local_frame(spark, empty, files.schema)

@@ -115,7 +115,7 @@ class TableSource:
         return reader.options(**self.options).load()
 
     def _in_own_zone(self, text: Column) -> Column:
-        """A time or a date gets the source's zone. Text with a zone, or garbage, is cast as it is."""
+        """A bare time or date gets the source's zone. Any other text is cast as it is."""
         endings = (f" {self.time_zone}", f" 00:00:00 {self.time_zone}")
         completed = (F.concat(F.trim(text), F.lit(end)).try_cast("timestamp") for end in endings)
         return F.coalesce(*completed, text.cast("timestamp"))

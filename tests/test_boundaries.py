@@ -14,10 +14,10 @@ TICK = timedelta(microseconds=1)
 
 @pytest.fixture
 def query(spark, tmp_path):
-    """Runs a query over the given tables, in which group A is critical unless they say otherwise."""
+    """Runs a query over the given tables, and a sheet on which group A is critical."""
 
     def run(name, *columns, **tables):
-        folder = write_tables(tmp_path, **{"criticality": [("A", "SIM")], **tables})
+        folder = write_tables(tmp_path, criticality=[("A", "SIM")], **tables)
         return tuples(QUERIES[name](spark, folder), *columns)
 
     return run
@@ -39,7 +39,11 @@ def test_the_cooldown_ends_after_exactly_six_hours_and_held_alerts_do_not_extend
     instants = [at("00:00"), at("00:00"), at("06:00") - TICK, at("06:00"), at("12:00") - TICK]
     outbox = [(name, 1, "change", "N", "A", "", time) for name, time in zip("abcde", instants)]
     assert query("alert_cooldown", outbox=outbox) == [
-        ("a", True, None), ("b", False, "a"), ("c", False, "a"), ("d", True, None), ("e", False, "d")
+        ("a", True, None),
+        ("b", False, "a"),
+        ("c", False, "a"),
+        ("d", True, None),
+        ("e", False, "d"),
     ]
 
 
@@ -75,7 +79,8 @@ def test_flapping_counts_reversals_across_quiet_runs(query):
     )
     calendar = runs("01:00", "02:00", "03:00", "04:00", "05:00", "06:00")
     # The runs count 1, 1, 0, 0, 1 and 2.
-    assert query("flapping_groups", occurrences=spans, monitor_runs=calendar) == [("N", "A", 4, 2, 1)]
+    flapping = query("flapping_groups", occurrences=spans, monitor_runs=calendar)
+    assert flapping == [("N", "A", 4, 2, 1)]
 
 
 def test_customer_hours_split_at_midnight_and_a_closing_on_it_adds_no_day(query):
@@ -89,9 +94,8 @@ def test_customer_hours_split_at_midnight_and_a_closing_on_it_adds_no_day(query)
 def test_a_group_is_not_major_once_exactly_eighty_percent_precede_it(query):
     impacts = {"X": 50, "Y": 30, "A": 15, "Z": 5}
     rows = [(n, name, "N", "local", impact) for n, (name, impact) in enumerate(impacts.items())]
-    assert query("criticality_review", "impact_rank", "asset_group", "advice", occurrences=rows) == [
-        (1, "X", "add"), (2, "Y", "add"), (3, "A", "review"), (4, "Z", "keep")
-    ]
+    review = query("criticality_review", "impact_rank", "asset_group", "advice", occurrences=rows)
+    assert review == [(1, "X", "add"), (2, "Y", "add"), (3, "A", "review"), (4, "Z", "keep")]
 
 
 def test_an_outage_spans_absent_runs_and_ends_at_a_retry_that_succeeds(query):
@@ -119,7 +123,9 @@ def test_sla_stages_begin_at_361_and_481_whole_minutes_and_are_announced_once(qu
 
 def test_continuity_splits_hours_at_the_month_and_a_count_on_it_holds_from_then(query):
     new_year = at("00:00", day=1)
-    spans = outages((new_year - timedelta(hours=2), at("03:00", day=1), 10), (at("23:00", 31), None, 5))
+    spans = outages(
+        (new_year - timedelta(hours=2), at("03:00", day=1), 10), (at("23:00", day=31), None, 5)
+    )
     counts = [(1, "a", new_year, 7), (2, "a", new_year, 50), (3, "a", at("00:00"), 0)]
     assert query("continuity_indices", occurrences=spans, group_customers=counts) == [
         ("A", date(2023, 12, 1), None, 10, 20.0, None, None),

@@ -78,7 +78,7 @@ def test_cycles_run_from_a_config_file_and_leave_a_readable_log(spark, tmp_path,
 def chat(tmp_path, monkeypatch):
     """A folder that stands in for a chat, as ``stub_chat:send``. It refuses until it is made."""
     folder = tmp_path / "chat"
-    stub = SimpleNamespace(send=lambda alert_id, text: (folder / alert_id).write_text(text, "utf-8"))
+    stub = SimpleNamespace(send=lambda name, text: (folder / name).write_text(text, "utf-8"))
     monkeypatch.setitem(sys.modules, "stub_chat", stub)
     return folder
 
@@ -105,8 +105,8 @@ def test_an_unset_variable_stops_the_command(spark, config, capsys):
 @pytest.mark.parametrize("command", ["cycle", "watch"])
 def test_a_monitor_fails_until_its_alerts_are_sent(spark, tmp_path, config, chat, capsys, command):
     write_parquet(tmp_path / "runs" / "1.parquet", schemas.MONITOR_RUNS, [(1, at("10:00"), True)])
-    options = {"cycle": ["--as-of", "2024-01-15T10:00"], "watch": ["--runs", str(tmp_path / "runs")]}
-    arguments = [command, config(sender="stub_chat:send"), *options[command]]
+    options = {"cycle": "--as-of=2024-01-15T10:00", "watch": f"--runs={tmp_path / 'runs'}"}
+    arguments = [command, config(sender="stub_chat:send"), options[command]]
     assert main(arguments, spark) == 1
     chat.mkdir()
     assert main(arguments, spark) == 0

@@ -135,7 +135,8 @@ def test_the_forecast_uses_all_history_and_a_stray_old_row_barely_moves_it(spark
 
     def weekly_totals(name, openings):
         rows = [(n, "A", regional, None, 1, time) for n, (regional, time) in enumerate(openings)]
-        forecast = estimates.occurrence_forecast(spark, write_tables(tmp_path / name, occurrences=rows))
+        folder = write_tables(tmp_path / name, occurrences=rows)
+        forecast = estimates.occurrence_forecast(spark, folder)
         return dict(tuples(forecast.groupBy("regional").sum("forecast_count")))
 
     history = hourly("STEADY", 20, 0) + hourly("LONG AGO", 20, 12)
@@ -152,7 +153,7 @@ def test_a_rare_scope_keeps_its_effect_among_ten_thousand_commoner_words(spark,
 
     def occurrence(number, scope, impact):
         note = " ".join(generator.sample(words, 30)) if number >= 0 else None
-        return dict(occurrence_id=number, scope=scope, impact=impact, opened_at=at("08:00"), note=note)
+        return number, None, None, scope, impact, at("08:00"), None, None, None, note
 
     rows = [occurrence(n, "local", 5) for n in range(40, 20_000)]
     rows += [occurrence(n, "substation", 5000) for n in range(40)]

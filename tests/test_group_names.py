@@ -60,7 +60,8 @@ def test_nearest_matches_comparing_every_pair(spark, monkeypatch, long_text, par
 
 def test_long_names_with_a_shared_prefix_are_not_all_paired_up(spark):
     generator = random.Random(4)
-    prefix, *tails = ("".join(generator.choices("ABCDEFGHIJKLMNOP", k=n)) for n in [32] + [10] * 300)
+    lengths = [32] + [10] * 300
+    prefix, *tails = ("".join(generator.choices("ABCDEFGHIJKLMNOP", k=n)) for n in lengths)
     listed = frame(spark, struct(*TEXTS, label=STRING), [(prefix + tail,) * 2 for tail in tails])
     typed = frame(spark, TEXTS, [(prefix + tail[:4] + tail[5:],) for tail in tails])
     assert 300 <= candidate_pairs(typed, listed, long_text=20).distinct().count() < 2 * 300

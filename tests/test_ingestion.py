@@ -34,7 +34,7 @@ def test_a_sheet_exported_as_csv_reads_like_the_table(spark, tmp_path):
 
 @pytest.mark.parametrize("inferred", ["false", "true"])
 def test_times_in_text_follow_the_source_and_not_the_session(spark, tmp_path, inferred):
-    times = ["2024-01-15 08:00:00", "2024-01-15T09:00:00Z", "2024-01-15", "2024-01-15T12:00:00+02:00"]
+    times = [f"2024-01-15{time}" for time in (" 08:00:00", "T09:00:00Z", "", "T12:00:00+02:00")]
     (tmp_path / "times.csv").write_text("\n".join(["opened_at", *times]))
     options = {"path": str(tmp_path), "header": "true", "inferSchema": inferred}
 

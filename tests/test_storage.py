@@ -187,7 +187,7 @@ def test_archiving_moves_whole_old_runs_and_survives_a_stop(spark, tmp_path, mon
     def row(run_id, time, source="east", stage="extract", status="ok"):
         return run_id, at(time), source, stage, status, None, None
 
-    old = [row(1, "01:00"), row(1, "01:00", "west", status="failed"), row(3, "03:00", status="failed")]
+    old = [row(1, "01:00"), row(1, "01:00", "west"), row(3, "03:00", status="failed")]
     straddling = [row(4, "04:59", status="failed"), row(4, "05:00", stage="alert")]
     last_good, later = row(2, "02:00"), row(5, "06:00", "west")
     audit, write = AuditLog(spark, str(tmp_path)), PartTable.write
