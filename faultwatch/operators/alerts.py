@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faultwatch.functions.instants import format_utc
 from faultwatch.functions.lifecycle import BREACHED
 from faultwatch.functions.text import escape_markdown
-from faultwatch.operators.snapshots import MEASURES, SNAPSHOT_KEYS, compare_counts
+from faultwatch.operators.snapshots import SNAPSHOT_KEYS
 
 CHANGE = "change"
 CONTINGENCY = "contingency"
@@ -26,8 +26,7 @@ def format_alerts(
 ) -> DataFrame:
     """Add the message ``text``, and the parts it is made of, to each row of a snapshot delta.
 
-    ``breakdown`` is the current snapshot per scope. It supplies the totals that ``delta`` lacks,
-    and gives the message one line for each scope::
+    ``breakdown`` is the current snapshot per scope, and gives the message one line for each::
 
         🔺 *+2* VILA\\_NOVA (3 open)
         📍 NORTE
@@ -36,49 +35,39 @@ def format_alerts(
     """
     changed = delta.where(F.col("delta") != 0) if only_changes else delta
     key = F.struct(*keys).alias("_key")
-    if "breached" not in breakdown.columns:
-        breakdown = breakdown.withColumn("breached", F.lit(0))
-    scopes = breakdown.select(key, F.struct("scope", *MEASURES).alias("_scope"))
-    totals = {
-        "current_count": F.zeroifnull(F.sum("_scope.open_count")),
-        "impact": F.sum("_scope.impact"),
-        "breached": F.sum("_scope.breached"),
-    }
-    lacking = (total.alias(name) for name, total in totals.items() if name not in changed.columns)
+    scopes = breakdown.select(key, _scope(breakdown).alias("_scope"))
     gathered = (
         changed.select("*", key)
         .join(scopes, "_key", "left")
         .groupBy("_key", *changed.columns)
-        .agg(F.sort_array(F.collect_list("_scope")).alias("_scopes"), *lacking)
+        .agg(_scope_list(F.col("_scope")))
     )
     return _with_change_text(gathered.drop("_key"))
 
 
-def format_changes(counts: DataFrame) -> DataFrame:
-    """`format_alerts` straight from `counts_at_both`, which spares it the join."""
-    amounts = ("previous_count", "current_count", "impact", "breached")
-    per_scope = counts.groupBy(*SNAPSHOT_KEYS, "scope").agg(*(F.sum(a).alias(a) for a in amounts))
-    open_count = F.col("current_count").alias("open_count")
-    scope = F.when(open_count > 0, F.struct("scope", open_count, "impact", "breached"))
-    scopes = F.sort_array(F.collect_list(scope)).alias("_scopes")
-    compared = compare_counts(per_scope, SNAPSHOT_KEYS, scopes)
-    return _with_change_text(compared.where(F.col("delta") != 0))
+def format_breakdown(breakdown: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`format_alerts` without the join, where ``aggregates`` of the breakdown give the ``delta``.
 
+    Scopes with nothing open count towards those aggregates, but get no line.
+    """
+    is_open = F.col("open_count") > 0
+    gathered = breakdown.groupBy(*keys).agg(
+        F.sum("open_count").alias("current_count"),
+        *(F.sum(F.when(is_open, F.col(name))).alias(name) for name in ("impact", "breached")),
+        _scope_list(F.when(is_open, _scope(breakdown))),
+        *aggregates,
+    )
+    return _with_change_text(gathered)
 
-def _with_change_text(changes: DataFrame) -> DataFrame:
-    headline = F.concat(
-        F.when(F.col("delta") > 0, "🔺").when(F.col("delta") < 0, "🔻").otherwise("➖"),
-        *_parts(" *", F.col("signed_delta"), "* ", F.coalesce("group_markdown", F.lit("no group"))),
-        *_parts(" (", F.col("current_count"), " open)"),
+
+def format_changes(counts: DataFrame) -> DataFrame:
+    """The messages for the keys that changed between the two instants of `counts_at_both`."""
+    breakdown = counts.groupBy(*SNAPSHOT_KEYS, "scope").agg(
+        F.sum("current_count").alias("open_count"),
+        *(F.sum(name).alias(name) for name in ("previous_count", "impact", "breached")),
     )
-    text = F.concat_ws("\n", headline, _regional_line(), F.transform("_scopes", _scope_line))
-    plus = F.when(F.col("delta") >= 0, "+").otherwise("")
-    parts = {
-        "signed_delta": F.concat(*_parts(plus, F.col("delta"))),
-        "group_markdown": escape_markdown("asset_group"),
-        "scope_lines": F.zeroifnull(F.array_size("_scopes")).cast("long"),
-    }
-    return changes.withColumns(parts).withColumn("text", text).drop("_scopes")
+    delta = F.sum(F.col("open_count") - F.col("previous_count")).alias("delta")
+    return format_breakdown(breakdown, SNAPSHOT_KEYS, delta).where(F.col("delta") != 0)
 
 
 def change_alerts(messages: DataFrame) -> DataFrame:
@@ -127,16 +116,11 @@ def sla_alerts(announcements: DataFrame) -> DataFrame:
     """One outbox row per run, key and stage of the `sla_announcements`, with a line per scope."""
     identity = ["run_id", *SNAPSHOT_KEYS, "stage"]
     totals = [F.sum("impact").alias("impact"), F.min("deadline").alias("deadline")]
-    scope = F.struct("scope", "open_count", "impact", F.lit(0).alias("breached"))
-    gathered = (
-        announcements.groupBy(*identity, "as_of", "scope")
-        .agg(F.count("*").alias("open_count"), *totals)
-        .groupBy(*identity, F.col("as_of").alias("created_at"))
-        .agg(
-            F.sum("open_count").alias("current_count"),
-            F.sort_array(F.collect_list(scope)).alias("_scopes"),
-            *totals,
-        )
+    breakdown = announcements.groupBy(*identity, "as_of", "scope").agg(
+        F.count("*").alias("open_count"), *totals
+    )
+    gathered = breakdown.groupBy(*identity, F.col("as_of").alias("created_at")).agg(
+        F.sum("open_count").alias("current_count"), _scope_list(_scope(breakdown)), *totals
     )
     emoji = F.when(F.col("stage") == BREACHED, "⏰").otherwise("⏳")
     text = F.concat_ws(
@@ -149,6 +133,31 @@ def sla_alerts(announcements: DataFrame) -> DataFrame:
     return _identified(gathered.withColumn("text", text).drop("_scopes"), SLA, identity)
 
 
+def _with_change_text(changes: DataFrame) -> DataFrame:
+    headline = F.concat(
+        F.when(F.col("delta") > 0, "🔺").when(F.col("delta") < 0, "🔻").otherwise("➖"),
+        *_parts(" *", F.col("signed_delta"), "* ", F.coalesce("group_markdown", F.lit("no group"))),
+        *_parts(" (", F.col("current_count"), " open)"),
+    )
+    text = F.concat_ws("\n", headline, _regional_line(), F.transform("_scopes", _scope_line))
+    plus = F.when(F.col("delta") >= 0, "+").otherwise("")
+    parts = {
+        "signed_delta": F.concat(*_parts(plus, F.col("delta"))),
+        "group_markdown": escape_markdown("asset_group"),
+        "scope_lines": F.zeroifnull(F.array_size("_scopes")).cast("long"),
+    }
+    return changes.withColumns(parts).withColumn("text", text).drop("_scopes")
+
+
+def _scope(breakdown: DataFrame) -> Column:
+    breached = F.col("breached") if "breached" in breakdown.columns else F.lit(0)
+    return F.struct("scope", "open_count", "impact", breached.alias("breached"))
+
+
+def _scope_list(scope: Column) -> Column:
+    return F.sort_array(F.collect_list(scope)).alias("_scopes")
+
+
 def _identified(alerts: DataFrame, kind: str, identity: Sequence[str]) -> DataFrame:
     # JSON keeps a null apart from any text, and a separator inside a name from one between names.
     values = F.array(*_parts(kind, *map(F.col, identity)))

@@ -13,6 +13,7 @@ from faultwatch.functions.lifecycle import is_unclosed_at
 from faultwatch.primitives.columns import computed_once
 from faultwatch.primitives.joins import Grid, lookup
 from faultwatch.primitives.ordered import in_order, next_value, previous_value
+from faultwatch.session import parallelism
 
 
 @dataclass(frozen=True)
@@ -96,13 +97,18 @@ class RunCalendar:
         return lookup(spans, firsts.select("span.*", "run.*"), span)
 
     def levels(
-        self, rows: DataFrame, keys: Sequence[str], contributions: Sequence[Contribution]
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        contributions: Sequence[Contribution],
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Each key's totals at every run where they change, and ``until`` when they hold.
 
         A contribution becomes two events, which add and take back its amounts at the next run.
         Events are summed per key and run before the shuffle, so even the heaviest key brings no
-        more rows to its window than there are runs.
+        more rows to its window than there are runs. A caller that goes on to work by only some of
+        the keys can name them in ``partition_by``, and so saves a shuffle.
         """
         names = [name for contribution in contributions for name in contribution.amounts]
         events = F.array(
@@ -119,6 +125,8 @@ class RunCalendar:
             .agg(*(F.sum(name).alias(name) for name in names))
             .where(" OR ".join(f"{name} != 0" for name in names))
         )
+        if partition_by:
+            net_changes = net_changes.repartition(parallelism(rows.sparkSession), *partition_by)
         by_instant = Window.partitionBy(*keys).orderBy("as_of")
         so_far = by_instant.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {name: F.sum(name).over(so_far) for name in names}

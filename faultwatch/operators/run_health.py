@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 
 from faultwatch.functions.instants import whole_minutes
 from faultwatch.primitives.joins import Grid
-from faultwatch.primitives.ordered import checkpoint_in_order, previous_value, with_trailing_values
+from faultwatch.primitives.ordered import (
+    checkpoint_in_order,
+    in_order,
+    previous_value,
+    with_trailing_values,
+)
 
 
-def with_last_good_run(runs: DataFrame) -> DataFrame:
-    """Add the id and instant of the source's last ``reachable`` run before each run."""
-    reachable = F.col("reachable")
-    scanned = checkpoint_in_order(runs, ["source"], ["run_id"]).scan(
+def with_last_good_run(runs: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Add the id and instant of the source's last ``reachable`` run before each run.
+
+    Give the ``row_count`` if the runs are already stored, to spare storing and counting them again.
+    """
+    reachable, sequence = F.col("reachable"), (runs, ["source"], ["run_id"])
+    ordered = in_order(*sequence, row_count) if row_count else checkpoint_in_order(*sequence)
+    scanned = ordered.scan(
         last_good_run_id=previous_value(F.when(reachable, F.col("run_id"))),
         last_good_at=previous_value(F.when(reachable, F.col("as_of"))),
     )

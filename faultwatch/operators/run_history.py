@@ -18,7 +18,7 @@ from faultwatch.functions.lifecycle import (
     deadline,
     is_unclosed_at,
 )
-from faultwatch.operators.alerts import format_alerts
+from faultwatch.operators.alerts import format_alerts, format_breakdown
 from faultwatch.operators.calendar import Contribution, RunCalendar
 from faultwatch.operators.snapshots import MEASURES, SNAPSHOT_KEYS, delta_history, roll_up
 from faultwatch.primitives.joins import lookup
@@ -41,9 +41,10 @@ def snapshots_per_run(
     sla_minutes: int = SLA_MINUTES,
 ) -> DataFrame:
     """The snapshot of every reachable run, labelled with its ``run_id``."""
-    levels = _snapshot_levels(occurrences, calendar, keys, sla_minutes)
+    overlapping = occurrences.where(calendar.overlaps_occurrence())
+    levels = calendar.levels(overlapping, keys, _snapshot_contributions(sla_minutes))
     snapshots = calendar.at_every_run(levels.where(F.col("open_count") > 0))
-    return snapshots.select("run_id", *keys, *MEASURES)
+    return snapshots.withColumn("impact", _known_impact()).select("run_id", *keys, *MEASURES)
 
 
 def alerts_per_run(
@@ -58,10 +59,9 @@ def alerts_per_run(
     the changes, and not the open keys times the runs. A calendar that jumps back in time has no
     such shortcut, so there each run's snapshot is built.
     """
-    baseline = baseline.withColumn("run_id", F.lit(calendar.first_run_id))
     if calendar.is_chronological():
-        levels = _snapshot_levels(occurrences, calendar, _BY_SCOPE, sla_minutes)
-        return _alerts_from_levels(levels, baseline.withColumn("as_of", F.lit(calendar.earliest)))
+        return _alerts_from_levels(_scope_levels(occurrences, calendar, baseline, sla_minutes))
+    baseline = baseline.withColumn("run_id", F.lit(calendar.first_run_id))
     breakdowns = checkpoint(snapshots_per_run(occurrences, calendar, _BY_SCOPE, sla_minutes))
     deltas = delta_history(breakdowns, calendar.runs, baseline=baseline)
     messages = format_alerts(deltas, breakdowns, ["run_id", *SNAPSHOT_KEYS])
@@ -167,56 +167,72 @@ def late_row_restatement(occurrences: DataFrame, calendar: RunCalendar) -> DataF
     )
 
 
-def _snapshot_levels(
-    occurrences: DataFrame, calendar: RunCalendar, keys: Sequence[str], sla_minutes: int
-) -> DataFrame:
+def _snapshot_contributions(sla_minutes: int) -> list[Contribution]:
     opened, closed, impact = F.col("opened_at"), F.col("closed_at"), F.col("impact")
     while_open = {"open_count": F.lit(1), "impact": impact, "known_impacts": impact.isNotNull()}
-    levels = calendar.levels(
-        occurrences.where(calendar.overlaps_occurrence()),
-        keys,
-        [
-            Contribution(opened, closed, while_open),
-            Contribution(breach_instant(sla_minutes), closed, {"breached": F.lit(1)}),
-        ],
+    return [
+        Contribution(opened, closed, while_open),
+        Contribution(breach_instant(sla_minutes), closed, {"breached": F.lit(1)}),
+    ]
+
+
+def _known_impact() -> Column:
+    return F.when(F.col("known_impacts") > 0, F.col("impact"))
+
+
+def _scope_levels(
+    occurrences: DataFrame, calendar: RunCalendar, baseline: DataFrame, sla_minutes: int
+) -> DataFrame:
+    """The levels per scope, with the baseline as a ``carried`` count from the first run on."""
+    carried = F.col("carried")
+    rows = occurrences.where(calendar.overlaps_occurrence()).unionByName(
+        baseline.select(*SNAPSHOT_KEYS, F.col("open_count").alias("carried")),
+        allowMissingColumns=True,
     )
-    return levels.withColumn("impact", F.when(F.col("known_impacts") > 0, impact))
+    from_the_start = F.when(carried.isNotNull(), calendar.earliest)
+    carry = Contribution(from_the_start, F.lit(None).cast("timestamp"), {"carried": carried})
+    contributions = [*_snapshot_contributions(sla_minutes), carry]
+    levels = calendar.levels(rows, _BY_SCOPE, contributions, partition_by=SNAPSHOT_KEYS)
+    return levels.withColumn("impact", _known_impact())
 
 
-def _alerts_from_levels(levels: DataFrame, baseline: DataFrame) -> RunAlerts:
+def _alerts_from_levels(levels: DataFrame) -> RunAlerts:
     """Number each key's changes, and repeat a scope's level only for the changes that show it.
 
-    A key's window holds at most one row per run.
+    The number after a key's last change stands for the final snapshot. A key's window holds at most
+    a row per scope and run, and no step here needs another shuffle.
     """
-    open_count, delta, change_no = F.col("open_count"), F.col("delta"), F.col("change_no")
-    run = [*SNAPSHOT_KEYS, "run_id", "as_of"]
+    whole_key = Window.partitionBy(*SNAPSHOT_KEYS).orderBy("as_of")
     by_scope = Window.partitionBy(*_BY_SCOPE).orderBy("as_of")
-    steps = levels.select(
-        *run,
-        (open_count - F.lag(open_count, default=0).over(by_scope)).alias("step"),
-        F.struct("scope", *MEASURES, "until").alias("level"),
-    ).unionByName(baseline.select(*run, (-open_count).alias("step")), allowMissingColumns=True)
-
-    whole_key = Window.partitionBy(*SNAPSHOT_KEYS)
-    so_far = whole_key.orderBy("as_of")
-    timeline = checkpoint(
-        steps.repartition(*SNAPSHOT_KEYS)
-        .groupBy(*run)
-        .agg(F.sum("step").alias("delta"), F.collect_list("level").alias("levels"))
+    same_run = whole_key.rangeBetween(Window.currentRow, Window.currentRow)
+    every_run = whole_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    delta, change_no, shown_at = F.col("delta"), F.col("change_no"), F.col("shown_at")
+    net = F.col("open_count") - F.col("carried")
+    is_change = (delta != 0) & ~F.col("as_of").eqNullSafe(F.col("row_before"))
+    first = F.when(delta != 0, change_no).otherwise(change_no + 1)
+    numbered = (
+        levels.withColumn("step", net - F.lag(net, default=0).over(by_scope))
+        .select(
+            "*",
+            F.sum("step").over(same_run).alias("delta"),
+            F.lag("as_of").over(whole_key).alias("row_before"),
+        )
         .select(
             "*",
-            F.count_if(delta != 0).over(so_far).alias("change_no"),
-            F.count_if(delta != 0).over(whole_key).alias("changes"),
+            F.count_if(is_change).over(whole_key).alias("change_no"),
+            F.count_if(is_change).over(every_run).alias("changes"),
         )
+        .withColumn("last", F.coalesce(F.lead(first).over(by_scope) - 1, F.col("changes") + 1))
     )
-    held = timeline.select("*", F.inline("levels"))
-    first = F.when(delta != 0, change_no).otherwise(change_no + 1)
-    last = F.coalesce(F.lead(first).over(by_scope) - 1, "changes")
-    shown = (
-        held.withColumns({"first": first, "last": last})
-        .where((open_count > 0) & (F.col("first") <= F.col("last")))
-        .withColumn("change_no", F.explode(F.sequence("first", "last")))
+    last = F.when(F.col("open_count") > 0, F.col("last")).otherwise(change_no)
+    shown = numbered.where(first <= last).withColumn("shown_at", F.explode(F.sequence(first, last)))
+    of_the_run = (
+        F.max(F.when(shown_at == change_no, F.col(name))).alias(name)
+        for name in ("run_id", "as_of", "delta")
+    )
+    reports = checkpoint(format_breakdown(shown, [*SNAPSHOT_KEYS, "shown_at"], *of_the_run))
+    final = reports.where(delta.isNull()).withColumnRenamed("current_count", "open_count")
+    return RunAlerts(
+        reports.dropna(subset="delta").drop("shown_at"), final.select(*SNAPSHOT_KEYS, *MEASURES)
     )
-    changes = timeline.where(delta != 0).select(*run, "change_no", "delta")
-    messages = format_alerts(changes, shown, [*SNAPSHOT_KEYS, "change_no"]).drop("change_no")
-    return RunAlerts(messages, roll_up(held.where(F.col("until").isNull() & (open_count > 0))))

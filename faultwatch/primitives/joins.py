@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from faultwatch.primitives.ordered import checkpoint_in_order, latest_value
 
 # A grid's bounds are part of the plan, so with more points than this a cell holds several.
-MAX_GRID_CELLS = 4096
+MAX_GRID_CELLS = 2048
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

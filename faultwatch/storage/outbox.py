@@ -40,9 +40,9 @@ class Outbox:
         must agree on that number, or all leave it out.
         """
         lowest, highest = span
-        queued = self.read(self.parts(after=lowest - 1)).select("alert_id")
-        fresh = alerts.join(queued, "alert_id", "left_anti")
-        return self._table.write(fresh, max(self._table.next_number(), highest)).row_count
+        if recent := self.parts(after=lowest - 1):
+            alerts = alerts.join(self.read(recent).select("alert_id"), "alert_id", "left_anti")
+        return self._table.write(alerts, max(self._table.next_number(), highest)).row_count
 
     def parts(self, after: int | None = None) -> list[Part]:
         """The parts, one per call of `enqueue`, in the order of those calls."""

@@ -22,7 +22,7 @@ from faultwatch.operators.snapshots import SNAPSHOT_KEYS
 from faultwatch.sources.tables import READ_ERRORS, Source
 from faultwatch.storage.audit import FAILED, OK, SKIPPED, describe
 from faultwatch.storage.outbox import Outbox
-from faultwatch.storage.parts import PartTable
+from faultwatch.storage.parts import Part, PartTable
 from faultwatch.storage.snapshots import SnapshotStore
 from faultwatch.streaming.job import StreamJob
 
@@ -64,16 +64,16 @@ class MonitorStream(StreamJob):
         self.outbox = Outbox(spark, f"{path}/outbox")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.audit.write_once(lambda: self._triage(batch), number)
-        calendar = RunCalendar(self._accepted_runs(number))
+        audited = self.audit.write_once(lambda: self._triage(batch), number)
+        calendar, changes = RunCalendar(self._accepted_runs(audited)), None
         if calendar.last_run_id is not None:
             try:
-                alerts = self._work_out_alerts(calendar)
+                changes = self._work_out_changes(calendar)
             except READ_ERRORS as error:
-                self._fail_runs(number, error)
-            else:
-                self._queue_and_store(alerts, calendar)
-        self._raise_contingencies(self._accepted_runs(number))
+                audited = self._fail_runs(audited, error)
+        self._queue_alerts(audited, changes)
+        if changes is not None:
+            self.snapshots.save(changes.snapshot, calendar.last_run_id, calendar.last_as_of)
         self.deliver()
 
     def deliver(self) -> None:
@@ -91,37 +91,39 @@ class MonitorStream(StreamJob):
         status = F.when(is_overtaken, SKIPPED).otherwise(F.col("status"))
         return as_audit_rows(batch.distinct(), self._name).withColumn("status", status)
 
-    def _accepted_runs(self, number: int) -> DataFrame:
-        audited = self.audit.read([self.audit.part(number)])
-        return audited.where(F.col("status") != SKIPPED).withColumn("reachable", _is_ok())
+    def _accepted_runs(self, audited: Part) -> DataFrame:
+        runs = self.audit.read([audited])
+        return runs.where(F.col("status") != SKIPPED).withColumn("reachable", _is_ok())
 
-    def _fail_runs(self, number: int, error: Exception) -> None:
+    def _fail_runs(self, audited: Part, error: Exception) -> Part:
         failure = {
             "status": F.when(_is_ok(), FAILED).otherwise(F.col("status")),
             "error": F.when(_is_ok(), describe(error)).otherwise(F.col("error")),
         }
-        self.audit.write(self.audit.read([self.audit.part(number)]).withColumns(failure), number)
+        return self.audit.write(self.audit.read([audited]).withColumns(failure), audited.number)
 
-    def _work_out_alerts(self, calendar: RunCalendar) -> RunAlerts:
+    def _work_out_changes(self, calendar: RunCalendar) -> RunAlerts:
         occurrences = self._occurrences.read(self.spark, schemas.OCCURRENCE)
         sheet = self._sheet.read(self.spark, schemas.CRITICALITY)
         critical = critical_occurrences(occurrences, critical_names(sheet, self._critical_flags))
         baseline = self.snapshots.load(before=calendar.first_run_id)
         return alerts_per_run(critical, calendar, baseline, self._sla_minutes)
 
-    def _queue_and_store(self, alerts: RunAlerts, calendar: RunCalendar) -> None:
-        changes = change_alerts(alerts.messages.withColumn("source", F.lit(self._name)))
-        self.outbox.enqueue(changes, span=(calendar.first_run_id, calendar.last_run_id))
-        self.snapshots.save(alerts.snapshot, calendar.last_run_id, calendar.last_as_of)
-
-    def _raise_contingencies(self, runs: DataFrame) -> None:
-        first, last = runs.where(~_is_ok()).agg(F.min("run_id"), F.max("run_id")).first()
+    def _queue_alerts(self, audited: Part, changes: RunAlerts | None) -> None:
+        runs = self._accepted_runs(audited)
+        first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
         if first is None:
             return
-        failed = with_last_good_run(runs).where(~_is_ok())
-        for name, in_earlier_batch in self.snapshots.last_good_run(before=first).items():
-            failed = failed.withColumn(name, F.coalesce(name, F.lit(in_earlier_batch)))
-        self.outbox.enqueue(contingency_alerts(failed), span=(first, last))
+        last_good = {
+            name: F.coalesce(name, F.lit(in_earlier_batch))
+            for name, in_earlier_batch in self.snapshots.last_good_run(before=first).items()
+        }
+        failed = with_last_good_run(runs, audited.row_count).where(~_is_ok())
+        alerts = contingency_alerts(failed.withColumns(last_good))
+        if changes is not None:
+            messages = changes.messages.withColumn("source", F.lit(self._name))
+            alerts = alerts.unionByName(change_alerts(messages), allowMissingColumns=True)
+        self.outbox.enqueue(alerts, span=(first, last))
 
 
 def _is_ok() -> Column:
