@@ -12,7 +12,7 @@ folder, and fetches one row per pair of shards.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -50,17 +50,14 @@ def shard_documents(
     nodes = rows.select("node").distinct()
     edges = materialize(_both_ways(links, nodes))
     numbered = _number_linked_first(nodes, edges)
-    total, linked = numbered.agg(F.count("*"), F.count_if(~F.col("unlinked"))).first()
+    total = numbered.count()
     capacity = [total // shards + (shard < total % shards) for shard in range(shards)]
 
     dealt = numbered.where(~F.col("unlinked")).select(
         "node", (F.col("number") % shards).cast("int").alias("shard")
     )
     placement, loads = _propagate(dealt, edges, capacity, max_rounds)
-    settled = in_order(placement, ["shard"], ["anchor", "node"], linked).scan(
-        slot=running_sum(F.lit(1))
-    )
-    places = settled.rows().select("node", "shard", (F.col("slot") - 1).alias("slot"))
+    places = _with_slots(placement, loads)
     fillers = _fill_up(numbered.where("unlinked"), loads, capacity)
     return unpack(lookup(rows, places.unionByName(fillers), ["node"]), "shard", "slot")
 
@@ -189,14 +186,21 @@ def _move(choices: DataFrame, quotas: Mapping[Move, int], shards: int, wishing:
     return choices.where(F.col("target").isNull()).select("node", "shard").union(moved)
 
 
+def _with_slots(placement: DataFrame, loads: Sequence[int]) -> DataFrame:
+    """Give neighbours adjacent slots, by one numbering across shards that no task holds whole."""
+    counted = in_order(placement, [], ["shard", "anchor", "node"]).scan(count=running_sum(F.lit(1)))
+    slot = F.col("count") - _longs(accumulate(loads, initial=1))[F.col("shard")]
+    return counted.rows().select("node", "shard", slot.alias("slot"))
+
+
 def _fill_up(unlinked: DataFrame, loads: Sequence[int], capacity: Sequence[int]) -> DataFrame:
     """Hand consecutive numbers to each shard until it is full, in the slots after its load."""
     rooms = (most - load for most, load in zip(capacity, loads))
-    starts = _longs(list(accumulate(rooms, initial=sum(loads))))
+    starts = _longs(accumulate(rooms, initial=sum(loads)))
     shard = F.size(F.filter(starts, lambda start: start <= F.col("number"))) - 1
     slot = _longs(loads)[F.col("shard")] + F.col("number") - starts[F.col("shard")]
     return unlinked.withColumn("shard", shard).select("node", "shard", slot.alias("slot"))
 
 
-def _longs(values: Sequence[int]) -> Column:
+def _longs(values: Iterable[int]) -> Column:
     return constant(list(values), "array<long>")
