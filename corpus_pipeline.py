@@ -6,6 +6,8 @@ but the last return those documents' own columns. An empty table passes through
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faultwatch.llm.language import fit_language_model, keep_identified
@@ -15,7 +17,7 @@ from faultwatch.llm.pieces import encode_pieces
 from faultwatch.llm.quality import keep_good_quality
 from faultwatch.llm.queries import PIECE_MODEL, read_documents, tokenizer_file
 from faultwatch.llm.simhash import drop_near_duplicates
-from faultwatch.session import materialize
+from faultwatch.session import build_session, materialize
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
