@@ -19,7 +19,7 @@ from faultwatch.operators.messaging import MESSAGE_LIMIT
 from faultwatch.operators.occurrences import active_occurrences, clean_keys
 from faultwatch.operators.snapshots import SNAPSHOT_KEYS, build_snapshot, roll_up, snapshot_delta
 from faultwatch.primitives.joins import latest_per_key, lookup
-from faultwatch.session import local_frame, materialize
+from faultwatch.session import checkpoint, local_frame
 from faultwatch.sources import extracts, state_files, workbooks
 from faultwatch.storage.audit import FAILED, OK, AuditLog
 from faultwatch.storage.outbox import Outbox
@@ -83,9 +83,9 @@ class FleetMonitor:
         lines = lines.where(F.col("as_of") == as_of)
         parsed = extracts.parse_extract_lines(lines)
         saves = saves.where(F.col("saved_at") <= as_of)
-        sheets = materialize(workbooks.open_latest_workbooks(saves))
-        states = materialize(self._states_in_force(files, run_id, as_of))
-        verdicts = materialize(
+        sheets = checkpoint(workbooks.open_latest_workbooks(saves))
+        states = checkpoint(self._states_in_force(files, run_id, as_of))
+        verdicts = checkpoint(
             _judge(sources.distinct(), lines, sheets, states).withColumns(this_run)
         )
         healthy = verdicts.where(F.col("status") == OK).select("source", "as_of")
@@ -94,7 +94,7 @@ class FleetMonitor:
             return lookup(rows, healthy, ["source"], "left_semi")
 
         listed = of_healthy(extracts.well_formed(parsed))
-        breakdown = materialize(self._summarise(listed, sheets, as_of))
+        breakdown = checkpoint(self._summarise(listed, sheets, as_of))
         comparison = snapshot_delta(breakdown, of_healthy(self._baselines(states, run_id)), _KEYS)
         changes = change_alerts(format_alerts(comparison, breakdown, _KEYS).withColumns(this_run))
         failures = contingency_alerts(verdicts.where(F.col("status") == FAILED))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,10 @@ def state_per_run(files: DataFrame) -> DataFrame:
 def parse_state(files: DataFrame) -> DataFrame:
     """Replace each ``body`` by a ``status`` and the typed ``entries``, null if corrupt."""
     body, unchecked = F.col("body"), F.col("_unchecked")
-    verdicts = F.zip_with(unchecked, F.from_json(body, _AS_TEXT, _STRICT_JSON), _is_sound_entry)
+    texts = F.from_json(
+        F.when(F.exists(unchecked, _lacks_a_field), body).otherwise("[]"), _AS_TEXT, _STRICT_JSON
+    )
+    verdicts = F.zip_with(unchecked, texts, _is_sound_entry)
     is_sound = _is_one_array(body) & F.forall(verdicts, lambda verdict: verdict)
     entries = F.when(is_sound, unchecked.cast(T.ArrayType(schemas.SNAPSHOT)))
     size = F.array_size("entries")
@@ -97,6 +100,10 @@ def _is_one_array(body: Column) -> Column:
     return body.rlike(r"\A\s*\[") & (length_with("]") == 1) & (length_with(",0]") == 2)
 
 
+def _lacks_a_field(entry: Column) -> Column:
+    return reduce(or_, (entry[name].isNull() for name in schemas.SNAPSHOT.names))
+
+
 def _is_sound_entry(entry: Column, texts: Column) -> Column:
     def has_type(field: T.StructField) -> Column:
         untyped = F.when(texts[field.name].isNull(), "VOID").otherwise("MALFORMED")

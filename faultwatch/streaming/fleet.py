@@ -12,7 +12,7 @@ from faultwatch.jobs.delivery import Drained
 from faultwatch.jobs.fleet import FleetMonitor
 from faultwatch.operators.alerts import CHANGE
 from faultwatch.operators.snapshots import SNAPSHOT_KEYS
-from faultwatch.session import materialize
+from faultwatch.session import checkpoint
 from faultwatch.sources.extracts import QUARANTINE
 from faultwatch.sources.files import number_lines
 from faultwatch.storage.marks import Marks
@@ -42,7 +42,7 @@ class FleetWatch(StreamJob):
         self.drained = Drained()
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        lines = materialize(batch if "line_id" in batch.columns else number_lines(batch))
+        lines = checkpoint(batch if "line_id" in batch.columns else number_lines(batch))
         # One row is fetched for each run that the batch holds.
         instants = lines.select(F.unix_micros("as_of")).dropna().distinct().collect()
         due = sorted(instant for (instant,) in instants)
