@@ -8,6 +8,9 @@ A window holds a fixed share of the vectors, so counting alone would grow with t
 group. Large groups are therefore first split into cells by the signs of further projections, in as
 many independent ways as the recall needs. Cells are cut into blocks, and a task holds two blocks
 at a time. It hands on only link counts and a spanning forest, never the pairs.
+
+No projection separates a mass of near copies. But vectors within half the linking angle of one
+pivot are all linked with each other, so the pairs within such a *core* are counted, not compared.
 """
 
 from __future__ import annotations
@@ -21,9 +24,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from faultwatch.llm.batches import chunks
+from faultwatch.llm.batches import chunks, share
 from faultwatch.llm.components import components, unite
 from faultwatch.llm.frames import broadcast_if_small
 from faultwatch.primitives.columns import computed_once
@@ -35,6 +38,9 @@ _WINDOW_DEVIATIONS = 2.0
 # Shuffling a vector costs about as much as counting this many pairs.
 _SHUFFLE_COST = 1000
 _QUERIES_PER_STEP = 128
+# A pivot must stand for this many of the sampled vectors.
+_MIN_CORE_SAMPLE = 3
+_NO_CORE = -1
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,8 @@ class CollisionSearch:
     block_rows: int = 2048
     cell_bits: int | None = None
     """The signs that make up a cell; by default the cheapest number for each group's size."""
+    pivot_sample: int = 1024
+    """How many vectors are examined to find the large cores. This only affects the speed."""
     seed: int = 0
 
     def __post_init__(self):
@@ -65,6 +73,10 @@ class CollisionSearch:
         exactly = (math.comb(lines, n) * hit**n * (1 - hit) ** (lines - n) for n in range(lines))
         return sum(lost <= (1 - self.recall) / 2 for lost in accumulate(exactly))
 
+    def in_core(self, units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        """By vector and pivot, whether they lie safely within half the linking angle."""
+        return units @ pivots.T >= math.cos(0.499 * math.acos(self.min_cosine))
+
     def splitting(self, group_rows: int) -> tuple[int, int]:
         """The signs per cell, and the number of splits that loses at most the other half."""
         same_sign = 1 - math.acos(self.min_cosine) / math.pi
@@ -135,7 +147,8 @@ def embedding_classes(
         .groupBy("content", F.struct("label", F.size("vector")).alias("group"), "vector")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
-    found = materialize(_search_tiles(_with_cells(points, search), search))
+    placed = _with_cells_and_cores(points, search)
+    found = materialize(_search_tiles(placed, search).union(_links_within_cores(placed)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     merged = components(found.select("node", F.array("root").alias("neighbours")))
     classes = (
@@ -162,7 +175,24 @@ def _can_link() -> Column:
     return identified & finite & F.exists("vector", lambda x: x != 0)
 
 
-def _with_cells(points: DataFrame, search: CollisionSearch) -> DataFrame:
+def _find_pivots(points: DataFrame, search: CollisionSearch) -> dict[int, np.ndarray]:
+    """By length of vector, the centres of the clusters large enough to show in a sample."""
+    sample = points.orderBy(F.xxhash64("node")).limit(search.pivot_sample).select("vector")
+    vectors = sample.toArrow()["vector"].combine_chunks()
+    lengths, pivots = vectors.value_lengths().to_numpy(), {}
+    for length in np.unique(lengths).tolist():
+        units = _unit_rows(vectors.filter(lengths == length))
+        unclaimed, chosen = search.in_core(units, units), []
+        while (members := unclaimed.sum(axis=0)).max() >= _MIN_CORE_SAMPLE:
+            chosen.append(members.argmax())
+            unclaimed[np.flatnonzero(unclaimed[:, chosen[-1]])] = False
+        if chosen:
+            pivots[length] = units[chosen]
+    return pivots
+
+
+def _with_cells_and_cores(points: DataFrame, search: CollisionSearch) -> DataFrame:
+    pivots = share(points.sparkSession, _find_pivots(points, search))
     sizes = materialize(points.groupBy("group").agg(F.count("*").alias("group_rows")))
     sized = lookup(points, broadcast_if_small(sizes), ["group"]).select(
         "group", "group_rows", "node", "copies", "vector"
@@ -171,26 +201,42 @@ def _with_cells(points: DataFrame, search: CollisionSearch) -> DataFrame:
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             shapes = np.c_[chunk["group_rows"], chunk["vector"].value_lengths()]
-            for shape in np.unique(shapes, axis=0):
-                alike = chunk.filter((shapes == shape).all(axis=1))
-                cells = search.cells(_unit_rows(alike["vector"]), int(shape[0]))
-                yield alike.append_column("cells", pa.array(list(cells), pa.list_(pa.int64())))
-
-    schema = StructType([*sized.schema, StructField("cells", ArrayType(LongType()))])
+            for group_rows, length in np.unique(shapes, axis=0).tolist():
+                alike = chunk.filter((shapes == (group_rows, length)).all(axis=1))
+                units, cores = _unit_rows(alike["vector"]), np.full(len(alike), _NO_CORE)
+                if length in pivots.value:
+                    near = search.in_core(units, pivots.value[length])
+                    cores = np.where(near.any(axis=1), near.argmax(axis=1), cores)
+                cells = pa.array(list(search.cells(units, group_rows)), pa.list_(pa.int64()))
+                yield alike.append_column("cells", cells).append_column("core", pa.array(cores))
+
+    schema = StructType([*sized.schema, *StructType.fromDDL("cells array<long>, core long")])
     return materialize(sized.mapInArrow(assign, schema))
 
 
+def _links_within_cores(placed: DataFrame) -> DataFrame:
+    core = ["group", "core"]
+    members = placed.where(F.col("core") != _NO_CORE)
+    totals = members.groupBy(*core).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return lookup(members, totals, core).select("node", F.col("size") - F.col("copies"), "root")
+
+
 def _search_tiles(placed: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Search every pair of blocks of a cell; a crowded cell makes more tiles, not larger ones."""
+    """Search every pair of blocks of a cell; a crowded cell makes more tiles, not larger ones.
+
+    A crowded cell's main core has blocks of its own, after the rest, which never meet each other.
+    """
     cell = ["group", "split", "cell"]
     members = placed.select("*", F.posexplode("cells").alias("split", "cell"))
-    sizes = members.groupBy(*cell).agg(F.ceil(F.count("*") / search.block_rows).alias("blocks"))
-    crowded = broadcast_if_small(materialize(sizes.where(F.col("blocks") > 1)))
-    blocks = F.coalesce("blocks", F.lit(1))
+    crowded = broadcast_if_small(_crowded_cells(members, cell, search.block_rows))
+    rest_blocks, core_blocks = F.coalesce("rest_blocks", F.lit(1)), F.zeroifnull("core_blocks")
+    in_main_core, draw = F.col("core") == F.col("main_core"), F.xxhash64("node")
+    block = F.when(in_main_core, rest_blocks + F.pmod(draw, core_blocks))
+    partners = F.when(in_main_core, rest_blocks).otherwise(rest_blocks + core_blocks)
     tiles = (
         lookup(members, crowded, cell, "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("block", block.otherwise(F.pmod(draw, rest_blocks)))
+        .withColumn("partner", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
         .select(
             *cell,
             F.least("block", "partner").alias("low"),
@@ -200,6 +246,7 @@ def _search_tiles(placed: DataFrame, search: CollisionSearch) -> DataFrame:
             F.slice("cells", 1, F.col("split")).alias("earlier_cells"),
             "node",
             "copies",
+            "core",
             "vector",
         )
     )
@@ -212,10 +259,26 @@ def _search_tiles(placed: DataFrame, search: CollisionSearch) -> DataFrame:
     )
 
 
+def _crowded_cells(members: DataFrame, cell: list[str], block_rows: int) -> DataFrame:
+    """The blocks of the cells that are not simply one tile: too large, or all of one core."""
+    main = F.max(F.when(F.col("core") != _NO_CORE, F.struct("count", "core"))).alias("main")
+    per_core = members.groupBy(*cell, "core").count()
+    sizes = per_core.groupBy(*cell).agg(F.sum("count").alias("rows"), main)
+    core_rows = F.zeroifnull("main.count")
+    return materialize(
+        sizes.where((F.col("rows") > block_rows) | (F.col("rows") == core_rows)).select(
+            *cell,
+            F.col("main.core").alias("main_core"),
+            F.ceil(core_rows / block_rows).alias("core_blocks"),
+            F.ceil((F.col("rows") - core_rows) / block_rows).alias("rest_blocks"),
+        )
+    )
+
+
 def _search_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
     """Each linked node's number of ``links`` here, and the least node that they lead to."""
     tile = tile.sort_by("node")
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    nodes, copies, cores = (tile[name].to_numpy() for name in ("node", "copies", "core"))
     queries, data = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_query", "is_datum"))
     units = _unit_rows(tile["vector"].combine_chunks())
     earlier_cells = _matrix(tile["earlier_cells"].combine_chunks())
@@ -225,6 +288,8 @@ def _search_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
         asking = queries[start : start + len(passed)]
         if len(data) == len(nodes):
             passed &= asking[:, None] < data
+        in_a_core = cores[asking] != _NO_CORE
+        passed[in_a_core] &= cores[asking[in_a_core], None] != cores[data]
         rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
         cosines = units[asking[rows]] @ units[data[columns]].T
         row, column = np.nonzero(passed[np.ix_(rows, columns)] & (cosines >= search.min_cosine))

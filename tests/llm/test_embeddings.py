@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from faultwatch.llm import embeddings
 from faultwatch.llm.embeddings import CollisionSearch, embedding_classes
 from tests.llm.test_components import smallest_reachable
 from tests.support import tuples
@@ -24,8 +25,9 @@ def frame(spark, vectors, labels):
 @pytest.mark.parametrize("shape", [{}, {"block_rows": 64}, {"block_rows": 64, "cell_bits": 3}])
 def test_links_and_components_equal_comparing_all_pairs(spark, shape):
     chance = np.random.default_rng(6)
-    centres = unit(chance.normal(size=(60, 32)))[np.r_[chance.integers(60, size=400), [0] * 200]]
-    vectors = (centres + chance.normal(scale=0.05, size=centres.shape)) * chance.uniform(1, 9)
+    centres = unit(chance.normal(size=(60, 32)))[np.r_[chance.integers(60, size=400), [0] * 400]]
+    spread = np.r_[[0.05] * 600, [0.01] * 200][:, None]
+    vectors = (centres + spread * chance.normal(size=centres.shape)) * chance.uniform(1, 9)
     vectors = np.vstack([vectors, vectors[:40]])
     labels = np.arange(len(vectors)) % 2
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
@@ -53,6 +55,16 @@ def test_recall_at_the_threshold_and_nothing_below_it(spark, cell_bits):
     assert not links[1000:2000].any()
 
 
+def test_a_mass_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(tile, search):
+        raise AssertionError("pairs were compared")
+
+    monkeypatch.setattr(embeddings, "_search_tile", refuse)
+    vectors = 1 + np.random.default_rng(9).normal(scale=0.02, size=(50_000, 16))
+    found = embedding_classes(frame(spark, vectors, np.zeros(len(vectors), int)))
+    assert set(tuples(found, "n_links", "component_id")) == {(len(vectors) - 1, 0)}
+
+
 def test_collision_counts_spare_almost_all_unrelated_pairs():
     vectors = unit(np.random.default_rng(8).normal(size=(1000, 64)))
     steps = CollisionSearch().candidates(vectors[:500], vectors[500:])
