@@ -54,7 +54,7 @@ class QualityRules:
     max_char_distance: float = 0.3
     max_word_distance: float = 0.3
     """For a very long text. Shorter ones get the slack that their sampling noise calls for."""
-    min_words_for_word_test: int = 70
+    min_words_for_word_test: int = 60
     common_words: int = 16
     min_reference_texts: int = 10
     """A language with fewer texts that pass the base rules has no reference."""
