@@ -1,9 +1,10 @@
 """Sharding by balanced label propagation: linked documents together, and shards equally full.
 
-Linked documents are dealt out evenly. In each round they ask to move to the shard that holds most
-of their neighbours, and a quota for each pair of shards admits only as many as keep every shard
-within its capacity (after Ugander and Backstrom, "Balanced Label Propagation", 2013). Documents
-without links take no part in the rounds, and fill the room that is left.
+Linked documents are dealt out in order of their degree, so that the centres of large groups start
+in different shards. In each round they ask to move to the shard that holds most of their
+neighbours, and a quota for each pair of shards admits only as many as keep every shard within its
+capacity (after Ugander and Backstrom, "Balanced Label Propagation", 2013). Documents without links
+take no part in the rounds, and fill the room that is left.
 
 Everything here is built-in Spark SQL over ids. Each round is stored in the shared checkpoint
 folder, and fetches one row per pair of shards.
@@ -12,6 +13,7 @@ folder, and fetches one row per pair of shards.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
@@ -49,16 +51,16 @@ def shard_documents(
     rows = pack(docs, keep, node=F.col(id_column))
     nodes = rows.select("node").distinct()
     edges = materialize(_both_ways(links, nodes))
-    numbered = _number_linked_first(nodes, edges)
+    numbered = _number_by_degree(nodes, edges)
     total = numbered.count()
     capacity = [total // shards + (shard < total % shards) for shard in range(shards)]
 
-    dealt = numbered.where(~F.col("unlinked")).select(
-        "node", (F.col("number") % shards).cast("int").alias("shard")
+    dealt = numbered.where(F.col("degree") > 0).select(
+        "node", "degree", (F.col("number") % shards).cast("int").alias("shard")
     )
     placement, loads = _propagate(dealt, edges, capacity, max_rounds)
     places = _with_slots(placement, loads)
-    fillers = _fill_up(numbered.where("unlinked"), loads, capacity)
+    fillers = _fill_up(numbered.where(F.col("degree") == 0), loads, capacity)
     return unpack(lookup(rows, places.unionByName(fillers), ["node"]), "shard", "slot")
 
 
@@ -76,15 +78,17 @@ def links_between_copies(
 def grant_quotas(wishes: Mapping[Move, int], room: Sequence[int]) -> dict[Move, int]:
     """How many documents may make each move, given the ``room`` left in each shard.
 
-    Opposite moves cancel out and are always granted. The others take up room, and leave room
-    behind for further moves.
+    Opposite moves cancel out and are always granted. The others share their target's room evenly,
+    and leave room behind for further moves.
     """
     quotas = {(a, b): min(count, wishes.get((b, a), 0)) for (a, b), count in wishes.items()}
     room = list(room)
     for _ in range(len(room)):
-        moved = 0
-        for (origin, target), count in sorted(wishes.items()):
-            granted = min(count - quotas[origin, target], room[target])
+        unmet = sorted((wishes[move] - quota, move) for move, quota in quotas.items())
+        claimants, moved = Counter(target for _, (_, target) in unmet), 0
+        for wanted, (origin, target) in unmet:
+            granted = min(wanted, math.ceil(room[target] / claimants[target]))
+            claimants[target] -= 1
             quotas[origin, target] += granted
             room[target] -= granted
             room[origin] += granted
@@ -106,15 +110,13 @@ def _both_ways(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return ends.select(F.inline(F.array(forth, back))).distinct()
 
 
-def _number_linked_first(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give the nodes a ``number`` from 0, in pseudo-random order but the ``unlinked`` last."""
-    mentions = nodes.withColumn("unlinked", F.lit(True)).union(edges.select("node", F.lit(False)))
-    marked = mentions.groupBy("node").agg(F.min("unlinked").alias("unlinked"))
-    drawn = marked.withColumn("draw", F.xxhash64("node"))
-    counted = in_order(drawn, [], ["unlinked", "draw", "node"]).scan(count=running_sum(F.lit(1)))
-    return materialize(
-        counted.rows().select("node", "unlinked", (F.col("count") - 1).alias("number"))
-    )
+def _number_by_degree(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give the nodes their ``degree``, and a ``number`` from 0 in falling order of it."""
+    mentions = nodes.withColumn("degree", F.lit(0)).union(edges.select("node", F.lit(1)))
+    order = {"lightness": -F.col("degree"), "draw": F.xxhash64("node")}
+    drawn = mentions.groupBy("node").agg(F.sum("degree").alias("degree")).withColumns(order)
+    counted = in_order(drawn, [], [*order, "node"]).scan(count=running_sum(F.lit(1))).rows()
+    return materialize(counted.select("node", "degree", (F.col("count") - 1).alias("number")))
 
 
 def _propagate(
@@ -149,41 +151,45 @@ def _choose_targets(placement: DataFrame, edges: DataFrame, follow_smaller: bool
     towards a neighbour with a smaller id in one round, and with a larger id in the next.
     """
     pulls = (
-        lookup(edges, placement.toDF("neighbour", "target"), ["neighbour"])
+        lookup(edges, placement.toDF("neighbour", "crowd", "target"), ["neighbour"])
         .groupBy("node", "target")
         .agg(
             F.count("*").alias("pull"),
             F.min("neighbour").alias("least"),
             F.max("neighbour").alias("greatest"),
+            F.min("crowd").alias("crowd"),
         )
     )
     node, away = F.col("node"), F.col("target") != F.col("shard")
     may_follow = F.col("least") < node if follow_smaller else F.col("greatest") > node
-    options = pulls.join(placement, "node").groupBy("node", "shard")
+    options = pulls.join(placement, "node").groupBy("node", "degree", "shard")
+    option = F.struct("pull", "least", "target", "crowd")
     weighed = options.agg(
         F.sum(F.when(away, F.col("pull")).otherwise(0)).alias("cut"),
         F.sum(F.when(away, 0).otherwise(F.col("pull"))).alias("at_home"),
-        F.max(F.when(away & may_follow, F.struct("pull", "least", "target"))).alias("best"),
+        F.max(F.when(away & may_follow, option)).alias("best"),
         F.min(F.least("least", "node")).alias("anchor"),
     )
     gain = F.col("best.pull") - F.col("at_home")
     target = F.when(gain > 0, F.col("best.target"))
-    return weighed.select(
-        "node", "shard", "anchor", "cut", gain.alias("gain"), target.alias("target")
-    )
+    wish = {"gain": gain, "target": target, "crowd": F.col("best.crowd")}
+    return weighed.withColumns(wish).drop("best", "at_home")
 
 
 def _move(choices: DataFrame, quotas: Mapping[Move, int], shards: int, wishing: int) -> DataFrame:
-    """Fill each quota with the greatest gains; among equals, those with one ``anchor`` together."""
+    """Fill each quota with the greatest gains.
+
+    Among equals, those who follow a neighbour with few links go first. A group that will overflow
+    anyway then does not split the small ones that share its shard.
+    """
     queue = choices.where(F.col("target").isNotNull()).withColumn("loss", -F.col("gain"))
-    ranked = in_order(queue, ["shard", "target"], ["loss", "anchor", "node"], wishing).scan(
-        rank=running_sum(F.lit(1))
-    )
+    order = ["loss", "crowd", "anchor", "node"]
+    ranked = in_order(queue, ["shard", "target"], order, wishing).scan(rank=running_sum(F.lit(1)))
     table = [quotas.get(divmod(move, shards), 0) for move in range(shards * shards)]
     admitted = F.col("rank") <= _longs(table)[F.col("shard") * shards + F.col("target")]
     new_shard = F.when(admitted, F.col("target")).otherwise(F.col("shard"))
-    moved = ranked.rows().select("node", new_shard)
-    return choices.where(F.col("target").isNull()).select("node", "shard").union(moved)
+    moved = ranked.rows().select("node", "degree", new_shard)
+    return choices.where(F.col("target").isNull()).select("node", "degree", "shard").union(moved)
 
 
 def _with_slots(placement: DataFrame, loads: Sequence[int]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from faultwatch.llm import queries
 from faultwatch.llm.sharding import grant_quotas, links_between_copies, shard_documents
@@ -43,6 +44,14 @@ def test_a_group_larger_than_a_shard_fills_one(spark, configure):
     assert sorted(again.collect()) == sorted(placed)
 
 
+def test_only_a_group_that_cannot_fit_is_split(spark):
+    sizes = [500, 120, 110, 100, *[4] * 30, *[1] * 250]
+    docs = docs_of(spark, [str(group) for group, size in enumerate(sizes) for _ in range(size)])
+    placed = shard_documents(docs, links_between_copies(docs), 4)
+    homes = placed.groupBy("text").agg(F.count_distinct("shard").alias("shards"))
+    assert tuples(homes.where("shards > 1"), "text") == [("0",)]
+
+
 def test_rounds_cut_fewer_links_even_when_every_shard_is_full(spark):
     chance = random.Random(9)
     pairs = itertools.combinations(range(200), 2)
