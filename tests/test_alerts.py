@@ -1,10 +1,12 @@
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
-from faultwatch.operators.alerts import change_alerts, contingency_alerts, format_alerts
+from faultwatch.operators.alerts import change_alerts, contingency_alerts, format_alerts, sla_alerts
+from faultwatch.operators.calendar import RunCalendar
+from faultwatch.operators.run_history import sla_announcements
 from faultwatch.operators.snapshots import snapshot_delta
 from faultwatch.schemas import STRING, struct
-from faultwatch.storage.outbox import ALERT
+from faultwatch.storage.outbox import ALERT, Outbox
 from tests.support import at, frame, tuples
 
 BREAKDOWN = struct(*schemas.SNAPSHOT, scope=STRING)
@@ -30,3 +32,17 @@ def test_a_source_name_cannot_break_out_of_its_code_span(spark):
     failure = frame(spark, ALERT, [{"source": "a`*b", "run_id": 1}])
     [(text,)] = tuples(contingency_alerts(failure.withColumn("as_of", F.lit(at("10:00")))), "text")
     assert text.startswith("🚨 *Contingency* `a'*b` could")
+
+
+def test_rerunning_the_sla_alerts_queues_only_those_of_new_runs(spark, tmp_path):
+    row = (1, "A_1", "N", "LOCAL", 7, at("00:00"), None, at("00:00"))
+    occurrences, outbox = frame(spark, schemas.OCCURRENCES, [row]), Outbox(spark, str(tmp_path))
+    runs = [(1, at("07:00"), True), (2, at("09:00"), True)]
+    for known in (runs[:1], runs):
+        calendar = RunCalendar(frame(spark, schemas.MONITOR_RUNS, known))
+        assert outbox.enqueue(sla_alerts(sla_announcements(occurrences, calendar))) == 1
+    details = "A\\_1\n📍 N\n⚡ LOCAL: 1 open, impact 7\nFirst deadline: 2024-01-15 08:00 UTC"
+    assert tuples(outbox.read(), "run_id", "text") == [
+        (1, f"⏳ *SLA* `due_soon` {details}"),
+        (2, f"⏰ *SLA* `breached` {details}"),
+    ]
