@@ -7,7 +7,7 @@ capacity (after Ugander and Backstrom, "Balanced Label Propagation", 2013). Docu
 take no part in the rounds, and fill the room that is left.
 
 Everything here is built-in Spark SQL over ids. Each round is stored in the shared checkpoint
-folder, and fetches one row per pair of shards.
+folder, and fetches two rows at most per pair of shards.
 """
 
 from __future__ import annotations
@@ -126,29 +126,33 @@ def _propagate(
     best, best_cut, fruitless = None, math.inf, 0
     for round_number in range(max_rounds + 1):
         choices = materialize(_choose_targets(placement, edges, round_number % 2 == 0))
-        summary = choices.groupBy("shard", "target").agg(F.count("*"), F.sum("cut")).collect()
-        loads, wishes, cut = [0] * len(capacity), {}, 0
-        for shard, target, count, cut_ends in summary:
+        summary = choices.groupBy("shard", "target", "has_turn").agg(F.count("*"), F.sum("cut"))
+        loads, wishes, in_turn, cut = [0] * len(capacity), Counter(), {}, 0
+        for shard, target, has_turn, count, cut_ends in summary.collect():
             loads[shard] += count
             cut += cut_ends
             if target is not None:
-                wishes[shard, target] = count
+                wishes[shard, target] += count
+            if has_turn:
+                in_turn[shard, target] = count
         fruitless += 1
         if cut < best_cut:
             best, best_cut, fruitless = (choices, loads), cut, 0
-        if cut == 0 or fruitless == 2 or round_number == max_rounds:
+
+        room = [most - load for most, load in zip(capacity, loads)]
+        is_settled = not any(grant_quotas(wishes, room).values())
+        if is_settled or fruitless == 2 or round_number == max_rounds:
             break
-        quotas = grant_quotas(wishes, [most - load for most, load in zip(capacity, loads)])
-        if any(quotas.values()):
-            placement = materialize(_move(choices, quotas, len(capacity), sum(wishes.values())))
+        quotas = grant_quotas(in_turn, room)
+        placement = materialize(_move(choices, quotas, len(capacity), sum(in_turn.values())))
     return best
 
 
 def _choose_targets(placement: DataFrame, edges: DataFrame, follow_smaller: bool) -> DataFrame:
     """Each node's ``cut`` links, and the ``target`` shard where it would ``gain`` most, if any.
 
-    Two neighbours that moved towards each other would only swap places. So a node moves only
-    towards a neighbour with a smaller id in one round, and with a larger id in the next.
+    Two neighbours that moved towards each other would only swap places. So it is a node's turn
+    only if it follows a neighbour with a smaller id in one round, or with a larger id in the next.
     """
     pulls = (
         lookup(edges, placement.toDF("neighbour", "crowd", "target"), ["neighbour"])
@@ -163,16 +167,20 @@ def _choose_targets(placement: DataFrame, edges: DataFrame, follow_smaller: bool
     node, away = F.col("node"), F.col("target") != F.col("shard")
     may_follow = F.col("least") < node if follow_smaller else F.col("greatest") > node
     options = pulls.join(placement, "node").groupBy("node", "degree", "shard")
-    option = F.struct("pull", "least", "target", "crowd")
+    option = F.struct("pull", may_follow.alias("may_follow"), "least", "target", "crowd")
     weighed = options.agg(
         F.sum(F.when(away, F.col("pull")).otherwise(0)).alias("cut"),
         F.sum(F.when(away, 0).otherwise(F.col("pull"))).alias("at_home"),
-        F.max(F.when(away & may_follow, option)).alias("best"),
+        F.max(F.when(away, option)).alias("best"),
         F.min(F.least("least", "node")).alias("anchor"),
     )
     gain = F.col("best.pull") - F.col("at_home")
-    target = F.when(gain > 0, F.col("best.target"))
-    wish = {"gain": gain, "target": target, "crowd": F.col("best.crowd")}
+    wish = {
+        "gain": gain,
+        "target": F.when(gain > 0, F.col("best.target")),
+        "has_turn": F.when(gain > 0, F.col("best.may_follow")).otherwise(False),
+        "crowd": F.col("best.crowd"),
+    }
     return weighed.withColumns(wish).drop("best", "at_home")
 
 
@@ -182,14 +190,14 @@ def _move(choices: DataFrame, quotas: Mapping[Move, int], shards: int, wishing:
     Among equals, those who follow a neighbour with few links go first. A group that will overflow
     anyway then does not split the small ones that share its shard.
     """
-    queue = choices.where(F.col("target").isNotNull()).withColumn("loss", -F.col("gain"))
+    queue = choices.where("has_turn").withColumn("loss", -F.col("gain"))
     order = ["loss", "crowd", "anchor", "node"]
     ranked = in_order(queue, ["shard", "target"], order, wishing).scan(rank=running_sum(F.lit(1)))
     table = [quotas.get(divmod(move, shards), 0) for move in range(shards * shards)]
     admitted = F.col("rank") <= _longs(table)[F.col("shard") * shards + F.col("target")]
     new_shard = F.when(admitted, F.col("target")).otherwise(F.col("shard"))
     moved = ranked.rows().select("node", "degree", new_shard)
-    return choices.where(F.col("target").isNull()).select("node", "degree", "shard").union(moved)
+    return choices.where(~F.col("has_turn")).select("node", "degree", "shard").union(moved)
 
 
 def _with_slots(placement: DataFrame, loads: Sequence[int]) -> DataFrame:
