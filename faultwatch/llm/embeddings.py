@@ -148,7 +148,8 @@ def embedding_classes(
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
     placed = _with_cells_and_cores(points, search)
-    found = materialize(_search_tiles(placed, search).union(_links_within_cores(placed)))
+    compared = materialize(_search_tiles(placed, search))
+    found = compared.union(materialize(_links_within_cores(placed)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     merged = components(found.select("node", F.array("root").alias("neighbours")))
     classes = (
@@ -218,7 +219,8 @@ def _links_within_cores(placed: DataFrame) -> DataFrame:
     core = ["group", "core"]
     members = placed.where(F.col("core") != _NO_CORE)
     totals = members.groupBy(*core).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
-    return lookup(members, totals, core).select("node", F.col("size") - F.col("copies"), "root")
+    others = (F.col("size") - F.col("copies")).alias("links")
+    return lookup(members, totals, core).select("node", others, "root")
 
 
 def _search_tiles(placed: DataFrame, search: CollisionSearch) -> DataFrame:
