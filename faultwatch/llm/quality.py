@@ -3,7 +3,8 @@
 A document has two histograms: of its characters by class, and of its words, with a bin for each
 common word of the language and one for all others. Each is compared with the language's reference
 by Jensen-Shannon distance. The references come from the corpus itself, as the median share of each
-bin over its distinct texts, so neither a minority of junk nor a mass of copies shifts them.
+bin over its *families*: the texts that share a MinHash. So neither a minority of junk nor a mass of
+exact or near copies shifts them.
 
 Everything here is built-in Spark SQL, and texts are never shuffled.
 """
@@ -34,6 +35,8 @@ _MARKED_CLASSES = (_SYMBOLS, r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:'’、。，")
 _CHAR_BINS = len(_MARKED_CLASSES) + 3
 # Common words are function words, and articles, prepositions and the like are this short.
 _FUNCTION_WORD_LETTERS = 5
+# Texts fall into bands by the logarithm of their length, and the near copies of one into two.
+_LENGTH_BANDS, _BANDS_PER_DOUBLING, _BANDS_OF_COPIES = 8, 3, 2
 
 _REFERENCES_TYPE = (
     "array<struct<lang: string, common: array<string>, chars: array<double>, words: array<double>>>"
@@ -57,7 +60,7 @@ class QualityRules:
     min_words_for_word_test: int = 60
     common_words: int = 16
     min_reference_texts: int = 10
-    """A language with fewer texts that pass the base rules has no reference."""
+    """A language with fewer families of texts that pass the base rules has no reference."""
     max_languages: int = 1000
     """Bounds the references. A corpus with more languages is refused rather than cut short."""
 
@@ -125,18 +128,27 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
 
 
 def _common_words(rows: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
-    """For each language, the function words that the most documents use; ties go by spelling."""
+    """For each language, the function words that the most documents use; ties go by spelling.
+
+    A word's busiest length bands only break ties, so a much-copied text cannot promote its own.
+    """
+    band = F.floor(F.log2(F.octet_length("text") + 1) * _BANDS_PER_DOUBLING) % _LENGTH_BANDS
+    by_band = F.array(*(F.count_if(F.col("band") == number) for number in range(_LENGTH_BANDS)))
+    breadth = _total(F.slice(F.sort_array("by_band"), 1, _LENGTH_BANDS - _BANDS_OF_COPIES))
     recurs = F.col("count") >= rules.min_reference_texts / 2
     usage = (
         rows.where(F.col("lang").isNotNull())
-        .select("lang", F.explode(F.array_distinct(_between_spaces())).alias("word"))
+        .withColumn("band", band)
+        .select("lang", "band", F.explode(F.array_distinct(_between_spaces())).alias("word"))
         .where(F.length("word") <= _FUNCTION_WORD_LETTERS)
         .groupBy("lang", "word")
-        .count()
+        .agg(F.count("*").alias("count"), by_band.alias("by_band"))
         .where(F.when(recurs, F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")))
+        .select("lang", "word", "count", breadth.alias("breadth"))
     )
     # Spark applies the limit on the rank in every task first, so a language's window stays small.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    by_use = Window.partitionBy("lang").orderBy(F.desc("breadth"), F.desc("count"), "word")
+    rank = F.row_number().over(by_use)
     leading = usage.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
     lists = leading.groupBy("lang").agg(F.sort_array(F.collect_list("word")))
     common = dict(lists.orderBy("lang").limit(rules.max_languages + 1).collect())
@@ -158,7 +170,6 @@ def _profile(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
         marked=F.regexp_replace(F.regexp_replace("text", _PLAIN_ASCII, ""), _PLAIN, ""),
         n_chars=F.length("text"),
-        text_hash=F.xxhash64("text"),
     ).drop("text")
     counted = computed_once(
         parts,
@@ -181,7 +192,7 @@ def _profile(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     return _with_repeat_words(counted).select(
         CARRIED,
         "lang",
-        "text_hash",
+        "family",
         *(F.col(name).cast("long") for name in MEASURES),
         _shares(F.concat("classes", other_classes), F.col("n_chars")).alias("char_shares"),
         F.map_from_arrays(used, times).alias("word_counts"),
@@ -192,7 +203,8 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add how many ``words`` lie in a three-word window that occurs more than once.
 
     Sorting numbers is far quicker than sorting texts. So each window is first packed into a number,
-    its hash above its start, and only those that share a hash are compared word for word.
+    its hash above its start, and only those that share a hash are compared word for word. The least
+    hash is the text's ``family``, which most of its near copies share.
     """
     words = F.col("words")
 
@@ -212,7 +224,8 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     repeats = _twins(F.col("windows"), lambda window: window["content"])["start"]
     covered = F.transform(F.array_distinct(repeats), lambda start: F.sequence(start, start + 2))
     count = F.coalesce(F.array_size(F.array_distinct(F.flatten(covered))), F.lit(0))
-    return rows.withColumn("n_repeat_words", count)
+    family = F.shiftright(F.get("keys", 0), 32)
+    return rows.withColumns({"n_repeat_words": count, "family": family})
 
 
 def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
@@ -227,15 +240,17 @@ def _fit_references(
 ) -> list[dict]:
     own_common = F.try_element_at(constant(common, "map<string, array<string>>"), F.col("lang"))
     histograms = F.concat("char_shares", _word_shares(own_common))
-    texts = (
-        profiles.where(~F.col("base_failed") & F.col("lang").isin(list(common)))
-        .select("lang", "text_hash", histograms.alias("shares"))
-        .distinct()
-    )
-    # A median keeps a count per distinct value, so rounding bounds its memory.
+    usable = profiles.where(~F.col("base_failed") & F.col("lang").isin(list(common)))
+    # Rounded shares add up alike in any order, and bound the counts that a median has to keep.
     bins = range(_CHAR_BINS + rules.common_words + 1)
-    medians = F.array(*(F.median(F.rint(F.get("shares", index) * 10_000)) for index in bins))
-    typical = texts.groupBy("lang").agg(F.count("*").alias("texts"), medians.alias("medians"))
+    means = F.array(*(F.rint(F.avg(F.rint(F.get("shares", index) * 10_000))) for index in bins))
+    families = (
+        computed_once(usable, shares=histograms)
+        .groupBy("lang", "family")
+        .agg(means.alias("shares"))
+    )
+    medians = F.array(*(F.median(F.get("shares", index)) for index in bins))
+    typical = families.groupBy("lang").agg(F.count("*").alias("texts"), medians.alias("medians"))
 
     def normalised(values: list[float | None]) -> list[float]:
         smoothed = [value + 0.5 for value in values if value is not None]

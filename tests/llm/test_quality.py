@@ -59,3 +59,19 @@ def test_references_withstand_a_mass_of_copies_and_serve_unlabelled_texts(spark,
     reasons = [found[-n].reason for n in range(1, 7)]
     assert reasons == [None, None, "odd_characters", "odd_words", None, "odd_characters"]
     assert found[-5].char_distance is None
+
+
+@pytest.mark.parametrize("style", [lambda word: f"{word.upper()}!!", str.lower])
+def test_a_majority_of_near_copies_does_not_become_the_reference(spark, documents, style):
+    english = [row for row in documents if row["lang"] == "en"][:200]
+    # Made-up spam: one template of invented short words, under 600 different serial numbers.
+    chance = random.Random(5)
+    template = " ".join(style("".join(chance.choices("qxzj", k=4))) for _ in range(300))
+    spam = [dict(doc_id=-n, text=f"{template} {n}", lang="en") for n in range(1, 601)]
+
+    def kept(rows):
+        return set(by_id(assess_quality(docs_from(spark, rows), keep=["doc_id"]).where("kept")))
+
+    clean = kept(english)
+    assert len(clean) > 100
+    assert kept(english + spam) == clean
