@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultwatch.llm.frames import broadcast_if_small
 from faultwatch.primitives.joins import lookup
 from faultwatch.session import materialize
 
@@ -16,7 +17,7 @@ _ANCHOR_TYPES = ("response", "revisit", "resource")
 _ATTACHED_TYPES = ("request", "metadata")
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, *, part_records: int = 10_000) -> DataFrame:
     """Nest the rows of `read_records` as ``response``, ``requests``, ``metadata`` and ``original``.
 
     Each response, revisit or resource is the ``response`` of a capture, whose ``capture_id`` is its
@@ -25,6 +26,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     response make a capture without one. For a revisit, ``original`` is the record that it refers
     to, with the full payload, or null if the archives lack it.
 
+    A capture is one row, with ``part`` 0. If more than ``part_records`` records join it, as when a
+    faulty crawler names one id throughout, they are dealt over further parts of about that size.
+
     Records with the same id count once, an intact one first. Those without an id, and other types
     such as warcinfo, belong to no capture. Any further columns are nested along with the rest.
     """
@@ -41,31 +45,32 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     record = F.col("record")
 
     def listed(record_type: str) -> Column:
-        of_type = F.when(record["record_type"] == record_type, record)
-        return _once_per_id(F.collect_list(of_type))
-
-    soundness = F.struct(record["intact"], record["payload_bytes"], record["file"])
-    captures = (
-        lookup(stored, _owners(stored), ["record_id"], "left")
-        .groupBy(F.coalesce("owner", "record_id").alias("capture_id"))
-        .agg(
-            F.max_by(record, F.when(F.col("is_anchor"), soundness)).alias("response"),
-            listed("request").alias("requests"),
-            listed("metadata").alias("metadata"),
-        )
+        of_type = F.collect_list(F.when(record["record_type"] == record_type, record))
+        return F.array_sort(of_type, _by_record_id)
+
+    anchors = stored.where("is_anchor")
+    members = anchors.select(
+        F.col("record_id").alias("capture_id"), F.lit(0).alias("part"), "is_anchor", "record"
+    ).unionByName(_attachments(stored, part_records))
+    captures = members.groupBy("capture_id", "part").agg(
+        F.max_by(record, F.when(F.col("is_anchor"), _soundness())).alias("response"),
+        listed("request").alias("requests"),
+        listed("metadata").alias("metadata"),
     )
     wanted = stored.select(record["refers_to"].alias("record_id")).dropna().distinct()
     originals = (
-        lookup(stored.where("is_anchor"), wanted, ["record_id"], "left_semi")
+        lookup(anchors, wanted, ["record_id"], "left_semi")
         .groupBy(F.col("record_id").alias("source_id"))
-        .agg(F.max_by(record, soundness).alias("original"))
+        .agg(F.max_by(record, _soundness()).alias("original"))
     )
-    # Captures that refer to nothing are keyed by their own id, so that they do not share one key.
+    # Captures that refer to nothing get keys of their own, so that they do not share one.
     refers_to = F.col("response.refers_to")
-    keyed = captures.withColumn("source_id", F.coalesce(refers_to, "capture_id"))
+    own_key = F.concat_ws(" ", "capture_id", "part")
+    keyed = captures.withColumn("source_id", F.coalesce(refers_to, own_key))
     leading = F.coalesce("response", F.get("requests", 0), F.get("metadata", 0))
     return lookup(keyed, originals, ["source_id"], "left").select(
         "capture_id",
+        "part",
         leading["url"].alias("url"),
         leading["captured_at"].alias("captured_at"),
         "response",
@@ -81,6 +86,25 @@ def metadata_value(name: str) -> Column:
     return F.get(F.filter(fields, lambda field: field["name"] == name), 0)["value"]
 
 
+def _attachments(stored: DataFrame, part_records: int) -> DataFrame:
+    """Each request and metadata record once, with the ``capture_id`` and ``part`` that it joins."""
+    owners = materialize(_owners(stored))
+    sizes = owners.groupBy("owner").agg(F.ceil(F.count("*") / part_records).alias("parts"))
+    crowded = broadcast_if_small(materialize(sizes.where(F.col("parts") > 1)))
+    once = (
+        stored.where(~F.col("is_anchor"))
+        .groupBy("record_id")
+        .agg(F.max_by("record", _soundness()).alias("record"))
+    )
+    # Both sides have one row per id, so the join may reuse the shuffle that removed the repeats.
+    return once.join(lookup(owners, crowded, ["owner"], "left"), "record_id", "left").select(
+        F.coalesce("owner", "record_id").alias("capture_id"),
+        F.zeroifnull(F.pmod(F.xxhash64("record_id"), "parts")).cast("int").alias("part"),
+        F.lit(False).alias("is_anchor"),
+        "record",
+    )
+
+
 def _owners(stored: DataFrame) -> DataFrame:
     """The capture that owns each request or metadata record that is linked to another record."""
     links = stored.select("record_id", "is_anchor", F.explode("concurrent_to").alias("named"))
@@ -102,16 +126,10 @@ def _owners(stored: DataFrame) -> DataFrame:
     return direct.union(indirect)
 
 
-def _once_per_id(records: Column) -> Column:
-    """Sort records by id and keep one of each, an intact one first."""
-    ranked = F.sort_array(
-        F.transform(records, lambda r: F.struct(r["record_id"], ~r["intact"], r.alias("record")))
-    )["record"]
+def _soundness() -> Column:
+    return F.struct("record.intact", "record.payload_bytes", "record.file")
 
-    def firsts(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda r, n: ~r["record_id"].eqNullSafe(F.get(ordered, n - 1)["record_id"])
-        )
 
-    # Passing the array through a lambda has it sorted once, not again for every element.
-    return F.transform(F.array(ranked), firsts)[0]
+def _by_record_id(one: Column, other: Column) -> Column:
+    one, other = one["record_id"], other["record_id"]
+    return F.when(one < other, -1).when(one > other, 1).otherwise(0)

@@ -111,6 +111,31 @@ def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path
     }
 
 
+def test_a_record_that_is_repeated_many_times_counts_once(spark, tmp_path):
+    whole = [record("response", "r"), record("request", "q", "r"), record("metadata", "m", "q")]
+    damaged = [record("response", "r", length=2), record("request", "q", "r", length=2)]
+    (tmp_path / "a.warc").write_bytes(b"".join(whole * 2000))
+    (tmp_path / "b.warc").write_bytes(b"".join(damaged * 2000))
+    [found] = assemble_captures(read_records(spark, str(tmp_path))).collect()
+    parts = [found.response, *found.requests, *found.metadata]
+    assert [part.record_id for part in parts] == ["<r>", "<q>", "<m>"]
+    assert all(part.intact for part in parts)
+
+
+def test_a_crowded_capture_continues_in_further_parts(spark, tmp_path):
+    notes = [record("metadata", f"m{n:03d}", "r") for n in range(300)]
+    others = [record("response", "r"), record("request", "q", "r"), record("response", "quiet")]
+    (tmp_path / "a.warc").write_bytes(b"".join(notes + others))
+    captures = assemble_captures(read_records(spark, str(tmp_path)), part_records=20).collect()
+    crowded = [row for row in captures if row.capture_id == "<r>"]
+
+    assert [row.part for row in captures if row.capture_id == "<quiet>"] == [0]
+    assert [row.part for row in crowded if row.response] == [0]
+    assert max(len(row.metadata) for row in crowded) <= 40
+    listed = [part.record_id for row in crowded for part in (*row.metadata, *row.requests)]
+    assert sorted(listed) == [*(f"<m{n:03d}>" for n in range(300)), "<q>"]
+
+
 @pytest.mark.parametrize("cut", [lambda data: [data], lambda data: data.split(b"\r\n\r\nWARC/1.")])
 def test_a_damaged_record_does_not_hide_the_next(cut):
     lengths = [None, 2, None, "many", 10**9, None, 9]
