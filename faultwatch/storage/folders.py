@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -11,13 +13,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _locate(spark, folder)
     if not system.exists(path):
         return []
-    # The paths are joined in the JVM, since fetching them one by one costs a call for each.
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
-    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    names = (entry.rpartition("/")[2] for entry in listing.splitlines())
+    names = (entry.rpartition("/")[2] for entry in _paths(spark, system.listStatus(path)))
     return [name for name in names if not name.startswith(".")]
 
 
+def matching(spark: SparkSession, folder: str, *levels: str) -> list[list[str]]:
+    """The names along each path below a folder that matches a glob pattern at every level."""
+    literal = re.sub(r"([][{}*?\\])", r"\\\1", folder)
+    system, pattern = _locate(spark, "/".join([literal, *levels]))
+    found = system.globStatus(pattern)
+    paths = [] if found is None else _paths(spark, found)
+    return [path.split("/")[-len(levels) :] for path in paths]
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file, which must not exist yet."""
     system, path = _locate(spark, file)
@@ -37,6 +45,12 @@ def rename(spark: SparkSession, file: str, new_name: str) -> None:
         raise OSError(f"could not rename {file} to {new_name}")
 
 
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    # The paths are joined in the JVM, since fetching them one by one costs a call for each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

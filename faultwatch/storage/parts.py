@@ -13,7 +13,7 @@ at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +25,7 @@ from faultwatch.session import local_frame
 from faultwatch.storage import folders
 
 _MARKER = "_COMMITTED-"
+_PARTS_PER_LOOKUP = 256
 
 
 @dataclass(frozen=True)
@@ -51,21 +52,17 @@ class PartTable:
 
     def part(self, number: int) -> Part | None:
         """The part with that number, if it is committed."""
-        home = f"{self.path}/{self.key}={number}"
-        for attempt in reversed(self._numbers(home, "attempt=")):
-            folder = f"{home}/attempt={attempt}"
-            for name in folders.child_names(self.spark, folder):
-                if name.startswith(_MARKER):
-                    return Part(number, folder, *map(int, name.removeprefix(_MARKER).split("_")))
-        return None
+        return next(self._committed([number]), None)
 
     def parts(self, after: int | None = None, before: int | None = None) -> list[Part]:
         """The committed parts, in order, whose numbers lie strictly between the bounds."""
-        return [part for part in map(self.part, self._between(after, before)) if part]
+        return list(self._committed(self._between(after, before)))
 
     def newest_first(self, before: int | None = None) -> Iterator[Part]:
-        """The committed parts, or those below ``before``, each looked up only when asked for."""
-        return filter(None, map(self.part, reversed(self._between(None, before))))
+        """The committed parts, or those below ``before``, looked up only as far as asked for."""
+        numbers = self._between(None, before)[::-1]
+        yield from self._committed(numbers[:1])
+        yield from self._committed(numbers[1:])
 
     def latest(self, before: int | None = None) -> Part | None:
         """The committed part with the highest number, or the highest below ``before``."""
@@ -108,6 +105,20 @@ class PartTable:
             rows = local_frame(self.spark, [], schema)
         return rows.select(*(schema if numbered else self.schema).names)
 
+    def _committed(self, numbers: Sequence[int]) -> Iterator[Part]:
+        """Those of the numbered parts that have a marker, found by one glob for many parts."""
+        for start in range(0, len(numbers), _PARTS_PER_LOOKUP):
+            homes = {f"{self.key}={n}": n for n in numbers[start : start + _PARTS_PER_LOOKUP]}
+            # A single name needs no wildcard, which spares a listing of the whole table.
+            any_home = ("{%s}" if len(homes) > 1 else "%s") % ",".join(homes)
+            markers = folders.matching(self.spark, self.path, any_home, "attempt=*", f"{_MARKER}*")
+            markers.sort(key=lambda names: int(names[1].removeprefix("attempt=")))
+            current = {home: (attempt, marker) for home, attempt, marker in markers}
+            for home in filter(current.get, homes):
+                attempt, marker = current[home]
+                figures = map(int, marker.removeprefix(_MARKER).split("_"))
+                yield Part(homes[home], f"{self.path}/{home}/{attempt}", *figures)
+
     def _between(self, after: int | None, before: int | None) -> list[int]:
         return [
             number

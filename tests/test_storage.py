@@ -1,14 +1,17 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from faultwatch import schemas
 from faultwatch.schemas import LONG, STRING, struct
 from faultwatch.sources.tables import READ_ERRORS
+from faultwatch.storage import folders
 from faultwatch.storage.audit import AuditLog, describe
 from faultwatch.storage.marks import StoredClock
 from faultwatch.storage.merged import MergeTable, by_hash, by_id_range
 from faultwatch.storage.outbox import Outbox
-from faultwatch.storage.parts import PartTable, publish, read_published
+from faultwatch.storage.parts import Part, PartTable, publish, read_published
 from faultwatch.storage.snapshots import CorruptSnapshotError, SnapshotHistory, SnapshotStore
 from tests.support import at, executed_plan, frame, scanned_rows, tuples
 
@@ -35,6 +38,24 @@ def test_a_part_is_replaced_only_by_a_whole_write_and_no_file_is_removed(spark,
     assert files <= set(tmp_path.rglob("*"))
 
 
+def test_many_parts_are_found_in_a_few_lookups(spark, tmp_path, monkeypatch):
+    path = tmp_path / "odd [name] {a,b}*"
+    for number in range(-1, 600):
+        for attempt, name in ((2, "_COMMITTED-2"), (10, "_COMMITTED-10_-7"), (11, "part-0")):
+            folder = path / f"part={number}" / f"attempt={attempt}"
+            folder.mkdir(parents=True)
+            (folder / (name if number != 599 else "part-0")).touch()
+    lookups = Mock(wraps=folders.matching)
+    monkeypatch.setattr(folders, "matching", lookups)
+    table = PartTable(spark, str(path), ROWS)
+
+    expected = [Part(n, f"{path}/part={n}/attempt=10", 10, -7) for n in range(-1, 599)]
+    assert table.parts() == expected
+    assert lookups.call_count == 3
+    assert list(table.newest_first()) == expected[::-1]
+    assert table.part(599) is table.part(600) is None
+
+
 def test_readers_get_the_last_published_version(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_published(spark, str(tmp_path))
