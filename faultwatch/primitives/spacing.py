@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultwatch.functions.instants import shifted
+from faultwatch.primitives.columns import computed_once
 from faultwatch.primitives.joins import lookup
 from faultwatch.primitives.ordered import in_order, next_value, split_heavy_keys
 from faultwatch.session import materialize
 
+# Appending copies an array, so picks are gathered over this many instants before joining the rest.
+_STRETCH = 256
+
 
 def spaced_instants(instants: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Pick each key's first ``instant``, then always the first one at least ``gap`` later.
@@ -32,10 +36,16 @@ def _walk(instants: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame
         too_soon = instant < shifted(F.try_element_at(picked, F.lit(-1)), gap)
         return F.when(too_soon, picked).otherwise(F.array_append(picked, instant))
 
-    nothing = F.array().cast("array<timestamp>")
-    picks = F.aggregate(F.sort_array(F.collect_set("instant")), nothing, step)
-    walked = instants.groupBy(*keys).agg(picks.alias("picks"))
-    return walked.select(*keys, F.explode("picks").alias("instant"))
+    def stretch(picked: Column, start: Column) -> Column:
+        last = F.array(F.try_element_at(picked, F.lit(-1)))
+        onward = F.aggregate(F.slice("instants", start, _STRETCH), last, step)
+        return F.concat(picked, F.slice(onward, 2, _STRETCH))
+
+    gathered = instants.groupBy(*keys).agg(F.collect_set("instant").alias("instants"))
+    ordered = computed_once(gathered, instants=F.sort_array("instants"))
+    starts = F.sequence(F.lit(1), F.size("instants") + 1, F.lit(_STRETCH))
+    picks = F.aggregate(starts, F.array().cast("array<timestamp>"), stretch)
+    return ordered.select(*keys, F.explode(picks).alias("instant"))
 
 
 def _jump(instants: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
