@@ -3,6 +3,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from faultwatch.session import materialize, scratch_folder
+from faultwatch.streaming.job import read_arrivals
 
 
 def unprepared_session(master, settings):
@@ -27,3 +28,19 @@ def test_the_configured_folder_is_used_on_a_cluster():
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(unprepared_session(master, {}), "test")
+
+
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.artifact.isolation.enabled": "true"}])
+def test_a_restarted_stream_reuses_its_generated_code(spark, tmp_path, configure, settings):
+    configure(settings)
+    rows = spark.range(10).coalesce(1)
+    rows.write.parquet(f"{tmp_path}/in")
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.CodegenMetrics")
+    compiled = []
+    for start in range(2):
+        writer = read_arrivals(spark, f"{tmp_path}/in", rows.schema).writeStream
+        writer = writer.foreachBatch(lambda batch, _: batch.selectExpr("id * 3").collect())
+        writer = writer.option("checkpointLocation", f"{tmp_path}/{start}")
+        writer.trigger(availableNow=True).start().awaitTermination()
+        compiled.append(metrics.METRIC_COMPILATION_TIME().getCount())
+    assert (compiled[1] > compiled[0]) == bool(settings)
