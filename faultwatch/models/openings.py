@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from faultwatch.functions.lifecycle import SLA_MINUTES, minutes_to_close
 from faultwatch.models.log_linear import LogLinearModel, from_log, opening_terms
+from faultwatch.session import materialize
 
 # Keeps probabilities defined when the training rows happen to be fitted exactly.
 _MIN_SPREAD = 0.05
@@ -57,10 +58,14 @@ def breach_risks(
 def impute_impact(occurrences: DataFrame, cutoff: datetime) -> DataFrame:
     """Estimate every occurrence's impact, and fill it in where it is null or negative."""
     known = F.when(F.col("impact") >= 0, F.col("impact"))
-    earlier = occurrences.where(F.col("opened_at") < cutoff)
-    model = LogLinearModel.fit(earlier, known, opening_terms(use_impact=False))
+    # The training rows are scored too, so their notes are read and reduced to terms only once.
+    facts = ("occurrence_id", "asset_group", "opened_at", "impact")
+    terms = opening_terms(use_impact=False).alias("slots")
+    described = materialize(occurrences.select(*facts, terms))
+    earlier = described.where(F.col("opened_at") < cutoff)
+    model = LogLinearModel.fit(earlier, known, F.col("slots"))
     estimate = from_log(F.col("log_estimate"))
-    return model.score(occurrences).select(
+    return model.score(described).select(
         "occurrence_id",
         known.isNull().alias("imputed"),
         estimate.alias("estimated_impact"),
