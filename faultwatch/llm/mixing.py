@@ -3,8 +3,8 @@
 A source with a share p of the tokens gets a weight proportional to p ** exponent: 1 leaves the mix
 as it is, and 0 weighs all sources alike. Each source is dealt into blocks. Every epoch is a seeded
 permutation of those blocks, and the source is read in that order until its budget is spent. Only
-block totals are ever put in sequence, and documents are shuffled once, by block, so a source that
-holds most of the corpus is spread over tasks like any other.
+block totals are ever put in sequence, and documents are shuffled by block if at all, so a source
+that holds most of the corpus is spread over tasks like any other.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from faultwatch.llm.frames import CARRIED, WORD, broadcast_if_small, pack, unpack
 from faultwatch.primitives.columns import computed_once
-from faultwatch.primitives.joins import lookup
-from faultwatch.primitives.ordered import in_order, running_sum
+from faultwatch.primitives.joins import latest_per_key, lookup
+from faultwatch.primitives.ordered import in_order, running_sum, split_heavy_keys
 from faultwatch.session import materialize
 
+BLOCK_ROWS = 256
+
 _BISECTIONS = 50
 
 
@@ -90,7 +92,7 @@ def mix_sources(
     tokens: Column | None = None,
     source: str = "source",
     id_column: str = "doc_id",
-    block_rows: int = 256,
+    block_rows: int = BLOCK_ROWS,
     seed: int = 0,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -102,22 +104,14 @@ def mix_sources(
     depends on the ``seed`` and the ids, not on how the table is partitioned.
 
     A null source is a source of its own. Documents without tokens, such as null and empty texts,
-    are left out. Repeated rows count as separate documents.
+    are left out. Repeated rows count as separate documents. Where so many rows share an id (or lack
+    one) that it is a heavy key, their places in the table stand in for it.
     """
-    tokens = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
-    rows = pack(docs, keep, id=F.col(id_column), source=F.col(source), n_tokens=tokens.cast("long"))
-    dealt = _deal_into_blocks(rows, block_rows, seed)
-    blocks = materialize(dealt.groupBy("block").agg(F.sum("n_tokens").alias("block_tokens")))
-    schedule = _schedule(blocks, _budgets(blocks, target), seed)
-
-    in_block = Window.partitionBy("block").orderBy("draw", "id", "n_tokens")
-    so_far = F.sum("n_tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    uses = (
-        dealt.withColumn("middle", so_far - F.col("n_tokens") / 2)
-        .join(schedule, "block")
-        .where(F.col("start") + F.col("middle") < F.col("budget"))
-        .withColumn("position", (F.col("start") + F.col("middle")) / F.col("budget"))
-    )
+    tokens = _word_count("text") if tokens is None else tokens
+    rows = pack(docs, keep, id=F.col(id_column), source=F.col(source), n_tokens=tokens)
+    rows = _with_draws(rows, seed)
+    dealt = _sized(_deal_into_blocks(rows, _block_counts(rows, block_rows)), F.col("n_tokens"))
+    uses = _within_budget(_with_middles(dealt).join(_schedule(dealt, target, seed), "block"))
     return unpack(uses, "n_tokens", "weight", "epoch", "position")
 
 
@@ -128,22 +122,71 @@ def resample(
     text: str = "text",
     source: str = "source",
     id_column: str = "doc_id",
+    block_rows: int = BLOCK_ROWS,
     seed: int = 0,
 ) -> DataFrame:
-    """The documents as they are, each as often as `mix_sources` uses it."""
-    rows = pack(docs, None, doc_id=F.col(id_column), source=F.col(source), text=F.col(text))
-    return unpack(mix_sources(rows, target, seed=seed, keep=[CARRIED]))
-
+    """The documents as they are, each as often as `mix_sources` uses it.
 
-def _deal_into_blocks(rows: DataFrame, block_rows: int, seed: int) -> DataFrame:
-    counts = rows.groupBy("source").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    sized = computed_once(rows, n_tokens=F.col("n_tokens")).where(F.col("n_tokens") > 0)
-    number = F.pmod("draw", "blocks").alias("number")
-    return (
-        lookup(sized, broadcast_if_small(materialize(counts)), ["source"])
-        .withColumn("draw", F.xxhash64(F.lit(seed), "id", "n_tokens"))
-        .select(CARRIED, "id", "n_tokens", "draw", F.struct("source", number).alias("block"))
+    The block in which a source's budget runs out tells how often each other block is read. So only
+    that one block is shuffled, and all other texts are repeated or dropped where they lie.
+    """
+    rows = pack(docs, None, id=F.col(id_column), source=F.col(source), text=F.col(text))
+    rows, tokens = _with_draws(rows, seed), _word_count("text")
+    sources = _block_counts(rows, block_rows)
+    schedule = _schedule(_sized(_deal_into_blocks(rows, sources), tokens), target, seed)
+    last_turns = latest_per_key(schedule.select("*", "block.*"), ["source"], ["start"])
+    endings = materialize(lookup(sources, last_turns.drop("block"), ["source"]))
+
+    dealt = _deal_into_blocks(rows, endings)
+    own_turn = F.struct(_turn(seed).alias("turn"), F.col("block.number").alias("number"))
+    readings = F.col("epoch") + (own_turn < F.struct("turn", "number")).cast("int")
+    whole = dealt.where(F.col("text").rlike(WORD)).select(
+        CARRIED, F.explode(F.array_repeat(F.lit(0), readings))
     )
+    last_blocks = _sized(dealt.where(F.col("block.number") == F.col("number")), tokens)
+    rest = _within_budget(_with_middles(last_blocks))
+    return unpack(whole.select(CARRIED).union(rest.select(CARRIED)))
+
+
+def _word_count(text: str) -> Column:
+    return F.regexp_count(text, F.lit(WORD))
+
+
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Add the seeded ``draw`` that picks a row's block, and its place there."""
+    light, heavy = split_heavy_keys(rows, ["id"])
+    drawn = light.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
+    if heavy is None:
+        return drawn
+    # These draws are stored, so that every pass and every retried task sees the same ones.
+    by_place = F.xxhash64(F.lit(seed), "id", F.monotonically_increasing_id())
+    return drawn.union(materialize(heavy.withColumn("draw", by_place)))
+
+
+def _block_counts(rows: DataFrame, block_rows: int) -> DataFrame:
+    blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
+    return materialize(rows.groupBy("source").agg(blocks))
+
+
+def _deal_into_blocks(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    block = F.struct("source", F.pmod("draw", "blocks").alias("number"))
+    return lookup(rows, broadcast_if_small(sources), ["source"]).withColumn("block", block)
+
+
+def _sized(rows: DataFrame, tokens: Column) -> DataFrame:
+    return computed_once(rows, n_tokens=tokens.cast("long")).where(F.col("n_tokens") > 0)
+
+
+def _with_middles(dealt: DataFrame) -> DataFrame:
+    """Add how many tokens into its block each document's ``middle`` lies."""
+    in_block = Window.partitionBy("block").orderBy("draw", "id", "n_tokens")
+    so_far = F.sum("n_tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    return dealt.withColumn("middle", so_far - F.col("n_tokens") / 2)
+
+
+def _within_budget(uses: DataFrame) -> DataFrame:
+    reached = F.col("start") + F.col("middle")
+    return uses.where(reached < F.col("budget")).withColumn("position", reached / F.col("budget"))
 
 
 def _budgets(blocks: DataFrame, target: MixTarget) -> DataFrame:
@@ -156,13 +199,19 @@ def _budgets(blocks: DataFrame, target: MixTarget) -> DataFrame:
     return totals.withColumns({"weight": weight, "budget": F.rint(weight * sizes.budget(target))})
 
 
-def _schedule(blocks: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
+def _turn(seed: int) -> Column:
+    """Where a ``block`` comes in the permutation of an ``epoch``."""
+    return F.xxhash64(F.lit(seed), "epoch", "block")
+
+
+def _schedule(dealt: DataFrame, target: MixTarget, seed: int) -> DataFrame:
     """A row per block and ``epoch`` that uses it, with the source's tokens before its ``start``."""
+    blocks = materialize(dealt.groupBy("block").agg(F.sum("n_tokens").alias("block_tokens")))
     last_epoch = F.floor(F.col("budget") / F.col("source_tokens")).cast("int")
     turns = materialize(
-        lookup(blocks.select("*", "block.*"), budgets, ["source"])
+        lookup(blocks.select("*", "block.*"), _budgets(blocks, target), ["source"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumn("turn", F.xxhash64(F.lit(seed), "epoch", "block"))
+        .withColumn("turn", _turn(seed))
     )
     permuted = in_order(turns, ["source"], ["epoch", "turn", "number"])
     return (
@@ -170,7 +219,7 @@ def _schedule(blocks: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
         .rows()
         .withColumn("start", F.col("end") - F.col("block_tokens"))
         .where(F.col("start") < F.col("budget"))
-        .select("block", "weight", "budget", "epoch", "start")
+        .select("block", "weight", "budget", "epoch", "turn", "start")
     )
 
 

@@ -3,9 +3,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from faultwatch.llm.mixing import MixTarget, SourceSizes, mix_sources
+from faultwatch.llm.mixing import MixTarget, SourceSizes, mix_sources, resample
+from faultwatch.session import materialize
 from tests.llm.corpora import docs_from
+from tests.llm.shuffles import shuffled_rows
 from tests.support import tuples
 
 SIZES = SourceSizes(np.array([100.0, 1000.0, 50_000.0]), np.array([3.0, 2.0, 1.0]))
@@ -71,3 +74,29 @@ def test_the_mix_follows_the_seed_and_not_the_partitioning(spark, rows, configur
 def test_a_single_source_is_used_exactly_once_with_its_repeated_rows(spark, rows):
     docs = docs_from(spark, [*rows[:50], rows[0], {**rows[1], "doc_id": None}])
     assert tuples(mix_sources(docs), "doc_id", "text") == tuples(docs, "doc_id", "text")
+
+
+@pytest.mark.parametrize("budget", [1, 5000, 20_000])
+def test_resampling_repeats_each_document_as_often_as_the_mix_uses_it(spark, rows, budget):
+    docs = docs_from(spark, [*rows, *rows[:30], {**rows[1], "doc_id": None}])
+    target = MixTarget(token_budget=budget, entropy_bits=1.4)
+    expected = tuples(mix_sources(docs, target, block_rows=16), *docs.columns)
+    assert tuples(resample(docs, target, block_rows=16)) == expected
+
+
+def test_resampling_shuffles_only_the_last_block_of_each_source(spark, rows, configure):
+    resampled = resample(materialize(docs_from(spark, rows)), block_rows=16)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert 0 < shuffled_rows(resampled) <= 3 * 2 * 16
+
+
+@pytest.mark.parametrize("crowded_id", [7, None])
+def test_a_mass_of_rows_with_one_id_is_spread_and_meets_the_budget(spark, configure, crowded_id):
+    configure({"spark.faultwatch.heavyKeyRows": "100", "spark.sql.adaptive.enabled": "false"})
+    ids = [*[crowded_id] * 2000, *range(100, 600)]
+    docs = docs_from(spark, [dict(doc_id=n, source="web", text="two words") for n in ids])
+    target = MixTarget(token_budget=4000)
+    uses = mix_sources(docs, target, block_rows=16)
+    per_task = Counter(task for (task,) in uses.select(F.spark_partition_id()).collect())
+    assert sum(per_task.values()) == 2000 == resample(docs, target, block_rows=16).count()
+    assert max(per_task.values()) < 600
