@@ -156,4 +156,5 @@ def _resolve(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         contained = (priority == level) & (reach >= last)
         outranked = (priority < level) & ((reach >= first) | (next_start <= last))
         suppressed |= F.coalesce(contained | outranked, F.lit(False))
-    return matches.repartition("document").distinct().withColumn("suppressed", suppressed)
+    # Repeats go first, within each task, so that a much-repeated row cannot crowd its window.
+    return matches.distinct().withColumn("suppressed", suppressed)

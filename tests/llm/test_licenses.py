@@ -7,6 +7,7 @@ from faultwatch.llm import queries
 from faultwatch.llm.license_rules import RULES, Rule
 from faultwatch.llm.licenses import find_licenses, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, docs_of, sql_over, write_documents
+from tests.llm.shuffles import shuffled_rows
 from tests.support import assert_same_table, tuples
 
 # Made-up notices, with the labels that should stand.
@@ -84,6 +85,12 @@ def test_repeated_rows_count_once(spark):
     assert tuples(scan_licenses(docs.union(docs)), "doc_id", "n_base") == [(0, 1)]
 
 
+def test_a_much_repeated_row_is_reduced_before_any_shuffle(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    docs = spark.range(0, 5000, numPartitions=4).selectExpr("id % 1 AS doc_id", "'cc by' AS text")
+    assert shuffled_rows(scan_licenses(docs)) <= 4 + 1
+
+
 def test_no_keyword_gate_hides_a_match():
     assert len(RULES) >= 200
     for rule in RULES:
