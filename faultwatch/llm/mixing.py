@@ -179,7 +179,8 @@ def _sized(rows: DataFrame, tokens: Column) -> DataFrame:
 
 def _with_middles(dealt: DataFrame) -> DataFrame:
     """Add how many tokens into its block each document's ``middle`` lies."""
-    in_block = Window.partitionBy("block").orderBy("draw", "id", "n_tokens")
+    # Rows that share an id share a draw. Hashing in their size keeps the short from coming first.
+    in_block = Window.partitionBy("block").orderBy(F.xxhash64("draw", "n_tokens"), "id", "n_tokens")
     so_far = F.sum("n_tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     return dealt.withColumn("middle", so_far - F.col("n_tokens") / 2)
 

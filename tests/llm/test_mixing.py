@@ -100,3 +100,9 @@ def test_a_mass_of_rows_with_one_id_is_spread_and_meets_the_budget(spark, config
     per_task = Counter(task for (task,) in uses.select(F.spark_partition_id()).collect())
     assert sum(per_task.values()) == 2000 == resample(docs, target, block_rows=16).count()
     assert max(per_task.values()) < 600
+
+
+def test_rows_without_an_id_are_not_chosen_by_their_length(spark):
+    docs = docs_from(spark, [dict(source="web", text="w " * size) for size in range(1, 201)])
+    sizes = [use.n_tokens for use in mix_sources(docs, MixTarget(token_budget=5000)).collect()]
+    assert 75 < np.mean(sizes) < 125
